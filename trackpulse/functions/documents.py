@@ -1,7 +1,7 @@
-"""Schemaless JSON as variant columns.
+"""Strict JSON parsing that never fails a job, and access to the documents that it gives.
 
-A variant tells an absent key from an explicit null and a number from its text, which
-``from_json`` cannot. No function here fails on any input.
+Declare a key as ``variant`` where it matters whether it is absent or explicitly null, or whether
+it holds a number or the text of one.
 """
 
 from __future__ import annotations
@@ -9,59 +9,84 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark's parser stops after the first value and ignores what follows. So a text is parsed as
-# ``[<text>, "<marker>"]``: it was exactly one value if the marker is the second element.
-_END_MARKER = "end-of-document-7f3a"
-_ROOT = "$[0]"
+ANY_OBJECT = "map<string,variant>"
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unfit",
+}
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Parse ``text`` into the column ``document``, for the other functions of this module.
 
-    ``json_fault`` is null where the text is one JSON object, else ``bad_json`` or ``not_object``.
+def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
+    """Add ``document_text`` and its parsed form ``document``; null unless it is one JSON object.
+
+    A value that does not fit its type in ``schema`` becomes null and spoils nothing else.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    # Filters cannot be pushed through a generator, so each text is parsed once, not once per use.
-    rows = rows.withColumn("document", F.explode(F.array(parsed)))
-    is_json = F.try_variant_get("document", "$[1]", "string").eqNullSafe(_END_MARKER)
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return rows.withColumn("json_fault", F.when(~is_json, "bad_json").when(~is_object, "not_object"))
+    wrapped = _wrapped(F.col("document_text"))
+    parsed = F.from_json(wrapped, f"outer array<struct<inner:{schema}>>, unfit string", _STRICT)
+    salvaged = F.try_variant_get(F.try_parse_json("parsed.unfit"), "$.outer[0].inner", schema)
+    document = F.when(F.col("parsed.unfit").isNull(), F.get("parsed.outer", 0)["inner"])
+    return (
+        rows.withColumn("document_text", text)
+        .withColumn("parsed", computed_once(parsed))
+        .withColumn("document", computed_once(document.otherwise(salvaged)))
+        .drop("parsed")
+    )
 
 
-def only_objects(rows: DataFrame) -> DataFrame:
-    """The rows of ``with_document`` whose text is one JSON object."""
-    return rows.where(F.col("json_fault").isNull())
+def computed_once(value: Column) -> Column:
+    """``value`` behind a generator, which keeps Spark from copying it into every filter."""
+    return F.explode(F.array(value))
 
 
-def field(path: str, data_type: str = "string") -> Column:
-    """The value at a dotted path; null if it is absent, null or not of ``data_type``."""
-    return F.try_variant_get("document", f"{_ROOT}.{path}", data_type)
+def is_object() -> Column:
+    """Whether the text was one JSON object."""
+    return F.col("document").isNotNull()
 
 
-def is_absent(path: str) -> Column:
-    """Whether the document lacks the key; an explicit null is not absent."""
-    return field(path, "variant").isNull()
+def json_fault() -> Column:
+    """``bad_json`` or ``not_object`` where there is no document, otherwise null."""
+    is_json = F.try_parse_json(_wrapped(F.col("document_text"))).isNotNull()
+    return F.when(is_object(), None).when(is_json, "not_object").otherwise("bad_json")
 
 
-def entries() -> Column:
-    """The document's top-level keys and their variant values as a map."""
-    return F.try_variant_get("document", _ROOT, "map<string,variant>")
+def value(key: str) -> Column:
+    """The value under a top-level key. As a variant it is null only if the key is absent."""
+    return F.col("document")[key]
 
 
-def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a variant."""
-    first = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == "n", "null")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first.isNotNull(), "number")
-    )
+def field(key: str, data_type: str = "string") -> Column:
+    """The value under a top-level key; null if it is absent, null or not convertible."""
+    return value(key).try_cast(data_type)
 
 
-def text_with(key: str, value: Column) -> Column:
-    """The whole document as one line of JSON, with the top-level ``key`` set to ``value``."""
-    others = F.map_filter(entries(), lambda name, _: name != key)
-    return F.to_json(F.map_concat(others, F.create_map(F.lit(key), value.cast("variant"))))
+def json_type(variant: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+    names = {
+        '"': "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"
+    }
+    by_first_character = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    named = by_first_character[F.substring(F.to_json(variant), 1, 1)]
+    return F.when(variant.isNotNull(), F.coalesce(named, F.lit("number")))
+
+
+def text_with(key: str, text: Column) -> Column:
+    """A row's document as one line of JSON, with the top-level ``key`` set to ``text``.
+
+    The key, which must be declared as a variant, is appended to the original text. That text is
+    written anew only if it has the key already.
+    """
+    original = F.col("document_text")
+    without_key = F.map_filter(F.from_json(original, ANY_OBJECT), lambda name, _: name != key)
+    # In valid JSON, line breaks and tabs occur only between tokens.
+    one_line = F.trim(F.regexp_replace(original, r"[\t\r\n]", ""))
+    others = F.coalesce(F.when(value(key).isNotNull(), F.to_json(without_key)), one_line)
+    unclosed = F.rtrim(F.substr(others, F.lit(1), F.length(others) - 1))
+    comma = F.when(unclosed == "{", "").otherwise(",")
+    return F.concat(unclosed, comma, F.substr(F.to_json(F.create_map(F.lit(key), text)), F.lit(2)))
+
+
+def _wrapped(text: Column) -> Column:
+    """Spark's parsers ignore whatever follows the first value; inside brackets it is an error."""
+    return F.concat(F.lit('{"outer":[{"inner":'), text, F.lit("}]}"))

@@ -18,8 +18,6 @@ WEEK = 7 * DAY
 # From here on an "epoch" is in milliseconds or worse: 1e10 seconds lie in the year 2286.
 EPOCH_LIMIT = 1e10
 
-_ISO_FORM = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
-
 
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC; one without a zone is taken to be in UTC already."""
@@ -83,9 +81,14 @@ def from_epoch(epoch: Column) -> Column:
     return F.timestamp_micros(seconds * 1_000_000 + micros)
 
 
+def is_readable(text: Column) -> Column:
+    """Whether ``text`` is a time in the form that ``format_iso`` writes."""
+    return _wall_clock(text).isNotNull()
+
+
 def parse_iso(text: Column) -> Column:
     """Zoneless text like ``2025-04-24T09:05:03.120000`` as a timestamp; null if unreadable."""
-    return F.when(text.rlike(_ISO_FORM), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.timestamp_seconds((_wall_clock(text) - _origin()).try_cast("decimal(18,6)"))
 
 
 def format_iso(time: Column) -> Column:
@@ -95,6 +98,11 @@ def format_iso(time: Column) -> Column:
     return F.concat_ws(".", F.replace(_clock_text(time), F.lit(" "), F.lit("T")), fraction)
 
 
+def iso_text(moment: datetime) -> str:
+    """``moment`` as ``format_iso`` writes it. Such text sorts in the order of time."""
+    return as_utc(moment).replace(tzinfo=None).isoformat()
+
+
 def run_stamp(time: Column) -> Column:
     """A timestamp as a run id like ``20250424_090503``."""
     return F.translate(_clock_text(time), " -:", "_")
@@ -107,5 +115,14 @@ def run_id_at(moment: datetime) -> str:
 
 def _clock_text(time: Column) -> Column:
     """``2025-04-24 09:05:03`` in UTC, where ``date_format`` would use the session's zone."""
-    origin = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(time), origin).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), _origin()).cast("string")
+
+
+def _wall_clock(text: Column) -> Column:
+    """Spark's cast alone would also take a bare year, and would ignore a zone offset."""
+    has_form = F.octet_length(text).isin(19, 26) & (F.substring(text, 11, 1) == "T")
+    return F.when(has_form, text).try_cast("timestamp_ntz")
+
+
+def _origin() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -33,10 +33,14 @@ def answered_events(holdout: DataFrame, events: DataFrame, *columns: str) -> Dat
 def confusion(holdout: DataFrame, events: DataFrame, *by: str) -> DataFrame:
     """The confusion counts of each ``run_id``, subdivided by the event columns ``by``."""
     pairs = _judged_events(holdout, events, *by).select("*", F.inline("answers"))
-    return pairs.groupBy("run_id", *by, "label", "predicted_class").agg(F.count("*").alias("pair_count"))
+    return pairs.groupBy("run_id", *by, "label", "predicted_class").agg(
+        F.count("*").alias("pair_count")
+    )
 
 
-def evaluate(holdout: DataFrame, events: DataFrame, metrics_table: Sink, now: datetime) -> DataFrame:
+def evaluate(
+    holdout: DataFrame, events: DataFrame, metrics_table: Sink, now: datetime
+) -> DataFrame:
     """Score each run and apply the gate; the scores are logged whatever it decides."""
     run_scores = materialize(metrics.scores(confusion(holdout, events), "run_id"))
     log_metrics(run_scores, metrics_table, now, load=f"holdout-{run_id_at(now)}")
@@ -69,7 +73,12 @@ def head_to_head(holdout: DataFrame, events: DataFrame) -> DataFrame:
         "answers",
         lambda answer: F.struct(answer["run_id"], answer["predicted_class"] == F.col("label")),
     )
-    patterns = _judged_events(holdout, events).select(verdicts.alias("verdicts")).groupBy("verdicts").count()
+    patterns = (
+        _judged_events(holdout, events)
+        .select(verdicts.alias("verdicts"))
+        .groupBy("verdicts")
+        .count()
+    )
     a_right, b_right = F.col("a_right"), F.col("b_right")
 
     def events_where(condition):

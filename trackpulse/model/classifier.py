@@ -3,93 +3,68 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import cached_property
 
-from pyspark.ml.classification import (
-    ProbabilisticClassificationModel,
-    ProbabilisticClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.levels import LEVELS
-from trackpulse.model.dataset import SEED
-from trackpulse.model.encoding import Encoding, input_grid, text_array
+from trackpulse.model.encoding import Encoding, input_grid
 from trackpulse.model.extract import INPUTS, merge_cells
+from trackpulse.model.forest import forest, load_forest
 from trackpulse.operators.joins import MAX_BROADCAST_ROWS
-from trackpulse.session import cached, materialize
+from trackpulse.session import cached, materialize, run_concurrently
 from trackpulse.sources import filesystem
 
-TREE_COUNT = 200
-MAX_DEPTH = 15
-
-_PARTS_PER_CELL = 4
-_EXAMPLES_PER_TASK = 1_200
-
-
-def forest(tree_count: int = TREE_COUNT, max_depth: int = MAX_DEPTH) -> RandomForestClassifier:
-    """The random forest that training runs fit."""
-    return RandomForestClassifier(
-        numTrees=tree_count,
-        maxDepth=max_depth,
-        featureSubsetStrategy="sqrt",
-        seed=SEED,
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-    )
+_VECTORS_PER_TASK = 300
+_MAX_FITTING_TASKS = 64
+_ANSWERS = "vector_id bigint, predicted_class int, probabilities array<double>"
 
 
 def three_class_label() -> Column:
     """``label``, declared so that MLlib knows all three classes even if the data lacks one."""
-    return F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(LEVELS)}})
+    classes = {"ml_attr": {"type": "nominal", "vals": list(LEVELS)}}
+    return F.col("label").alias("label", metadata=classes)
 
 
-@dataclass
 class PopularityModel:
     """Predicts a popularity class from ``hour_of_day``, ``event_type`` and ``country``."""
 
-    spark: SparkSession
-    encoding: Encoding
-    classifier: ProbabilisticClassificationModel
+    def __init__(
+        self, spark: SparkSession, encoding: Encoding, classifier: ProbabilisticClassificationModel
+    ) -> None:
+        self.spark = spark
+        self.encoding = encoding
+        self.classifier = classifier
 
-    @classmethod
+    @staticmethod
     def fit(
-        cls, cells: DataFrame, encoding: Encoding, estimator: ProbabilisticClassifier | None = None
+        cells: DataFrame, encoding: Encoding, estimator: ProbabilisticClassifier | None = None
     ) -> PopularityModel:
-        """Fit ``estimator``, by default the forest, to all the rows that ``cells`` counts.
-
-        A cell enters as a few examples that share its rows as their weight. As a single example,
-        it would be missing altogether from a third of a forest's bootstrap samples.
-        """
-        parts = F.least("row_count", F.lit(_PARTS_PER_CELL))
-        examples = merge_cells(cells).select(
-            *INPUTS,
-            three_class_label(),
-            (F.col("row_count") / parts).alias("weight"),
-            F.explode(F.sequence(F.lit(1), parts)).alias("part"),
+        """Fit ``estimator``, by default the forest, with each cell weighing as much as its rows."""
+        estimator = estimator or forest()
+        # A fixed layout keeps the result the same on any cluster.
+        tasks = min(math.ceil(encoding.flags.vector_count / _VECTORS_PER_TASK), _MAX_FITTING_TASKS)
+        examples = (
+            merge_cells(cells.repartition(tasks, *INPUTS))
+            .sortWithinPartitions(*INPUTS, "label")
+            .select(encoding.vector().alias("features"), three_class_label(), "row_count")
         )
-        # MLlib seeds its sampling per partition, so the layout must depend on the data alone.
-        tasks = max(1, math.ceil(examples.count() / _EXAMPLES_PER_TASK))
-        laid_out = examples.repartition(tasks, *INPUTS).sortWithinPartitions(*examples.columns)
-        with cached(laid_out.select(encoding.vector().alias("features"), "label", "weight")) as train:
-            estimator = estimator or forest()
-            classifier = estimator.fit(train, {estimator.weightCol: "weight"})
-        return cls(cells.sparkSession, encoding, classifier)
-
-    def save(self, folder: str) -> None:
-        """Write the classifier and its encoding into a new folder."""
-        self.classifier.save(f"{folder}/classifier")
-        filesystem.write_json(self.spark, f"{folder}/encoding.json", asdict(self.encoding))
+        with cached(examples):
+            classifier = estimator.fit(examples, {estimator.weightCol: "row_count"})
+        return PopularityModel(cells.sparkSession, encoding, classifier)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> PopularityModel:
-        """Read a saved forest."""
-        encoding = Encoding.from_dict(filesystem.read_json(spark, f"{folder}/encoding.json"))
-        return cls(spark, encoding, RandomForestClassificationModel.load(f"{folder}/classifier"))
+    def save(self, folder: str) -> SavedModel:
+        """Write the classifier, its encoding and its ``answers`` into a new folder."""
+        filesystem.write_json(self.spark, f"{folder}/encoding.json", asdict(self.encoding))
+        writes = [lambda: self.classifier.save(f"{folder}/classifier")]
+        if self.encoding.flags.vector_count <= MAX_BROADCAST_ROWS:
+            writes.append(lambda: self._tabulate().write.parquet(f"{folder}/answers"))
+        run_concurrently(self.spark, writes)
+        return SavedModel(self.spark, folder)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_class`` and ``probabilities`` by running the classifier on each row."""
@@ -100,16 +75,16 @@ class PopularityModel:
             vector_to_array(F.col("probability")).alias("probabilities"),
         )
 
-    def score(self, rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """What ``predict`` gives, for large tables and streams.
 
         The encoding admits only so many different vectors. If they are few enough to broadcast,
         the classifier answers each once and rows look their answer up, without walking any tree.
         """
         flags = self.encoding.flags
-        if 24 * (len(flags.event_types) + 1) * (len(flags.countries) + 1) > max_broadcast_rows:
+        if flags.vector_count > MAX_BROADCAST_ROWS:
             return self.predict(rows)
-        numbered = rows.withColumn("vector_id", self._vector_id())
+        numbered = rows.withColumn("vector_id", flags.vector_id())
         return numbered.join(F.broadcast(self.answers), "vector_id", "left").drop("vector_id")
 
     def confusion(self, cells: DataFrame, *by: str) -> DataFrame:
@@ -119,25 +94,39 @@ class PopularityModel:
 
     @cached_property
     def answers(self) -> DataFrame:
-        """The model's answer to every vector that its encoding admits."""
+        """The classifier's answer to every vector that the encoding admits."""
+        return materialize(self._tabulate())
+
+    def _tabulate(self) -> DataFrame:
         flags = self.encoding.flags
         grid = input_grid(self.spark, [None, *flags.event_types], [None, *flags.countries])
-        return materialize(self.predict(grid).withColumn("vector_id", self._vector_id()).drop(*INPUTS))
+        vector_id = flags.vector_id().alias("vector_id")
+        return self.predict(grid).select(vector_id, "predicted_class", "probabilities")
 
-    def _vector_id(self) -> Column:
-        flags = self.encoding.flags
-        number = F.col("hour_of_day").cast("bigint")
-        for name, values in (("event_type", flags.event_types), ("country", flags.countries)):
-            flag = F.coalesce(F.array_position(text_array(values), F.col(name)), F.lit(0))
-            number = number * (len(values) + 1) + flag
-        return number
-
-
-def save_and_reload(model: PopularityModel, folder: str) -> PopularityModel:
-    """Save ``model`` and return the reloaded copy, having checked that the two always agree."""
-    model.save(folder)
-    reloaded = PopularityModel.load(model.spark, folder)
-    classes = [each.answers.drop("probabilities") for each in (model, reloaded)]
-    if not classes[0].exceptAll(classes[1]).isEmpty():
-        raise RuntimeError(f"The model saved in {folder} does not predict what the fitted one did.")
-    return reloaded
+
+class SavedModel(PopularityModel):
+    """A forest read from its folder. Scoring needs only its answers, so trees load on demand."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.encoding = Encoding.from_dict(filesystem.read_json(spark, f"{folder}/encoding.json"))
+
+    @cached_property
+    def classifier(self) -> ProbabilisticClassificationModel:
+        """The saved trees."""
+        return load_forest(f"{self.folder}/classifier")
+
+    @cached_property
+    def answers(self) -> DataFrame:
+        """What the forest answered before it was saved."""
+        return self.spark.read.schema(_ANSWERS).parquet(f"{self.folder}/answers")
+
+    def reload(self) -> PopularityModel:
+        """A model that answers from the saved trees, once they are seen to predict as before."""
+        model = PopularityModel(self.spark, self.encoding, self.classifier)
+        if self.encoding.flags.vector_count <= MAX_BROADCAST_ROWS:
+            same = ["vector_id", "predicted_class"]
+            if not model.answers.join(self.answers, same, "left_anti").isEmpty():
+                raise RuntimeError(f"The trees in {self.folder} do not predict as when fitted.")
+        return model

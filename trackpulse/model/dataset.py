@@ -26,7 +26,8 @@ METADATA = (
     "target_classes array<string>"
 )
 _SETS = (
-    "event_id bigint, label int, hour_of_day int, flags array<int>, hour_scaled double, split string"
+    "event_id bigint, label int, hour_of_day int, flags array<int>, hour_scaled double, "
+    "split string"
 )
 _EMPTY_EXTRACT = "The training extract is empty: no complete events were ingested in its period."
 
@@ -59,7 +60,10 @@ class Dataset:
         cells = materialize(count_cells(rows, "split", *keep))
         overall, train = run_concurrently(
             extract.sparkSession,
-            [lambda: input_frequencies(cells), lambda: input_frequencies(cells.where("split = 'train'"))],
+            [
+                lambda: input_frequencies(cells),
+                lambda: input_frequencies(cells.where("split = 'train'")),
+            ],
         )
         encoding = Encoding.fit(flags or Flags.for_values(overall), train["hour_of_day"])
         n_train = _row_count(train)
@@ -88,7 +92,9 @@ class Dataset:
         sets.write.partitionBy("split").parquet(f"{folder}/sets")
         metadata = _metadata(run_id, self.frequencies, self.encoding.flags)
         filesystem.write_json(
-            sets.sparkSession, f"{folder}/metadata.json", {**metadata, "encoding": asdict(self.encoding)}
+            sets.sparkSession,
+            f"{folder}/metadata.json",
+            {**metadata, "encoding": asdict(self.encoding)},
         )
 
 
@@ -118,7 +124,9 @@ def _metadata(run_id: str, frequencies: Mapping[str, Mapping], flags: Flags) ->
         "n_samples": rows - math.ceil(rows * TEST_SHARE),
         "n_features": len(flags.feature_names),
         "feature_columns": flags.feature_names,
-        "base_event_type": min(set(frequencies["event_type"]) - set(flags.event_types), default=None),
+        "base_event_type": min(
+            set(frequencies["event_type"]) - set(flags.event_types), default=None
+        ),
         "base_country": min(set(frequencies["country"]) - set(flags.countries), default=None),
         "target_classes": list(LEVELS),
     }

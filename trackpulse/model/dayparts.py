@@ -54,7 +54,12 @@ def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel
     """An unlucky start can leave a cluster empty; the next seed is tried if so."""
     for seed in range(SEED, SEED + _ATTEMPTS):
         estimator = KMeans(
-            k=clusters, seed=seed, maxIter=100, tol=5e-4, weightCol="weight", predictionCol="cluster_id"
+            k=clusters,
+            seed=seed,
+            maxIter=100,
+            tol=5e-4,
+            weightCol="weight",
+            predictionCol="cluster_id",
         )
         model = estimator.fit(points)
         if all(model.summary.clusterSizes):

@@ -44,6 +44,19 @@ class Flags:
         tests += [F.col("country").eqNullSafe(code) for code in self.countries]
         return F.array(*tests).cast("array<int>")
 
+    @property
+    def vector_count(self) -> int:
+        """How many different feature vectors there can be."""
+        return 24 * (len(self.event_types) + 1) * (len(self.countries) + 1)
+
+    def vector_id(self) -> Column:
+        """A number below ``vector_count`` that stands for a row's feature vector."""
+        number = F.col("hour_of_day").cast("bigint")
+        for name, values in (("event_type", self.event_types), ("country", self.countries)):
+            flag = F.coalesce(F.array_position(_text_array(values), F.col(name)), F.lit(0))
+            number = number * (len(values) + 1) + flag
+        return number
+
 
 # The flags that a scoring request carries.
 REQUEST_FLAGS = Flags([SEARCH_RESULT], list(FLAGGED_COUNTRIES))
@@ -100,11 +113,10 @@ def input_grid(
     return (
         spark.range(0, 24, numPartitions=max(tasks, 1))
         .select(F.col("id").cast("int").alias("hour_of_day"))
-        .withColumn("event_type", F.explode(text_array(event_types)))
-        .withColumn("country", F.explode(text_array(countries)))
+        .withColumn("event_type", F.explode(_text_array(event_types)))
+        .withColumn("country", F.explode(_text_array(countries)))
     )
 
 
-def text_array(values: Sequence[str | None]) -> Column:
-    """A literal array of text, which may be empty."""
+def _text_array(values: Sequence[str | None]) -> Column:
     return F.lit(list(values)).cast("array<string>")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.levels import LEVELS, level_name
 from trackpulse.functions.times import utc_date
 from trackpulse.model import metrics
-from trackpulse.model.classifier import MAX_DEPTH, PopularityModel, forest
+from trackpulse.model.classifier import PopularityModel
 from trackpulse.model.dataset import SEED, Dataset
 from trackpulse.model.encoding import Encoding, Flags, input_frequencies, input_grid
 from trackpulse.model.extract import (
@@ -33,6 +33,7 @@ from trackpulse.model.extract import (
     merge_cells,
     training_extract,
 )
+from trackpulse.model.forest import MAX_DEPTH, forest
 from trackpulse.operators.ranking import with_place
 from trackpulse.session import materialize, run_concurrently
 from trackpulse.sources.inputs import small_table
@@ -92,12 +93,17 @@ def cross_validate(
     def trial(tree_count: int, depth: int, held_out: int) -> Row:
         is_held_out = F.col("fold") == held_out
         estimator = forest(tree_count, depth)
-        return _fit_and_score(cells.where(~is_held_out), cells.where(is_held_out), data.encoding, estimator)
+        return _fit_and_score(
+            cells.where(~is_held_out), cells.where(is_held_out), data.encoding, estimator
+        )
 
     trials = list(product(tree_counts, depths, range(folds)))
     results = dict(zip(trials, run_concurrently(spark, [partial(trial, *each) for each in trials])))
     means = {
-        setting: [fmean(results[(*setting, at)][score] for at in range(folds)) for score in ("accuracy", "macro_f1")]
+        setting: [
+            fmean(results[(*setting, at)][score] for at in range(folds))
+            for score in ("accuracy", "macro_f1")
+        ]
         for setting in product(tree_counts, depths)
     }
     best = min(means, key=lambda setting: (-means[setting][1], setting))
@@ -115,7 +121,9 @@ def compare_families(data: Dataset, estimator: ProbabilisticClassifier | None =
     fitted = partial(_fit_and_score, data.train_cells, data.test_cells, data.encoding)
     families = {
         "majority": partial(_score_commonest_label, data),
-        "logistic": partial(fitted, LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4)),
+        "logistic": partial(
+            fitted, LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4)
+        ),
         "tree": partial(fitted, DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=SEED)),
         "forest": partial(fitted, estimator),
     }
@@ -157,10 +165,21 @@ def backtest(
         hours = frequencies["hour_of_day"]
         if not hours or test.isEmpty():
             return None
-        result = _fit_and_score(train, test, Encoding.fit(Flags.for_values(frequencies), hours), estimator)
+        result = _fit_and_score(
+            train, test, Encoding.fit(Flags.for_values(frequencies), hours), estimator
+        )
         usual = test.join(majority_labels(train), list(INPUTS), "left")
-        baseline = _score_answers(usual.withColumn("predicted_class", F.coalesce("majority_label", F.lit(0))))
-        return month, sum(hours.values()), result.pair_count, baseline.accuracy, result.accuracy, result.macro_f1
+        baseline = _score_answers(
+            usual.withColumn("predicted_class", F.coalesce("majority_label", F.lit(0)))
+        )
+        return (
+            month,
+            sum(hours.values()),
+            result.pair_count,
+            baseline.accuracy,
+            result.accuracy,
+            result.macro_f1,
+        )
 
     results = run_concurrently(spark, [partial(trial, month) for month in months])
     return small_table(

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackpulse.functions.levels import LEVELS, label
-from trackpulse.functions.times import as_utc, hour_of_day, is_finite
-from trackpulse.plans.events import ingested_at
+from trackpulse.functions.times import as_utc, hour_of_day, is_finite, is_readable, iso_text
+from trackpulse.plans.events import ingested_at, recent_enough
 from trackpulse.sources.inputs import small_table
 
 HISTORY = timedelta(days=90)
@@ -23,13 +23,9 @@ def training_extract(events: DataFrame, now: datetime, history: timedelta = HIST
 
     Adds ``ingested_at``, ``hour_of_day`` and ``label``.
     """
-    since = as_utc(now) - history
-    # ISO text sorts like time. Unlike the parsed time, the text lets Parquet skip old files.
-    rows = events.where(F.col("ingestion_timestamp") >= since.date().isoformat())
-    rows = rows.withColumn("ingested_at", ingested_at())
-    for requirement in _requirements(since).values():
-        rows = rows.where(requirement)
-    return with_hour_and_label(rows)
+    for requirement in _requirements(as_utc(now) - history).values():
+        events = events.where(requirement)
+    return with_hour_and_label(events.withColumn("ingested_at", ingested_at()))
 
 
 def with_hour_and_label(events: DataFrame) -> DataFrame:
@@ -41,7 +37,7 @@ def with_hour_and_label(events: DataFrame) -> DataFrame:
 
 def newest_rows(extract: DataFrame, count: int = 20_000) -> DataFrame:
     """The ``count`` most recently ingested rows of an extract."""
-    return extract.orderBy(F.desc("ingested_at"), "event_id").limit(count)
+    return recent_enough(extract, count).orderBy(F.desc("ingested_at"), "event_id").limit(count)
 
 
 def count_cells(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -79,30 +75,35 @@ def majority_labels(cells: DataFrame) -> DataFrame:
 def funnel(events: DataFrame, now: datetime, history: timedelta = HISTORY) -> DataFrame:
     """How many events each requirement of the extract removes, and how many rest on defaults."""
     steps = {
-        "unreadable_ingestion": F.col("ingested_at").isNotNull(),
         **_requirements(as_utc(now) - history),
         "kept_with_default": (F.col("popularity") != 0) & (F.col("event_epoch") != 0),
         "kept": F.lit(False),
     }
-    stops = [F.when(~passes.eqNullSafe(True), number) for number, passes in enumerate(steps.values(), 1)]
-    counts = (
-        events.withColumn("ingested_at", ingested_at())
-        .groupBy(F.coalesce(*stops).alias("step_number"))
-        .agg(F.count("*").alias("row_count"))
+    stops = [
+        F.when(~passes.eqNullSafe(True), number) for number, passes in enumerate(steps.values(), 1)
+    ]
+    step = F.coalesce(*stops).alias("step_number")
+    counts = events.groupBy(step).agg(F.count("*").alias("row_count"))
+    outcomes = small_table(
+        events.sparkSession, enumerate(steps, 1), "step_number int, outcome string"
     )
-    outcomes = small_table(events.sparkSession, enumerate(steps, 1), "step_number int, outcome string")
     share = F.try_divide("row_count", F.sum("row_count").over(Window.partitionBy()))
     return (
         outcomes.join(counts, "step_number", "left")
         .fillna(0, ["row_count"])
-        .select("outcome", "step_number", "row_count", F.coalesce(share, F.lit(0.0)).alias("row_share"))
+        .select(
+            "outcome", "step_number", "row_count", F.coalesce(share, F.lit(0.0)).alias("row_share")
+        )
     )
 
 
 def _requirements(since: datetime) -> dict[str, Column]:
     """What a row of the extract must meet, each under the name for failing it."""
+    arrival = F.col("ingestion_timestamp")
     return {
-        "too_old": F.col("ingested_at") >= since,
+        "unreadable_ingestion": is_readable(arrival),
+        # Unlike the parsed time, the text lets Parquet skip old files.
+        "too_old": arrival >= iso_text(since),
         "no_popularity": F.col("popularity").isNotNull(),
         "no_event_type": F.col("event_type").isNotNull(),
         "no_country": F.col("country").isNotNull(),

@@ -63,7 +63,10 @@ def _weekly_states(events: DataFrame, cutoff: datetime, weeks: int) -> DataFrame
             F.max(F.struct("event_epoch", "event_id", "popularity"))["popularity"].alias("latest"),
             F.count("*").alias("readings"),
             F.sum("popularity").alias("total"),
-            *[F.count_if(label(F.col("popularity")) == at).alias(name) for at, name in enumerate(LEVELS)],
+            *[
+                F.count_if(label(F.col("popularity")) == at).alias(name)
+                for at, name in enumerate(LEVELS)
+            ],
         )
         .withColumn("current", label(F.col("latest")))
     )

@@ -85,7 +85,9 @@ def full_matrix(confusion: DataFrame, *by: str) -> DataFrame:
     return cells.withColumn("label_share", _ratio(F.col("pair_count"), label_total))
 
 
-def bootstrap_intervals(confusion: DataFrame, by: str, resamples: int = 4_000, seed: int = 42) -> DataFrame:
+def bootstrap_intervals(
+    confusion: DataFrame, by: str, resamples: int = 4_000, seed: int = 42
+) -> DataFrame:
     """95% intervals of accuracy and macro F1, and the share of resamples that pass the gate.
 
     Drawing n pairs with replacement is one multinomial draw over the confusion counts, so a
@@ -129,9 +131,13 @@ def _class_scores(confusion: DataFrame, *by: str) -> DataFrame:
     def pairs(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("pair_count")).otherwise(0))
 
-    hits, support, predicted = pairs(as_label & as_prediction), pairs(as_label), pairs(as_prediction)
+    hits, support, predicted = (
+        pairs(as_label & as_prediction), pairs(as_label), pairs(as_prediction)
+    )
     return (
-        confusion.withColumn("class_id", F.explode(F.array_distinct(F.array("label", "predicted_class"))))
+        confusion.withColumn(
+            "class_id", F.explode(F.array_distinct(F.array("label", "predicted_class")))
+        )
         .groupBy(*by, "class_id")
         .agg(
             hits.alias("hits"),

@@ -15,15 +15,21 @@ from trackpulse.plans.events import SEARCH_RESULT, readings, without_retries
 from trackpulse.sources.inputs import small_table
 
 
-def live_accuracy(predictions: DataFrame, events: DataFrame, threshold: float = RETRAIN_BELOW) -> DataFrame:
+def live_accuracy(
+    predictions: DataFrame, events: DataFrame, threshold: float = RETRAIN_BELOW
+) -> DataFrame:
     """Per model version, how often it named the level that the track last had."""
     served = _timed(predictions.where(F.col("prediction").isin(*LEVELS)), "track_id", "prediction")
     reading = F.struct("event_id", label(F.col("popularity")).alias("label"))
-    matched = as_of_join(served, readings(events), "track_id", "predicted_epoch", "event_epoch", reading)
+    matched = as_of_join(
+        served, readings(events), "track_id", "predicted_epoch", "event_epoch", reading
+    )
     versions = matched.groupBy("model_version").agg(
         F.count("*").alias("prediction_count"),
         F.count("reading").alias("matched_count"),
-        F.count_if(F.col("prediction") == level_name(F.col("reading.value.label"))).alias("correct_count"),
+        F.count_if(F.col("prediction") == level_name(F.col("reading.value.label"))).alias(
+            "correct_count"
+        ),
     )
     accuracy = F.try_divide("correct_count", "matched_count")
     return versions.withColumns({"accuracy": accuracy, "needs_retraining": accuracy < threshold})
@@ -34,7 +40,9 @@ def feature_stability(extract: DataFrame, requests: DataFrame) -> DataFrame:
     flags = {name: F.col("country") == code for name, code in COUNTRY_FLAGS.items()}
     flags[SEARCH_FLAG] = F.col("event_type") == SEARCH_RESULT
     trained = extract.withColumns({name: test.cast("int") for name, test in flags.items()})
-    served = requests.select("instance_id", *[valid_value(name).alias(name) for name in FEATURE_SIZES])
+    served = requests.select(
+        "instance_id", *[valid_value(name).alias(name) for name in FEATURE_SIZES]
+    )
     every_bin = small_table(
         extract.sparkSession,
         [(name, value) for name, size in FEATURE_SIZES.items() for value in range(size)],
@@ -51,7 +59,10 @@ def feature_stability(extract: DataFrame, requests: DataFrame) -> DataFrame:
     is_bin = F.col("bin").isNotNull()
     smoothed = {side: F.when(is_bin, F.col(side) + 1) for side in ("trained", "served")}
     shares = bins.withColumns(
-        {f"{side}_share": count / F.sum(count).over(Window.partitionBy("feature")) for side, count in smoothed.items()}
+        {
+            f"{side}_share": count / F.sum(count).over(Window.partitionBy("feature"))
+            for side, count in smoothed.items()
+        }
     )
     serving, training = F.col("served_share"), F.col("trained_share")
     return shares.groupBy("feature").agg(
@@ -63,7 +74,7 @@ def feature_stability(extract: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def level_drift(events: DataFrame) -> DataFrame:
-    """Each country's weekly mix of levels, and its total variation distance from the week before."""
+    """Each country's weekly mix of levels, and its total variation distance from last week's."""
     shares = [f"{name}_share" for name in LEVELS]
     weeks = (
         without_retries(
@@ -75,7 +86,10 @@ def level_drift(events: DataFrame) -> DataFrame:
         .groupBy("country", "week_start")
         .agg(
             F.count("*").alias("reading_count"),
-            *[(F.count_if(F.col("label") == at) / F.count("*")).alias(name) for at, name in enumerate(shares)],
+            *[
+                (F.count_if(F.col("label") == at) / F.count("*")).alias(name)
+                for at, name in enumerate(shares)
+            ],
         )
     )
     in_order = Window.partitionBy("country").orderBy("week_start")
@@ -107,7 +121,7 @@ def version_traffic(predictions: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def _timed(predictions: DataFrame, *columns: str) -> DataFrame:
-    """Time, version and ``columns`` of each prediction with a real time, once however often logged."""
+    """Time, version and ``columns`` of each prediction with a real time, without repeats."""
     timed = predictions.where(is_plausible(F.col("predicted_epoch")))
     return timed.select("prediction_id", "predicted_epoch", "model_version", *columns).distinct()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.times import as_utc, to_epoch
 from trackpulse.model.metrics import passes_gate
 from trackpulse.session import cached
+from trackpulse.sources import filesystem
 from trackpulse.sources.inputs import small_table
 from trackpulse.sources.schemas import METRICS
 from trackpulse.sources.tables import AppendTable, BestEffort, Sink, folder_name
@@ -48,6 +49,8 @@ class Registry:
 
     def deploy(self, version: str, at: datetime, promoted_by: str = BY_HAND) -> None:
         """Give ``version`` all traffic from ``at``, whatever its scores."""
+        if not filesystem.exists(self.spark, self.model_folder(version)):
+            raise ValueError(f"There is no saved model of version {version} in {self.folder}.")
         self.record(small_table(self.spark, [(as_utc(at), version, promoted_by)], PROMOTIONS))
 
     def periods(self) -> DataFrame:
@@ -81,7 +84,12 @@ def serving_periods(promoted: DataFrame) -> DataFrame:
     return (
         promoted.groupBy("serving_from")
         .agg(F.max(claim).alias("winner"))
-        .select("serving_from", serving_until.alias("serving_until"), "winner.model_version", "winner.promoted_by")
+        .select(
+            "serving_from",
+            serving_until.alias("serving_until"),
+            "winner.model_version",
+            "winner.promoted_by",
+        )
         .withColumn("is_current", F.col("serving_until").isNull())
     )
 
@@ -89,7 +97,10 @@ def serving_periods(promoted: DataFrame) -> DataFrame:
 def with_epoch_bounds(periods: DataFrame) -> DataFrame:
     """Serving periods with the ``from_epoch`` and ``until_epoch`` that ``join_periods`` needs."""
     return periods.withColumns(
-        {"from_epoch": to_epoch(F.col("serving_from")), "until_epoch": to_epoch(F.col("serving_until"))}
+        {
+            "from_epoch": to_epoch(F.col("serving_from")),
+            "until_epoch": to_epoch(F.col("serving_until")),
+        }
     )
 
 

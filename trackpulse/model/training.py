@@ -1,4 +1,4 @@
-"""The training run from events to a promoted model, and the check that decides when to start one."""
+"""The training run from events to a promoted model, and the check that starts one."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.times import as_utc, run_stamp, to_epoch
 from trackpulse.model import metrics
-from trackpulse.model.classifier import MAX_DEPTH, TREE_COUNT, PopularityModel, forest
+from trackpulse.model.classifier import PopularityModel, SavedModel
 from trackpulse.model.dataset import Dataset
 from trackpulse.model.encoding import Flags
 from trackpulse.model.extract import HISTORY, newest_rows, training_extract
+from trackpulse.model.forest import MAX_DEPTH, TREE_COUNT, forest
 from trackpulse.model.registry import BY_GATE, Registry, log_metrics
 from trackpulse.operators.joins import join_periods
 from trackpulse.session import materialize, run_concurrently
@@ -97,7 +98,9 @@ def run_training(
     return result
 
 
-def _train_into(folder: str, events: DataFrame, run_id: str, now: datetime, recipe: Recipe) -> RunResult:
+def _train_into(
+    folder: str, events: DataFrame, run_id: str, now: datetime, recipe: Recipe
+) -> RunResult:
     spark = events.sparkSession
     extract = training_extract(events, now, recipe.history)
     if recipe.max_rows is not None:
@@ -111,7 +114,7 @@ def _train_into(folder: str, events: DataFrame, run_id: str, now: datetime, reci
     run_concurrently(spark, [fit_and_save, lambda: data.save(folder, run_id)])
 
     # What is judged is the saved model, since that is the one that would serve.
-    model = PopularityModel.load(spark, f"{folder}/model")
+    model = SavedModel(spark, f"{folder}/model")
     confusion = materialize(model.confusion(data.cells, "split"))
     report = metrics.class_report(confusion.where("split = 'test'"), "split")
     rows, _ = run_concurrently(
@@ -119,7 +122,9 @@ def _train_into(folder: str, events: DataFrame, run_id: str, now: datetime, reci
         [metrics.scores(confusion, "split").collect, lambda: report.write.json(f"{folder}/report")],
     )
     test, train = sorted(rows)
-    filesystem.write_json(spark, f"{folder}/model/training.json", {"train_accuracy": train.accuracy})
+    filesystem.write_json(
+        spark, f"{folder}/model/training.json", {"train_accuracy": train.accuracy}
+    )
     return RunResult(
         run_id=run_id,
         n_train=data.n_train,
@@ -169,7 +174,9 @@ def check_and_retrain(
     recipe: Recipe = Recipe(),
 ) -> CheckResult:
     """Decide once, from the registry's newest accuracy, whether to train, and do so if need be."""
-    call = small_table(registry.spark, [(0, as_utc(now), force, threshold)], INPUT_TABLES["retrain_calls"])
+    call = small_table(
+        registry.spark, [(0, as_utc(now), force, threshold)], INPUT_TABLES["retrain_calls"]
+    )
     decision = decide_calls(call, registry.metrics.read()).first()
     run = run_training(events, registry, decision.run_id, now, recipe) if decision.retrain else None
     return CheckResult(decision.last_accuracy, run)

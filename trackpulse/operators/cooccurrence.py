@@ -61,7 +61,9 @@ def closest_partners(
         # Among partners met only at home, the ones in the fewest lists are the most similar.
         residents = salted_join(memberships(long), totals, ["member"])
         rarest = top_per_group(residents, ["list_id"], ["total", "member"], count + 1)
-        at_home = salted_join(homes, rarest.select("list_id", F.col("member").alias("partner")), ["list_id"])
+        at_home = salted_join(
+            homes, rarest.select("list_id", F.col("member").alias("partner")), ["list_id"]
+        )
         pairs = (
             _with_long_lists(pairs, long, homes, max_paired)
             .select("member", "partner", "shared")
@@ -108,7 +110,9 @@ def _with_long_lists(pairs: DataFrame, long: DataFrame, homes: DataFrame, block:
     A long list is cut into blocks, so that its pairs are made by many tasks.
     """
     residents = long.select("list_id", F.posexplode("members").alias("position", "partner"))
-    blocks = residents.select("list_id", "partner", F.floor(F.col("position") / block).alias("block"))
+    blocks = residents.select(
+        "list_id", "partner", F.floor(F.col("position") / block).alias("block")
+    )
     last_block = F.floor((F.col("size") - 1) / block)
     away = (
         memberships(long)

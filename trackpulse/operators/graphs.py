@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackpulse.operators.cooccurrence import memberships
-from trackpulse.operators.joins import every_salt, hot_keys, one_salt, salted_join, with_salts
+from trackpulse.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    every_salt,
+    hot_keys,
+    one_salt,
+    salted_join,
+    with_salts,
+)
 from trackpulse.session import materialize
 
 _ITERATIONS_PER_SAVE = 5
@@ -25,27 +32,36 @@ def page_rank(lists: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     strengths = links.groupBy("member").agg(
         F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
     )
-    hot = hot_keys(links, ["member"])
-    members = materialize(with_salts(strengths, hot, ["member"]))
+    hot = materialize(hot_keys(links, ["member"]))
+    # The iterations shuffle a number in place of each member's name.
+    nodes = with_salts(strengths, hot, ["member"]).withColumn(
+        "node", F.monotonically_increasing_id()
+    )
+    nodes = materialize(nodes)
     links = one_salt(with_salts(links.drop("size"), hot, ["member"]))
-    links = materialize(links.join(every_salt(members).drop("salts"), ["member", "salt"]))
-    member_count = max(members.count(), 1)
+    links = materialize(
+        links.join(every_salt(nodes).drop("salts"), ["member", "salt"]).drop("member")
+    )
+    node_count = max(nodes.count(), 1)
 
     given = F.col("score") / F.col("strength")
     received = F.col("weight") * (F.sum(given).over(Window.partitionBy("list_id")) - given)
-    new_score = (1 - damping) / member_count + damping * F.sum("received")
+    new_score = ((1 - damping) / node_count + damping * F.sum("received")).alias("score")
 
-    scores = members.select("member", "salts", F.lit(1 / member_count).alias("score"))
+    scores = nodes.select("node", "salts", F.lit(1 / node_count).alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = (
-            links.join(every_salt(scores).drop("salts"), ["member", "salt"])
-            .withColumn("received", received)
-            .groupBy("member", "salts")
-            .agg(new_score.alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_SAVE == 0 and iteration < iterations:
+        scored = _with_scores(links, scores, node_count)
+        scores = scored.withColumn("received", received).groupBy("node", "salts").agg(new_score)
+        if iteration % _ITERATIONS_PER_SAVE == 0:
             scores = materialize(scores)
-    return scores.drop("salts")
+    return nodes.join(scores, "node").select("member", "score")
+
+
+def _with_scores(links: DataFrame, scores: DataFrame, node_count: int) -> DataFrame:
+    """Few scores are broadcast to the links, which then stay with their list from pass to pass."""
+    if node_count <= MAX_BROADCAST_ROWS:
+        return links.repartition("list_id").join(F.broadcast(scores.drop("salts")), "node")
+    return links.join(every_salt(scores).drop("salts"), ["node", "salt"])
 
 
 def connected_groups(lists: DataFrame) -> DataFrame:
@@ -86,6 +102,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other link."""
-    ends = links.select(F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "is_high"))
+    ends = links.select(
+        F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "is_high")
+    )
     nodes = ends.groupBy("node").agg((F.max("is_high") & (F.count("*") > 1)).alias("unsettled"))
     return nodes.where("unsettled").isEmpty()

@@ -8,29 +8,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackpulse.functions.times import DAY, HOUR, slot
+from trackpulse.operators.sizing import is_small
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4_096
-MAX_HOT_KEYS = 2_000
+MAX_HOT_KEYS = 10_000
+SLICE_SECONDS = HOUR
 MAX_BROADCAST_ROWS = 500_000
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The most frequent keys, with the number of ``salts`` that each should be spread over.
 
     There are at most ``MAX_HOT_KEYS``, which makes them safe to broadcast. Any other key holds
     less than one in ``MAX_HOT_KEYS`` rows and needs no spreading.
     """
-    frequent = rows.groupBy(*key).count().where(F.col("count") > rows_per_salt)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
+    frequent = rows.groupBy(*key).count().where(F.col("count") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
     hottest = frequent.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)
     return hottest.select(*key, salts.alias("salts"))
 
 
 def with_salts(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add each row's number of ``salts`` from ``hot_keys``; 1 for keys that are not hot."""
-    joined = rows.join(F.broadcast(hot), list(key), "left")
-    return joined.withColumn("salts", F.coalesce("salts", F.lit(1)))
+    same_key = [F.col(f"row.{name}").eqNullSafe(F.col(f"hot.{name}")) for name in key]
+    joined = rows.alias("row").join(F.broadcast(hot.alias("hot")), same_key, "left")
+    return joined.select("row.*", F.coalesce("hot.salts", F.lit(1)).alias("salts"))
 
 
 def one_salt(rows: DataFrame) -> DataFrame:
@@ -44,19 +47,24 @@ def every_salt(rows: DataFrame) -> DataFrame:
     return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
 
 
+def with_slices(rows: DataFrame, hot: DataFrame, key: str, epoch: str) -> DataFrame:
+    """Add each row's ``slice`` of its key's timeline: its hour if the key is hot, else 0."""
+    number = F.when(F.col("salts") > 1, slot(F.col(epoch), SLICE_SECONDS)).otherwise(0)
+    return with_salts(rows, hot, [key]).withColumn("slice", number)
+
+
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left equi-join that spreads the facts of a hot key over many tasks.
 
-    ``lookup`` may be of any size but should have few rows per key. Spark's own skew handling
-    does not apply where a side comes straight from an aggregation, as these lookups do.
+    ``lookup`` may be of any size but should have few rows per key. A small one is left for Spark
+    to broadcast. For a large one Spark's own skew handling is no help, as it does not apply where
+    a side comes straight from an aggregation.
     """
-    hot = hot_keys(facts, key, rows_per_salt)
+    if is_small(lookup):
+        return facts.join(lookup, list(key), how)
+    hot = hot_keys(facts, key)
     left = one_salt(with_salts(facts, hot, key)).drop("salts")
     right = every_salt(with_salts(lookup, hot, key)).drop("salts")
     return left.join(right, [*key, "salt"], how).drop("salt")
@@ -67,7 +75,6 @@ def join_periods(
     epoch: Column,
     periods: DataFrame,
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join each point to the period with ``from_epoch <= epoch < until_epoch``.
 
@@ -86,7 +93,7 @@ def join_periods(
 
     days = F.sequence(day(F.coalesce(start, F.lit(first))), day(F.coalesce(end, F.lit(last))))
     by_day = periods.withColumn("period_day", F.explode(days))
-    fits = count + (last - first) / DAY <= max_broadcast_rows
+    fits = count + (last - first) / DAY <= MAX_BROADCAST_ROWS
     inside = (start.isNull() | (epoch >= start)) & (end.isNull() | (epoch < end))
     return points.join(
         F.broadcast(by_day) if fits else by_day.hint("merge"),
@@ -104,49 +111,58 @@ def as_of_join(
     value: Column,
     *,
     after: bool = False,
-    slice_seconds: float = HOUR,
 ) -> DataFrame:
     """Add to each probe the struct ``reading`` (``epoch``, ``value``) nearest to it in time.
 
     That is its key's latest reading at or before it, the greatest value on ties. With ``after``
     it is the earliest reading strictly after it, the least value on ties. Null if there is none.
 
-    Probes are never paired with readings. Both are sorted together within slices of a key's
-    timeline, and each slice starts from the reading that the slices before it hand on. A hot key
-    is thus spread over as many tasks as it has slices.
+    Probes are never paired with readings; both are sorted into one timeline per key. The timeline
+    of a hot key is cut into slices, each of which starts from the reading that the slices before
+    it hand on.
     """
     nearest, direction = (F.min, F.desc) if after else (F.max, F.asc)
-    timeline = (
-        readings.where(F.col(key).isNotNull())
-        .groupBy(key, F.col(reading_epoch).alias("epoch"))
-        .agg(nearest(value).alias("value"))
-        .select(key, "epoch", F.struct("epoch", "value").alias("reading"))
-        .unionByName(
-            probes.select(key, F.col(probe_epoch).alias("epoch"), F.struct("*").alias("probe")),
-            allowMissingColumns=True,
-        )
-        .withColumn("slice", slot(F.col("epoch"), slice_seconds))
-        .withColumn("is_probe", F.col("probe").isNotNull())
+    known = readings.where(F.col(key).isNotNull()).select(
+        key,
+        F.col(reading_epoch).alias("epoch"),
+        value.alias("value"),
+        F.lit(False).alias("is_probe"),
     )
+    asked = probes.select(
+        key,
+        F.col(probe_epoch).alias("epoch"),
+        F.struct("*").alias("probe"),
+        F.lit(True).alias("is_probe"),
+    )
+    hot = hot_keys(known.select(key).union(asked.select(key)), [key])
+
+    def timeline(values: DataFrame) -> DataFrame:
+        rows = values.withColumn("reading", F.struct("epoch", "value")).drop("value")
+        return with_slices(rows.unionByName(asked, allowMissingColumns=True), hot, key, "epoch")
 
     passed_slices = (
-        Window.partitionBy(key).orderBy(direction("slice")).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(key)
+        .orderBy(direction("slice"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     handed_on = (
-        timeline.groupBy(key, "slice")
-        .agg(nearest("reading").alias("reading"), F.max("is_probe").alias("probed"))
+        timeline(known)
+        .where("salts > 1")
+        .groupBy(key, "slice")
+        .agg(nearest("reading").alias("reading"))
         .withColumn("reading", F.last("reading", ignorenulls=True).over(passed_slices))
-        .where(F.col("probed") & F.col("reading").isNotNull())
         .select(key, "slice", "reading.epoch", "reading", F.lit(False).alias("is_probe"))
     )
 
+    one_per_instant = known.groupBy(key, "epoch", "is_probe").agg(nearest("value").alias("value"))
     passed_rows = (
         Window.partitionBy(key, "slice")
         .orderBy(direction("epoch"), direction("is_probe"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.unionByName(handed_on, allowMissingColumns=True)
+        timeline(one_per_instant)
+        .unionByName(handed_on, allowMissingColumns=True)
         .withColumn("reading", F.last("reading", ignorenulls=True).over(passed_rows))
         .where("is_probe")
         .select("probe.*", "reading")

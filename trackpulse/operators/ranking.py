@@ -12,7 +12,9 @@ Order = Sequence[Column | str]
 
 def with_place(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add ``place`` 1, 2, ... to report rows. One task ranks each group, so aggregate first."""
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    return rows.withColumn(
+        "place", F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    )
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:

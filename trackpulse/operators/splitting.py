@@ -44,30 +44,32 @@ def stratified_split(
     key: str,
     test_share: Fraction = Fraction(1, 5),
     seed: int = 42,
-    max_ranked_rows: int = 200_000,
 ) -> DataFrame:
     """Add ``split``, ``train`` or ``test``, giving each of a few labels its exact share.
 
     Each row draws a number by hashing ``key``, and a label's lowest draws are its test rows.
-    Histograms of the draws close in on the cut until at most ``max_ranked_rows`` rows are in
-    doubt, and only those are ranked. The outcome does not depend on row order or partitioning.
+    A few ever finer histograms find the draw at which to cut, after which the split is a plain
+    comparison. The outcome does not depend on row order or partitioning.
 
     Raises ``ValueError`` if there are no rows or a label has only one.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _DRAW_BITS)
     drawn = rows.withColumn("draw", draw)
-    boundaries = _find_boundaries(drawn, label, test_share, max_ranked_rows)
+    cuts = _find_cuts(drawn, label, test_share)
+    first_train = {name: cut.low + (cut.test_rows > 0) for name, cut in cuts.items()}
+    is_test = F.col("draw") < _per_label(label, first_train)
+    split = drawn.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
-    in_doubt = _within(boundaries, label)
-    below = F.col("draw") < _per_label(label, {name: b.low for name, b in boundaries.items()})
-    settled = drawn.where(~in_doubt).withColumn("split", F.when(below, "test").otherwise("train"))
-    quota = _per_label(label, {name: b.test_rows for name, b in boundaries.items()})
-    return settled.unionByName(_split_by_rank(drawn.where(in_doubt), label, quota)).drop("draw")
+    # Copies of a row share a draw, so a cut may have to run through them.
+    if ties := {name: cut for name, cut in cuts.items() if 0 < cut.test_rows < cut.row_count}:
+        tied = _within(ties, label)
+        quota = _per_label(label, {name: cut.test_rows for name, cut in ties.items()})
+        split = split.where(~tied).unionByName(_split_by_rank(drawn.where(tied), label, quota))
+    return split.drop("draw")
 
 
-def _find_boundaries(
-    drawn: DataFrame, label: str, test_share: Fraction, max_rows: int
-) -> dict[int, _Boundary]:
+def _find_cuts(drawn: DataFrame, label: str, test_share: Fraction) -> dict[int, _Boundary]:
+    """Narrow each label's boundary down to a single draw."""
     shift = _DRAW_BITS - _BITS_PER_PASS
     histograms = _histograms(drawn, label, shift)
     sizes = {name: sum(bins.values()) for name, bins in histograms.items()}
@@ -79,9 +81,10 @@ def _find_boundaries(
     wanted = held_out_sizes(sizes, test_share)
     while True:
         found = {name: _locate(histograms[name], wanted[name], shift) for name in sizes}
-        if shift == 0 or all(boundary.row_count <= max_rows for boundary in found.values()):
+        if shift == 0:
             return found
-        shift -= _BITS_PER_PASS
+        few_left = all(each.row_count <= 2**_BITS_PER_PASS for each in found.values())
+        shift = 0 if few_left else shift - _BITS_PER_PASS
         wanted = {name: boundary.test_rows for name, boundary in found.items()}
         histograms = _histograms(drawn.where(_within(found, label)), label, shift)
 

@@ -11,31 +11,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackpulse.functions.times import DAY, EPOCH_LIMIT, HOUR, slot
+from trackpulse.functions.times import DAY, EPOCH_LIMIT, slot
+from trackpulse.operators.joins import hot_keys, with_slices
+from trackpulse.session import materialize
 
 
-def value_runs(
-    rows: DataFrame, key: str, epoch: str, tiebreak: str, value: str, slice_seconds: float = HOUR
-) -> DataFrame:
-    """Collapse each key's rows, in time order, into runs of one non-null ``value``.
+def value_runs(rows: DataFrame, key: str, epoch: str, row_id: str, value: str) -> DataFrame:
+    """Collapse each key's rows, by ``epoch`` and ``row_id``, into runs of one non-null ``value``.
 
     Gives ``key``, ``run_number``, ``value``, ``from_epoch``, ``until_epoch`` (the start of the
-    next run) and ``row_count``. Runs are found within slices of a key's timeline; one summary row
-    per slice then tells how they join up across slices.
+    next run) and ``row_count``, in which repeats of a row count once. A hot key's runs are found
+    within slices of its timeline; one summary row per slice then tells how they join up.
     """
-    pieces = _runs_within_slices(
-        rows.select(
-            key,
-            slot(F.col(epoch), slice_seconds).alias("slice"),
-            F.col(epoch).alias("from_epoch"),
-            F.col(tiebreak).alias("tiebreak"),
-            F.col(value).alias("value"),
-        ),
-        key,
-    )
+    rows = rows.select(key, epoch, row_id, value).toDF(key, "from_epoch", "row_id", "value")
+    sliced = with_slices(rows.distinct(), hot_keys(rows, [key]), key, "from_epoch")
+    pieces = materialize(_runs_within_slices(sliced, key))
     ends_slice = F.col("until_epoch").isNull()
     return (
-        pieces.join(_slice_links(pieces, key).hint("merge"), [key, "slice"])
+        pieces.join(_slice_links(pieces, key), [key, "slice"])
         .where((F.col("piece") > 1) | ~F.col("continues"))
         .select(
             key,
@@ -43,14 +36,16 @@ def value_runs(
             F.col("value").alias(value),
             "from_epoch",
             F.coalesce("until_epoch", "next_run_epoch").alias("until_epoch"),
-            (F.col("length") + F.when(ends_slice, F.col("overhang")).otherwise(0)).alias("row_count"),
+            (
+                F.col("length") + F.when(ends_slice, F.col("overhang")).otherwise(0)
+            ).alias("row_count"),
         )
     )
 
 
 def _runs_within_slices(rows: DataFrame, key: str) -> DataFrame:
     """One numbered ``piece`` per run and slice; the last piece of a slice has no end yet."""
-    in_order = Window.partitionBy(key, "slice").orderBy("from_epoch", "tiebreak")
+    in_order = Window.partitionBy(key, "slice").orderBy("from_epoch", "row_id")
     whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = rows.withColumns(
         {
@@ -68,14 +63,16 @@ def _runs_within_slices(rows: DataFrame, key: str) -> DataFrame:
             "until_epoch": F.lead("from_epoch").over(in_order),
             "length": next_position - F.col("position"),
         }
-    )
+    ).drop("row_id", "salts", "position", "changed")
 
 
 def _slice_links(pieces: DataFrame, key: str) -> DataFrame:
     """Per slice: whether its first piece ``continues`` a run, and how its last run ends."""
     in_order = Window.partitionBy(key).orderBy("slice")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     continues = F.col("continues")
     slices = pieces.where(F.col("piece") == 1).withColumns(
         {
@@ -88,7 +85,9 @@ def _slice_links(pieces: DataFrame, key: str) -> DataFrame:
 
     # Where the first run that begins in a slice does so; null if the slice only continues one.
     opens_at = F.when(continues, F.col("until_epoch")).otherwise(F.col("from_epoch"))
-    opens_after_row = F.when(opens_at.isNotNull(), rows_before + F.col("length") * continues.cast("int"))
+    opens_after_row = F.when(
+        opens_at.isNotNull(), rows_before + F.col("length") * continues.cast("int")
+    )
     last_run_ends = F.coalesce(
         F.last(opens_after_row, ignorenulls=True).over(later),
         F.max("rows_so_far").over(later),
@@ -149,7 +148,9 @@ class TimeRanges:
 
     def overlap(self, from_epoch: Column, to_epoch: Column) -> Column:
         """Whether a span touches a range, in a form that Parquet statistics can answer."""
-        tests = [(to_epoch >= float(start)) & (from_epoch <= float(end)) for start, end in self.ranges]
+        tests = [
+            (to_epoch >= float(start)) & (from_epoch <= float(end)) for start, end in self.ranges
+        ]
         return reduce(operator.or_, tests, F.lit(False))
 
     def contain(self, epoch: Column) -> Column:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.functions.documents import field, with_document
+from trackpulse.functions.documents import field, json_fault, with_document
 from trackpulse.functions.times import parse_iso, utc_date
-from trackpulse.plans.messages import conform, conforms
+from trackpulse.operators.sizing import spread
+from trackpulse.plans.messages import EVENT_DOCUMENT, conform
 from trackpulse.session import cached, run_concurrently
 from trackpulse.sources.archives import DailyArchive
 from trackpulse.sources.schemas import EVENT_FIELDS, column_names
@@ -19,11 +20,14 @@ REJECTED_LINES = "file_name string, line_number bigint, reason string, line_text
 # What the event table holds where a document has no ingestion time.
 NO_INGESTION_TIME = "None"
 
+_ARRIVAL = "struct<ingestion_timestamp:string,track_id:string>"
+
 
 def window_counts(lines: DataFrame) -> DataFrame:
     """Lines and different tracks per 60-second arrival window."""
-    arrivals = with_document(lines, F.col("line_text")).select(
-        parse_iso(field("ingestion_timestamp")).alias("arrived"), field("track_id").alias("track_id")
+    arrivals = with_document(lines, F.col("line_text"), _ARRIVAL).select(
+        parse_iso(field("ingestion_timestamp")).alias("arrived"),
+        field("track_id").alias("track_id"),
     )
     counts = arrivals.groupBy(F.window("arrived", "60 seconds")).agg(
         F.count("*").alias("line_count"), F.count_distinct("track_id").alias("track_count")
@@ -36,7 +40,9 @@ def window_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def restore_events(lines: DataFrame, events: AppendTable, quarantine: AppendTable, load: str) -> None:
+def restore_events(
+    lines: DataFrame, events: AppendTable, quarantine: AppendTable, load: str
+) -> None:
     """Rebuild typed events from archive lines, with the ingestion time they were archived with.
 
     A line is known by its SHA-256, so it is restored once however many files hold it and however
@@ -44,15 +50,17 @@ def restore_events(lines: DataFrame, events: AppendTable, quarantine: AppendTabl
     """
     stamp = F.coalesce(field("ingestion_timestamp"), F.lit(NO_INGESTION_TIME))
     checked = (
-        conform(with_document(lines, F.col("line_text")))
-        .withColumn("ingestion_timestamp", stamp)
+        conform(with_document(spread(lines), F.col("line_text"), EVENT_DOCUMENT))
+        .withColumns(
+            {"ingestion_timestamp": stamp, "reason": F.coalesce(json_fault(), "conform_fault")}
+        )
         .select(
             F.unhex(F.sha2("line_text", 256)).alias("line_digest"),
             *column_names(EVENT_FIELDS),
             "file_name",
             "line_number",
-            F.coalesce("json_fault", "conform_fault").alias("reason"),
-            F.when(~conforms(), F.col("line_text")).alias("line_text"),
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
         )
     )
     with cached(checked):
@@ -71,14 +79,22 @@ def compact(lines: DataFrame, archive: DailyArchive) -> DataFrame:
 
     Returns, per day written, the source files and the lines and bytes found on reading it back.
     """
-    arrived = F.when(F.col("json_fault").isNull(), parse_iso(field("ingestion_timestamp")))
-    dated = with_document(lines, F.col("line_text")).withColumn("ingestion_date", utc_date(arrived))
+    arrived = parse_iso(field("ingestion_timestamp"))
+    dated = with_document(spread(lines), F.col("line_text"), _ARRIVAL).withColumn(
+        "ingestion_date", utc_date(arrived)
+    )
     archive.replace_days(dated)
 
-    sources = dated.groupBy("ingestion_date").agg(F.count_distinct("file_name").alias("source_files"))
+    sources = dated.groupBy("ingestion_date").agg(
+        F.count_distinct("file_name").alias("source_files")
+    )
     written = (
         archive.read()
         .groupBy(F.col("ingestion_date").alias("day"))
-        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line_text")).alias("byte_count"))
+        .agg(
+            F.count("*").alias("line_count"), F.sum(F.octet_length("line_text")).alias("byte_count")
+        )
     )
-    return sources.join(written, F.col("ingestion_date").eqNullSafe(F.col("day")), "left").drop("day")
+    return sources.join(
+        written, F.col("ingestion_date").eqNullSafe(F.col("day")), "left"
+    ).drop("day")

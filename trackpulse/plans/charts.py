@@ -66,10 +66,10 @@ def weekly_chart(events: DataFrame, length: int = 10) -> DataFrame:
         .groupBy(*week, "track_id")
         .agg(F.count("*").alias("event_count"))
     )
-    chart = top_per_group(counts, week, [F.desc("event_count"), "track_id"], length)
+    chart = materialize(top_per_group(counts, week, [F.desc("event_count"), "track_id"], length))
 
     week_before = counts.withColumn("week_start", F.date_add("week_start", 7))
-    returning = week_before.join(chart, [*week, "track_id"], "left_semi")
+    returning = materialize(week_before.join(chart, [*week, "track_id"], "left_semi"))
     rivals = week_before.toDF(*week, "rival_id", "rival_count")
     not_behind = (F.col("rival_count") > F.col("event_count")) | (
         (F.col("rival_count") == F.col("event_count")) & (F.col("rival_id") <= F.col("track_id"))
@@ -94,7 +94,9 @@ def trending(events: DataFrame, now: datetime, length: int = 20) -> DataFrame:
     )
     recent, earlier = F.count_if(is_recent), F.count_if(~is_recent)
     tracks = (
-        without_retries(fortnight, "country", "track_id", "popularity", (epoch >= end - WEEK).alias("is_recent"))
+        without_retries(
+            fortnight, "country", "track_id", "popularity", (epoch >= end - WEEK).alias("is_recent")
+        )
         .groupBy("country", "track_id")
         .agg(
             recent.alias("recent_count"),
@@ -145,7 +147,9 @@ def track_reach(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
         F.count("*").alias("event_count"),
         F.hll_sketch_agg(F.xxhash64("track_id"), sketch_bits).alias("tracks"),
     )
-    trailing_week = Window.partitionBy("country").orderBy(F.unix_date("event_date")).rangeBetween(-6, 0)
+    trailing_week = Window.partitionBy("country").orderBy(
+        F.unix_date("event_date")
+    ).rangeBetween(-6, 0)
     return days.select(
         "country",
         "event_date",
@@ -162,7 +166,9 @@ def heavy_tracks(events: DataFrame, share: float = 0.01) -> DataFrame:
     ``share``. No count per track is shuffled.
     """
     candidates = int(2 / share)
-    sketch = F.call_function("approx_top_k", F.col("track_id"), F.lit(candidates), F.lit(20 * candidates))
+    sketch = F.call_function(
+        "approx_top_k", F.col("track_id"), F.lit(candidates), F.lit(20 * candidates)
+    )
     countries = (
         events.where("track_id is not null and country is not null")
         .groupBy("country")

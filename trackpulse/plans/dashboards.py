@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.levels import dashboard_country, dashboard_level
 from trackpulse.functions.times import EPOCH_LIMIT, as_utc, minute_start
 from trackpulse.operators.ranking import top_rows, with_place
-from trackpulse.plans.events import ingested_at
+from trackpulse.plans.events import ingested_at, recent_enough
 from trackpulse.plans.warehouse import flat_predictions
 
 
@@ -44,7 +44,7 @@ def minute_volumes(
 
 def newest_events(events: DataFrame, count: int = 50) -> DataFrame:
     """The most recently ingested events; unreadable ingestion times come last."""
-    timed = events.withColumn("ingested_at", ingested_at())
+    timed = recent_enough(events, count).withColumn("ingested_at", ingested_at())
     return top_rows(timed, [F.desc("ingested_at"), "event_id"], count).drop("ingested_at")
 
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.functions.times import is_plausible, parse_iso
+from trackpulse.functions.times import is_plausible, is_readable, parse_iso
 
 NEW_RELEASE = "new_release"
 RECOMMENDATION = "recommendation"
 SEARCH_RESULT = "search_result"
 
 # A resent event has a new id and a new offset, but the same values in these columns.
-IDENTITY = ("track_id", "event_type", "country", "event_epoch")
+# The time leads because it nearly always differs, which makes sorting by them cheap.
+IDENTITY = ("event_epoch", "track_id", "event_type", "country")
 
 
 def ingested_at() -> Column:
@@ -40,6 +41,17 @@ def readings(events: DataFrame) -> DataFrame:
     return events.where(is_identifiable() & measures_popularity())
 
 
+def recent_enough(events: DataFrame, count: int) -> DataFrame:
+    """A part of ``events`` that is sure to hold the ``count`` most recently ingested.
+
+    A scan of one column finds the time to start from, and Parquet then skips all older files.
+    """
+    arrival = F.col("ingestion_timestamp")
+    newest = events.select(arrival).where(is_readable(arrival)).orderBy(arrival.desc()).limit(count)
+    found, oldest = newest.agg(F.count("*"), F.min(arrival)).first()
+    return events.where(arrival >= oldest) if found == count else events
+
+
 def without_retries(events: DataFrame, *columns: Column | str) -> DataFrame:
     """``event_id`` and ``columns``, once per insert.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.functions.documents import with_document
+from trackpulse.functions.documents import ANY_OBJECT, is_object, with_document
 from trackpulse.functions.levels import HIGH_FROM
 from trackpulse.functions.times import epoch_date
 from trackpulse.operators.joins import salted_join
@@ -20,19 +20,18 @@ _OUTCOMES = ("ok", "empty", "unreadable", "throttled", "failed")
 def daily_health(responses: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per feed and day, the responses by outcome and the items that they brought."""
     status = F.col("http_status")
-    parsed = with_document(
-        feeds.all_responses(responses, lookups), F.when(status == feeds.HTTP_OK, F.col("body"))
-    )
-    items = F.when(F.col("json_fault").isNull(), feeds.listed_items("string", *feeds.ITEM_PATHS))
+    parsed = feeds.with_items(feeds.all_responses(responses, lookups), "string", *feeds.ITEM_PATHS)
+    of_unknown_feed = F.when(~F.col("feed").isin(*feeds.ITEM_PATHS), F.col("body"))
+    parsed = with_document(parsed, of_unknown_feed, ANY_OBJECT)
     outcome = (
         F.when(status == feeds.HTTP_THROTTLED, "throttled")
         .when(~status.eqNullSafe(feeds.HTTP_OK), "failed")
-        .when(F.col("json_fault").isNotNull(), "unreadable")
+        .when(~F.col("is_readable") & ~is_object(), "unreadable")
         .when(F.col("items") > 0, "ok")
         .otherwise("empty")
     )
     return (
-        parsed.withColumn("items", F.coalesce(F.array_size(F.array_compact(items)), F.lit(0)))
+        parsed.withColumn("items", F.coalesce(F.array_size(F.array_compact("items")), F.lit(0)))
         .withColumn("outcome", outcome)
         .groupBy("feed", epoch_date(F.col("fetched_epoch")).alias("fetch_date"))
         .agg(
@@ -67,11 +66,12 @@ def lost_albums(responses: DataFrame, lookups: DataFrame) -> DataFrame:
 def search_terms(responses: DataFrame) -> DataFrame:
     """What each search term finds. Terms that differ only in case or padding count as one."""
     searches = responses.where((F.col("feed") == feeds.SEARCH) & F.col("search_term").isNotNull())
-    parsed = with_document(searches, F.when(F.col("http_status") == feeds.HTTP_OK, F.col("body")))
-    items = F.when(F.col("json_fault").isNull(), feeds.listed_items(_RATED_TRACK, feeds.SEARCH))
+    parsed = feeds.with_items(searches, _RATED_TRACK, feeds.SEARCH)
     hits = parsed.withColumn("term", F.lower(F.trim("search_term"))).select(
         "term",
-        F.posexplode_outer(F.filter(items, lambda item: item["id"].isNotNull())).alias("position", "hit"),
+        F.posexplode_outer(F.filter("items", lambda item: item["id"].isNotNull())).alias(
+            "position", "hit"
+        ),
     )
     # A search without hits is one row with a null track.
     tracks = hits.groupBy("term", F.col("hit.id").alias("track_id")).agg(

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.functions.documents import field, only_objects, with_document
+from trackpulse.functions.documents import is_object, with_document
 from trackpulse.functions.times import is_finite
 from trackpulse.operators.ranking import first_per_key
+from trackpulse.operators.sizing import spread
 from trackpulse.plans.events import NEW_RELEASE, RECOMMENDATION, SEARCH_RESULT
 from trackpulse.sources.topics import Topic
 
@@ -52,25 +53,36 @@ def all_responses(responses: DataFrame, lookups: DataFrame) -> DataFrame:
     return responses.unionByName(as_feed(lookups), allowMissingColumns=True)
 
 
-def listed_items(element: str, *feeds: str) -> Column:
-    """The list in a parsed body of one of ``feeds``; null if it has none."""
-    lists = [
-        F.when(F.col("feed") == feed, field(ITEM_PATHS[feed], f"array<{element}>")) for feed in feeds
-    ]
-    return F.coalesce(*lists)
+def with_items(responses: DataFrame, element: str, *feeds: str) -> DataFrame:
+    """Add the list of ``element`` in the body as ``items``, and whether the body ``is_readable``.
+
+    Only successful responses of ``feeds`` are parsed, each by the schema of its own feed.
+    """
+    rows = spread(responses).withColumns({"items": F.lit(None), "is_readable": F.lit(False)})
+    for feed in feeds:
+        path = ITEM_PATHS[feed]
+        schema = f"array<{element}>"
+        for key in reversed(path.split(".")):
+            schema = f"struct<{key}:{schema}>"
+        body = F.when((F.col("feed") == feed) & (F.col("http_status") == HTTP_OK), F.col("body"))
+        rows = with_document(rows, body, schema).withColumns(
+            {
+                "items": F.coalesce(f"document.{path}", "items"),
+                "is_readable": F.col("is_readable") | is_object(),
+            }
+        )
+    return rows.drop("document", "document_text")
 
 
 def listings(responses: DataFrame, element: str, *feeds: str) -> DataFrame:
-    """The successful, readable responses of ``feeds``, with their list as ``items``."""
+    """The successful responses of ``feeds`` that hold a list, with it as ``items``."""
     answered = responses.where(F.col("feed").isin(*feeds) & (F.col("http_status") == HTTP_OK))
-    readable = only_objects(with_document(answered, F.col("body")))
-    return readable.withColumn("items", listed_items(element, *feeds))
+    return with_items(answered, element, *feeds).where(F.col("items").isNotNull())
 
 
 def each_item(lists: DataFrame, name: str) -> DataFrame:
     """One row per non-null element of ``items``, as the column ``name`` with its ``position``."""
-    # The outer form keeps Spark from computing the list a second time to see if it is empty.
-    exploded = lists.select("*", F.posexplode_outer("items").alias("position", name))
+    exploded = lists.select("*", F.posexplode("items").alias("position", name))
     return exploded.where(F.col(name).isNotNull()).drop("items")
 
 
@@ -104,9 +116,10 @@ def new_release_events(responses: DataFrame, lookups: DataFrame) -> DataFrame:
     The join is per request, so an album that is listed everywhere makes no hot key.
     """
     key = ["request_id", "album_id"]
-    answered = with_document(as_feed(lookups).where(F.col("http_status") == HTTP_OK), F.col("body"))
-    items = F.when(F.col("json_fault").isNull(), listed_items(ALBUM_TRACK, ALBUM_TRACKS))
-    track_lists = answered.select(*key, "lookup_id", "fetched_epoch", items.alias("items"))
+    answered = as_feed(lookups).where(F.col("http_status") == HTTP_OK)
+    track_lists = with_items(answered, ALBUM_TRACK, ALBUM_TRACKS).select(
+        *key, "lookup_id", "fetched_epoch", "items"
+    )
     albums = listed_albums(responses).drop("position")
     return _as_events(
         each_item(albums.join(first_per_key(track_lists, key, ["lookup_id"]), key), "track"),

@@ -21,14 +21,18 @@ from trackpulse.session import cached
 from trackpulse.sources.schemas import STORED_EVENTS, column_names
 from trackpulse.sources.tables import AppendTable, UpsertTable
 
-_TRACK_FACTS = {"track_name": "string", "artist": "string", "album": "string", "popularity": "bigint"}
+_TRACK_FACTS = {
+    "track_name": "string", "artist": "string", "album": "string", "popularity": "bigint"
+}
 _ROLLUP_KEY = ("event_date", "country", "event_type")
 
 
 def import_events(events: DataFrame, table: AppendTable, load: str = "history") -> None:
     """Add events that did not come through the topic, and so have no offset, to an event table."""
     no_position = F.lit(None).cast("bigint")
-    table.append(events.withColumns({"msg_partition": no_position, "msg_offset": no_position}), load)
+    table.append(
+        events.withColumns({"msg_partition": no_position, "msg_offset": no_position}), load
+    )
 
 
 def backfill(messages: DataFrame, table: AppendTable, load: str) -> DataFrame:
@@ -36,7 +40,9 @@ def backfill(messages: DataFrame, table: AppendTable, load: str) -> DataFrame:
 
     The topic spans days and the table months, so only the table's rows from those days are read.
     """
-    with cached(typed_events(messages).select(*column_names(STORED_EVENTS), "logged_at")) as offered:
+    with cached(
+        typed_events(messages).select(*column_names(STORED_EVENTS), "logged_at")
+    ) as offered:
         days = TimeRanges.covering(offered, "event_epoch")
         known = table.read().where(days.contain(F.col("event_epoch"))).select(*IDENTITY)
         # Known events have no logged_at, which makes them the first of their identity.
@@ -78,33 +84,45 @@ class TrackCatalog:
             f"{name} struct<event_epoch:double,event_id:bigint,value:{data_type}>"
             for name, data_type in _TRACK_FACTS.items()
         )
-        schema = f"track_id string, {facts}, first_epoch double, last_epoch double, event_count bigint"
-        self.table = UpsertTable(spark, path, schema, ["track_id"])
+        span = "first_epoch double, last_epoch double, event_count bigint"
+        self.table = UpsertTable(spark, path, f"track_id string, {facts}, {span}", ["track_id"])
 
     def apply(self, events: DataFrame, load: str) -> None:
         """Fold in events that no other load holds. A load that was applied before is skipped."""
-        popularity = F.when(measures_popularity(), F.col("popularity")).alias("popularity")
-        rows = without_retries(
-            events.where(is_identifiable()),
-            "track_id",
-            "event_epoch",
-            "track_name",
-            "artist",
-            "album",
-            popularity,
+        rows = events.where(is_identifiable())
+        popularity = F.when(measures_popularity(), F.col("popularity"))
+        # Retried inserts matter only to the count, so the wide rows need not be deduplicated.
+        facts = (
+            rows.withColumn("popularity", popularity)
+            .groupBy("track_id")
+            .agg(*[F.max(self._dated(name)).alias(name) for name in _TRACK_FACTS])
         )
-        news = self._combine(
-            rows.select(
-                "track_id",
-                *[self._dated(name) for name in _TRACK_FACTS],
-                F.col("event_epoch").alias("first_epoch"),
-                F.col("event_epoch").alias("last_epoch"),
-                F.lit(1).alias("event_count"),
+        spans = (
+            without_retries(rows, "track_id", "event_epoch")
+            .groupBy("track_id")
+            .agg(
+                F.min("event_epoch").alias("first_epoch"),
+                F.max("event_epoch").alias("last_epoch"),
+                F.count("*").alias("event_count"),
             )
         )
-        touched = events.where(is_identifiable()).select("track_id").distinct()
-        stored = self.table.read().join(touched, "track_id", "left_semi")
-        self.table.upsert(self._combine(news.unionByName(stored)), load)
+        both = (
+            facts.join(spans, "track_id")
+            .alias("new")
+            .join(self.table.read().alias("old"), "track_id", "left")
+        )
+        merged = both.select(
+            "track_id",
+            *[
+                F.greatest(f"new.{name}", f"old.{name}").alias(name)
+                for name in (*_TRACK_FACTS, "last_epoch")
+            ],
+            F.least("new.first_epoch", "old.first_epoch").alias("first_epoch"),
+            (F.col("new.event_count") + F.coalesce("old.event_count", F.lit(0))).alias(
+                "event_count"
+            ),
+        )
+        self.table.upsert(merged, load)
 
     def read(self) -> DataFrame:
         """The latest known facts, the span of event times and the event count of each track."""
@@ -113,16 +131,7 @@ class TrackCatalog:
     @staticmethod
     def _dated(name: str) -> Column:
         fact = F.struct("event_epoch", "event_id", F.col(name).alias("value"))
-        return F.when(F.col(name).isNotNull(), fact).alias(name)
-
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("track_id").agg(
-            *[F.max(name).alias(name) for name in _TRACK_FACTS],
-            F.min("first_epoch").alias("first_epoch"),
-            F.max("last_epoch").alias("last_epoch"),
-            F.sum("event_count").alias("event_count"),
-        )
+        return F.when(F.col(name).isNotNull(), fact)
 
 
 class DailyRollup:

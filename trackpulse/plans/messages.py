@@ -12,62 +12,79 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.functions.documents import field, is_absent, json_type, text_with, with_document
+from trackpulse.functions.documents import (
+    computed_once,
+    field,
+    is_object,
+    json_fault,
+    json_type,
+    text_with,
+    value,
+    with_document,
+)
 from trackpulse.functions.times import format_iso, from_epoch, is_finite
+from trackpulse.operators.sizing import spread
 
 log = logging.getLogger(__name__)
 
 TEXT_KEYS = ("track_id", "track_name", "artist", "album", "event_type", "country")
 STORED_KEYS = (*TEXT_KEYS, "popularity", "timestamp")
+EVENT_DOCUMENT = (
+    "struct<track_id:string,track_name:string,artist:string,album:string,event_type:string,"
+    "country:string,popularity:variant,timestamp:variant,user_id:variant,"
+    "ingestion_timestamp:variant>"
+)
 
 # The first instant of the year 1 and of the year 10000.
 _CALENDAR_START = -62_135_596_800
 _CALENDAR_END = 253_402_300_800
 
 # Spark's cast alone would also take text such as "1d" or "0x1p3" for a number.
-_NUMBER_OR_BOOLEAN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|true|false)\s*$"
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def parse(messages: DataFrame) -> DataFrame:
+def parse(messages: DataFrame, schema: str = EVENT_DOCUMENT) -> DataFrame:
     """Add ``document`` and ``parse_fault``. ``msg_value`` may hold bytes or text."""
-    value = F.col("msg_value").cast("string")
+    raw = F.col("msg_value").cast("string")
     fault = (
-        F.when(value.isNull() | (value == ""), "empty")
-        .when(F.col("json_fault").isNull(), None)
-        .when(~F.is_valid_utf8(value), "bad_utf8")
-        .otherwise(F.col("json_fault"))
+        F.when(is_object(), None)
+        .when(raw.isNull() | (raw == ""), "empty")
+        .when(~F.is_valid_utf8(raw), "bad_utf8")
+        .otherwise(json_fault())
     )
-    return with_document(messages, F.try_validate_utf8(value)).withColumn("parse_fault", fault)
+    parsed = with_document(spread(messages), F.try_validate_utf8(raw), schema)
+    return parsed.withColumn("parse_fault", fault)
 
 
-def conform(documents: DataFrame) -> DataFrame:
+def conform(documents: DataFrame, if_absent: int | None = 0) -> DataFrame:
     """Add the typed event columns, and ``conform_fault`` for objects that cannot be typed.
 
-    An absent popularity or timestamp counts as 0, but a null or unconvertible one is a fault.
+    An absent popularity or timestamp becomes ``if_absent``; a null or unconvertible one is a fault.
     """
-    epoch = field("timestamp", "double")
-    is_number = is_finite(epoch) & field("timestamp").rlike(_NUMBER_OR_BOOLEAN)
-    typed = documents.withColumns(
-        {
-            **{key: field(key) for key in TEXT_KEYS},
-            "popularity": _or_zero_if_absent("popularity", field("popularity", "bigint")),
-            "event_epoch": _or_zero_if_absent("timestamp", F.when(is_number, epoch)),
-        }
+    text = field("timestamp")
+    epoch = F.when(text.rlike(_NUMBER), text.try_cast("double")).when(
+        text.isin("true", "false"), field("timestamp", "double")
     )
-    fault = (
-        F.when(F.col("json_fault").isNotNull(), None)
-        .when(F.col("popularity").isNull(), "bad_popularity")
-        .when(F.col("event_epoch").isNull(), "bad_timestamp")
+    has_time = is_finite(F.col("event_epoch")).eqNullSafe(True)
+    fault = F.when(value("popularity").isNotNull() & F.isnull("popularity"), "bad_popularity").when(
+        value("timestamp").isNotNull() & ~has_time, "bad_timestamp"
+    )
+    return (
+        documents.withColumn("popularity", computed_once(field("popularity", "bigint")))
+        .withColumn("event_epoch", computed_once(epoch))
+        .withColumns({**{key: field(key) for key in TEXT_KEYS}, "conform_fault": fault})
+        .withColumns(
+            {name: F.coalesce(name, F.lit(if_absent)) for name in ("popularity", "event_epoch")}
+        )
     )
-    return typed.withColumn("conform_fault", fault)
 
 
 def conforms() -> Column:
-    """Whether a row of ``conform`` belongs in the event table."""
-    return F.col("json_fault").isNull() & F.col("conform_fault").isNull()
+    """Whether a row of ``ingest`` belongs in the event table."""
+    return F.col("parse_fault").isNull() & F.col("conform_fault").isNull()
 
 
-def ingest(messages: DataFrame) -> DataFrame:
+def ingest(messages: DataFrame, if_absent: int | None = 0) -> DataFrame:
     """Every message with all that ingestion derives from it, stamped with its ``logged_at``.
 
     ``stamped_document`` is the whole message with the key ``ingestion_timestamp`` set.
@@ -75,7 +92,7 @@ def ingest(messages: DataFrame) -> DataFrame:
     stamp = format_iso(F.col("logged_at"))
     # A message's position, packed into a negative number to stay clear of other writers' ids.
     event_id = F.bitwise_not(F.shiftleft("msg_partition", 48).bitwiseOR(F.col("msg_offset")))
-    return conform(parse(messages)).withColumns(
+    return conform(parse(messages), if_absent).withColumns(
         {
             "event_id": event_id,
             "ingestion_timestamp": stamp,
@@ -91,7 +108,7 @@ def typed_events(messages: DataFrame) -> DataFrame:
 
 def stamped_documents(ingested: DataFrame) -> DataFrame:
     """The rows of ``ingest`` that are JSON objects, as the document store and archive take them."""
-    return ingested.where(F.col("json_fault").isNull()).select(
+    return ingested.where(F.col("parse_fault").isNull()).select(
         "msg_partition",
         "msg_offset",
         "ingestion_timestamp",
@@ -103,24 +120,26 @@ def make_replayable(documents: DataFrame) -> DataFrame:
     """Add ``replayed_document``, whose timestamp is ISO text, and ``replay_fault``."""
     epoch = field("timestamp", "double")
     is_time = (
-        (json_type(field("timestamp", "variant")) == "number")
+        (json_type(value("timestamp")) == "number")
         & (epoch >= _CALENDAR_START)
         & (epoch < _CALENDAR_END)
     )
     fault = (
-        F.when(F.col("json_fault").isNotNull() | is_time, None)
-        .when(is_absent("timestamp"), "missing_timestamp")
+        F.when(~is_object() | F.col("event_time").isNotNull(), None)
+        .when(value("timestamp").isNull(), "missing_timestamp")
         .otherwise("bad_timestamp")
     )
-    event_time = format_iso(from_epoch(F.col("replayed_epoch")))
-    return documents.withColumn("replayed_epoch", F.when(is_time, epoch)).withColumns(
-        {"replayed_document": text_with("timestamp", event_time), "replay_fault": fault}
+    document = text_with("timestamp", format_iso(from_epoch(F.col("event_time"))))
+    return documents.withColumn("event_time", computed_once(F.when(is_time, epoch))).withColumns(
+        {"replayed_document": document, "replay_fault": fault}
     )
 
 
 def rejections(checked: DataFrame) -> DataFrame:
     """One row per message and stage that turned it down, with the reason and the original bytes."""
-    stages = [stage for stage in ("parse", "conform", "replay") if f"{stage}_fault" in checked.columns]
+    stages = [
+        stage for stage in ("parse", "conform", "replay") if f"{stage}_fault" in checked.columns
+    ]
     faults = [column for stage in stages for column in (F.lit(stage), F.col(f"{stage}_fault"))]
     return checked.select(
         "msg_partition",
@@ -139,7 +158,3 @@ def log_rejections(rejected: DataFrame, load: str) -> None:
     """Log how many messages were turned down for each reason."""
     for stage, reason, count in rejected.groupBy("stage", "reason").count().collect():
         log.warning("%s: %d messages dropped at stage %s (%s)", load, count, stage, reason)
-
-
-def _or_zero_if_absent(key: str, value: Column) -> Column:
-    return F.coalesce(value, F.when(is_absent(key), 0))

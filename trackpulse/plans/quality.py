@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackpulse.functions.documents import entries, json_type, only_objects
+from trackpulse.functions.documents import ANY_OBJECT, is_object, json_type
 from trackpulse.functions.times import HOUR, MINUTE, epoch_date, to_epoch, utc_date
 from trackpulse.operators.joins import join_periods
 from trackpulse.operators.timelines import silences
@@ -64,7 +64,9 @@ def daily_lag_quantiles(events: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
-def outages(events: DataFrame, longer_than: int = 30 * MINUTE, usual_lag: float = MINUTE) -> DataFrame:
+def outages(
+    events: DataFrame, longer_than: int = 30 * MINUTE, usual_lag: float = MINUTE
+) -> DataFrame:
     """Periods in which nothing was ingested, and how many events each held up.
 
     An event was held up if it happened during the period, more than ``usual_lag`` seconds before
@@ -116,9 +118,9 @@ def reconcile(messages: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def key_profile(messages: DataFrame) -> DataFrame:
-    """How often each top-level key occurs with each JSON type, and when it was first and last seen."""
-    keys = only_objects(parse(messages)).select(
-        "logged_at", F.posexplode_outer(entries()).alias("position", "key_name", "value")
+    """How often each top-level key occurs with each JSON type, and from when to when."""
+    keys = parse(messages, ANY_OBJECT).where(is_object()).select(
+        "logged_at", F.posexplode_outer("document").alias("position", "key_name", "value")
     )
     profile = materialize(
         keys.groupBy("key_name", json_type(F.col("value")).alias("json_type")).agg(
@@ -155,7 +157,10 @@ def offset_audit(messages: DataFrame, block_bits: int = 14) -> DataFrame:
         F.col("logged_at").alias("first_time"),
         F.col("logged_at").alias("last_time"),
         F.lit(1).alias("message_count"),
-        *[F.lit(0).alias(name) for name in ("gap_count", "missing_offsets", "longest_gap", "backward_steps")],
+        *[
+            F.lit(0).alias(name)
+            for name in ("gap_count", "missing_offsets", "longest_gap", "backward_steps")
+        ],
     )
     blocks = _chain_spans(spans, "msg_partition", "block")
     return _chain_spans(blocks, "msg_partition").drop("first_time", "last_time")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.functions.documents import entries, field, with_document
+from trackpulse.functions.documents import ANY_OBJECT, field, with_document
 from trackpulse.plans.messages import log_rejections, make_replayable, parse, rejections
 from trackpulse.session import cached, run_concurrently
 from trackpulse.sources.tables import Sink
@@ -22,17 +22,16 @@ def replay(
     """
     if max_records is not None:
         messages = messages.orderBy("msg_offset", "msg_partition").limit(max_records)
-    is_kept = F.col("parse_fault").isNull() & F.col("replay_fault").isNull()
     checked = make_replayable(parse(messages)).select(
         "msg_partition",
         "msg_offset",
         "parse_fault",
         "replay_fault",
-        F.col("replayed_document").alias("document"),
-        F.when(~is_kept, F.col("msg_value")).alias("msg_value"),
+        "replayed_document",
+        F.when(~_is_kept(), F.col("msg_value")).alias("msg_value"),
     )
     with cached(checked):
-        kept = checked.where(is_kept).select("msg_partition", "msg_offset", "document")
+        kept = _kept_documents(checked)
         run_concurrently(
             messages.sparkSession,
             [
@@ -43,14 +42,26 @@ def replay(
         )
 
 
+def replayable_documents(messages: DataFrame) -> DataFrame:
+    """The position and ``document`` of each message that a replay keeps."""
+    return _kept_documents(make_replayable(parse(messages)))
+
+
 def audit(documents: DataFrame) -> DataFrame:
     """The event time, track, listener and number of keys of each replayed document."""
-    stored = documents.withColumnRenamed("document", "text")
-    return with_document(stored, F.col("text")).select(
-        "msg_partition",
-        "msg_offset",
+    return with_document(documents, F.col("document"), ANY_OBJECT).select(
+        *documents.drop("document").columns,
         field("timestamp").alias("event_time"),
         field("track_id").alias("track_id"),
         field("user_id").alias("user_id"),
-        F.size(entries()).alias("key_count"),
+        F.size("document").alias("key_count"),
     )
+
+
+def _is_kept() -> Column:
+    return F.col("parse_fault").isNull() & F.col("replay_fault").isNull()
+
+
+def _kept_documents(checked: DataFrame) -> DataFrame:
+    document = F.col("replayed_document").alias("document")
+    return checked.where(_is_kept()).select("msg_partition", "msg_offset", document)

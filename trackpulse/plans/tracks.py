@@ -9,14 +9,12 @@ from trackpulse.functions.levels import label, level_name
 from trackpulse.functions.times import DAY, HOUR
 from trackpulse.operators.joins import salted_join
 from trackpulse.operators.timelines import value_runs
-from trackpulse.plans.events import NEW_RELEASE, is_identifiable, readings, without_retries
+from trackpulse.plans.events import NEW_RELEASE, is_identifiable, readings
 
 
 def level_periods(events: DataFrame) -> DataFrame:
     """Each track's popularity levels as numbered periods of validity, in event time."""
-    labelled = without_retries(
-        readings(events), "track_id", "event_epoch", label(F.col("popularity")).alias("label")
-    )
+    labelled = readings(events).withColumn("label", label(F.col("popularity")))
     return value_runs(labelled, "track_id", "event_epoch", "event_id", "label").select(
         "track_id",
         F.col("run_number").alias("period_number"),

@@ -93,13 +93,18 @@ class Warehouse:
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._quoted()} LOCATION '{location}'")
         for name, schema in TABLES.items():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._quoted(name)} ({schema}) USING parquet")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._quoted(name)} ({schema}) USING parquet"
+            )
 
     def append(self, loads: Mapping[str, DataFrame]) -> None:
         """Append rows to the tables that they are listed under."""
-        writers = {name: rows.select(*column_names(TABLES[name])).write for name, rows in loads.items()}
+        writers = {
+            name: rows.select(*column_names(TABLES[name])).write for name, rows in loads.items()
+        }
         run_concurrently(
-            self.spark, [partial(writer.insertInto, self._quoted(name)) for name, writer in writers.items()]
+            self.spark,
+            [partial(writer.insertInto, self._quoted(name)) for name, writer in writers.items()],
         )
 
     def table(self, name: str) -> DataFrame:

@@ -28,7 +28,8 @@ GROUP BY gap_start, gap_end"""
 
 RECONCILIATION = f"""WITH {MESSAGES}, sides AS (
     SELECT 'topic' AS side, track_id, event_type, country, event_epoch, popularity FROM typed
-    UNION ALL SELECT 'table', track_id, event_type, country, event_epoch, popularity FROM track_events
+    UNION ALL
+    SELECT 'table', track_id, event_type, country, event_epoch, popularity FROM track_events
 ), found AS (
     SELECT event_epoch, if(count(DISTINCT side) = 2, 'both', min(side)) AS seen_in,
         count(DISTINCT coalesce(popularity::VARCHAR, 'none')) AS popularities
@@ -49,7 +50,8 @@ SELECT entry.key AS key_name,
     count(*) AS message_count, count(*) / (SELECT count(*) FROM conformed) AS message_share,
     min(logged_at) AS first_seen, max(logged_at) AS last_seen,
     entry.key IN (
-        'track_id', 'track_name', 'artist', 'album', 'popularity', 'event_type', 'country', 'timestamp'
+        'track_id', 'track_name', 'artist', 'album', 'popularity', 'event_type', 'country',
+        'timestamp'
     ) AS is_stored
 FROM conformed, json_each(doc) entry GROUP BY 1, 2"""
 

@@ -17,6 +17,22 @@ from trackpulse.streaming.ingest import IngestOutputs, start_ingestion
 from trackpulse.streaming.runner import Schedule
 
 
+def flatten_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One event per recommended track."""
+    responses = read_table(spark, data_dir, "feed_responses")
+    return feeds.track_list_events(responses, feeds.RECOMMENDATIONS)
+
+
+def flatten_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One event per search hit, with the term that found it."""
+    return feeds.track_list_events(read_table(spark, data_dir, "feed_responses"), feeds.SEARCH)
+
+
+def flatten_new_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One event per track of each newly listed album whose lookup succeeded."""
+    return feeds.new_release_events(*_responses_and_lookups(spark, data_dir))
+
+
 def publish_catalog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tracks of all three feeds as JSON messages, and decode the topic again."""
     topic = FileTopic(spark, work_folder(spark, "topic"))
@@ -30,7 +46,9 @@ def catalog_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FileTopic(spark, f"{folder}/topic")
     table = AppendTable(spark, f"{folder}/events", STORED_EVENTS)
     feeds.publish_catalog(*_responses_and_lookups(spark, data_dir), topic)
-    start_ingestion(topic.stream(), IngestOutputs(events=table), Schedule.once(folder)).awaitTermination()
+    start_ingestion(
+        topic.stream(), IngestOutputs(events=table), Schedule.once(folder)
+    ).awaitTermination()
 
     events = table.read()
     published, stored = topic.read().count(), events.count()
@@ -78,4 +96,7 @@ def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _responses_and_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "feed_responses"), read_table(spark, data_dir, "album_responses")
+    return (
+        read_table(spark, data_dir, "feed_responses"),
+        read_table(spark, data_dir, "album_responses"),
+    )

@@ -4,7 +4,9 @@ from trackpulse.queries.shared_sql import LEVEL_COUNTS, day_of, elements, json_o
 
 _ITEMS = f"""responses AS MATERIALIZED (
     SELECT *, {json_object_or_null('body')} AS doc
-    FROM (FROM feed_responses UNION ALL BY NAME SELECT *, 'album_tracks' AS feed FROM album_responses)
+    FROM (
+        FROM feed_responses UNION ALL BY NAME SELECT *, 'album_tracks' AS feed FROM album_responses
+    )
 ), all_items AS (
     SELECT *, {elements('doc', '$.albums.items')} FROM responses WHERE feed = 'new_releases'
     UNION ALL SELECT *, {elements('doc', '$.tracks')} FROM responses WHERE feed = 'recommendations'
@@ -42,6 +44,9 @@ _TRACK_LINKS = f"""{_ITEMS}, listed AS (
 )"""
 
 PUBLISHED_EVENTS = f"WITH {_EVENTS} FROM published"
+RECOMMENDATION_EVENTS = f"{PUBLISHED_EVENTS} WHERE event_type = 'recommendation'"
+SEARCH_EVENTS = f"{PUBLISHED_EVENTS} WHERE event_type = 'search_result'"
+NEW_RELEASE_EVENTS = f"{PUBLISHED_EVENTS} WHERE event_type = 'new_release'"
 
 STORED_EVENT_COUNTS = f"""WITH {_EVENTS}
 SELECT {day_of('event_epoch')} AS event_date, event_type, country, count(*) AS event_count,
@@ -83,7 +88,8 @@ SEARCH_TERMS = f"""WITH {_ITEMS}, searches AS (
     SELECT request_id, lower(trim(search_term, ' ')) AS term FROM feed_responses
     WHERE feed = 'search' AND search_term IS NOT NULL
 ), hits AS (
-    SELECT request_id, id, popularity, row_number() OVER (PARTITION BY request_id ORDER BY position) AS nth
+    SELECT request_id, id, popularity,
+        row_number() OVER (PARTITION BY request_id ORDER BY position) AS nth
     FROM items WHERE feed = 'search' AND id IS NOT NULL
 ), usual AS (
     SELECT term, id AS usual_first_track_id FROM searches JOIN hits USING (request_id)
@@ -117,16 +123,19 @@ SELECT track_id, row_number() OVER (
 FROM scored QUALIFY place <= 5"""
 
 TRACK_INFLUENCE = f"""WITH RECURSIVE {_TRACK_LINKS}, nodes AS MATERIALIZED (
-    SELECT track_id, count(*) AS neighbour_count, sum(shared_lists) AS strength, count(*) OVER () AS n
+    SELECT track_id, count(*) AS neighbour_count, sum(shared_lists) AS strength,
+        count(*) OVER () AS n
     FROM links GROUP BY track_id
 ), scores AS (
     SELECT track_id, 0 AS step, 1 / n AS influence FROM nodes
     UNION ALL
-    SELECT neighbour_id, step + 1, 0.15::DOUBLE / n + 0.85 * sum(influence * shared_lists / strength)
+    SELECT neighbour_id, step + 1,
+        0.15::DOUBLE / n + 0.85 * sum(influence * shared_lists / strength)
     FROM scores JOIN nodes USING (track_id) JOIN links USING (track_id)
     WHERE step < 20 GROUP BY neighbour_id, step, n
 )
-SELECT track_id, neighbour_count, influence FROM scores JOIN nodes USING (track_id) WHERE step = 20"""
+SELECT track_id, neighbour_count, influence
+FROM scores JOIN nodes USING (track_id) WHERE step = 20"""
 
 ARTIST_GROUPS = f"""WITH RECURSIVE {_ITEMS}, credits AS (
     SELECT DISTINCT item->>'artists' AS credit, unnest(item->>'$.artists[*].id') AS artist_id

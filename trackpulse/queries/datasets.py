@@ -14,35 +14,48 @@ from trackpulse.sources import filesystem
 from trackpulse.sources.inputs import read_table
 
 
-def prepare_training_data(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The training extract: the complete events of the last 90 days, with hour and label."""
+    return extract.training_extract(read_table(spark, data_dir, "track_events"), now)
+
+
+def prepare_training_data(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Write the last 90 days of events as labelled, encoded and scaled train and test sets."""
     folder = work_folder(spark, "dataset")
-    dataset.Dataset.prepare(_extract(spark, data_dir, now)).save(folder, run_id_at(now))
+    dataset.Dataset.prepare(training_rows(spark, data_dir, now)).save(folder, run_id_at(now))
     return dataset.load_sets(spark, folder)
 
 
-def dataset_metadata(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def dataset_metadata(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Write the sizes, feature names and class names of the training data as a JSON document."""
     path = f"{work_folder(spark, 'dataset')}/metadata.json"
-    filesystem.write_json(spark, path, dataset.describe(_extract(spark, data_dir, now), "manual"))
+    filesystem.write_json(
+        spark, path, dataset.describe(training_rows(spark, data_dir, now), "manual")
+    )
     return spark.read.json(path, dataset.METADATA, multiLine=True)
 
 
-def newest_training_rows(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def newest_training_rows(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The 20,000 most recently ingested rows of the training extract."""
-    rows = _extract(spark, data_dir, now).drop("ingestion_timestamp", "hour_of_day", "label")
-    return extract.newest_rows(rows)
+    newest = extract.newest_rows(training_rows(spark, data_dir, now))
+    return newest.drop("ingestion_timestamp", "hour_of_day", "label")
 
 
-def training_extract_funnel(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def training_extract_funnel(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """How many events each training filter removes, and how many kept rows rest on defaults."""
     return extract.funnel(read_table(spark, data_dir, "track_events"), now)
 
 
-def majority_label_baseline(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def majority_label_baseline(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The commonest label of each hour, event type and country."""
-    return extract.majority_labels(extract.count_cells(_extract(spark, data_dir, now)))
-
-
-def _extract(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
-    return extract.training_extract(read_table(spark, data_dir, "track_events"), now)
+    return extract.majority_labels(extract.count_cells(training_rows(spark, data_dir, now)))

@@ -2,6 +2,8 @@
 
 from trackpulse.queries.shared_sql import ARRIVALS, EXTRACT, LEVEL_COUNTS
 
+TRAINING_ROWS = f"WITH {EXTRACT} FROM training_rows"
+
 METADATA = f"""WITH {EXTRACT}, seen AS (
     SELECT count(*) AS n_rows, list_sort(list(DISTINCT event_type)) AS kinds,
         list_sort(list(DISTINCT country)) AS countries

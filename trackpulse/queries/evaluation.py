@@ -18,7 +18,9 @@ from trackpulse.sources.schemas import METRICS, PREDICTION_FIELDS
 from trackpulse.sources.tables import AppendTable
 
 
-def evaluate_holdout_runs(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def evaluate_holdout_runs(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Score each candidate run, apply the quality gate and log its metrics."""
     table = AppendTable(spark, work_folder(spark, "metrics"), METRICS)
     return candidates.evaluate(*_holdout_and_events(spark, data_dir), table, now)
@@ -49,7 +51,9 @@ def compare_candidate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.head_to_head(*_holdout_and_events(spark, data_dir))
 
 
-def log_scored_events(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def log_scored_events(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Log the candidates' raw answers as nested records, in a document store and a table."""
     folder = work_folder(spark, "prediction-log")
     table = AppendTable(spark, f"{folder}/table", f"event_id bigint, {PREDICTION_FIELDS}")
@@ -83,7 +87,9 @@ def live_accuracy_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.live_accuracy(predictions, read_table(spark, data_dir, "track_events"))
 
 
-def training_serving_skew(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def training_serving_skew(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """How far each request feature's distribution has moved from the training data."""
     extract = training_extract(read_table(spark, data_dir, "track_events"), now)
     return monitoring.feature_stability(extract, read_table(spark, data_dir, "scoring_requests"))
@@ -95,7 +101,9 @@ def weekly_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "holdout_scores"), read_table(spark, data_dir, "track_events")
+    return (
+        read_table(spark, data_dir, "holdout_scores"), read_table(spark, data_dir, "track_events")
+    )
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:

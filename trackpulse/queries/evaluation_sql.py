@@ -96,7 +96,8 @@ HEAD_TO_HEAD = f"""WITH {_PAIRS}, duels AS (
 )
 SELECT *,
     pow(only_a_right - only_b_right, 2) / greatest(only_a_right + only_b_right, 1) AS chi_square,
-    CASE WHEN chi_square > 3.841 THEN if(only_a_right > only_b_right, run_a, run_b) END AS better_run
+    CASE WHEN chi_square > 3.841 THEN if(only_a_right > only_b_right, run_a, run_b)
+    END AS better_run
 FROM duels"""
 
 PREDICTION_RECORDS = f"""WITH {_PAIRS}

@@ -7,13 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackpulse.functions.documents import entries, field, with_document
+from trackpulse.functions.documents import ANY_OBJECT, field, with_document
 from trackpulse.plans import archive, maintenance, messages, replay
 from trackpulse.queries import SNAPSHOT_TIME
 from trackpulse.session import work_folder
 from trackpulse.sources import schemas
 from trackpulse.sources.archives import DailyArchive, JsonExport, RawArchive
-from trackpulse.sources.inputs import read_table, table_path
+from trackpulse.sources.inputs import read_table
 from trackpulse.sources.tables import AppendTable
 from trackpulse.sources.topics import ConsumerGroup, FileTopic
 from trackpulse.streaming.ingest import (
@@ -25,12 +25,16 @@ from trackpulse.streaming.ingest import (
 )
 from trackpulse.streaming.runner import Schedule
 
+_topic = FileTopic.in_data_folder
+
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the event table, document store and archive; return the event table."""
     folder = work_folder(spark, "ingest")
     outputs = IngestOutputs.in_folder(spark, folder)
-    start_ingestion(_topic(spark, data_dir).stream(), outputs, Schedule.once(folder)).awaitTermination()
+    start_ingestion(
+        _topic(spark, data_dir).stream(), outputs, Schedule.once(folder)
+    ).awaitTermination()
     return outputs.events.read().drop("event_id")
 
 
@@ -44,7 +48,9 @@ def tail_live_topic(
     folder = work_folder(spark, "tail")
     outputs = IngestOutputs.in_folder(spark, folder)
     group = ConsumerGroup("live-ingestion", f"{folder}/group", joined_at)
-    start_live_ingestion(_topic(spark, data_dir), group, outputs, until_caught_up=True).awaitTermination()
+    start_live_ingestion(
+        _topic(spark, data_dir), group, outputs, until_caught_up=True
+    ).awaitTermination()
     return outputs.events.read().drop("event_id", "ingestion_timestamp")
 
 
@@ -52,20 +58,24 @@ def stream_drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and pass each event on once, however late it is sent again."""
     folder = work_folder(spark, "first-copies")
     table = AppendTable(spark, f"{folder}/events", FIRST_COPIES)
-    start_first_copies(_topic(spark, data_dir).stream(), table, Schedule.once(folder)).awaitTermination()
+    start_first_copies(
+        _topic(spark, data_dir).stream(), table, Schedule.once(folder)
+    ).awaitTermination()
     return table.read()
 
 
 def store_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every JSON object of the topic whole, and list the keys of each stored document."""
     store = AppendTable(spark, work_folder(spark, "documents"), schemas.DOCUMENTS)
-    store.append(messages.stamped_documents(messages.ingest(_topic(spark, data_dir).read())), "topic")
-    return with_document(store.read().withColumnRenamed("document", "text"), F.col("text")).select(
+    store.append(
+        messages.stamped_documents(messages.ingest(_topic(spark, data_dir).read())), "topic"
+    )
+    return with_document(store.read(), F.col("document"), ANY_OBJECT).select(
         "msg_partition",
         "msg_offset",
         field("ingestion_timestamp").alias("ingestion_timestamp"),
-        F.sort_array(F.map_keys(entries())).alias("key_names"),
-        F.col("text").alias("document"),
+        F.sort_array(F.map_keys("document")).alias("key_names"),
+        F.col("document_text").alias("document"),
     )
 
 
@@ -89,10 +99,19 @@ def replay_topic_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole topic into the document store and JSON files, and audit what was stored."""
     folder = work_folder(spark, "replay")
     store = AppendTable(spark, f"{folder}/documents", schemas.DOCUMENTS)
-    replay.replay(_topic(spark, data_dir).read(), store, JsonExport(spark, f"{folder}/files"), "replay")
+    replay.replay(
+        _topic(spark, data_dir).read(), store, JsonExport(spark, f"{folder}/files"), "replay"
+    )
     return replay.audit(store.read())
 
 
+def json_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the topic as JSON files with readable times, and list the events in those files."""
+    files = JsonExport(spark, work_folder(spark, "export"))
+    files.append(replay.replayable_documents(_topic(spark, data_dir).read()), "export")
+    return replay.audit(files.read().select(F.col("line_text").alias("document")))
+
+
 def backfill_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's missing events into a copy of the event table, and return them."""
     table = AppendTable(spark, work_folder(spark, "backfill"), schemas.STORED_EVENTS)
@@ -105,7 +124,9 @@ def restore_events_from_archive(spark: SparkSession, data_dir: str) -> DataFrame
     folder = work_folder(spark, "restore")
     table = AppendTable(spark, f"{folder}/events", archive.RESTORED_EVENTS)
     quarantine = AppendTable(spark, f"{folder}/quarantine", archive.REJECTED_LINES)
-    archive.restore_events(read_table(spark, data_dir, "archive_lines"), table, quarantine, "restore")
+    archive.restore_events(
+        read_table(spark, data_dir, "archive_lines"), table, quarantine, "restore"
+    )
     return table.read().drop("line_digest")
 
 
@@ -113,7 +134,3 @@ def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw archive into few files per day, and account for its lines and bytes."""
     compacted = DailyArchive(spark, work_folder(spark, "compacted"))
     return archive.compact(read_table(spark, data_dir, "archive_lines"), compacted)
-
-
-def _topic(spark: SparkSession, data_dir: str) -> FileTopic:
-    return FileTopic(spark, table_path(data_dir, "topic_messages"))

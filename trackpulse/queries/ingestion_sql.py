@@ -34,7 +34,8 @@ FROM conformed GROUP BY ALL"""
 
 REJECTED_MESSAGES = f"""WITH {MESSAGES}
 SELECT msg_partition, msg_offset, 'parse' AS stage,
-    CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty' WHEN text IS NULL THEN 'bad_utf8'
+    CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'
+        WHEN text IS NULL THEN 'bad_utf8'
         WHEN json_valid(text) THEN 'not_object' ELSE 'bad_json'
     END AS reason, msg_value
 FROM parsed WHERE doc IS NULL
@@ -52,6 +53,8 @@ SELECT msg_partition, msg_offset, {iso_text(time_of('event_epoch'))} AS event_ti
     doc->>'user_id' AS user_id, len(json_keys(doc))::INT AS key_count
 FROM conformed WHERE {_REPLAYABLE}"""
 
+EXPORTED_DOCUMENTS = f"SELECT * EXCLUDE (msg_partition, msg_offset) FROM ({REPLAYED_DOCUMENTS})"
+
 MISSED_EVENTS = f"""WITH {MESSAGES}
 SELECT {_EVENT}, ingestion_timestamp FROM typed
 WHERE NOT EXISTS (
@@ -67,13 +70,15 @@ QUALIFY row_number() OVER (
 ) = 1"""
 
 RESTORED_EVENTS = f"""WITH parsed AS MATERIALIZED (
-    SELECT {json_object_or_null('line_text')} AS doc FROM (SELECT DISTINCT line_text FROM archive_lines)
+    SELECT {json_object_or_null('line_text')} AS doc
+    FROM (SELECT DISTINCT line_text FROM archive_lines)
 )
 SELECT {TYPED_COLUMNS}, coalesce(doc->>'ingestion_timestamp', 'None') AS ingestion_timestamp
 FROM parsed WHERE doc IS NOT NULL AND popularity IS NOT NULL AND event_epoch IS NOT NULL"""
 
 ARCHIVE_DAYS = f"""WITH stamped AS (
-    SELECT *, ({json_object_or_null('line_text')})->>'ingestion_timestamp' AS stamp FROM archive_lines
+    SELECT *, ({json_object_or_null('line_text')})->>'ingestion_timestamp' AS stamp
+    FROM archive_lines
 )
 SELECT ({readable('stamp')})::DATE AS ingestion_date, count(DISTINCT file_name) AS source_files,
     count(*) AS line_count, sum(strlen(line_text))::BIGINT AS byte_count

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.session import work_folder
 from trackpulse.sources.inputs import stream_table
+from trackpulse.sources.topics import FileTopic
 from trackpulse.streaming.breakouts import Breakouts
 from trackpulse.streaming.outcomes import PredictionOutcomes
 from trackpulse.streaming.panels import MinuteVolumes, PredictionMix
@@ -15,32 +16,33 @@ from trackpulse.streaming.sessions import ListenerSessions
 
 def stream_events_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event volume per minute straight from the topic, corrected as late events arrive."""
-    return _catch_up(spark, data_dir, MinuteVolumes, "topic_messages")
+    return _catch_up(MinuteVolumes, FileTopic.in_data_folder(spark, data_dir).stream())
 
 
 def stream_prediction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted levels per country over sliding one-hour windows."""
-    return _catch_up(spark, data_dir, PredictionMix, "prediction_log")
+    return _catch_up(PredictionMix, stream_table(spark, data_dir, "prediction_log"))
 
 
 def stream_listener_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's plays and skips, grouped into sessions."""
-    return _catch_up(spark, data_dir, ListenerSessions, "topic_messages")
+    return _catch_up(ListenerSessions, FileTopic.in_data_folder(spark, data_dir).stream())
 
 
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each prediction came true within a day."""
-    return _catch_up(spark, data_dir, PredictionOutcomes, "prediction_log", "track_events")
+    predictions = stream_table(spark, data_dir, "prediction_log")
+    return _catch_up(PredictionOutcomes, predictions, stream_table(spark, data_dir, "track_events"))
 
 
 def stream_breakout_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that have climbed into the high popularity level."""
-    return _catch_up(spark, data_dir, Breakouts, "track_events")
+    return _catch_up(Breakouts, stream_table(spark, data_dir, "track_events"))
 
 
-def _catch_up(spark: SparkSession, data_dir: str, kind: type, *inputs: str) -> DataFrame:
+def _catch_up(kind: type, *streams: DataFrame) -> DataFrame:
+    spark = streams[0].sparkSession
     folder = work_folder(spark, kind.__name__)
     table = kind(spark, f"{folder}/table")
-    streams = [stream_table(spark, data_dir, name) for name in inputs]
     table.follow(*streams, Schedule.once(folder)).awaitTermination()
     return table.read()

@@ -26,7 +26,8 @@ LISTENER_SESSIONS = f"""WITH {MESSAGES}, listens AS (
     WHERE event_type IN ('play', 'skip') AND {plausible('event_epoch')}
         AND json_type(doc, '$.user_id') = 'VARCHAR'
 ), marked AS (
-    SELECT *, event_epoch - lag(event_epoch) OVER (PARTITION BY user_id ORDER BY event_epoch) AS pause
+    SELECT *,
+        event_epoch - lag(event_epoch) OVER (PARTITION BY user_id ORDER BY event_epoch) AS pause
     FROM listens
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY event_epoch) AS nth

@@ -48,7 +48,8 @@ def elements(document: str, path: str) -> str:
     return f"unnest({items}) AS item, unnest(range(len({items}))) AS position"
 
 
-LABEL = "CASE WHEN popularity < 40 THEN 0 WHEN popularity < 70 THEN 1 WHEN popularity >= 70 THEN 2 END"
+LABEL = """CASE WHEN popularity < 40 THEN 0 WHEN popularity < 70 THEN 1
+    WHEN popularity >= 70 THEN 2 END"""
 LEVEL = f"['low', 'medium', 'high'][{LABEL} + 1]"
 LEVEL_COUNTS = """count(*) FILTER (popularity < 40) AS low_count,
     count(*) FILTER (popularity BETWEEN 40 AND 69) AS medium_count,

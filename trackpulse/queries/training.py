@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.times import run_id_at
 from trackpulse.model import dayparts, experiments, forecast, predictions, training
-from trackpulse.model.classifier import PopularityModel, save_and_reload
+from trackpulse.model.classifier import PopularityModel
 from trackpulse.model.dataset import Dataset
 from trackpulse.model.encoding import REQUEST_FLAGS, Encoding, Flags, input_frequencies
-from trackpulse.model.extract import count_cells, training_extract
+from trackpulse.model.extract import training_extract
 from trackpulse.model.registry import Registry
 from trackpulse.plans.maintenance import import_events
 from trackpulse.queries import SNAPSHOT_TIME
-from trackpulse.session import materialize, run_concurrently, work_folder
+from trackpulse.session import run_concurrently, work_folder
 from trackpulse.sources.inputs import read_table, small_table, stream_table
 from trackpulse.sources.tables import AppendTable
+from trackpulse.sources.topics import FileTopic
 from trackpulse.streaming.loop import ServingLoop
 from trackpulse.streaming.runner import Schedule
 from trackpulse.streaming.scoring import SCORED_MESSAGES, RequestScorer, start_event_scoring
 
 
-def train_evaluate_promote(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def train_evaluate_promote(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """One whole training run, from the event table to the decision whether to promote its model."""
     registry = Registry(spark, work_folder(spark, "registry"))
     events = read_table(spark, data_dir, "track_events")
@@ -34,7 +37,9 @@ def train_evaluate_promote(spark: SparkSession, data_dir: str, now: datetime = S
     return small_table(spark, [astuple(result)], training.RUN_RESULT)
 
 
-def retrain_if_degraded(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def retrain_if_degraded(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Check the newest logged accuracy, and start a training run if it is too low."""
     registry = Registry(spark, work_folder(spark, "registry"))
     registry.metrics.append(read_table(spark, data_dir, "model_metrics"), "history")
@@ -49,26 +54,36 @@ def retrain_if_degraded(spark: SparkSession, data_dir: str, now: datetime = SNAP
     )
 
 
-def batch_score_events(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def batch_score_events(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Score the whole event table with a saved and reloaded forest, into a table."""
     folder = work_folder(spark, "batch-scoring")
-    model = save_and_reload(_fit(_dataset(spark, data_dir, now)), f"{folder}/model")
+    model = _fit(_dataset(spark, data_dir, now)).save(f"{folder}/model").reload()
     table = AppendTable(spark, f"{folder}/predictions", predictions.SCORED_EVENTS)
-    table.append(predictions.score_events(read_table(spark, data_dir, "track_events"), model), "events")
+    table.append(
+        predictions.score_events(read_table(spark, data_dir, "track_events"), model), "events"
+    )
     return table.read()
 
 
-def stream_score_topic_events(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def stream_score_topic_events(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Predict the level of each event on the topic with a saved forest."""
     folder = work_folder(spark, "event-scoring")
     _fit(_dataset(spark, data_dir, now)).save(f"{folder}/model")
     table = AppendTable(spark, f"{folder}/predictions", SCORED_MESSAGES)
-    messages = stream_table(spark, data_dir, "topic_messages")
-    start_event_scoring(messages, f"{folder}/model", table, Schedule.once(folder)).awaitTermination()
+    messages = FileTopic.in_data_folder(spark, data_dir).stream()
+    start_event_scoring(
+        messages, f"{folder}/model", table, Schedule.once(folder)
+    ).awaitTermination()
     return table.read()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Deploy a forest on the six request features, and answer the stream of requests with it."""
     registry = Registry(spark, work_folder(spark, "registry"))
     version = run_id_at(now)
@@ -97,7 +112,8 @@ def stream_model_rollover(
         PopularityModel.fit(train, encoding).save(registry.model_folder(version))
 
     run_concurrently(
-        spark, [partial(fit_and_save, "old", cells.where("is_old")), partial(fit_and_save, "new", cells)]
+        spark,
+        [partial(fit_and_save, "old", cells.where("is_old")), partial(fit_and_save, "new", cells)],
     )
     registry.deploy("old", old_trained_at)
     registry.deploy("new", new_serves_from)
@@ -109,18 +125,25 @@ def continuous_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFram
     loop = ServingLoop(spark, work_folder(spark, "loop"))
     import_events(read_table(spark, data_dir, "track_events"), loop.events)
     loop.registry.metrics.append(read_table(spark, data_dir, "model_metrics"), "history")
-    inputs = ("topic_messages", "retrain_calls", "scoring_requests")
-    loop.run_cycle(*[stream_table(spark, data_dir, name) for name in inputs])
+    loop.run_cycle(
+        FileTopic.in_data_folder(spark, data_dir).stream(),
+        stream_table(spark, data_dir, "retrain_calls"),
+        stream_table(spark, data_dir, "scoring_requests"),
+    )
     return loop.status()
 
 
-def score_feature_grid(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def score_feature_grid(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The forest's level probabilities for every hour, event type and country."""
     data = _dataset(spark, data_dir, now)
     return experiments.probability_grid(_fit(data), data)
 
 
-def model_input_importance(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def model_input_importance(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """How much the forest's accuracy depends on the hour, the event type and the country."""
     data = _dataset(spark, data_dir, now)
     return experiments.input_importance(_fit(data), data)
@@ -131,19 +154,25 @@ def tune_forest(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIM
     return experiments.cross_validate(_dataset(spark, data_dir, now), work_folder(spark, "tuned"))
 
 
-def compare_model_families(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def compare_model_families(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Whether the forest beats simpler models, and which of them would pass the gate."""
     return experiments.compare_families(_dataset(spark, data_dir, now))
 
 
-def backtest_by_month(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def backtest_by_month(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """How a forest retrained on the first of each month did in the last three months."""
     this_month = now.year * 12 + now.month - 1
     months = [date(month // 12, month % 12 + 1, 1) for month in range(this_month - 3, this_month)]
     return experiments.backtest(read_table(spark, data_dir, "track_events"), months)
 
 
-def forecast_track_level(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def forecast_track_level(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each track's level for the last week as forecast before it, beside what came true."""
     events = read_table(spark, data_dir, "track_events")
     return forecast.forecast_levels(events, cutoff=now - timedelta(weeks=1))
@@ -154,8 +183,12 @@ def cluster_tracks_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     return dayparts.cluster_tracks(read_table(spark, data_dir, "track_events"))
 
 
-def _dataset(spark: SparkSession, data_dir: str, now: datetime, flags: Flags | None = None) -> Dataset:
-    return Dataset.prepare(training_extract(read_table(spark, data_dir, "track_events"), now), flags)
+def _dataset(
+    spark: SparkSession, data_dir: str, now: datetime, flags: Flags | None = None
+) -> Dataset:
+    return Dataset.prepare(
+        training_extract(read_table(spark, data_dir, "track_events"), now), flags
+    )
 
 
 def _fit(data: Dataset) -> PopularityModel:

@@ -8,8 +8,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackpulse.functions.times import is_readable, iso_text
 from trackpulse.plans import dashboards, maintenance
-from trackpulse.plans.events import ingested_at
 from trackpulse.plans.warehouse import Warehouse, flat_events, flat_predictions
 from trackpulse.queries import SNAPSHOT_TIME
 from trackpulse.session import work_folder
@@ -54,7 +54,9 @@ def popularity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.country_level_totals(read_table(spark, data_dir, "prediction_log"))
 
 
-def events_per_minute(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def events_per_minute(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Event volume per minute of event time over the last hour."""
     return dashboards.minute_volumes(read_table(spark, data_dir, "track_events"), now)
 
@@ -104,6 +106,10 @@ def incremental_daily_rollup(
 
 def _loads(events: DataFrame, cuts: list[datetime]) -> dict[str, DataFrame]:
     """``events`` divided at ingestion times; unreadable times belong to the last load."""
-    arrived = F.coalesce(ingested_at(), F.lit(cuts[-1]))
-    number = sum((arrived >= cut).cast("int") for cut in cuts)
-    return {f"load-{at + 1}": events.where(number == at) for at in range(len(cuts) + 1)}
+    arrival = F.col("ingestion_timestamp")
+    loads = []
+    for cut in cuts:
+        is_earlier = arrival.isNotNull() & (arrival < iso_text(cut)) & is_readable(arrival)
+        loads.append(events.where(is_earlier))
+        events = events.where(~is_earlier)
+    return {f"load-{number}": rows for number, rows in enumerate([*loads, events], 1)}

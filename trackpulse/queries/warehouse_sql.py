@@ -22,7 +22,9 @@ FLAT_EVENTS = f"""SELECT event_id, {time_of('real_epoch')} AS event_timestamp,
     (country = 'CO') IS TRUE AS country_co, (country = 'ES') IS TRUE AS country_es,
     (country = 'MX') IS TRUE AS country_mx, (country = 'US') IS TRUE AS country_us,
     track_id, NULL::VARCHAR AS user_id, {readable('ingestion_timestamp')} AS ingestion_timestamp
-FROM (SELECT *, if({plausible('event_epoch')}, event_epoch, NULL) AS real_epoch FROM track_events)"""
+FROM (
+    SELECT *, if({plausible('event_epoch')}, event_epoch, NULL) AS real_epoch FROM track_events
+)"""
 
 FLAT_PREDICTIONS = f"""SELECT prediction_id, {time_of('real_epoch')} AS prediction_timestamp,
     features.hour_of_day, features.event_type_search_result::VARCHAR AS event_type_search_result,
@@ -51,7 +53,9 @@ FROM model_metrics"""
 
 LEVEL_TOTALS = f"""SELECT *,
     row_number() OVER (ORDER BY total DESC, popularity_level NULLS LAST)::INT AS place
-FROM (SELECT {_LEVEL_NAME} AS popularity_level, count(*) AS total FROM prediction_log GROUP BY ALL)"""
+FROM (
+    SELECT {_LEVEL_NAME} AS popularity_level, count(*) AS total FROM prediction_log GROUP BY ALL
+)"""
 
 COUNTRY_LEVEL_TOTALS = f"""SELECT *,
     row_number() OVER (ORDER BY total DESC, country, popularity_level NULLS LAST)::INT AS place
@@ -73,7 +77,8 @@ SELECT row_number() OVER (ORDER BY ingested_at DESC NULLS LAST, event_id)::INT A
 FROM arrivals QUALIFY place <= 50"""
 
 NEWEST_PREDICTIONS = f"""SELECT
-    row_number() OVER (ORDER BY prediction_timestamp DESC NULLS LAST, prediction_id)::INT AS place, *
+    row_number() OVER (ORDER BY prediction_timestamp DESC NULLS LAST, prediction_id)::INT AS place,
+    *
 FROM ({FLAT_PREDICTIONS}) QUALIFY place <= 50"""
 
 NEWEST_RUNS = f"""SELECT row_number() OVER (

@@ -66,7 +66,9 @@ class JsonExport:
         folder = load_folder(self.path, load)
         if filesystem.exists(self.spark, folder):
             return
-        writer = rows.select("document").write.option("maxRecordsPerFile", self.documents_per_file or 0)
+        writer = rows.select("document").write.option(
+            "maxRecordsPerFile", self.documents_per_file or 0
+        )
         with filesystem.staged(self.spark, folder) as draft:
             writer.text(draft)
 

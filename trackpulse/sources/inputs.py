@@ -19,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,10 +27,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
+def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files at or under ``path``."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, bytes_per_core: int = 512 << 20
 ) -> DataFrame:
-    """The Parquet files at ``path`` as a stream; a backlog comes in batches sized to the cluster."""
+    """The Parquet files at ``path`` as a stream; a backlog comes in batches that fit the cores."""
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)

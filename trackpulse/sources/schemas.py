@@ -12,11 +12,15 @@ PREDICTION_FIELDS = (
     "prediction string, track_id string, model_version string"
 )
 
-MESSAGES = f"{MESSAGE_POSITION}, topic string, msg_key binary, msg_value binary, logged_at timestamp"
+MESSAGES = (
+    f"{MESSAGE_POSITION}, topic string, msg_key binary, msg_value binary, logged_at timestamp"
+)
 STORED_EVENTS = f"event_id bigint, {MESSAGE_POSITION}, {EVENT_FIELDS}"
 DOCUMENTS = f"{MESSAGE_POSITION}, document string"
 REJECTED_MESSAGES = f"{MESSAGE_POSITION}, stage string, reason string, msg_value binary"
-METRICS = "run_id string, run_time timestamp, accuracy double, f1_score double, model_version string"
+METRICS = (
+    "run_id string, run_time timestamp, accuracy double, f1_score double, model_version string"
+)
 
 INPUT_TABLES = {
     "feed_responses": (

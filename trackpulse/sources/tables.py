@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.sources import filesystem
-from trackpulse.sources.inputs import small_table
+from trackpulse.sources.inputs import read_files, small_table
 from trackpulse.sources.schemas import column_names
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ class AppendTable:
         path = self.path if load is None else load_folder(self.path, load)
         if not filesystem.exists(self.spark, path):
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+        return read_files(self.spark, path, self.schema)
 
 
 @dataclass(frozen=True)

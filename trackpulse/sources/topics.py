@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.times import as_utc
+from trackpulse.operators.sizing import spread
 from trackpulse.sources import filesystem
-from trackpulse.sources.inputs import stream_files
+from trackpulse.sources.inputs import stream_files, table_path
 from trackpulse.sources.schemas import MESSAGES
 from trackpulse.sources.tables import AppendTable
 
@@ -90,13 +91,18 @@ class FileTopic:
     path: str
     name: str = "track-events"
 
+    @classmethod
+    def in_data_folder(cls, spark: SparkSession, data_dir: str) -> FileTopic:
+        """The topic that a data folder holds as ``topic_messages``."""
+        return cls(spark, table_path(data_dir, "topic_messages"))
+
     def read(self) -> DataFrame:
         """Every message."""
         return self._table().read()
 
     def stream(self) -> DataFrame:
         """Every message and all later ones."""
-        return stream_files(self.spark, self.path, MESSAGES)
+        return spread(stream_files(self.spark, self.path, MESSAGES), sized_like=self.read())
 
     def tail(self, group: ConsumerGroup) -> DataFrame:
         """The messages beyond the offsets that were the latest when ``group`` joined."""
@@ -135,3 +141,11 @@ class FileTopic:
 
 
 Topic = KafkaTopic | FileTopic
+
+
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The topic at ``kafka://HOST:PORT/NAME``, or else in the folder ``location``."""
+    if location.startswith("kafka://"):
+        servers, name = location.removeprefix("kafka://").rsplit("/", 1)
+        return KafkaTopic(spark, servers, name)
+    return FileTopic(spark, location)

@@ -14,7 +14,7 @@ from trackpulse.sources.tables import AppendTable, UpsertTable
 from trackpulse.streaming.runner import Schedule, start
 
 _DETAILS = ("event_epoch", "event_id", "popularity", "country")
-_READINGS = "track_id string, event_epoch double, event_id bigint, popularity bigint, country string"
+_WAITING = "track_id string, event_epoch double, event_id bigint, popularity bigint, country string"
 _READING = "struct<event_epoch:double,event_id:bigint,popularity:bigint,country:string>"
 _TRACKS = f"track_id string, baseline {_READING}, breakout {_READING}"
 
@@ -29,7 +29,7 @@ class Breakouts:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.tracks = UpsertTable(spark, f"{folder}/tracks", _TRACKS, ["track_id"])
-        self.waiting = AppendTable(spark, f"{folder}/waiting", _READINGS)
+        self.waiting = AppendTable(spark, f"{folder}/waiting", _WAITING)
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Keep the breakouts current from a stream of events."""
@@ -59,10 +59,16 @@ class Breakouts:
         highs = highs.unionByName(revived.withColumn("is_new", F.lit(False)))
 
         with cached(self._baselines(batch, ~is_high)) as tracks:
-            starts = tracks.select("track_id", F.col("baseline.event_epoch").alias("baseline_epoch"))
+            starts = tracks.select(
+                "track_id", F.col("baseline.event_epoch").alias("baseline_epoch")
+            )
             placed = salted_join(highs, starts, ["track_id"])
             climbs = (epoch > F.col("baseline_epoch")).eqNullSafe(True)
-            first_climbs = placed.where(climbs).groupBy("track_id").agg(F.min(F.struct(*_DETAILS)).alias("climb"))
+            first_climbs = (
+                placed.where(climbs)
+                .groupBy("track_id")
+                .agg(F.min(F.struct(*_DETAILS)).alias("climb"))
+            )
             changed = (
                 tracks.join(first_climbs, "track_id", "left")
                 .withColumn("breakout", F.least("stored_breakout", "climb"))
@@ -78,6 +84,10 @@ class Breakouts:
 
     def _baselines(self, batch: DataFrame, is_low: Column) -> DataFrame:
         """Every track of the batch with what is stored for it and its ``baseline`` from now on."""
-        lows = batch.groupBy("track_id").agg(F.min(F.when(is_low, F.struct(*_DETAILS))).alias("low"))
+        lows = batch.groupBy("track_id").agg(
+            F.min(F.when(is_low, F.struct(*_DETAILS))).alias("low")
+        )
         stored = self.tracks.read().toDF("track_id", "stored_baseline", "stored_breakout")
-        return lows.join(stored, "track_id", "left").withColumn("baseline", F.least("stored_baseline", "low"))
+        return lows.join(stored, "track_id", "left").withColumn(
+            "baseline", F.least("stored_baseline", "low")
+        )

@@ -44,23 +44,28 @@ class IngestOutputs:
 
 
 def start_ingestion(
-    messages: DataFrame, outputs: IngestOutputs, schedule: Schedule, clock: Column | None = None
+    messages: DataFrame,
+    outputs: IngestOutputs,
+    schedule: Schedule,
+    clock: Column | None = None,
+    if_absent: int | None = 0,
 ) -> StreamingQuery:
     """Parse each message once and fan it out to ``outputs``.
 
     Every JSON object is stored and archived whole, even if it is unfit for the event table.
     Dropped messages and failures of the document store are logged and stop nothing. ``clock``
-    gives the ingestion time, by default the time at which the message was logged.
+    gives the ingestion time, by default the time at which the message was logged. With
+    ``if_absent=None`` an absent popularity or time is stored as null and stays out of training.
     """
     if clock is not None:
         messages = messages.withColumn("logged_at", clock)
-    columns = ["msg_partition", "msg_offset", "json_fault", "parse_fault", "conform_fault"]
+    columns = ["msg_partition", "msg_offset", "parse_fault", "conform_fault"]
     if outputs.events:
         columns += schemas.column_names(schemas.STORED_EVENTS)
     if outputs.documents or outputs.archive:
         columns += ["ingestion_timestamp", "stamped_document"]
     rejected_bytes = F.when(~rules.conforms(), F.col("msg_value")).alias("msg_value")
-    ingested = rules.ingest(messages).select(*dict.fromkeys(columns), rejected_bytes)
+    ingested = rules.ingest(messages, if_absent).select(*dict.fromkeys(columns), rejected_bytes)
     return start(ingested, lambda batch, load: _fan_out(batch, outputs, load), schedule)
 
 

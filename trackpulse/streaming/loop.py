@@ -37,7 +37,11 @@ class ServingLoop:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, recipe: Recipe = Recipe(), serve_first_model: bool = True
+        self,
+        spark: SparkSession,
+        folder: str,
+        recipe: Recipe = Recipe(),
+        serve_first_model: bool = True,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -50,7 +54,7 @@ class ServingLoop:
         self.scorer = RequestScorer(self.registry, f"{folder}/scoring")
 
     def run_cycle(self, messages: DataFrame, calls: DataFrame, requests: DataFrame) -> None:
-        """Ingest new messages, answer new calls to the retraining check, then score new requests."""
+        """Ingest new messages, answer new retraining calls, then score new requests."""
         start_ingestion(messages, self.ingested, self._once("ingestion")).awaitTermination()
         start(calls, self._answer_calls, self._once("checks")).awaitTermination()
         if self.registry.serving_version() is None:
@@ -74,7 +78,10 @@ class ServingLoop:
             [
                 *[rows.count for rows in counted.values()],
                 newest.select("run_id", "accuracy", "f1_score").first,
-                self.registry.periods().where("is_current").select("model_version", "promoted_by").first,
+                self.registry.periods()
+                .where("is_current")
+                .select("model_version", "promoted_by")
+                .first,
             ],
         )
         return small_table(
@@ -92,7 +99,9 @@ class ServingLoop:
         """Answer waiting calls together, at the time of the last, so that they share one run."""
         last_call = calls.agg(F.max(F.unix_micros("called_at"))).first()[0]
         now = datetime.fromtimestamp(last_call / 1e6, timezone.utc)
-        decided = decide_calls(calls.withColumn("called_at", F.lit(now)), self.registry.metrics.read())
+        decided = decide_calls(
+            calls.withColumn("called_at", F.lit(now)), self.registry.metrics.read()
+        )
         # Acting on the stored decisions keeps a retry from being swayed by its own run's scores.
         self.decisions.append(decided, load)
         due = self.decisions.read(load).where("retrain").first()

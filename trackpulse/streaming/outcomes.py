@@ -36,7 +36,9 @@ class PredictionOutcomes:
         self.readings = AppendTable(spark, f"{folder}/readings", _READINGS)
         self.horizon = horizon
 
-    def follow(self, predictions: DataFrame, events: DataFrame, schedule: Schedule) -> StreamingQuery:
+    def follow(
+        self, predictions: DataFrame, events: DataFrame, schedule: Schedule
+    ) -> StreamingQuery:
         """Keep the outcomes current from a stream of prediction records and one of events."""
         made = predictions.where(
             F.col("track_id").isNotNull() & is_plausible(F.col("predicted_epoch"))
@@ -71,7 +73,9 @@ class PredictionOutcomes:
             .select(*_PREDICTION)
             .unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
             .groupBy(*_PREDICTION)
-            .agg(F.max("is_stored").alias("is_stored"), F.max("outcome_event_id").alias("stored_id"))
+            .agg(
+                F.max("is_stored").alias("is_stored"), F.max("outcome_event_id").alias("stored_id")
+            )
         )
         matched = as_of_join(
             probes,

@@ -34,7 +34,10 @@ class MinuteVolumes:
             .where(is_timed())
             .withColumn("minute_start", minute_start(F.col("event_epoch")))
             .groupBy("minute_start")
-            .agg(F.count("*").alias("event_count"), F.count_if(delay >= self.late_after).alias("late_count"))
+            .agg(
+                F.count("*").alias("event_count"),
+                F.count_if(delay >= self.late_after).alias("late_count"),
+            )
         )
         return start(volumes, self.table.upsert, schedule, "update")
 

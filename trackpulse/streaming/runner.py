@@ -12,7 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.session import cached, default_settings
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -57,9 +63,10 @@ def start(
 
     settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     if large_state:
-        settings["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
-        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-    trigger = {"availableNow": True} if schedule.until_caught_up else {"processingTime": schedule.every}
+        settings.update(_STATE_ON_DISK)
+    trigger = (
+        {"availableNow": True} if schedule.until_caught_up else {"processingTime": schedule.every}
+    )
     with default_settings(spark, settings):
         return (
             stream.writeStream.outputMode(output_mode)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from functools import lru_cache, partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.functions.levels import level_name
-from trackpulse.model.classifier import PopularityModel
+from trackpulse.model.classifier import SavedModel
+from trackpulse.model.encoding import REQUEST_FLAGS
 from trackpulse.model.extract import INPUTS, with_hour_and_label
 from trackpulse.model.predictions import as_records, log_records, request_fault, request_inputs
 from trackpulse.model.registry import Registry, with_epoch_bounds
 from trackpulse.operators.joins import join_periods
 from trackpulse.plans.messages import typed_events
-from trackpulse.session import run_concurrently
 from trackpulse.sources.archives import JsonExport
 from trackpulse.sources.schemas import INPUT_TABLES, MESSAGE_POSITION, PREDICTION_FIELDS
 from trackpulse.sources.tables import AppendTable, Sink
@@ -26,14 +26,12 @@ SCORED_MESSAGES = (
     "observed_level string, prediction string"
 )
 
-_MODELS_KEPT_LOADED = 8
-
 
 def start_event_scoring(
     messages: DataFrame, model_folder: str, output: Sink, schedule: Schedule
 ) -> StreamingQuery:
-    """Append, for each event on the topic, its observed level and the one that the model expects."""
-    model = PopularityModel.load(messages.sparkSession, model_folder)
+    """Append each event's observed level and the one that the model expects."""
+    model = SavedModel(messages.sparkSession, model_folder)
     columns = ["msg_partition", "msg_offset", "track_id", *INPUTS]
     scored = model.score(with_hour_and_label(typed_events(messages)).select(*columns, "label"))
     levels = scored.select(
@@ -55,9 +53,12 @@ class RequestScorer:
         spark = registry.spark
         self.registry = registry
         self.documents = documents or JsonExport(spark, f"{folder}/documents")
-        self.predictions = AppendTable(spark, f"{folder}/predictions", f"instance_id bigint, {PREDICTION_FIELDS}")
-        self.rejected = AppendTable(spark, f"{folder}/rejected", f"{INPUT_TABLES['scoring_requests']}, reason string")
-        self._model = lru_cache(_MODELS_KEPT_LOADED)(self._load)
+        self.predictions = AppendTable(
+            spark, f"{folder}/predictions", f"instance_id bigint, {PREDICTION_FIELDS}"
+        )
+        self.rejected = AppendTable(
+            spark, f"{folder}/rejected", f"{INPUT_TABLES['scoring_requests']}, reason string"
+        )
 
     def follow(self, requests: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Answer a stream of requests."""
@@ -68,12 +69,16 @@ class RequestScorer:
         self.rejected.append(batch.where("reason is not null"), load)
         valid = request_inputs(batch.where("reason is null"))
         routed = join_periods(valid, F.col("requested_epoch"), self._periods(), "left")
-        versions = [row.model_version for row in routed.select("model_version").distinct().collect()]
+        versions = [
+            row.model_version for row in routed.select("model_version").distinct().collect()
+        ]
         if None in versions:
             raise RuntimeError(f"No model has been deployed in {self.registry.folder}.")
         if versions:
-            parts = run_concurrently(batch.sparkSession, [partial(self._score, routed, each) for each in versions])
-            records = as_records(reduce(DataFrame.unionByName, parts), "instance_id", F.col("requested_epoch"))
+            parts = [self._score(routed, version) for version in versions]
+            records = as_records(
+                reduce(DataFrame.unionByName, parts), "instance_id", F.col("requested_epoch")
+            )
             log_records(records, self.documents, self.predictions, load)
 
     def _periods(self) -> DataFrame:
@@ -82,7 +87,9 @@ class RequestScorer:
         return periods.select("model_version", previous_end.alias("from_epoch"), "until_epoch")
 
     def _score(self, routed: DataFrame, version: str) -> DataFrame:
-        return self._model(version).score(routed.where(F.col("model_version") == version))
-
-    def _load(self, version: str) -> PopularityModel:
-        return PopularityModel.load(self.registry.spark, self.registry.model_folder(version))
+        model = SavedModel(self.registry.spark, self.registry.model_folder(version))
+        if model.encoding.flags != REQUEST_FLAGS:
+            raise ValueError(
+                f"Version {version} was fitted on features that requests do not carry."
+            )
+        return model.score(routed.where(F.col("model_version") == version))

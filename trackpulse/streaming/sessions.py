@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackpulse.functions.documents import field, json_type
+from trackpulse.functions.documents import field, json_type, value
 from trackpulse.functions.times import MINUTE, slot
 from trackpulse.operators.timelines import TimeRanges
 from trackpulse.plans.events import is_timed
@@ -35,7 +35,7 @@ class ListenerSessions:
         listens = (
             typed_events(messages)
             .where(F.col("event_type").isin("play", "skip") & is_timed())
-            .where(json_type(field("user_id", "variant")) == "string")
+            .where(json_type(value("user_id")) == "string")
             .select(field("user_id").alias("user_id"), "event_type", "event_epoch")
         )
         return start(listens, self.apply, schedule)
