@@ -8,15 +8,8 @@ import pytest
 
 from tests.support import assert_matches_sql, records, sql_rows
 from trackpulse.plans.charts import heavy_tracks
-from trackpulse.queries import audits, charts, evaluation, evaluation_sql, training
-from trackpulse.queries.shared_sql import (
-    ARRIVALS,
-    READINGS,
-    TIMED_EVENTS,
-    day_of,
-    hour_of,
-    plausible,
-)
+from trackpulse.queries import audits, charts, evaluation, evaluation_sql, training, training_sql
+from trackpulse.queries.shared_sql import ARRIVALS, day_of, plausible
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir", "empty_dir"])
@@ -121,14 +114,7 @@ def test_bootstrap_agrees_with_resampling_the_pairs_themselves(spark, data_dir):
 
 def test_daypart_clusters(spark, data_dir):
     clustered = training.cluster_tracks_by_daypart(spark, data_dir)
-    shares = ", ".join(
-        f"avg((({hour_of('event_epoch')}) // 6 = {at})::INT) AS share_{6 * at:02d}"
-        for at in range(4)
-    )
-    profiles = f"WITH {TIMED_EVENTS} SELECT track_id, count(*) AS event_count, {shares} FROM timed"
-    assert_matches_sql(
-        clustered.drop("cluster_id"), data_dir, f"{profiles} GROUP BY 1 HAVING count(*) >= 10"
-    )
+    assert_matches_sql(clustered.drop("cluster_id"), data_dir, training_sql.DAYPART_PROFILES)
 
     rows = sorted(clustered.collect())
     assert rows == sorted(training.cluster_tracks_by_daypart(spark, data_dir).collect())
@@ -144,14 +130,8 @@ def test_daypart_clusters(spark, data_dir):
 
 def test_forecast_is_no_worse_than_expecting_no_change(spark, data_dir):
     forecast = training.forecast_track_level(spark, data_dir)
-    latest = "first(level ORDER BY event_epoch DESC, event_id DESC)"
-    history = f"""WITH {READINGS}
-    SELECT track_id, count(*) FILTER (age < 0) AS history_count,
-        {latest} FILTER (age < 0) AS current_level,
-        {latest} FILTER (age >= 0 AND age < 7 * 86400) AS actual_level
-    FROM (SELECT *, event_epoch - epoch(DATE '2025-04-24') AS age FROM readings)
-    GROUP BY track_id HAVING history_count > 0"""
-    assert_matches_sql(forecast.drop("forecast_level", "p_high"), data_dir, history)
+    history = forecast.drop("forecast_level", "p_high")
+    assert_matches_sql(history, data_dir, training_sql.LEVELS_AROUND_CUTOFF)
 
     rows = records(forecast)
     assert all(

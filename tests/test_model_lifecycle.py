@@ -10,9 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.feeding import run_in_instalments, send
 from tests.support import NOW, BrokenSink, add_file, assert_matches_sql, write_tables
-from tests.test_model_queries import VALID_REQUESTS
-from tests.test_streams import run_in_instalments, send
 from trackpulse.functions.times import iso_text
 from trackpulse.model import classifier, metrics
 from trackpulse.model.classifier import PopularityModel, SavedModel
@@ -24,6 +23,7 @@ from trackpulse.model.forest import forest
 from trackpulse.model.registry import Registry, promotions
 from trackpulse.model.training import Recipe, check_and_retrain, run_training
 from trackpulse.queries import datasets, training
+from trackpulse.queries.training_sql import VALID_REQUESTS
 from trackpulse.sources.inputs import read_table, small_table, stream_table
 from trackpulse.sources.schemas import INPUT_TABLES
 from trackpulse.streaming.loop import ServingLoop

@@ -11,17 +11,10 @@ import pytest
 from tests.support import assert_matches_sql, records, sql_rows
 from trackpulse.functions.levels import LEVELS
 from trackpulse.queries import datasets, training
-from trackpulse.queries.shared_sql import EXTRACT, LABEL, LEVEL, MESSAGES, hour_of
+from trackpulse.queries.shared_sql import EXTRACT, MESSAGES
+from trackpulse.queries.training_sql import EVENTS_TO_SCORE, MESSAGES_TO_SCORE, VALID_REQUESTS
 
 INPUTS = ("hour_of_day", "event_type", "country")
-VALID_REQUESTS = """SELECT DISTINCT instance_id, track_id, requested_epoch AS predicted_epoch,
-    hour_of_day::BIGINT AS hour_of_day, event_type_search_result,
-    CASE 1 WHEN country_co THEN 'country_CO' WHEN country_es THEN 'country_ES'
-        WHEN country_mx THEN 'country_MX' WHEN country_us THEN 'country_US' END AS country
-FROM scoring_requests
-WHERE hour_of_day IN (FROM range(24)) AND event_type_search_result IN (0, 1)
-    AND least(country_co, country_es, country_mx, country_us) >= 0
-    AND country_co + country_es + country_mx + country_us <= 1"""
 
 
 def read_extract(data_dir):
@@ -141,9 +134,7 @@ def test_degraded_model_is_retrained(spark, sample_dir, extract, ceiling):
 def test_batch_scoring(spark, request, folder, extract, ceiling):
     data_dir = request.getfixturevalue(folder)
     scored = training.batch_score_events(spark, data_dir)
-    events = f"""SELECT DISTINCT event_id, {hour_of('event_epoch')} AS hour_of_day,
-        event_type, country, {LABEL} AS label FROM track_events WHERE isfinite(event_epoch)"""
-    assert_matches_sql(scored.drop("predicted_class", "prediction"), data_dir, events)
+    assert_matches_sql(scored.drop("predicted_class", "prediction"), data_dir, EVENTS_TO_SCORE)
     rows = records(scored)
     assert all(row["prediction"] == LEVELS[row["predicted_class"]] for row in rows)
     answers = answers_by(rows, inputs_of)
@@ -153,10 +144,7 @@ def test_batch_scoring(spark, request, folder, extract, ceiling):
 
 def test_topic_scoring(spark, sample_dir, extract):
     scored = training.stream_score_topic_events(spark, sample_dir)
-    events = f"""WITH {MESSAGES} SELECT msg_partition, msg_offset, track_id,
-        {hour_of('event_epoch')} AS hour_of_day, event_type, country,
-        {LEVEL} AS observed_level FROM typed"""
-    assert_matches_sql(scored.drop("prediction"), sample_dir, events)
+    assert_matches_sql(scored.drop("prediction"), sample_dir, MESSAGES_TO_SCORE)
     rows, counts = records(scored), label_counts(extract)
     answers = answers_by(rows, inputs_of)
     usual = fmean(

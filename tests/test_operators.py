@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.times import DAY
 from trackpulse.operators import cooccurrence, graphs, joins
+from trackpulse.operators.slicing import Slicing
 from trackpulse.operators.splitting import held_out_sizes, stratified_split
-from trackpulse.operators.timelines import TimeRanges, value_runs
+from trackpulse.operators.timelines import TimeRanges, as_of_join, value_runs
 from trackpulse.sources.inputs import small_table
 
 
@@ -23,13 +24,11 @@ def either_size(request):
 
 
 def timeline(seed, count):
-    """Rows of id, key, epoch and value, with one hot key and many tied times."""
+    """Rows of id, key, epoch and value, with a hot key, a crowded instant and many tied times."""
     rng = random.Random(seed)
     keys = ["hot"] * 8 + list("abcdef")
-    return [
-        (at, rng.choice(keys), 900.0 * rng.randrange(200), rng.choice("xxxy"))
-        for at in range(count)
-    ]
+    epochs = [900.0 * step for step in range(100)] + [45_000.0] * 50
+    return [(at, rng.choice(keys), rng.choice(epochs), rng.choice("xxxy")) for at in range(count)]
 
 
 def lists_of(spark, lists):
@@ -73,6 +72,19 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_result(spark, as_if_large)
     assert salts.where("key = 'hot'").groupBy("salt").count().agg(F.max("count")).first()[0] < 20
 
 
+def test_slices_are_small_and_in_order_despite_a_burst_and_a_crowded_instant(spark):
+    rows = spark.range(600_000).selectExpr(
+        "if(id % 2 = 0, 'hot', string(id)) AS key",
+        "CASE id % 3 WHEN 0 THEN 1e6 WHEN 1 THEN 2e6 + id / 1e6 ELSE 10d * id END AS epoch",
+        "id AS tiebreak",
+    )
+    position = F.struct("epoch", "tiebreak")
+    sliced = Slicing.of(rows, "key").apply(rows).where("key = 'hot'").groupBy("slice")
+    slices = sorted(sliced.agg(F.min(position), F.max(position), F.count("*")).collect())
+    assert max(size for *_, size in slices) < 30_000
+    assert all(earlier[2] < later[1] for earlier, later in itertools.pairwise(slices))
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_as_of_join(spark, either_size, after):
     schema = "id int, key string, epoch double, value string"
@@ -85,15 +97,8 @@ def test_as_of_join(spark, either_size, after):
             return min((each for each in own if each[0] > epoch), default=None)
         return max((each for each in own if each[0] <= epoch), default=None)
 
-    matched = joins.as_of_join(
-        small_table(spark, probes, schema),
-        small_table(spark, readings, schema),
-        "key",
-        "epoch",
-        "epoch",
-        F.col("id"),
-        after=after,
-    ).collect()
+    values = small_table(spark, readings, schema).withColumn("value", F.col("id"))
+    matched = as_of_join(small_table(spark, probes, schema), values, "key", after).collect()
     assert len(matched) == len(probes)
     assert all(row.reading == nearest(row.key, row.epoch) for row in matched)
 

@@ -1,15 +1,12 @@
 """Streams give the batch answer although rows come in any order and the job crashes in between."""
 
-import json
-import random
 import time
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests import odd_tables
-from tests.support import NOW, BrokenSink, add_file, assert_matches_sql, records, sql_rows
+from tests.feeding import run_in_instalments, send
+from tests.support import BrokenSink, assert_matches_sql, records, sql_rows
 from trackpulse.functions.times import iso_text
 from trackpulse.plans.archive import window_counts
 from trackpulse.queries import ingestion_sql, live_sql
@@ -17,7 +14,7 @@ from trackpulse.queries.ingestion import stream_drop_resent_events
 from trackpulse.queries.shared_sql import MESSAGES, plausible
 from trackpulse.sources.inputs import small_table, stream_table
 from trackpulse.sources.schemas import STORED_EVENTS
-from trackpulse.sources.tables import AppendTable, UpsertTable
+from trackpulse.sources.tables import AppendTable
 from trackpulse.sources.topics import ConsumerGroup, FileTopic
 from trackpulse.streaming import ingest
 from trackpulse.streaming.breakouts import Breakouts
@@ -31,48 +28,6 @@ SELECT track_id, event_type, country, event_epoch, popularity, msg_partition, ms
 FROM typed WHERE track_id IS NOT NULL AND {plausible('event_epoch')}"""
 
 
-def run_in_instalments(data_dir, tables, start):
-    """Feed the odd ``tables`` to a stream in three shuffled parts, restarting it for each.
-
-    The second run crashes just after writing to a table, before its batch is committed.
-    """
-    rows = odd_tables.build()
-    for name in tables:
-        random.Random(1).shuffle(rows[name])
-    for part in range(3):
-        for name in tables:
-            add_file(data_dir, name, rows[name][part::3])
-        if part != 1:
-            start().awaitTermination()
-            continue
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(AppendTable, "append", _then_crash(AppendTable.append))
-            patch.setattr(UpsertTable, "upsert", _then_crash(UpsertTable.upsert))
-            with pytest.raises(StreamingQueryException, match="crashed"):
-                start().awaitTermination()
-
-
-def _then_crash(write):
-    def crashing(*args, **kwargs):
-        write(*args, **kwargs)
-        raise RuntimeError("crashed")
-
-    return crashing
-
-
-def send(data_dir, first_offset, payloads):
-    rows = [
-        {
-            "msg_partition": 0,
-            "msg_offset": offset,
-            "msg_value": json.dumps(payload).encode(),
-            "logged_at": NOW,
-        }
-        for offset, payload in enumerate(payloads, first_offset)
-    ]
-    add_file(data_dir, "topic_messages", rows)
-
-
 def assert_one_copy_of_each_event(rows, data_dir):
     copies = {tuple(row.values()) for row in sql_rows(data_dir, IDENTIFIABLE_COPIES)}
     passed = [tuple(row.values()) for row in records(rows)]

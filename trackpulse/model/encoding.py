@@ -74,6 +74,8 @@ class Encoding:
     def fit(cls, flags: Flags, hours: Mapping[int, int]) -> Encoding:
         """Scale by the mean and population deviation of the train rows, given per hour."""
         rows = sum(hours.values())
+        if not rows:
+            raise ValueError("There are no train rows to learn an encoding from.")
         total = sum(hour * count for hour, count in hours.items())
         squares = sum(hour * hour * count for hour, count in hours.items())
         return cls(flags, total / rows, math.sqrt(rows * squares - total * total) / rows or 1.0)

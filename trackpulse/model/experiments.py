@@ -97,7 +97,8 @@ def cross_validate(
             cells.where(~is_held_out), cells.where(is_held_out), data.encoding, estimator
         )
 
-    trials = list(product(tree_counts, depths, range(folds)))
+    # The largest forests start first, so that none is left to finish alone.
+    trials = sorted(product(tree_counts, depths, range(folds)), reverse=True)
     results = dict(zip(trials, run_concurrently(spark, [partial(trial, *each) for each in trials])))
     means = {
         setting: [
@@ -116,7 +117,7 @@ def cross_validate(
     )
 
 
-def compare_families(data: Dataset, estimator: ProbabilisticClassifier | None = None) -> DataFrame:
+def compare_families(data: Dataset) -> DataFrame:
     """Test scores of the forest beside those of a constant, a linear model and a single tree."""
     fitted = partial(_fit_and_score, data.train_cells, data.test_cells, data.encoding)
     families = {
@@ -125,7 +126,7 @@ def compare_families(data: Dataset, estimator: ProbabilisticClassifier | None =
             fitted, LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4)
         ),
         "tree": partial(fitted, DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=SEED)),
-        "forest": partial(fitted, estimator),
+        "forest": partial(fitted, forest()),
     }
     spark = data.rows.sparkSession
     results = run_concurrently(spark, families.values())
@@ -140,12 +141,7 @@ def compare_families(data: Dataset, estimator: ProbabilisticClassifier | None =
     )
 
 
-def backtest(
-    events: DataFrame,
-    months: Sequence[date],
-    history: timedelta = HISTORY,
-    estimator: ProbabilisticClassifier | None = None,
-) -> DataFrame:
+def backtest(events: DataFrame, months: Sequence[date], history: timedelta = HISTORY) -> DataFrame:
     """Fit on what was ingested before each month's first day and score what came in that month.
 
     Months without train or test rows are left out. The baseline answers with the commonest train
@@ -165,9 +161,8 @@ def backtest(
         hours = frequencies["hour_of_day"]
         if not hours or test.isEmpty():
             return None
-        result = _fit_and_score(
-            train, test, Encoding.fit(Flags.for_values(frequencies), hours), estimator
-        )
+        encoding = Encoding.fit(Flags.for_values(frequencies), hours)
+        result = _fit_and_score(train, test, encoding, forest())
         usual = test.join(majority_labels(train), list(INPUTS), "left")
         baseline = _score_answers(
             usual.withColumn("predicted_class", F.coalesce("majority_label", F.lit(0)))
@@ -196,7 +191,7 @@ def _grid(data: Dataset) -> DataFrame:
 
 
 def _fit_and_score(
-    train: DataFrame, test: DataFrame, encoding: Encoding, estimator: ProbabilisticClassifier | None
+    train: DataFrame, test: DataFrame, encoding: Encoding, estimator: ProbabilisticClassifier
 ) -> Row:
     return metrics.scores(PopularityModel.fit(train, encoding, estimator).confusion(test)).first()
 

@@ -10,8 +10,9 @@ from trackpulse.functions.times import is_plausible, week_start
 from trackpulse.model.predictions import COUNTRY_FLAGS, FEATURE_SIZES, SEARCH_FLAG, valid_value
 from trackpulse.model.registry import with_epoch_bounds
 from trackpulse.model.training import RETRAIN_BELOW
-from trackpulse.operators.joins import as_of_join, join_periods
-from trackpulse.plans.events import SEARCH_RESULT, readings, without_retries
+from trackpulse.operators.joins import join_periods
+from trackpulse.operators.timelines import as_of_join
+from trackpulse.plans.events import SEARCH_RESULT, label_timeline, readings, without_retries
 from trackpulse.sources.inputs import small_table
 
 
@@ -20,10 +21,8 @@ def live_accuracy(
 ) -> DataFrame:
     """Per model version, how often it named the level that the track last had."""
     served = _timed(predictions.where(F.col("prediction").isin(*LEVELS)), "track_id", "prediction")
-    reading = F.struct("event_id", label(F.col("popularity")).alias("label"))
-    matched = as_of_join(
-        served, readings(events), "track_id", "predicted_epoch", "event_epoch", reading
-    )
+    probes = served.withColumnRenamed("predicted_epoch", "epoch")
+    matched = as_of_join(probes, label_timeline(events), "track_id")
     versions = matched.groupBy("model_version").agg(
         F.count("*").alias("prediction_count"),
         F.count("reading").alias("matched_count"),

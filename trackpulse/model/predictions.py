@@ -15,7 +15,7 @@ from trackpulse.functions.times import is_finite
 from trackpulse.model.classifier import PopularityModel
 from trackpulse.model.extract import INPUTS, with_hour_and_label
 from trackpulse.plans.events import SEARCH_RESULT, without_retries
-from trackpulse.session import cached, run_concurrently
+from trackpulse.session import computed, run_concurrently
 from trackpulse.sources.tables import Sink
 
 SEARCH_FLAG = "event_type_search_result"
@@ -77,9 +77,9 @@ def as_records(scored: DataFrame, key: str, predicted_epoch: Column) -> DataFram
 
 def log_records(records: DataFrame, documents: Sink, table: Sink, load: str) -> None:
     """Append the same prediction records to the document store and to the prediction table."""
-    with cached(records):
+    with computed(records):
         document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        as_documents = records.select(*records.columns[:2], document.alias("document"))
+        as_documents = records.select(document.alias("document"))
         run_concurrently(
             records.sparkSession,
             [lambda: documents.append(as_documents, load), lambda: table.append(records, load)],

@@ -45,7 +45,7 @@ class Registry:
         """Log those of ``promotions`` that are not logged yet."""
         with cached(promotions.subtract(self.promotions.read())) as new:
             if new.count():
-                self.promotions.append(new.repartition(1), uuid.uuid4().hex)
+                self.promotions.append(new.hint("rebalance"), uuid.uuid4().hex)
 
     def deploy(self, version: str, at: datetime, promoted_by: str = BY_HAND) -> None:
         """Give ``version`` all traffic from ``at``, whatever its scores."""

@@ -1,19 +1,18 @@
-"""Joins for hot keys, for periods of time, and for the nearest reading in time."""
+"""Joins for hot keys and for periods of time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.functions.times import DAY, HOUR, slot
+from trackpulse.functions.times import DAY, slot
 from trackpulse.operators.sizing import is_small
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
-SLICE_SECONDS = HOUR
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -47,12 +46,6 @@ def every_salt(rows: DataFrame) -> DataFrame:
     return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
 
 
-def with_slices(rows: DataFrame, hot: DataFrame, key: str, epoch: str) -> DataFrame:
-    """Add each row's ``slice`` of its key's timeline: its hour if the key is hot, else 0."""
-    number = F.when(F.col("salts") > 1, slot(F.col(epoch), SLICE_SECONDS)).otherwise(0)
-    return with_salts(rows, hot, [key]).withColumn("slice", number)
-
-
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -71,10 +64,7 @@ def salted_join(
 
 
 def join_periods(
-    points: DataFrame,
-    epoch: Column,
-    periods: DataFrame,
-    how: str = "inner",
+    points: DataFrame, epoch: Column, periods: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Join each point to the period with ``from_epoch <= epoch < until_epoch``.
 
@@ -100,70 +90,3 @@ def join_periods(
         (day(epoch) == F.col("period_day")) & epoch.isNotNull() & inside,
         how,
     ).drop("period_day")
-
-
-def as_of_join(
-    probes: DataFrame,
-    readings: DataFrame,
-    key: str,
-    probe_epoch: str,
-    reading_epoch: str,
-    value: Column,
-    *,
-    after: bool = False,
-) -> DataFrame:
-    """Add to each probe the struct ``reading`` (``epoch``, ``value``) nearest to it in time.
-
-    That is its key's latest reading at or before it, the greatest value on ties. With ``after``
-    it is the earliest reading strictly after it, the least value on ties. Null if there is none.
-
-    Probes are never paired with readings; both are sorted into one timeline per key. The timeline
-    of a hot key is cut into slices, each of which starts from the reading that the slices before
-    it hand on.
-    """
-    nearest, direction = (F.min, F.desc) if after else (F.max, F.asc)
-    known = readings.where(F.col(key).isNotNull()).select(
-        key,
-        F.col(reading_epoch).alias("epoch"),
-        value.alias("value"),
-        F.lit(False).alias("is_probe"),
-    )
-    asked = probes.select(
-        key,
-        F.col(probe_epoch).alias("epoch"),
-        F.struct("*").alias("probe"),
-        F.lit(True).alias("is_probe"),
-    )
-    hot = hot_keys(known.select(key).union(asked.select(key)), [key])
-
-    def timeline(values: DataFrame) -> DataFrame:
-        rows = values.withColumn("reading", F.struct("epoch", "value")).drop("value")
-        return with_slices(rows.unionByName(asked, allowMissingColumns=True), hot, key, "epoch")
-
-    passed_slices = (
-        Window.partitionBy(key)
-        .orderBy(direction("slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    handed_on = (
-        timeline(known)
-        .where("salts > 1")
-        .groupBy(key, "slice")
-        .agg(nearest("reading").alias("reading"))
-        .withColumn("reading", F.last("reading", ignorenulls=True).over(passed_slices))
-        .select(key, "slice", "reading.epoch", "reading", F.lit(False).alias("is_probe"))
-    )
-
-    one_per_instant = known.groupBy(key, "epoch", "is_probe").agg(nearest("value").alias("value"))
-    passed_rows = (
-        Window.partitionBy(key, "slice")
-        .orderBy(direction("epoch"), direction("is_probe"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline(one_per_instant)
-        .unionByName(handed_on, allowMissingColumns=True)
-        .withColumn("reading", F.last("reading", ignorenulls=True).over(passed_rows))
-        .where("is_probe")
-        .select("probe.*", "reading")
-    )

@@ -12,9 +12,62 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackpulse.functions.times import DAY, EPOCH_LIMIT, slot
-from trackpulse.operators.joins import hot_keys, with_slices
+from trackpulse.operators.slicing import UNSLICED, Slicing
 from trackpulse.session import materialize
 
+_BELOW_PROBES = -1
+
+
+def as_of_join(probes: DataFrame, readings: DataFrame, key: str, after: bool = False) -> DataFrame:
+    """Add to each probe the nearest ``reading`` by ``epoch``: a struct of that and ``value``.
+
+    That is its key's latest reading at or before it, the greatest value on ties. With ``after``
+    it is the earliest reading strictly after it, the least value on ties. Null if there is none.
+
+    Probes are never paired with readings; both are sorted into one timeline per key. Each slice
+    of a hot key's timeline starts from the reading that the slices before it hand on.
+    """
+    nearest, direction = (F.min, F.desc) if after else (F.max, F.asc)
+    known = readings.where(F.col(key).isNotNull())
+    asked = probes.select(
+        key,
+        "epoch",
+        F.shiftrightunsigned(F.xxhash64(*probes.columns), 1).alias("tiebreak"),
+        F.struct("*").alias("probe"),
+    )
+
+    def timeline(values: DataFrame) -> DataFrame:
+        reading = F.struct("epoch", "value").alias("reading")
+        rows = values.select(key, "epoch", F.lit(_BELOW_PROBES).alias("tiebreak"), reading)
+        return rows.unionByName(asked, allowMissingColumns=True)
+
+    slicing = Slicing.of(timeline(known), key)
+    one_per_instant = known.groupBy(key, "epoch").agg(nearest("value").alias("value"))
+    rows = slicing.apply(timeline(one_per_instant))
+    if slicing.is_needed:
+        passed_slices = (
+            Window.partitionBy(key)
+            .orderBy(direction("slice"))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        handed_on = (
+            slicing.apply(timeline(known))
+            .where(F.col("slice") != UNSLICED)
+            .groupBy(key, "slice")
+            .agg(nearest("reading").alias("reading"))
+            .withColumn("reading", F.last("reading", ignorenulls=True).over(passed_slices))
+            .select("*", "reading.epoch", F.lit(_BELOW_PROBES).alias("tiebreak"))
+        )
+        rows = rows.unionByName(handed_on, allowMissingColumns=True)
+
+    passed_rows = (
+        Window.partitionBy(key, "slice")
+        .orderBy(direction("epoch"), direction("tiebreak"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    matched = rows.withColumn("reading", F.last("reading", ignorenulls=True).over(passed_rows))
+    return matched.where("probe is not null").select("probe.*", "reading")
+
 
 def value_runs(rows: DataFrame, key: str, epoch: str, row_id: str, value: str) -> DataFrame:
     """Collapse each key's rows, by ``epoch`` and ``row_id``, into runs of one non-null ``value``.
@@ -23,8 +76,8 @@ def value_runs(rows: DataFrame, key: str, epoch: str, row_id: str, value: str) -
     next run) and ``row_count``, in which repeats of a row count once. A hot key's runs are found
     within slices of its timeline; one summary row per slice then tells how they join up.
     """
-    rows = rows.select(key, epoch, row_id, value).toDF(key, "from_epoch", "row_id", "value")
-    sliced = with_slices(rows.distinct(), hot_keys(rows, [key]), key, "from_epoch")
+    rows = rows.select(key, epoch, row_id, value).toDF(key, "epoch", "tiebreak", "value")
+    sliced = Slicing.of(rows, key).apply(rows.distinct()).withColumnRenamed("epoch", "from_epoch")
     pieces = materialize(_runs_within_slices(sliced, key))
     ends_slice = F.col("until_epoch").isNull()
     return (
@@ -45,7 +98,7 @@ def value_runs(rows: DataFrame, key: str, epoch: str, row_id: str, value: str) -
 
 def _runs_within_slices(rows: DataFrame, key: str) -> DataFrame:
     """One numbered ``piece`` per run and slice; the last piece of a slice has no end yet."""
-    in_order = Window.partitionBy(key, "slice").orderBy("from_epoch", "row_id")
+    in_order = Window.partitionBy(key, "slice").orderBy("from_epoch", "tiebreak")
     whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = rows.withColumns(
         {
@@ -63,7 +116,7 @@ def _runs_within_slices(rows: DataFrame, key: str) -> DataFrame:
             "until_epoch": F.lead("from_epoch").over(in_order),
             "length": next_position - F.col("position"),
         }
-    ).drop("row_id", "salts", "position", "changed")
+    ).drop("tiebreak", "position", "changed")
 
 
 def _slice_links(pieces: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from trackpulse.functions.documents import field, json_fault, with_document
 from trackpulse.functions.times import parse_iso, utc_date
 from trackpulse.operators.sizing import spread
 from trackpulse.plans.messages import EVENT_DOCUMENT, conform
-from trackpulse.session import cached, run_concurrently
+from trackpulse.session import computed, run_concurrently
 from trackpulse.sources.archives import DailyArchive
 from trackpulse.sources.schemas import EVENT_FIELDS, column_names
 from trackpulse.sources.tables import AppendTable
@@ -63,7 +63,7 @@ def restore_events(
             F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
         )
     )
-    with cached(checked):
+    with computed(checked):
         restored = checked.where("reason is null").select(*column_names(RESTORED_EVENTS)).distinct()
         new_events = restored.join(events.read(), "line_digest", "left_anti")
         rejected = checked.where("reason is not null")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackpulse.functions.levels import label
 from trackpulse.functions.times import is_plausible, is_readable, parse_iso
 
 NEW_RELEASE = "new_release"
@@ -41,6 +42,14 @@ def readings(events: DataFrame) -> DataFrame:
     return events.where(is_identifiable() & measures_popularity())
 
 
+def label_timeline(events: DataFrame) -> DataFrame:
+    """Readings as ``as_of_join`` takes them. The ``value`` is their id, for ties, and label."""
+    value = F.struct("event_id", label(F.col("popularity")).alias("label"))
+    return readings(events).select("track_id", "event_epoch", value).toDF(
+        "track_id", "epoch", "value"
+    )
+
+
 def recent_enough(events: DataFrame, count: int) -> DataFrame:
     """A part of ``events`` that is sure to hold the ``count`` most recently ingested.
 

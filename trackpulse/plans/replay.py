@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.documents import ANY_OBJECT, field, with_document
 from trackpulse.plans.messages import log_rejections, make_replayable, parse, rejections
-from trackpulse.session import cached, run_concurrently
+from trackpulse.session import computed, run_concurrently
 from trackpulse.sources.tables import Sink
 
 
@@ -30,7 +30,7 @@ def replay(
         "replayed_document",
         F.when(~_is_kept(), F.col("msg_value")).alias("msg_value"),
     )
-    with cached(checked):
+    with computed(checked):
         kept = _kept_documents(checked)
         run_concurrently(
             messages.sparkSession,

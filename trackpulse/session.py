@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_ACTIONS = 6
+CONCURRENT_ACTIONS = 8
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -73,6 +73,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[int]:
+    """Like ``cached``, but filled at once, so that concurrent readers do not each compute it.
+
+    Gives the number of rows.
+    """
+    with cached(rows):
+        yield rows.count()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the user has left unset."""

@@ -39,14 +39,11 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the table's columns of ``rows``, unless ``load`` has been added before."""
-        if not self.has_load(load):
-            with filesystem.staged(self.spark, load_folder(self.path, load)) as draft:
+        folder = load_folder(self.path, load)
+        if not filesystem.exists(self.spark, folder):
+            with filesystem.staged(self.spark, folder) as draft:
                 rows.select(*column_names(self.schema)).write.parquet(draft)
 
-    def has_load(self, load: str) -> bool:
-        """Whether ``load`` has been added."""
-        return filesystem.exists(self.spark, load_folder(self.path, load))
-
     def read(self, load: str | None = None) -> DataFrame:
         """All rows, or those of one load. An absent table is empty."""
         path = self.path if load is None else load_folder(self.path, load)
@@ -72,7 +69,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, load: str, retract: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and take out the keys ``retract``, once per ``load``."""
         versions = self._versions()
-        if self.has_load(load):
+        if any(name.split("-", 2)[2] == folder_name(load) for name in versions):
             return
         changes = rows.select(*column_names(self.schema), F.lit(False).alias("retracted"))
         if retract is not None:
@@ -82,7 +79,7 @@ class UpsertTable:
         number = int(versions[-1].split("-")[0]) + 1 if versions else 0
         if not versions:
             kind, contents = "snapshot", changes.where(~F.col("retracted")).drop("retracted")
-        elif len(self._current_versions()) > self.snapshot_after:
+        elif len(_since_snapshot(versions)) > self.snapshot_after:
             kind, contents = "snapshot", self._overlay(self.read(), changes)
         else:
             kind, contents = "changes", changes.withColumn("version", F.lit(number).cast("bigint"))
@@ -90,13 +87,9 @@ class UpsertTable:
         with filesystem.staged(self.spark, folder) as draft:
             contents.write.parquet(draft)
 
-    def has_load(self, load: str) -> bool:
-        """Whether ``load`` has been applied."""
-        return any(name.split("-", 2)[2] == folder_name(load) for name in self._versions())
-
     def read(self) -> DataFrame:
         """The current row of every key. An absent table is empty."""
-        folders = [f"{self.path}/{name}" for name in self._current_versions()]
+        folders = [f"{self.path}/{name}" for name in _since_snapshot(self._versions())]
         if not folders:
             return small_table(self.spark, [], self.schema)
         snapshot = self.spark.read.schema(self.schema).parquet(folders[0])
@@ -121,11 +114,11 @@ class UpsertTable:
         """Folder names of the form ``<number>-<snapshot or changes>-<load>``, oldest first."""
         return filesystem.subfolders(self.spark, self.path)
 
-    def _current_versions(self) -> list[str]:
-        """The last snapshot and the changes after it."""
-        versions = self._versions()
-        snapshots = [at for at, name in enumerate(versions) if name.split("-")[1] == "snapshot"]
-        return versions[max(snapshots, default=0) :]
+
+def _since_snapshot(versions: list[str]) -> list[str]:
+    """The last snapshot and the changes after it."""
+    snapshots = [at for at, name in enumerate(versions) if name.split("-")[1] == "snapshot"]
+    return versions[max(snapshots, default=0) :]
 
 
 @dataclass(frozen=True)

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackpulse.functions.levels import label, level_name
+from trackpulse.functions.levels import level_name
 from trackpulse.functions.times import DAY, is_plausible
-from trackpulse.operators.joins import as_of_join
-from trackpulse.operators.timelines import TimeRanges
-from trackpulse.plans.events import readings
-from trackpulse.session import run_concurrently
+from trackpulse.operators.joins import salted_join
+from trackpulse.operators.timelines import TimeRanges, as_of_join
+from trackpulse.plans.events import label_timeline
+from trackpulse.session import cached, run_concurrently
 from trackpulse.sources.tables import AppendTable, UpsertTable
 from trackpulse.streaming.runner import Schedule, start
 
 _PREDICTION = ("prediction_id", "track_id", "epoch", "prediction")
-_READINGS = "track_id string, epoch double, event_id bigint, label int"
+_VALUE = "struct<event_id:bigint,label:int>"
+_READINGS = f"track_id string, epoch double, value {_VALUE}"
 _OUTCOMES = (
     "prediction_id bigint, track_id string, epoch double, prediction string, "
-    "outcome_event_id bigint, outcome_level string"
+    f"outcome struct<epoch:double,value:{_VALUE}>"
 )
 
 
@@ -27,8 +28,8 @@ class PredictionOutcomes:
     """Each prediction with its track's first reading in the ``horizon`` seconds after it.
 
     A stream-stream join would pair every prediction of a track with all its readings of a day,
-    and drop late rows. Here both sides are kept in tables, and a batch matches anew only the
-    predictions within a horizon of its own rows.
+    and drop late rows. Here both sides are kept in tables, and a batch is matched with just those
+    stored rows of its own tracks that lie within a horizon of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: float = DAY) -> None:
@@ -40,63 +41,58 @@ class PredictionOutcomes:
         self, predictions: DataFrame, events: DataFrame, schedule: Schedule
     ) -> StreamingQuery:
         """Keep the outcomes current from a stream of prediction records and one of events."""
-        made = predictions.where(
-            F.col("track_id").isNotNull() & is_plausible(F.col("predicted_epoch"))
-        ).select("prediction_id", "track_id", F.col("predicted_epoch").alias("epoch"), "prediction")
-        seen = readings(events).select(
-            "track_id",
-            F.col("event_epoch").alias("epoch"),
-            "event_id",
-            label(F.col("popularity")).alias("label"),
-        )
+        made = predictions.withColumnRenamed("predicted_epoch", "epoch").select(*_PREDICTION)
+        made = made.where(F.col("track_id").isNotNull() & is_plausible(F.col("epoch")))
+        seen = label_timeline(events)
         return start(made.unionByName(seen, allowMissingColumns=True), self._apply, schedule)
 
     def read(self) -> DataFrame:
         """The outcome of every prediction so far; null while it has none."""
-        level = F.col("outcome_level")
+        level = F.when(F.col("outcome").isNotNull(), level_name(F.col("outcome.value.label")))
         return self.outcomes.read().select(
             "prediction_id",
             "prediction",
-            "outcome_event_id",
-            level,
+            F.col("outcome.value.event_id").alias("outcome_event_id"),
+            level.alias("outcome_level"),
             F.when(level.isNotNull(), level.eqNullSafe(F.col("prediction"))).alias("came_true"),
         )
 
     def _apply(self, batch: DataFrame, load: str) -> None:
-        affected = TimeRanges.covering(batch, "epoch").widened(before=self.horizon)
-        in_reach = affected.widened(after=self.horizon)
-        stored_readings = self.readings.read().where(in_reach.contain(F.col("epoch")))
-        new_readings = batch.where("event_id is not null").select(*stored_readings.columns)
-        stored = self.outcomes.read().where(affected.contain(F.col("epoch")))
-        probes = (
-            batch.where("prediction_id is not null")
-            .select(*_PREDICTION)
-            .unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
-            .groupBy(*_PREDICTION)
-            .agg(
-                F.max("is_stored").alias("is_stored"), F.max("outcome_event_id").alias("stored_id")
+        made = batch.where("prediction_id is not null").select(*_PREDICTION)
+        seen = batch.where("value is not null").select("track_id", "epoch", "value")
+        days = TimeRanges.covering(batch, "epoch")
+        stored = _near(self.outcomes.read(), batch, days, before=self.horizon)
+        candidates = seen.union(_near(self.readings.read(), made, days, after=self.horizon))
+        new = made.distinct().join(stored, "prediction_id", "left_anti")
+        probes = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+
+        reading = F.col("reading")
+        in_time = F.when(reading["epoch"] - F.col("epoch") <= self.horizon, reading)
+        with cached(probes), cached(candidates):
+            changed = (
+                as_of_join(probes, candidates, "track_id", after=True)
+                .withColumn("earliest", F.least("outcome", in_time))
+                .where("is_new or not earliest <=> outcome")
+                .withColumn("outcome", F.col("earliest"))
             )
-        )
-        matched = as_of_join(
-            probes,
-            new_readings.union(stored_readings),
-            "track_id",
-            "epoch",
-            "epoch",
-            F.struct("event_id", "label"),
-            after=True,
-        )
-        in_time = F.col("reading.epoch") - F.col("epoch") <= self.horizon
-        changed = matched.withColumns(
-            {
-                "outcome_event_id": F.when(in_time, F.col("reading.value.event_id")),
-                "outcome_level": F.when(in_time, level_name(F.col("reading.value.label"))),
-            }
-        ).where("is_stored is null or not outcome_event_id <=> stored_id")
-        run_concurrently(
-            batch.sparkSession,
-            [
-                lambda: self.outcomes.upsert(changed, load),
-                lambda: self.readings.append(new_readings, load),
-            ],
-        )
+            run_concurrently(
+                batch.sparkSession,
+                [
+                    lambda: self.outcomes.upsert(changed, load),
+                    lambda: self.readings.append(seen, load),
+                ],
+            )
+
+
+def _near(
+    stored: DataFrame, arrivals: DataFrame, days: TimeRanges, before: float = 0, after: float = 0
+) -> DataFrame:
+    """The stored rows from ``before`` a track's first arrival until ``after`` its last."""
+    epoch = F.col("epoch")
+    spans = arrivals.groupBy("track_id").agg(
+        (F.min(epoch) - before).alias("since"), (F.max(epoch) + after).alias("until")
+    )
+    joined = salted_join(
+        stored.where(days.widened(before, after).contain(epoch)), spans, ["track_id"]
+    )
+    return joined.where(epoch.between(F.col("since"), F.col("until"))).select(*stored.columns)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trackpulse.session import cached, default_settings
+from trackpulse.session import computed, default_settings
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,9 +56,9 @@ def start(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The id lives in the checkpoint: a stream with a new one cannot clash with older loads.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
-            # Reading all of the batch commits the stream's state even if every output skips it.
-            if batch.count():
+        # Computing all of the batch commits the stream's state even if every output skips it.
+        with computed(batch) as row_count:
+            if row_count:
                 write(batch, f"{stream_id}-{batch_id:010d}")
 
     settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
