@@ -14,7 +14,7 @@ from tests.support import NOW
 END = NOW.timestamp()
 DAY = 86_400
 
-TRACKS = ["hot"] * 6 + ["a", "A", "b", "c", "d", "é", "é", "🎵", "￮", "", None]
+TRACKS = ["hot"] * 6 + ["a", "A", "b", "c", "d", "é", "é", "\U0001f3b5", "￮", "", None]
 NAMES = ["Luna", "luna", "Luna ", 'say "hi" \\', "two\nlines ", "", None]
 COUNTRIES = ["US", "US", "CO", "ES", "MX", "AR", "co", "US ", "O'X", None]
 EVENT_TYPES = ["recommendation", "search_result"] * 3 + ["new_release", "play", "skip", None]

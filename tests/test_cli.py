@@ -19,6 +19,7 @@ def test_an_unknown_query_is_a_usage_error():
         main(["query", "--name", "nothing", "--data", "nowhere"])
 
 
+@pytest.mark.slow
 def test_the_jobs_work_together(spark, odd_dir, tmp_path, capsys):
     def run(command):
         main(command.format(data=odd_dir, out=tmp_path).split())

@@ -14,6 +14,8 @@ from trackpulse.queries import datasets, training
 from trackpulse.queries.shared_sql import EXTRACT, MESSAGES
 from trackpulse.queries.training_sql import EVENTS_TO_SCORE, MESSAGES_TO_SCORE, VALID_REQUESTS
 
+pytestmark = pytest.mark.slow
+
 INPUTS = ("hour_of_day", "event_type", "country")
 
 

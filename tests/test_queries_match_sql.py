@@ -124,6 +124,7 @@ def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, EXPECTED[query])
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("query", EXPECTED)
 def test_on_sample_tables(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), sample_dir, EXPECTED[query])

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import NOW, messages_of, records
 from trackpulse.plans import archive, maintenance, messages
 from trackpulse.plans.warehouse import Warehouse, flat_predictions
-from trackpulse.session import shared_folder, work_folder
+from trackpulse.session import default_settings, shared_folder, work_folder
 from trackpulse.sources import schemas
-from trackpulse.sources.archives import DailyArchive, RawArchive, read_lines
+from trackpulse.sources.archives import DailyArchive, RawArchive, read_numbered_lines
 from trackpulse.sources.inputs import read_table, small_table
 from trackpulse.sources.tables import AppendTable, BestEffort, ConnectorSink, UpsertTable
 from trackpulse.sources.topics import ConsumerGroup, FileTopic, open_topic
@@ -112,11 +112,8 @@ def test_kafka_is_replayed_from_the_start_and_tailed_from_the_end(spark):
 def test_a_window_is_spread_over_at_most_the_wanted_files(spark, tmp_path):
     documents = messages.stamped_documents(messages.ingest(messages_of(spark, [{}] * 99, NOW)))
     raw = RawArchive(spark, str(tmp_path), files_per_window=2, folder_per="window")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         raw.append(documents.repartition(6), "flush")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     files = data_files(tmp_path)
     assert len(files) <= 2 and {path.parent.name for path in files} == {"arrival=2025-05-01T0000"}
     assert raw.read().count() == 99
@@ -131,7 +128,9 @@ def test_restoring_from_files_sets_a_cut_line_aside_and_doubles_nothing(spark, t
     events = AppendTable(spark, f"{tmp_path}/events", archive.RESTORED_EVENTS)
     quarantine = AppendTable(spark, f"{tmp_path}/quarantine", archive.REJECTED_LINES)
     for load in ("first", "again"):
-        archive.restore_events(read_lines(spark, f"{tmp_path}/raw"), events, quarantine, load)
+        archive.restore_events(
+            read_numbered_lines(spark, f"{tmp_path}/raw"), events, quarantine, load
+        )
 
     assert sorted(row.ingestion_timestamp for row in events.read().collect()) == [
         "2025-03-01T00:00:00", "None"
@@ -140,6 +139,13 @@ def test_restoring_from_files_sets_a_cut_line_aside_and_doubles_nothing(spark, t
     assert (Path(cut.file_name).name, cut.line_number, cut.reason) == ("one.json", 3, "bad_json")
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    (tmp_path / "long.json").write_text("".join(f"{number}\n" for number in range(1, 501)))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        lines = read_numbered_lines(spark, str(tmp_path)).collect()
+    assert len(lines) == 500 and all(str(row.line_number) == row.line_text for row in lines)
+
+
 def test_compaction_changes_no_line_and_a_rerun_replaces_only_its_days(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "archive_lines")
     daily = DailyArchive(spark, str(tmp_path))
@@ -162,11 +168,8 @@ def test_a_large_day_is_compacted_into_more_files(spark, tmp_path):
     lines = spark.range(0, 20_000, numPartitions=8).select(
         day.alias("ingestion_date"), F.sha2(F.col("id").cast("string"), 256).alias("line_text")
     )
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
-    try:
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
         DailyArchive(spark, str(tmp_path)).replace_days(lines)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     folders = [path.parent.name for path in data_files(tmp_path)]
     assert folders.count("day=undated") == 1 and folders.count("day=2025-05-01") > 2
 

@@ -24,7 +24,13 @@ from trackpulse.plans import archive, feeds, maintenance, replay
 from trackpulse.plans.warehouse import Warehouse
 from trackpulse.session import build_session
 from trackpulse.sources import schemas
-from trackpulse.sources.archives import DailyArchive, JsonExport, RawArchive, read_lines
+from trackpulse.sources.archives import (
+    DailyArchive,
+    JsonExport,
+    RawArchive,
+    read_lines,
+    read_numbered_lines,
+)
 from trackpulse.sources.inputs import read_files, stream_files
 from trackpulse.sources.tables import AppendTable, ConnectorSink, Sink
 from trackpulse.sources.topics import ConsumerGroup, open_topic
@@ -100,15 +106,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``trackpulse.queries`` by name."""
-    found = {}
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if not info.name.endswith("_sql"):
-            for name, query in inspect.getmembers(
-                importlib.import_module(info.name), inspect.isfunction
-            ):
-                if query.__module__ == info.name and not name.startswith("_"):
-                    found[name] = query
-    return found
+    names = [info.name for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
+    modules = [importlib.import_module(name) for name in names if not name.endswith("_sql")]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -164,7 +169,9 @@ def _restore(spark: SparkSession, args: Args) -> None:
     """Rebuild typed events from the raw archive."""
     events = AppendTable(spark, args.output, archive.RESTORED_EVENTS)
     quarantine = AppendTable(spark, args.quarantine, archive.REJECTED_LINES)
-    archive.restore_events(read_lines(spark, args.archive), events, quarantine, _load(args))
+    archive.restore_events(
+        read_numbered_lines(spark, args.archive), events, quarantine, _load(args)
+    )
 
 
 def _compact(spark: SparkSession, args: Args) -> None:

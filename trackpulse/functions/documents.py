@@ -16,6 +16,15 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unfit",
 }
+# The first character of JSON text gives away its type; any other starts a number.
+_TYPES_BY_START = {
+    '"': "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 
 
 def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
@@ -63,11 +72,8 @@ def field(key: str, data_type: str = "string") -> Column:
 
 def json_type(variant: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    names = {
-        '"': "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"
-    }
-    by_first_character = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    named = by_first_character[F.substring(F.to_json(variant), 1, 1)]
+    types = F.map_from_arrays(F.lit(list(_TYPES_BY_START)), F.lit(list(_TYPES_BY_START.values())))
+    named = types[F.substring(F.to_json(variant), 1, 1)]
     return F.when(variant.isNotNull(), F.coalesce(named, F.lit("number")))
 
 

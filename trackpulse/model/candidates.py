@@ -33,9 +33,8 @@ def answered_events(holdout: DataFrame, events: DataFrame, *columns: str) -> Dat
 def confusion(holdout: DataFrame, events: DataFrame, *by: str) -> DataFrame:
     """The confusion counts of each ``run_id``, subdivided by the event columns ``by``."""
     pairs = _judged_events(holdout, events, *by).select("*", F.inline("answers"))
-    return pairs.groupBy("run_id", *by, "label", "predicted_class").agg(
-        F.count("*").alias("pair_count")
-    )
+    cells = pairs.groupBy("run_id", *by, "label", "predicted_class")
+    return cells.agg(F.count("*").alias("pair_count"))
 
 
 def evaluate(

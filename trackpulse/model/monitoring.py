@@ -23,12 +23,11 @@ def live_accuracy(
     served = _timed(predictions.where(F.col("prediction").isin(*LEVELS)), "track_id", "prediction")
     probes = served.withColumnRenamed("predicted_epoch", "epoch")
     matched = as_of_join(probes, label_timeline(events), "track_id")
+    truth = level_name(F.col("reading.value.label"))
     versions = matched.groupBy("model_version").agg(
         F.count("*").alias("prediction_count"),
         F.count("reading").alias("matched_count"),
-        F.count_if(F.col("prediction") == level_name(F.col("reading.value.label"))).alias(
-            "correct_count"
-        ),
+        F.count_if(F.col("prediction") == truth).alias("correct_count"),
     )
     accuracy = F.try_divide("correct_count", "matched_count")
     return versions.withColumns({"accuracy": accuracy, "needs_retraining": accuracy < threshold})

@@ -15,8 +15,7 @@ from trackpulse.functions.times import is_finite
 from trackpulse.model.classifier import PopularityModel
 from trackpulse.model.extract import INPUTS, with_hour_and_label
 from trackpulse.plans.events import SEARCH_RESULT, without_retries
-from trackpulse.session import computed, run_concurrently
-from trackpulse.sources.tables import Sink
+from trackpulse.sources.tables import AppendTable, Sink
 
 SEARCH_FLAG = "event_type_search_result"
 COUNTRY_FLAGS = {country_flag_column(code): code for code in FLAGGED_COUNTRIES}
@@ -75,15 +74,14 @@ def as_records(scored: DataFrame, key: str, predicted_epoch: Column) -> DataFram
     )
 
 
-def log_records(records: DataFrame, documents: Sink, table: Sink, load: str) -> None:
-    """Append the same prediction records to the document store and to the prediction table."""
-    with computed(records):
-        document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        as_documents = records.select(document.alias("document"))
-        run_concurrently(
-            records.sparkSession,
-            [lambda: documents.append(as_documents, load), lambda: table.append(records, load)],
-        )
+def log_records(records: DataFrame, documents: Sink, table: AppendTable, load: str) -> None:
+    """Append prediction records to the prediction table and to the document store.
+
+    The documents are made from what the table holds, so the two agree even after a retry.
+    """
+    table.append(records, load)
+    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    documents.append(table.read(load).select(document.alias("document")), load)
 
 
 def score_events(events: DataFrame, model: PopularityModel) -> DataFrame:

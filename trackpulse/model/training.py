@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackpulse.functions.times import as_utc, run_stamp, to_epoch
@@ -121,10 +121,9 @@ def _train_into(
         spark,
         [metrics.scores(confusion, "split").collect, lambda: report.write.json(f"{folder}/report")],
     )
-    test, train = sorted(rows)
-    filesystem.write_json(
-        spark, f"{folder}/model/training.json", {"train_accuracy": train.accuracy}
-    )
+    by_split = {row["split"]: row for row in rows}
+    train, test = by_split["train"], by_split["test"]
+    filesystem.write_json(spark, f"{model.folder}/fit.json", {"train_accuracy": train.accuracy})
     return RunResult(
         run_id=run_id,
         n_train=data.n_train,
@@ -138,24 +137,21 @@ def _train_into(
     )
 
 
-def decide_calls(calls: DataFrame, logged: DataFrame) -> DataFrame:
+def latest_accuracy(logged: DataFrame, now: datetime) -> float | None:
+    """The accuracy of the newest run in the metrics ``logged`` up to ``now``, if there is one."""
+    return _scored_runs(logged).where(F.col("run_time") <= as_utc(now)).agg(_newest()).first()[0]
+
+
+def decide(calls: DataFrame, accuracy: Column) -> DataFrame:
     """For each call to the retraining check, whether it starts a run and under which id.
 
-    A call sees the accuracy of the newest run in ``logged`` at that moment, or 1.0 before any.
-    Only the text ``true``, in any case, forces a run.
+    An unknown ``accuracy`` counts as 1.0. Only the text ``true``, in any case, forces a run.
     """
-    latest = F.max(F.struct("run_id", "accuracy"))["accuracy"]
-    known = (
-        logged.where("accuracy is not null and run_time is not null")
-        .groupBy(to_epoch(F.col("run_time")).alias("from_epoch"))
-        .agg(latest.alias("accuracy"))
-        .withColumn("until_epoch", F.lead("from_epoch").over(Window.orderBy("from_epoch")))
-    )
-    accuracy = F.coalesce("accuracy", F.lit(1.0))
+    accuracy = F.coalesce(accuracy, F.lit(1.0))
     threshold = F.coalesce("threshold", F.lit(RETRAIN_BELOW))
     forced = F.col("force_arg").rlike(r"(?i)^true\z").eqNullSafe(True)
     retrain = forced | ((accuracy < threshold) & ~F.isnan(threshold))
-    return join_periods(calls, to_epoch(F.col("called_at")), known, "left").select(
+    return calls.select(
         "call_id",
         accuracy.alias("last_accuracy"),
         threshold.alias("threshold"),
@@ -165,6 +161,19 @@ def decide_calls(calls: DataFrame, logged: DataFrame) -> DataFrame:
     )
 
 
+def decide_past_calls(calls: DataFrame, logged: DataFrame) -> DataFrame:
+    """``decide`` each call by the accuracy that was the newest when it was made."""
+    in_order = Window.orderBy("from_epoch")
+    known = (
+        _scored_runs(logged)
+        .groupBy(to_epoch(F.col("run_time")).alias("from_epoch"))
+        .agg(_newest().alias("accuracy"))
+        .withColumn("until_epoch", F.lead("from_epoch").over(in_order))
+    )
+    informed = join_periods(calls, to_epoch(F.col("called_at")), known, "left")
+    return decide(informed, F.col("accuracy"))
+
+
 def check_and_retrain(
     events: DataFrame,
     registry: Registry,
@@ -177,6 +186,14 @@ def check_and_retrain(
     call = small_table(
         registry.spark, [(0, as_utc(now), force, threshold)], INPUT_TABLES["retrain_calls"]
     )
-    decision = decide_calls(call, registry.metrics.read()).first()
+    decision = decide(call, F.lit(latest_accuracy(registry.metrics.read(), now))).first()
     run = run_training(events, registry, decision.run_id, now, recipe) if decision.retrain else None
     return CheckResult(decision.last_accuracy, run)
+
+
+def _scored_runs(logged: DataFrame) -> DataFrame:
+    return logged.where("accuracy is not null and run_time is not null")
+
+
+def _newest() -> Column:
+    return F.max(F.struct("run_time", "run_id", "accuracy"))["accuracy"]

@@ -28,9 +28,8 @@ def distinct_lists(rows: DataFrame, members: Column) -> DataFrame:
 
 def memberships(lists: DataFrame) -> DataFrame:
     """One row per list and ``member``, with the list's ``weight`` and ``size``."""
-    return lists.select(
-        "list_id", "weight", F.size("members").alias("size"), "members"
-    ).select("list_id", "weight", "size", F.explode("members").alias("member"))
+    sized = lists.withColumn("size", F.size("members"))
+    return sized.select("list_id", "weight", "size", F.explode("members").alias("member"))
 
 
 def partner_counts(lists: DataFrame, max_paired: int = MAX_PAIRED) -> DataFrame:

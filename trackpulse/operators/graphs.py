@@ -34,14 +34,10 @@ def page_rank(lists: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     hot = materialize(hot_keys(links, ["member"]))
     # The iterations shuffle a number in place of each member's name.
-    nodes = with_salts(strengths, hot, ["member"]).withColumn(
-        "node", F.monotonically_increasing_id()
-    )
-    nodes = materialize(nodes)
-    links = one_salt(with_salts(links.drop("size"), hot, ["member"]))
-    links = materialize(
-        links.join(every_salt(nodes).drop("salts"), ["member", "salt"]).drop("member")
-    )
+    numbered = strengths.withColumn("node", F.monotonically_increasing_id())
+    nodes = materialize(with_salts(numbered, hot, ["member"]))
+    links = one_salt(with_salts(links.drop("size"), hot, ["member"])).drop("salts")
+    links = materialize(links.join(every_salt(nodes), ["member", "salt"]).drop("member"))
     node_count = max(nodes.count(), 1)
 
     given = F.col("score") / F.col("strength")
@@ -71,9 +67,8 @@ def connected_groups(lists: DataFrame) -> DataFrame:
     alternating method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     whose number of steps grows with the logarithm of a group's size, not with its diameter.
     """
-    spokes = lists.select(F.get("members", 0).alias("low"), "members").select(
-        F.explode("members").alias("high"), "low"
-    )
+    hubs = lists.withColumn("low", F.get("members", 0))
+    spokes = hubs.select(F.explode("members").alias("high"), "low")
     links = materialize(spokes.where("high != low").distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))

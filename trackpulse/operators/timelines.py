@@ -79,7 +79,7 @@ def value_runs(rows: DataFrame, key: str, epoch: str, row_id: str, value: str) -
     rows = rows.select(key, epoch, row_id, value).toDF(key, "epoch", "tiebreak", "value")
     sliced = Slicing.of(rows, key).apply(rows.distinct()).withColumnRenamed("epoch", "from_epoch")
     pieces = materialize(_runs_within_slices(sliced, key))
-    ends_slice = F.col("until_epoch").isNull()
+    overhang = F.when(F.col("until_epoch").isNull(), F.col("overhang")).otherwise(0)
     return (
         pieces.join(_slice_links(pieces, key), [key, "slice"])
         .where((F.col("piece") > 1) | ~F.col("continues"))
@@ -89,9 +89,7 @@ def value_runs(rows: DataFrame, key: str, epoch: str, row_id: str, value: str) -
             F.col("value").alias(value),
             "from_epoch",
             F.coalesce("until_epoch", "next_run_epoch").alias("until_epoch"),
-            (
-                F.col("length") + F.when(ends_slice, F.col("overhang")).otherwise(0)
-            ).alias("row_count"),
+            (F.col("length") + overhang).alias("row_count"),
         )
     )
 
@@ -123,9 +121,8 @@ def _slice_links(pieces: DataFrame, key: str) -> DataFrame:
     """Per slice: whether its first piece ``continues`` a run, and how its last run ends."""
     in_order = Window.partitionBy(key).orderBy("slice")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    backwards = Window.partitionBy(key).orderBy(F.desc("slice"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("continues")
     slices = pieces.where(F.col("piece") == 1).withColumns(
         {

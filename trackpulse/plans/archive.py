@@ -79,22 +79,20 @@ def compact(lines: DataFrame, archive: DailyArchive) -> DataFrame:
 
     Returns, per day written, the source files and the lines and bytes found on reading it back.
     """
-    arrived = parse_iso(field("ingestion_timestamp"))
-    dated = with_document(spread(lines), F.col("line_text"), _ARRIVAL).withColumn(
-        "ingestion_date", utc_date(arrived)
-    )
+    parsed = with_document(spread(lines), F.col("line_text"), _ARRIVAL)
+    dated = parsed.withColumn("ingestion_date", utc_date(parse_iso(field("ingestion_timestamp"))))
     archive.replace_days(dated)
 
-    sources = dated.groupBy("ingestion_date").agg(
-        F.count_distinct("file_name").alias("source_files")
-    )
+    source_files = F.count_distinct("file_name").alias("source_files")
+    byte_count = F.sum(F.octet_length("line_text")).alias("byte_count")
     written = (
         archive.read()
         .groupBy(F.col("ingestion_date").alias("day"))
-        .agg(
-            F.count("*").alias("line_count"), F.sum(F.octet_length("line_text")).alias("byte_count")
-        )
+        .agg(F.count("*").alias("line_count"), byte_count)
+    )
+    return (
+        dated.groupBy("ingestion_date")
+        .agg(source_files)
+        .join(written, F.col("ingestion_date").eqNullSafe(F.col("day")), "left")
+        .drop("day")
     )
-    return sources.join(
-        written, F.col("ingestion_date").eqNullSafe(F.col("day")), "left"
-    ).drop("day")

@@ -147,9 +147,8 @@ def track_reach(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
         F.count("*").alias("event_count"),
         F.hll_sketch_agg(F.xxhash64("track_id"), sketch_bits).alias("tracks"),
     )
-    trailing_week = Window.partitionBy("country").orderBy(
-        F.unix_date("event_date")
-    ).rangeBetween(-6, 0)
+    by_day = Window.partitionBy("country").orderBy(F.unix_date("event_date"))
+    trailing_week = by_day.rangeBetween(-6, 0)
     return days.select(
         "country",
         "event_date",

@@ -44,9 +44,10 @@ def readings(events: DataFrame) -> DataFrame:
 
 def label_timeline(events: DataFrame) -> DataFrame:
     """Readings as ``as_of_join`` takes them. The ``value`` is their id, for ties, and label."""
-    value = F.struct("event_id", label(F.col("popularity")).alias("label"))
-    return readings(events).select("track_id", "event_epoch", value).toDF(
-        "track_id", "epoch", "value"
+    return readings(events).select(
+        "track_id",
+        F.col("event_epoch").alias("epoch"),
+        F.struct("event_id", label(F.col("popularity")).alias("label")).alias("value"),
     )
 
 

@@ -67,12 +67,9 @@ def search_terms(responses: DataFrame) -> DataFrame:
     """What each search term finds. Terms that differ only in case or padding count as one."""
     searches = responses.where((F.col("feed") == feeds.SEARCH) & F.col("search_term").isNotNull())
     parsed = feeds.with_items(searches, _RATED_TRACK, feeds.SEARCH)
-    hits = parsed.withColumn("term", F.lower(F.trim("search_term"))).select(
-        "term",
-        F.posexplode_outer(F.filter("items", lambda item: item["id"].isNotNull())).alias(
-            "position", "hit"
-        ),
-    )
+    identified = F.filter("items", lambda item: item["id"].isNotNull())
+    terms = parsed.withColumn("term", F.lower(F.trim("search_term")))
+    hits = terms.select("term", F.posexplode_outer(identified).alias("position", "hit"))
     # A search without hits is one row with a null track.
     tracks = hits.groupBy("term", F.col("hit.id").alias("track_id")).agg(
         F.count("hit").alias("hits"),

@@ -22,17 +22,18 @@ from trackpulse.sources.schemas import STORED_EVENTS, column_names
 from trackpulse.sources.tables import AppendTable, UpsertTable
 
 _TRACK_FACTS = {
-    "track_name": "string", "artist": "string", "album": "string", "popularity": "bigint"
+    "track_name": "string",
+    "artist": "string",
+    "album": "string",
+    "popularity": "bigint",
 }
 _ROLLUP_KEY = ("event_date", "country", "event_type")
 
 
 def import_events(events: DataFrame, table: AppendTable, load: str = "history") -> None:
     """Add events that did not come through the topic, and so have no offset, to an event table."""
-    no_position = F.lit(None).cast("bigint")
-    table.append(
-        events.withColumns({"msg_partition": no_position, "msg_offset": no_position}), load
-    )
+    no_position = dict.fromkeys(["msg_partition", "msg_offset"], F.lit(None).cast("bigint"))
+    table.append(events.withColumns(no_position), load)
 
 
 def backfill(messages: DataFrame, table: AppendTable, load: str) -> DataFrame:
@@ -40,9 +41,8 @@ def backfill(messages: DataFrame, table: AppendTable, load: str) -> DataFrame:
 
     The topic spans days and the table months, so only the table's rows from those days are read.
     """
-    with cached(
-        typed_events(messages).select(*column_names(STORED_EVENTS), "logged_at")
-    ) as offered:
+    offered = typed_events(messages).select(*column_names(STORED_EVENTS), "logged_at")
+    with cached(offered):
         days = TimeRanges.covering(offered, "event_epoch")
         known = table.read().where(days.contain(F.col("event_epoch"))).select(*IDENTITY)
         # Known events have no logged_at, which makes them the first of their identity.
@@ -89,14 +89,32 @@ class TrackCatalog:
 
     def apply(self, events: DataFrame, load: str) -> None:
         """Fold in events that no other load holds. A load that was applied before is skipped."""
-        rows = events.where(is_identifiable())
+        new, old = self._summarize(events).alias("new"), self.table.read().alias("old")
+        later_wins = [*_TRACK_FACTS, "last_epoch"]
+        merged = new.join(old, "track_id", "left").select(
+            "track_id",
+            *[F.greatest(f"new.{name}", f"old.{name}").alias(name) for name in later_wins],
+            F.least("new.first_epoch", "old.first_epoch").alias("first_epoch"),
+            (F.col("new.event_count") + F.zeroifnull("old.event_count")).alias("event_count"),
+        )
+        self.table.upsert(merged, load)
+
+    def read(self) -> DataFrame:
+        """The latest known facts, the span of event times and the event count of each track."""
+        return self.table.read().withColumns({name: F.col(name)["value"] for name in _TRACK_FACTS})
+
+    @staticmethod
+    def _summarize(events: DataFrame) -> DataFrame:
+        """What the table would hold after ``events`` alone."""
+
+        def latest(name: str) -> Column:
+            fact = F.struct("event_epoch", "event_id", F.col(name).alias("value"))
+            return F.max(F.when(F.col(name).isNotNull(), fact)).alias(name)
+
         popularity = F.when(measures_popularity(), F.col("popularity"))
+        rows = events.where(is_identifiable()).withColumn("popularity", popularity)
         # Retried inserts matter only to the count, so the wide rows need not be deduplicated.
-        facts = (
-            rows.withColumn("popularity", popularity)
-            .groupBy("track_id")
-            .agg(*[F.max(self._dated(name)).alias(name) for name in _TRACK_FACTS])
-        )
+        facts = rows.groupBy("track_id").agg(*map(latest, _TRACK_FACTS))
         spans = (
             without_retries(rows, "track_id", "event_epoch")
             .groupBy("track_id")
@@ -106,32 +124,7 @@ class TrackCatalog:
                 F.count("*").alias("event_count"),
             )
         )
-        both = (
-            facts.join(spans, "track_id")
-            .alias("new")
-            .join(self.table.read().alias("old"), "track_id", "left")
-        )
-        merged = both.select(
-            "track_id",
-            *[
-                F.greatest(f"new.{name}", f"old.{name}").alias(name)
-                for name in (*_TRACK_FACTS, "last_epoch")
-            ],
-            F.least("new.first_epoch", "old.first_epoch").alias("first_epoch"),
-            (F.col("new.event_count") + F.coalesce("old.event_count", F.lit(0))).alias(
-                "event_count"
-            ),
-        )
-        self.table.upsert(merged, load)
-
-    def read(self) -> DataFrame:
-        """The latest known facts, the span of event times and the event count of each track."""
-        return self.table.read().withColumns({name: F.col(name)["value"] for name in _TRACK_FACTS})
-
-    @staticmethod
-    def _dated(name: str) -> Column:
-        fact = F.struct("event_epoch", "event_id", F.col(name).alias("value"))
-        return F.when(F.col(name).isNotNull(), fact)
+        return facts.join(spans, "track_id")
 
 
 class DailyRollup:

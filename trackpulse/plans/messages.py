@@ -27,6 +27,7 @@ from trackpulse.operators.sizing import spread
 
 log = logging.getLogger(__name__)
 
+STAGES = ("parse", "conform", "replay")
 TEXT_KEYS = ("track_id", "track_name", "artist", "album", "event_type", "country")
 STORED_KEYS = (*TEXT_KEYS, "popularity", "timestamp")
 EVENT_DOCUMENT = (
@@ -62,19 +63,22 @@ def conform(documents: DataFrame, if_absent: int | None = 0) -> DataFrame:
     An absent popularity or timestamp becomes ``if_absent``; a null or unconvertible one is a fault.
     """
     text = field("timestamp")
-    epoch = F.when(text.rlike(_NUMBER), text.try_cast("double")).when(
-        text.isin("true", "false"), field("timestamp", "double")
-    )
-    has_time = is_finite(F.col("event_epoch")).eqNullSafe(True)
-    fault = F.when(value("popularity").isNotNull() & F.isnull("popularity"), "bad_popularity").when(
-        value("timestamp").isNotNull() & ~has_time, "bad_timestamp"
-    )
+    as_number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    as_boolean = F.when(text.isin("true", "false"), field("timestamp", "double"))
+    popularity, epoch = F.col("popularity"), F.col("event_epoch")
+    bad_popularity = value("popularity").isNotNull() & popularity.isNull()
+    bad_timestamp = value("timestamp").isNotNull() & (epoch.isNull() | ~is_finite(epoch))
+    fault = F.when(bad_popularity, "bad_popularity").when(bad_timestamp, "bad_timestamp")
     return (
         documents.withColumn("popularity", computed_once(field("popularity", "bigint")))
-        .withColumn("event_epoch", computed_once(epoch))
-        .withColumns({**{key: field(key) for key in TEXT_KEYS}, "conform_fault": fault})
+        .withColumn("event_epoch", computed_once(F.coalesce(as_number, as_boolean)))
         .withColumns(
-            {name: F.coalesce(name, F.lit(if_absent)) for name in ("popularity", "event_epoch")}
+            {
+                **{key: field(key) for key in TEXT_KEYS},
+                "popularity": F.coalesce(popularity, F.lit(if_absent)),
+                "event_epoch": F.coalesce(epoch, F.lit(if_absent)),
+                "conform_fault": fault,
+            }
         )
     )
 
@@ -137,9 +141,7 @@ def make_replayable(documents: DataFrame) -> DataFrame:
 
 def rejections(checked: DataFrame) -> DataFrame:
     """One row per message and stage that turned it down, with the reason and the original bytes."""
-    stages = [
-        stage for stage in ("parse", "conform", "replay") if f"{stage}_fault" in checked.columns
-    ]
+    stages = [stage for stage in STAGES if f"{stage}_fault" in checked.columns]
     faults = [column for stage in stages for column in (F.lit(stage), F.col(f"{stage}_fault"))]
     return checked.select(
         "msg_partition",

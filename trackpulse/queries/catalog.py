@@ -46,9 +46,8 @@ def catalog_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FileTopic(spark, f"{folder}/topic")
     table = AppendTable(spark, f"{folder}/events", STORED_EVENTS)
     feeds.publish_catalog(*_responses_and_lookups(spark, data_dir), topic)
-    start_ingestion(
-        topic.stream(), IngestOutputs(events=table), Schedule.once(folder)
-    ).awaitTermination()
+    outputs = IngestOutputs(events=table)
+    start_ingestion(topic.stream(), outputs, Schedule.once(folder)).awaitTermination()
 
     events = table.read()
     published, stored = topic.read().count(), events.count()

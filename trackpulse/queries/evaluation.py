@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackpulse.model import candidates, metrics, monitoring, registry
 from trackpulse.model.extract import training_extract
 from trackpulse.model.predictions import log_records
-from trackpulse.model.training import decide_calls
+from trackpulse.model.training import decide_past_calls
 from trackpulse.queries import SNAPSHOT_TIME
 from trackpulse.session import work_folder
 from trackpulse.sources.archives import JsonExport
@@ -72,7 +72,7 @@ def promote_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each call to the retraining check starts a run, given the accuracy known then."""
     calls = read_table(spark, data_dir, "retrain_calls")
-    return decide_calls(calls, read_table(spark, data_dir, "model_metrics"))
+    return decide_past_calls(calls, read_table(spark, data_dir, "model_metrics"))
 
 
 def stale_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,8 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the event table, document store and archive; return the event table."""
     folder = work_folder(spark, "ingest")
     outputs = IngestOutputs.in_folder(spark, folder)
-    start_ingestion(
-        _topic(spark, data_dir).stream(), outputs, Schedule.once(folder)
-    ).awaitTermination()
+    stream = _topic(spark, data_dir).stream()
+    start_ingestion(stream, outputs, Schedule.once(folder)).awaitTermination()
     return outputs.events.read().drop("event_id")
 
 
@@ -48,9 +47,8 @@ def tail_live_topic(
     folder = work_folder(spark, "tail")
     outputs = IngestOutputs.in_folder(spark, folder)
     group = ConsumerGroup("live-ingestion", f"{folder}/group", joined_at)
-    start_live_ingestion(
-        _topic(spark, data_dir), group, outputs, until_caught_up=True
-    ).awaitTermination()
+    topic = _topic(spark, data_dir)
+    start_live_ingestion(topic, group, outputs, until_caught_up=True).awaitTermination()
     return outputs.events.read().drop("event_id", "ingestion_timestamp")
 
 
@@ -58,9 +56,8 @@ def stream_drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and pass each event on once, however late it is sent again."""
     folder = work_folder(spark, "first-copies")
     table = AppendTable(spark, f"{folder}/events", FIRST_COPIES)
-    start_first_copies(
-        _topic(spark, data_dir).stream(), table, Schedule.once(folder)
-    ).awaitTermination()
+    stream = _topic(spark, data_dir).stream()
+    start_first_copies(stream, table, Schedule.once(folder)).awaitTermination()
     return table.read()
 
 

@@ -72,12 +72,10 @@ def stream_score_topic_events(
 ) -> DataFrame:
     """Predict the level of each event on the topic with a saved forest."""
     folder = work_folder(spark, "event-scoring")
-    _fit(_dataset(spark, data_dir, now)).save(f"{folder}/model")
+    saved = _fit(_dataset(spark, data_dir, now)).save(f"{folder}/model")
     table = AppendTable(spark, f"{folder}/predictions", SCORED_MESSAGES)
     messages = FileTopic.in_data_folder(spark, data_dir).stream()
-    start_event_scoring(
-        messages, f"{folder}/model", table, Schedule.once(folder)
-    ).awaitTermination()
+    start_event_scoring(messages, saved.folder, table, Schedule.once(folder)).awaitTermination()
     return table.read()
 
 

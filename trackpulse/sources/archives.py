@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from trackpulse.sources import filesystem
 from trackpulse.sources.inputs import small_table
-from trackpulse.sources.schemas import INPUT_TABLES
 from trackpulse.sources.tables import load_folder
 
 # How many characters of an ISO time name its day, its hour and its 60-second window.
@@ -118,19 +117,29 @@ class DailyArchive:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as ``file_name``, ``line_number`` and ``line_text``.
-
-    Lines are read as plain text, so a cut line spoils only itself. They are numbered, which takes
-    a shuffle by file, only if the numbers are used.
-    """
+    """``file_name`` and ``line_text`` under ``path``. As plain text, a cut line spoils no other."""
     if not filesystem.exists(spark, path):
-        return small_table(spark, [], INPUT_TABLES["archive_lines"])
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        return small_table(spark, [], "file_name string, line_text string")
+    return _blocks_of_lines(spark, path).drop("block")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with each ``line_number``. A large file is numbered block by block."""
+    lines = _blocks_of_lines(spark, path)
+    block = ["file_name", "block"]
+    so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
+    starts = lines.groupBy(*block).count().select(*block, (so_far - F.col("count")).alias("before"))
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
+    return (
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .join(starts, block)
+        .select("file_name", (F.col("before") + in_block).alias("line_number"), "line_text")
+    )
+
+
+def _blocks_of_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("block", "read_order")
-    number = F.row_number().over(in_file).cast("bigint")
-    return lines.select("file_name", number.alias("line_number"), "line_text")

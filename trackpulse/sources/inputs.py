@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trackpulse.sources.schemas import INPUT_TABLES
+from trackpulse.sources.schemas import INPUT_TABLES, column_names
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,8 +28,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files at or under ``path``."""
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    """The columns of ``schema`` from a Parquet file, or from a folder that may be partitioned."""
+    return spark.read.schema(schema).parquet(path).select(*column_names(schema))
 
 
 def stream_files(

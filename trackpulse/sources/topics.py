@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.times import as_utc
 from trackpulse.operators.sizing import spread
 from trackpulse.sources import filesystem
-from trackpulse.sources.inputs import stream_files, table_path
+from trackpulse.sources.inputs import read_files, stream_files, table_path
 from trackpulse.sources.schemas import MESSAGES
 from trackpulse.sources.tables import AppendTable
 
@@ -98,7 +98,7 @@ class FileTopic:
 
     def read(self) -> DataFrame:
         """Every message."""
-        return self._table().read()
+        return read_files(self.spark, self.path, MESSAGES)
 
     def stream(self) -> DataFrame:
         """Every message and all later ones."""
@@ -123,7 +123,8 @@ class FileTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Add each ``msg_value`` as a message without a key; each task fills one partition."""
-        next_offset = self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
+        table = AppendTable(self.spark, self.path, MESSAGES)
+        next_offset = table.read().agg(F.max("msg_offset") + 1).first()[0] or 0
         partition = F.spark_partition_id().cast("bigint")
         row_in_partition = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
         records = messages.select(
@@ -134,10 +135,7 @@ class FileTopic:
             "msg_value",
             F.current_timestamp().alias("logged_at"),
         )
-        self._table().append(records, uuid.uuid4().hex)
-
-    def _table(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, MESSAGES)
+        table.append(records, uuid.uuid4().hex)
 
 
 Topic = KafkaTopic | FileTopic

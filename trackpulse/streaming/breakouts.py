@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackpulse.functions.levels import HIGH_FROM
 from trackpulse.operators.joins import salted_join
 from trackpulse.plans.events import readings
-from trackpulse.session import cached, run_concurrently
+from trackpulse.session import computed, run_concurrently
 from trackpulse.sources.tables import AppendTable, UpsertTable
 from trackpulse.streaming.runner import Schedule, start
 
@@ -20,11 +20,11 @@ _TRACKS = f"track_id string, baseline {_READING}, breakout {_READING}"
 
 
 class Breakouts:
-    """Per track, its *baseline*, the earliest reading below the high level, and its *breakout*,
-    the earliest high reading after that.
+    """Each track's *baseline* and *breakout*.
 
-    A late reading can only move the baseline back. So of the high readings after it the first is
-    enough, while those not after it wait in a table in case it moves before them.
+    The baseline is its earliest reading below the high level, and the breakout its earliest high
+    reading after that. A late reading can only move the baseline back. So of the high readings
+    after it the first is enough, while the others wait in a table in case it moves before them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -58,10 +58,9 @@ class Breakouts:
         highs = batch.where(is_high).withColumn("is_new", F.lit(True))
         highs = highs.unionByName(revived.withColumn("is_new", F.lit(False)))
 
-        with cached(self._baselines(batch, ~is_high)) as tracks:
-            starts = tracks.select(
-                "track_id", F.col("baseline.event_epoch").alias("baseline_epoch")
-            )
+        tracks = self._baselines(batch, ~is_high)
+        with computed(tracks):
+            starts = tracks.selectExpr("track_id", "baseline.event_epoch as baseline_epoch")
             placed = salted_join(highs, starts, ["track_id"])
             climbs = (epoch > F.col("baseline_epoch")).eqNullSafe(True)
             first_climbs = (
@@ -84,10 +83,11 @@ class Breakouts:
 
     def _baselines(self, batch: DataFrame, is_low: Column) -> DataFrame:
         """Every track of the batch with what is stored for it and its ``baseline`` from now on."""
-        lows = batch.groupBy("track_id").agg(
-            F.min(F.when(is_low, F.struct(*_DETAILS))).alias("low")
-        )
-        stored = self.tracks.read().toDF("track_id", "stored_baseline", "stored_breakout")
-        return lows.join(stored, "track_id", "left").withColumn(
-            "baseline", F.least("stored_baseline", "low")
+        first_low = F.min(F.when(is_low, F.struct(*_DETAILS))).alias("low")
+        stored = (
+            self.tracks.read()
+            .join(batch.select("track_id").distinct(), "track_id", "left_semi")
+            .toDF("track_id", "stored_baseline", "stored_breakout")
         )
+        tracks = batch.groupBy("track_id").agg(first_low).join(stored, "track_id", "left")
+        return tracks.withColumn("baseline", F.least("stored_baseline", "low"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.model.encoding import REQUEST_FLAGS
 from trackpulse.model.registry import Registry
-from trackpulse.model.training import Recipe, decide_calls, run_training
+from trackpulse.model.training import Recipe, decide, latest_accuracy, run_training
 from trackpulse.session import run_concurrently
 from trackpulse.sources.inputs import small_table
 from trackpulse.sources.tables import AppendTable
@@ -99,9 +99,8 @@ class ServingLoop:
         """Answer waiting calls together, at the time of the last, so that they share one run."""
         last_call = calls.agg(F.max(F.unix_micros("called_at"))).first()[0]
         now = datetime.fromtimestamp(last_call / 1e6, timezone.utc)
-        decided = decide_calls(
-            calls.withColumn("called_at", F.lit(now)), self.registry.metrics.read()
-        )
+        accuracy = latest_accuracy(self.registry.metrics.read(), now)
+        decided = decide(calls.withColumn("called_at", F.lit(now)), F.lit(accuracy))
         # Acting on the stored decisions keeps a retry from being swayed by its own run's scores.
         self.decisions.append(decided, load)
         due = self.decisions.read(load).where("retrain").first()

@@ -25,6 +25,8 @@ SCORED_MESSAGES = (
     f"{MESSAGE_POSITION}, track_id string, hour_of_day int, event_type string, country string, "
     "observed_level string, prediction string"
 )
+_PREDICTIONS = f"instance_id bigint, {PREDICTION_FIELDS}"
+_REJECTED_REQUESTS = f"{INPUT_TABLES['scoring_requests']}, reason string"
 
 
 def start_event_scoring(
@@ -53,12 +55,8 @@ class RequestScorer:
         spark = registry.spark
         self.registry = registry
         self.documents = documents or JsonExport(spark, f"{folder}/documents")
-        self.predictions = AppendTable(
-            spark, f"{folder}/predictions", f"instance_id bigint, {PREDICTION_FIELDS}"
-        )
-        self.rejected = AppendTable(
-            spark, f"{folder}/rejected", f"{INPUT_TABLES['scoring_requests']}, reason string"
-        )
+        self.predictions = AppendTable(spark, f"{folder}/predictions", _PREDICTIONS)
+        self.rejected = AppendTable(spark, f"{folder}/rejected", _REJECTED_REQUESTS)
 
     def follow(self, requests: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Answer a stream of requests."""
@@ -69,16 +67,12 @@ class RequestScorer:
         self.rejected.append(batch.where("reason is not null"), load)
         valid = request_inputs(batch.where("reason is null"))
         routed = join_periods(valid, F.col("requested_epoch"), self._periods(), "left")
-        versions = [
-            row.model_version for row in routed.select("model_version").distinct().collect()
-        ]
+        versions = [version for (version,) in routed.select("model_version").distinct().collect()]
         if None in versions:
             raise RuntimeError(f"No model has been deployed in {self.registry.folder}.")
         if versions:
-            parts = [self._score(routed, version) for version in versions]
-            records = as_records(
-                reduce(DataFrame.unionByName, parts), "instance_id", F.col("requested_epoch")
-            )
+            scored = reduce(DataFrame.unionByName, [self._score(routed, each) for each in versions])
+            records = as_records(scored, "instance_id", F.col("requested_epoch"))
             log_records(records, self.documents, self.predictions, load)
 
     def _periods(self) -> DataFrame:
@@ -89,7 +83,5 @@ class RequestScorer:
     def _score(self, routed: DataFrame, version: str) -> DataFrame:
         model = SavedModel(self.registry.spark, self.registry.model_folder(version))
         if model.encoding.flags != REQUEST_FLAGS:
-            raise ValueError(
-                f"Version {version} was fitted on features that requests do not carry."
-            )
+            raise ValueError(f"Version {version} needs features that requests do not carry.")
         return model.score(routed.where(F.col("model_version") == version))
