@@ -6,7 +6,7 @@ import pytest
 
 from tests import odd_tables
 from tests.support import write_tables
-from trackpulse.operators import graphs, joins
+from trackpulse.operators import joins
 from trackpulse.session import build_session
 
 QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -55,7 +55,6 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(graphs, "MAX_BROADCAST_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -2,9 +2,13 @@
 
 import pytest
 
+from tests.support import assert_matches_sql
 from trackpulse.cli import available_queries, main
 from trackpulse.model.registry import Registry
+from trackpulse.plans.maintenance import TrackCatalog
+from trackpulse.queries import live_sql, warehouse_sql
 from trackpulse.sources.archives import DailyArchive, read_lines
+from trackpulse.streaming.breakouts import Breakouts
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -19,6 +23,18 @@ def test_an_unknown_query_is_a_usage_error():
         main(["query", "--name", "nothing", "--data", "nowhere"])
 
 
+def test_derived_tables_are_kept_in_lasting_folders(spark, odd_dir, tmp_path):
+    merge = f"merge --summary tracks --events {odd_dir}/track_events.parquet --load all"
+    follow = f"follow --live-table breakouts --data {odd_dir} --progress {tmp_path}/progress --once"
+    for _ in range(2):
+        main([*merge.split(), "--output", f"{tmp_path}/tracks"])
+        main([*follow.split(), "--output", f"{tmp_path}/breakouts"])
+    tracks = TrackCatalog(spark, f"{tmp_path}/tracks").read()
+    assert_matches_sql(tracks, odd_dir, warehouse_sql.CURRENT_TRACKS)
+    breakouts = Breakouts(spark, f"{tmp_path}/breakouts").read()
+    assert_matches_sql(breakouts, odd_dir, live_sql.BREAKOUTS)
+
+
 @pytest.mark.slow
 def test_the_jobs_work_together(spark, odd_dir, tmp_path, capsys):
     def run(command):

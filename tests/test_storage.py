@@ -216,5 +216,6 @@ def test_warehouse_tables_can_be_queried_by_name(spark, odd_dir, tmp_path):
     for _ in range(2):
         warehouse.create()
         warehouse.append({"flat_predictions": flat_predictions(predictions)})
-    high = spark.sql("SELECT * FROM music.flat_predictions WHERE popularity_level = 'Alta'")
+    warehouse.expose()
+    high = spark.sql("SELECT * FROM flat_predictions WHERE popularity_level = 'Alta'")
     assert high.count() == 2 * predictions.where("prediction = 'high'").count()

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackpulse import queries
 from trackpulse.functions.times import run_id_at
@@ -31,13 +32,17 @@ from trackpulse.sources.archives import (
     read_lines,
     read_numbered_lines,
 )
-from trackpulse.sources.inputs import read_files, stream_files
+from trackpulse.sources.inputs import read_files, stream_files, stream_table
 from trackpulse.sources.tables import AppendTable, ConnectorSink, Sink
 from trackpulse.sources.topics import ConsumerGroup, open_topic
+from trackpulse.streaming.breakouts import Breakouts
 from trackpulse.streaming.ingest import IngestOutputs, start_ingestion, start_live_ingestion
 from trackpulse.streaming.loop import ServingLoop
+from trackpulse.streaming.outcomes import PredictionOutcomes
+from trackpulse.streaming.panels import MinuteVolumes, PredictionMix
 from trackpulse.streaming.runner import Schedule
 from trackpulse.streaming.scoring import RequestScorer
+from trackpulse.streaming.sessions import ListenerSessions
 
 Args = argparse.Namespace
 
@@ -57,6 +62,14 @@ _LOCATIONS = {
     "topic": "kafka://HOST:PORT/NAME, or a folder of Parquet messages",
     "documents": "folder of the document store, or connector:FORMAT for a database",
 }
+_LIVE_TABLES = {
+    "minute-volumes": (MinuteVolumes, ["topic_messages"]),
+    "prediction-mix": (PredictionMix, ["prediction_log"]),
+    "sessions": (ListenerSessions, ["topic_messages"]),
+    "outcomes": (PredictionOutcomes, ["prediction_log", "track_events"]),
+    "breakouts": (Breakouts, ["track_events"]),
+}
+_SUMMARIES = {"tracks": maintenance.TrackCatalog, "days": maintenance.DailyRollup}
 _OPTIONS = {
     **{name: {"required": True, "help": text} for name, text in _LOCATIONS.items()},
     "cycles": {"type": int, "help": "stop after this many cycles"},
@@ -65,6 +78,7 @@ _OPTIONS = {
     "document-option": {"action": "append", "default": [], "help": "KEY=VALUE for the connector"},
     "force": {"help": "'true' trains whatever the accuracy"},
     "group": {"help": "join at the latest offsets under this name, and stamp by the wall clock"},
+    "live-table": {"required": True, "choices": list(_LIVE_TABLES)},
     "load": {"help": "name under which a cut-short run can be repeated; default: the time"},
     "max-records": {"type": int, "help": "stop after this many messages"},
     "max-rows": {"type": int, "help": "learn only from this many of the newest rows"},
@@ -75,11 +89,14 @@ _OPTIONS = {
     "request-features": {"action": "store_true", "help": "fit a model that can answer requests"},
     "run-id": {"help": "default: the time"},
     "save": {"help": "write the result as Parquet to this new folder instead of showing it"},
+    "summary": {"required": True, "choices": list(_SUMMARIES)},
     "threshold": {"type": float, "default": training.RETRAIN_BELOW, "help": "least accuracy"},
     "trees": {"type": int, "default": TREE_COUNT, "help": "size of the forest"},
     "version": {"required": True, "help": "id of the run whose model is meant"},
+    "wall-clock": {"action": "store_true", "help": "stamp on ingestion, not with the logged time"},
 }
 _RECIPE = ("trees", "depth", "max-rows", "request-features")
+_STREAM = ("progress", "once")
 _DOCUMENTS = ("documents", "document-option")
 
 
@@ -146,9 +163,8 @@ def _ingest(spark: SparkSession, args: Args) -> None:
             topic, ConsumerGroup(args.group, args.progress), outputs, args.once
         )
     else:
-        stream = start_ingestion(
-            topic.stream(), outputs, Schedule(args.progress, until_caught_up=args.once)
-        )
+        clock = F.current_timestamp() if args.wall_clock else None
+        stream = start_ingestion(topic.stream(), outputs, _schedule(args), clock)
     stream.awaitTermination()
 
 
@@ -185,6 +201,19 @@ def _create_tables(spark: SparkSession, args: Args) -> None:
     Warehouse(spark, args.database, args.output).create()
 
 
+def _merge(spark: SparkSession, args: Args) -> None:
+    """Merge a load of new events into the track catalog or the daily rollup."""
+    summary = _SUMMARIES[args.summary](spark, args.output)
+    summary.apply(_input(spark, args.events, "track_events"), _load(args))
+
+
+def _follow(spark: SparkSession, args: Args) -> None:
+    """Keep a live table current from the files that land in a data folder."""
+    kind, inputs = _LIVE_TABLES[args.live_table]
+    streams = [stream_table(spark, args.data, name) for name in inputs]
+    kind(spark, args.output).follow(*streams, _schedule(args)).awaitTermination()
+
+
 def _train(spark: SparkSession, args: Args) -> None:
     """Train and evaluate a model, and promote it if it passes the gate."""
     events, now = _input(spark, args.events, "track_events"), _now(args)
@@ -211,7 +240,7 @@ def _score(spark: SparkSession, args: Args) -> None:
     """Answer a stream of requests with the serving model."""
     scorer = RequestScorer(Registry(spark, args.registry), args.output)
     requests = stream_files(spark, args.requests, schemas.INPUT_TABLES["scoring_requests"])
-    scorer.follow(requests, Schedule(args.progress, until_caught_up=args.once)).awaitTermination()
+    scorer.follow(requests, _schedule(args)).awaitTermination()
 
 
 def _serve(spark: SparkSession, args: Args) -> None:
@@ -246,6 +275,10 @@ def _recipe(args: Args) -> training.Recipe:
     )
 
 
+def _schedule(args: Args) -> Schedule:
+    return Schedule(args.progress, until_caught_up=args.once)
+
+
 def _now(args: Args) -> datetime:
     return args.now or datetime.now(timezone.utc)
 
@@ -259,16 +292,18 @@ _JOBS = {
     "publish": (_publish, ("responses", "lookups", "topic")),
     "ingest": (
         _ingest,
-        ("topic", "events", *_DOCUMENTS, "archive", "quarantine", "progress", "group", "once"),
+        ("topic", "events", *_DOCUMENTS, "archive", "quarantine", "group", "wall-clock", *_STREAM),
     ),
     "replay": (_replay, ("topic", *_DOCUMENTS, "files", "max-records", "load")),
     "backfill": (_backfill, ("topic", "events", "load")),
     "restore": (_restore, ("archive", "output", "quarantine", "load")),
     "compact": (_compact, ("archive", "output")),
     "create-tables": (_create_tables, ("database", "output")),
+    "merge": (_merge, ("summary", "events", "output", "load")),
+    "follow": (_follow, ("live-table", "data", "output", *_STREAM)),
     "train": (_train, ("events", "registry", "run-id", "now", *_RECIPE)),
     "retrain": (_retrain, ("events", "registry", "threshold", "force", "now", *_RECIPE)),
     "deploy": (_deploy, ("registry", "version", "now")),
-    "score": (_score, ("requests", "registry", "output", "progress", "once")),
+    "score": (_score, ("requests", "registry", "output", *_STREAM)),
     "serve": (_serve, ("topic", "calls", "requests", "output", "cycles", "pause", *_RECIPE)),
 }

@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackpulse.operators.cooccurrence import memberships
-from trackpulse.operators.joins import (
-    MAX_BROADCAST_ROWS,
-    every_salt,
-    hot_keys,
-    one_salt,
-    salted_join,
-    with_salts,
-)
+from trackpulse.operators.joins import every_salt, hot_keys, one_salt, salted_join, with_salts
 from trackpulse.session import materialize
 
 _ITERATIONS_PER_SAVE = 5
@@ -46,20 +39,13 @@ def page_rank(lists: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     scores = nodes.select("node", "salts", F.lit(1 / node_count).alias("score"))
     for iteration in range(1, iterations + 1):
-        scored = _with_scores(links, scores, node_count)
+        scored = links.join(every_salt(scores).drop("salts"), ["node", "salt"])
         scores = scored.withColumn("received", received).groupBy("node", "salts").agg(new_score)
         if iteration % _ITERATIONS_PER_SAVE == 0:
             scores = materialize(scores)
     return nodes.join(scores, "node").select("member", "score")
 
 
-def _with_scores(links: DataFrame, scores: DataFrame, node_count: int) -> DataFrame:
-    """Few scores are broadcast to the links, which then stay with their list from pass to pass."""
-    if node_count <= MAX_BROADCAST_ROWS:
-        return links.repartition("list_id").join(F.broadcast(scores.drop("salts")), "node")
-    return links.join(every_salt(scores).drop("salts"), ["node", "salt"])
-
-
 def connected_groups(lists: DataFrame) -> DataFrame:
     """Every ``member`` with ``group_id``, the least member that chains of lists connect it to.
 

@@ -111,6 +111,11 @@ class Warehouse:
         """One of the tables."""
         return self.spark.table(self._quoted(name))
 
+    def expose(self) -> None:
+        """Let this session's SQL use the tables by their bare names."""
+        for name in TABLES:
+            self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS TABLE {self._quoted(name)}")
+
     def contents(self) -> DataFrame:
         """Per table its size, its width and the span of its time column."""
         summaries = [

@@ -31,6 +31,7 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Every deployment creates the tables anew; the report shows that this leaves them as they are.
     warehouse.create()
+    warehouse.expose()
     return warehouse.contents()
 
 
