@@ -71,6 +71,13 @@ def request_at(instance_id, moment):
     }
 
 
+def run_cycle(spark, data_dir):
+    loop = ServingLoop(spark, data_dir, SMALL)
+    inputs = ("topic_messages", "retrain_calls", "scoring_requests")
+    loop.run_cycle(*[stream_table(spark, data_dir, name) for name in inputs])
+    return loop.status().first()
+
+
 @pytest.fixture
 def registry(spark, tmp_path):
     return Registry(spark, f"{tmp_path}/registry")
@@ -234,14 +241,8 @@ def test_requests_are_not_answered_by_no_model_or_one_with_other_features(
 def test_the_loop_learns_from_what_it_ingested_and_then_answers_waiting_requests(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"scoring_requests": [request_at(1, NOW)]})
 
-    def cycle():
-        loop = ServingLoop(spark, f"{tmp_path}/loop", SMALL)
-        inputs = ("topic_messages", "retrain_calls", "scoring_requests")
-        loop.run_cycle(*[stream_table(spark, data_dir, name) for name in inputs])
-        return loop.status().first()
-
     send(tmp_path, 0, [{"event_type": "play", "country": "US", "popularity": 90}] * 20)
-    waiting = cycle()
+    waiting = run_cycle(spark, data_dir)
     assert (
         waiting.events_ingested, waiting.requests_scored, waiting.serving_version
     ) == (20, 0, None)
@@ -251,9 +252,21 @@ def test_the_loop_learns_from_what_it_ingested_and_then_answers_waiting_requests
         "retrain_calls",
         [{"call_id": at, "called_at": NOW - at * HOUR, "force_arg": "true"} for at in range(3)],
     )
-    served = cycle()
+    served = run_cycle(spark, data_dir)
     assert served[:5] == (20, 3, 1, 1, 0) and served[-2:] == ("20250501_000000", "gate")
-    assert cycle() == served
+    assert run_cycle(spark, data_dir) == served
+
+
+def test_a_failed_run_does_not_stop_the_loop_from_scoring(spark, registry, tmp_path, caplog):
+    run_training(events_with(spark, lambda _: 90), registry, "v1", NOW - HOUR, FOR_REQUESTS)
+    call = {"call_id": 1, "called_at": NOW, "force_arg": "true"}
+    tables = {"scoring_requests": [request_at(1, NOW)], "retrain_calls": [call]}
+    status = run_cycle(spark, write_tables(tmp_path, tables))
+    assert (status.requests_scored, status.serving_version) == (1, "v1")
+    assert "extract is empty" in caplog.text
+
+    send(tmp_path, 0, [{"event_type": "play", "country": "US", "popularity": 10}] * 20)
+    assert run_cycle(spark, str(tmp_path)).serving_version == "20250501_000000"
 
 
 def test_the_forecast_does_not_look_past_its_cutoff(spark, odd_dir):

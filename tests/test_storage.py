@@ -111,7 +111,7 @@ def test_kafka_is_replayed_from_the_start_and_tailed_from_the_end(spark):
 
 def test_a_window_is_spread_over_at_most_the_wanted_files(spark, tmp_path):
     documents = messages.stamped_documents(messages.ingest(messages_of(spark, [{}] * 99, NOW)))
-    raw = RawArchive(spark, str(tmp_path), files_per_window=2, folder_per="window")
+    raw = RawArchive(spark, str(tmp_path), files_per_window=2)
     with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         raw.append(documents.repartition(6), "flush")
     files = data_files(tmp_path)
@@ -119,6 +119,17 @@ def test_a_window_is_spread_over_at_most_the_wanted_files(spark, tmp_path):
     assert raw.read().count() == 99
 
 
+def test_a_backlog_is_archived_by_day(spark, odd_dir, tmp_path):
+    topic = read_table(spark, odd_dir, "topic_messages")
+    documents = messages.stamped_documents(messages.ingest(topic))
+    raw = RawArchive(spark, str(tmp_path), max_window_folders=3)
+    raw.append(documents, "flush")
+    lines = raw.read().collect()
+    assert len(lines) == documents.count()
+    for file_name, line in lines:
+        assert f"/arrival={json.loads(line)['ingestion_timestamp'][:10]}/" in file_name
+
+
 def test_restoring_from_files_sets_a_cut_line_aside_and_doubles_nothing(spark, tmp_path):
     # Made-up archive files; the first ends in a cut line.
     line = json.dumps({"track_id": "a", "ingestion_timestamp": "2025-03-01T00:00:00"})

@@ -1,7 +1,9 @@
 """Streams give the batch answer although rows come in any order and the job crashes in between."""
 
+import threading
 import time
 from datetime import datetime, timezone
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +15,7 @@ from trackpulse.queries import ingestion_sql, live_sql
 from trackpulse.queries.ingestion import stream_drop_resent_events
 from trackpulse.queries.shared_sql import MESSAGES, plausible
 from trackpulse.sources.inputs import small_table, stream_table
-from trackpulse.sources.schemas import STORED_EVENTS
+from trackpulse.sources.schemas import DOCUMENTS, STORED_EVENTS
 from trackpulse.sources.tables import AppendTable
 from trackpulse.sources.topics import ConsumerGroup, FileTopic
 from trackpulse.streaming import ingest
@@ -94,6 +96,28 @@ def test_a_broken_document_store_stops_no_other_output(spark, tmp_path, caplog):
     assert "did not reach the document store" in caplog.text
 
 
+def test_stopping_during_the_document_write_loses_no_document(spark, tmp_path):
+    send(tmp_path, 0, [{"track_id": "a"}])
+    topic = FileTopic.in_data_folder(spark, str(tmp_path))
+    store = AppendTable(spark, f"{tmp_path}/documents", DOCUMENTS)
+    writing = threading.Event()
+
+    def append_slowly(rows, load):
+        writing.set()
+        store.append(rows.where("reflect('java.lang.Thread', 'sleep', 8000L) = 'null'"), load)
+
+    slow = ingest.IngestOutputs(documents=SimpleNamespace(append=append_slowly))
+    schedule = Schedule.once(str(tmp_path))
+    query = ingest.start_ingestion(topic.stream(), slow, schedule)
+    assert writing.wait(60)
+    time.sleep(2)
+    query.stop()
+
+    resumed = ingest.IngestOutputs(documents=store)
+    ingest.start_ingestion(topic.stream(), resumed, schedule).awaitTermination()
+    assert store.read().count() == 1
+
+
 def test_a_running_stream_flushes_only_new_records_on_its_timer(spark, tmp_path):
     send(tmp_path, 0, [{}, {}])
     outputs = ingest.IngestOutputs.in_folder(spark, f"{tmp_path}/out")

@@ -1,4 +1,4 @@
-"""Judge candidate runs by their answers on held-out events."""
+"""Assess candidate runs by their answers on held-out events."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def answered_events(holdout: DataFrame, events: DataFrame, *columns: str) -> Dat
 
 def confusion(holdout: DataFrame, events: DataFrame, *by: str) -> DataFrame:
     """The confusion counts of each ``run_id``, subdivided by the event columns ``by``."""
-    pairs = _judged_events(holdout, events, *by).select("*", F.inline("answers"))
+    pairs = _labelled_answers(holdout, events, *by).select("*", F.inline("answers"))
     cells = pairs.groupBy("run_id", *by, "label", "predicted_class")
     return cells.agg(F.count("*").alias("pair_count"))
 
@@ -73,7 +73,7 @@ def head_to_head(holdout: DataFrame, events: DataFrame) -> DataFrame:
         lambda answer: F.struct(answer["run_id"], answer["predicted_class"] == F.col("label")),
     )
     patterns = (
-        _judged_events(holdout, events)
+        _labelled_answers(holdout, events)
         .select(verdicts.alias("verdicts"))
         .groupBy("verdicts")
         .count()
@@ -114,7 +114,7 @@ def answer_records(holdout: DataFrame, events: DataFrame, now: datetime) -> Data
     return as_records(answers, "event_id", F.lit(as_utc(now).timestamp()))
 
 
-def _judged_events(holdout: DataFrame, events: DataFrame, *columns: str) -> DataFrame:
+def _labelled_answers(holdout: DataFrame, events: DataFrame, *columns: str) -> DataFrame:
     """``answered_events``, as far as both an answer and a label exist."""
     return answered_events(
         holdout.where("predicted_class is not null"),

@@ -46,10 +46,11 @@ class PopularityModel:
     ) -> PopularityModel:
         """Fit ``estimator``, by default the forest, with each cell weighing as much as its rows."""
         estimator = estimator or forest()
+        flags = encoding.flags
         # A fixed layout keeps the result the same on any cluster.
-        tasks = min(math.ceil(encoding.flags.vector_count / _VECTORS_PER_TASK), _MAX_FITTING_TASKS)
+        tasks = min(math.ceil(flags.vector_count / _VECTORS_PER_TASK), _MAX_FITTING_TASKS)
         examples = (
-            merge_cells(cells.repartition(tasks, *INPUTS))
+            merge_cells(flags.blank_unflagged(cells).repartition(tasks, *INPUTS))
             .sortWithinPartitions(*INPUTS, "label")
             .select(encoding.vector().alias("features"), three_class_label(), "row_count")
         )

@@ -17,6 +17,7 @@ from trackpulse.operators.splitting import stratified_split
 from trackpulse.session import materialize, run_concurrently
 from trackpulse.sources import filesystem
 
+# The part of the extract that is held out, and the seed of everything random in training.
 TEST_SHARE = Fraction(1, 5)
 SEED = 42
 

@@ -44,6 +44,12 @@ class Flags:
         tests += [F.col("country").eqNullSafe(code) for code in self.countries]
         return F.array(*tests).cast("array<int>")
 
+    def blank_unflagged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with null for every category that sets no flag, as all those look alike."""
+        for name, values in self._by_input().items():
+            rows = rows.withColumn(name, F.when(F.col(name).isin(list(values)), F.col(name)))
+        return rows
+
     @property
     def vector_count(self) -> int:
         """How many different feature vectors there can be."""
@@ -52,11 +58,14 @@ class Flags:
     def vector_id(self) -> Column:
         """A number below ``vector_count`` that stands for a row's feature vector."""
         number = F.col("hour_of_day").cast("bigint")
-        for name, values in (("event_type", self.event_types), ("country", self.countries)):
+        for name, values in self._by_input().items():
             flag = F.coalesce(F.array_position(_text_array(values), F.col(name)), F.lit(0))
             number = number * (len(values) + 1) + flag
         return number
 
+    def _by_input(self) -> dict[str, Sequence[str]]:
+        return {"event_type": self.event_types, "country": self.countries}
+
 
 # The flags that a scoring request carries.
 REQUEST_FLAGS = Flags([SEARCH_RESULT], list(FLAGGED_COUNTRIES))

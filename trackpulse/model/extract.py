@@ -12,6 +12,7 @@ from trackpulse.functions.times import as_utc, hour_of_day, is_finite, is_readab
 from trackpulse.plans.events import ingested_at, recent_enough
 from trackpulse.sources.inputs import small_table
 
+# How far back in ingestion time the extract reaches.
 HISTORY = timedelta(days=90)
 
 # All that the model knows about an event.

@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 
 from trackpulse.model.dataset import SEED
 
+# The size of the forest that training runs fit.
 TREE_COUNT = 200
 MAX_DEPTH = 15
 

@@ -113,7 +113,7 @@ def _train_into(
 
     run_concurrently(spark, [fit_and_save, lambda: data.save(folder, run_id)])
 
-    # What is judged is the saved model, since that is the one that would serve.
+    # What is evaluated is the saved model, since that is the one that would serve.
     model = SavedModel(spark, f"{folder}/model")
     confusion = materialize(model.confusion(data.cells, "split"))
     report = metrics.class_report(confusion.where("split = 'test'"), "split")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.levels import label
 from trackpulse.functions.times import is_plausible, is_readable, parse_iso
 
+# The event types that the catalog feeds give.
 NEW_RELEASE = "new_release"
 RECOMMENDATION = "recommendation"
 SEARCH_RESULT = "search_result"

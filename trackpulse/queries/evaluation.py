@@ -1,4 +1,4 @@
-"""Queries that judge candidate runs, promote models and watch the one that is serving."""
+"""Queries that assess candidate runs, promote models and watch the one that is serving."""
 
 from __future__ import annotations
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +11,9 @@ from trackpulse.sources import filesystem
 from trackpulse.sources.inputs import small_table
 from trackpulse.sources.tables import load_folder
 
-# How many characters of an ISO time name its day, its hour and its 60-second window.
-_PERIOD_LENGTHS = {"day": 10, "hour": 13, "window": 16}
+# How many characters of an ISO time name its day and its 60-second window.
+_DAY_LENGTH = 10
+_WINDOW_LENGTH = 16
 _UNDATED = "undated"
 
 
@@ -21,22 +21,24 @@ _UNDATED = "undated"
 class RawArchive:
     """Documents as JSON lines, grouped by the 60-second window of their ``ingestion_timestamp``.
 
-    A flush spreads each window over at most ``files_per_window`` files. When it holds many
-    windows, as after an outage, small ones share a file, unless ``folder_per`` is ``window``.
+    A flush gives each window a folder of at most ``files_per_window`` files. A backlog of more
+    than ``max_window_folders`` windows gets a folder per day instead, in which windows share
+    files, so that catching up does not leave thousands of tiny ones.
     """
 
     spark: SparkSession
     path: str
     files_per_window: int = 5
-    folder_per: Literal["day", "hour", "window"] = "day"
+    max_window_folders: int = 60
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Flush the ``document`` of each row, unless ``load`` has been flushed before."""
         folder = load_folder(self.path, load)
         if filesystem.exists(self.spark, folder):
             return
-        window = F.substring("ingestion_timestamp", 1, _PERIOD_LENGTHS["window"])
-        period = F.substring("ingestion_timestamp", 1, _PERIOD_LENGTHS[self.folder_per])
+        window = F.substring("ingestion_timestamp", 1, _WINDOW_LENGTH)
+        is_backlog = rows.select(window).distinct().count() > self.max_window_folders
+        period = F.substring(window, 1, _DAY_LENGTH) if is_backlog else window
         shard = F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(self.files_per_window))
         lines = (
             rows.withColumn("arrival", F.translate(period, ":", ""))

@@ -6,6 +6,7 @@ import logging
 from dataclasses import replace
 from datetime import datetime, timezone
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,10 @@ class ServingLoop:
     def run_cycle(self, messages: DataFrame, calls: DataFrame, requests: DataFrame) -> None:
         """Ingest new messages, answer new retraining calls, then score new requests."""
         start_ingestion(messages, self.ingested, self._once("ingestion")).awaitTermination()
-        start(calls, self._answer_calls, self._once("checks")).awaitTermination()
+        try:
+            start(calls, self._answer_calls, self._once("checks")).awaitTermination()
+        except StreamingQueryException:
+            log.exception("Retraining failed; the serving model stays, and the next cycle retries.")
         if self.registry.serving_version() is None:
             log.warning("No model is serving yet; requests wait for a later cycle.")
         else:
