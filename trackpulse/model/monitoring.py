@@ -98,7 +98,7 @@ def level_drift(events: DataFrame) -> DataFrame:
 
 def version_traffic(predictions: DataFrame, periods: DataFrame) -> DataFrame:
     """Per serving period, the predictions made by its own version, by another, or by none."""
-    made = _timed(predictions).withColumnRenamed("model_version", "used_version")
+    made = _timed(predictions).distinct().withColumnRenamed("model_version", "used_version")
     is_stale = F.col("used_version") != F.col("model_version")
     counts = {
         "prediction_count": F.count("*"),
@@ -119,9 +119,9 @@ def version_traffic(predictions: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def _timed(predictions: DataFrame, *columns: str) -> DataFrame:
-    """Time, version and ``columns`` of each prediction with a real time, without repeats."""
+    """Time, version and ``columns`` of each prediction with a real time."""
     timed = predictions.where(is_plausible(F.col("predicted_epoch")))
-    return timed.select("prediction_id", "predicted_epoch", "model_version", *columns).distinct()
+    return timed.select("prediction_id", "predicted_epoch", "model_version", *columns)
 
 
 def _bin_counts(rows: DataFrame, count_name: str) -> DataFrame:

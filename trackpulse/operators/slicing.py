@@ -11,10 +11,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.operators.joins import MAX_SALTS, hot_keys, with_salts
+from trackpulse.operators import joins
 
 UNSLICED = -1
 
+_SAMPLED_ROWS_PER_SLICE = 100
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -32,13 +34,15 @@ class Slicing:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Slicing:
         """Find the hot keys of ``rows`` and their cuts; both are bounded in number."""
-        found = hot_keys(rows, [key]).toArrow()
+        found = joins.hot_keys(rows, [key]).toArrow()
         hot = rows.sparkSession.createDataFrame(found)
-        count = min(sum(found["salts"].to_pylist()), MAX_SALTS)
+        count = min(sum(found["salts"].to_pylist()), joins.MAX_SALTS)
         if count == 0:
             return cls(key, hot)
         shares = [at / count for at in range(count + 1)]
-        hot_rows = with_salts(rows, hot, [key]).where("salts > 1")
+        # Any cuts give the same result, so a sample is enough to place them.
+        sample = rows.sample(min(1.0, _SAMPLED_ROWS_PER_SLICE / joins.ROWS_PER_SALT), seed=0)
+        hot_rows = joins.with_salts(sample, hot, [key]).where("salts > 1")
         return cls(key, hot, *hot_rows.approxQuantile(["epoch", "tiebreak"], shares, 0.25 / count))
 
     @property
@@ -63,6 +67,6 @@ class Slicing:
         # A crowded instant is the start of its period, so its parts come before the rest.
         part = F.when(F.col("epoch").isin(crowded), F.col("part")).otherwise(parts)
         number = (F.col("period") * (parts + 1) + part).cast("int")
-        return bucketizer.transform(with_salts(rows, self.hot, [self.key])).select(
+        return bucketizer.transform(joins.with_salts(rows, self.hot, [self.key])).select(
             *rows.columns, F.when(F.col("salts") > 1, number).otherwise(UNSLICED).alias("slice")
         )

@@ -23,27 +23,17 @@ def as_of_join(probes: DataFrame, readings: DataFrame, key: str, after: bool = F
 
     That is its key's latest reading at or before it, the greatest value on ties. With ``after``
     it is the earliest reading strictly after it, the least value on ties. Null if there is none.
+    Repeats of a probe are answered once.
 
     Probes are never paired with readings; both are sorted into one timeline per key. Each slice
     of a hot key's timeline starts from the reading that the slices before it hand on.
     """
     nearest, direction = (F.min, F.desc) if after else (F.max, F.asc)
     known = readings.where(F.col(key).isNotNull())
-    asked = probes.select(
-        key,
-        "epoch",
-        F.shiftrightunsigned(F.xxhash64(*probes.columns), 1).alias("tiebreak"),
-        F.struct("*").alias("probe"),
-    )
-
-    def timeline(values: DataFrame) -> DataFrame:
-        reading = F.struct("epoch", "value").alias("reading")
-        rows = values.select(key, "epoch", F.lit(_BELOW_PROBES).alias("tiebreak"), reading)
-        return rows.unionByName(asked, allowMissingColumns=True)
-
-    slicing = Slicing.of(timeline(known), key)
+    unreduced = _timeline(probes, known, key)
+    slicing = Slicing.of(unreduced, key)
     one_per_instant = known.groupBy(key, "epoch").agg(nearest("value").alias("value"))
-    rows = slicing.apply(timeline(one_per_instant))
+    rows = slicing.apply(_timeline(probes.distinct(), one_per_instant, key))
     if slicing.is_needed:
         passed_slices = (
             Window.partitionBy(key)
@@ -51,7 +41,7 @@ def as_of_join(probes: DataFrame, readings: DataFrame, key: str, after: bool = F
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         handed_on = (
-            slicing.apply(timeline(known))
+            slicing.apply(unreduced)
             .where(F.col("slice") != UNSLICED)
             .groupBy(key, "slice")
             .agg(nearest("reading").alias("reading"))
@@ -69,6 +59,19 @@ def as_of_join(probes: DataFrame, readings: DataFrame, key: str, after: bool = F
     return matched.where("probe is not null").select("probe.*", "reading")
 
 
+def _timeline(probes: DataFrame, readings: DataFrame, key: str) -> DataFrame:
+    """Both kinds of row in one table. At one instant, a reading's ``tiebreak`` is the lowest."""
+    asked = probes.select(
+        key,
+        "epoch",
+        F.shiftrightunsigned(F.xxhash64(*probes.columns), 1).alias("tiebreak"),
+        F.struct("*").alias("probe"),
+    )
+    reading = F.struct("epoch", "value").alias("reading")
+    known = readings.select(key, "epoch", F.lit(_BELOW_PROBES).alias("tiebreak"), reading)
+    return known.unionByName(asked, allowMissingColumns=True)
+
+
 def value_runs(rows: DataFrame, key: str, epoch: str, row_id: str, value: str) -> DataFrame:
     """Collapse each key's rows, by ``epoch`` and ``row_id``, into runs of one non-null ``value``.
 
