@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the visible folders in ``path``; none if it is absent."""
     system, location = _resolve(spark, path)
