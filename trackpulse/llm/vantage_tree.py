@@ -72,8 +72,7 @@ class VantageTree:
             distances = _distances(vectors[members], vantages[node])
             by_distance = np.argsort(distances, kind="stable")
             members[:] = members[by_distance]
-            inner = _span(2 * node, len(ids))
-            radii[node] = distances[by_distance[inner.stop - inner.start]]
+            radii[node] = np.median(distances)
         return cls(ids[order], vectors[order], vantages, radii)
 
     @classmethod
