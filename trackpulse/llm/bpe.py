@@ -11,7 +11,9 @@ code maps them: ``numpy.frombuffer(ids, ID_TYPE)``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.llm.batches import cut_bytes, flat_bytes, regrouped
+from trackpulse.llm.batches import cut_bytes, flat_bytes, offsets_of, regrouped
 from trackpulse.llm.rank_queue import RankQueue
 from trackpulse.llm.vocabulary import Vocabulary
 
@@ -29,11 +31,16 @@ ID_TYPE = np.dtype("<u4")
 # The pre-tokens of byte-level BPE: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The first UTF-8 bytes of all white space characters.
-_SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
+# What a byte of UTF-8 tells about its character. All white space starts with one of these bytes.
+_MAYBE_SPACE, _LETTER, _SIGN = 1, 2, 3
+_BYTE_KINDS = np.zeros(256, np.uint8)
+_BYTE_KINDS[[*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]] = _MAYBE_SPACE
+_BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_BYTE_KINDS[list(string.punctuation.encode())] = _SIGN
+
 _ENCODING_BYTES = 16 << 20
-_DECODING_BYTES = 4 << 20
-_CHUNKS_PER_SPLIT = 10_000
+_PART_BYTES = 512 << 10
+_UNLINKED = -1
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -42,14 +49,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Strings that look like special tokens are ordinary text, and
     bytes that are not UTF-8 count as U+FFFD. Other columns are ignored. Nothing is shuffled.
     """
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in regrouped(batches, "text", _ENCODING_BYTES):
-            ids = encode_texts(vocabulary, batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id long, ids binary")
+    return texts_of(docs).mapInArrow(
+        lambda batches: encode_batches(vocabulary, batches), "doc_id long, ids binary"
+    )
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -61,22 +63,29 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def spelled(ids: pa.Array) -> pa.Array:
-        batches = regrouped([pa.record_batch({"ids": ids})], "ids", _DECODING_BYTES)
+        batches = regrouped([pa.record_batch({"ids": ids})], "ids", _PART_BYTES)
         return pa.concat_arrays([decode_ids(vocabulary, batch["ids"]) for batch in batches])
 
     return encoded.withColumn("decoded", spelled("ids"))
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """The two columns that ``encode_batches`` takes."""
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+
+
+def encode_batches(
+    vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's part of ``encode``. Texts are merged in large batches and handed on in small ones."""
+    for parts in _in_groups(regrouped(batches, "text", _PART_BYTES)):
+        for part, ids in zip(parts, _encoded(vocabulary, [part["text"] for part in parts])):
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
+
+
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """The ids of each text. What occurs many times is split once and merged once."""
-    data, offsets = flat_bytes(texts)
-    cuts = _chunk_cuts(data, offsets)
-    chunks = cut_bytes(data, cuts).dictionary_encode()
-    split = _pre_tokens(chunks.dictionary.view(pa.large_string()))
-    pre_tokens = split.values.dictionary_encode()
-    ids = _merged(vocabulary, pre_tokens.dictionary)
-    ids = _joined(ids.take(pre_tokens.indices), split.offsets.to_numpy())
-    return _joined(ids.take(chunks.indices), np.searchsorted(cuts, offsets)).cast(pa.binary())
+    """The ids of each text."""
+    return next(_encoded(vocabulary, [texts]))
 
 
 def decode_ids(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
@@ -91,21 +100,57 @@ def decode_ids(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
     return _joined(tokens, offsets // ID_TYPE.itemsize).cast(pa.binary())
 
 
-def _chunk_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where a pre-token surely starts: with a text, and at a space before a visible character."""
-    is_visible = ~np.isin(np.arange(256), _SPACE_LEADS)
+def _in_groups(parts: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    group = []
+    for part in parts:
+        group.append(part)
+        if sum(each.nbytes for each in group) >= _ENCODING_BYTES:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
+def _encoded(vocabulary: Vocabulary, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
+    """The ids of each part's texts. What occurs many times in them is split and merged once."""
+    chunks, text_bounds = zip(*map(_chunks, parts))
+    part_bounds = offsets_of([len(each) for each in chunks])
+    # Arrow makes no dictionary of nothing, so there is always one more chunk.
+    chunks = pa.chunked_array([*chunks, [b" "]], pa.large_binary()).dictionary_encode()
+    chunks = chunks.combine_chunks()
+    chunk_ids = _chunk_ids(vocabulary, chunks.dictionary.view(pa.large_string()))
+    for (start, stop), bounds in zip(pairwise(part_bounds), text_bounds):
+        yield _joined(chunk_ids.take(chunks.indices[start:stop]), bounds).cast(pa.binary())
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut where a pre-token surely starts, and which chunks each text has.
+
+    That is at a space before a visible character, and at an ASCII sign after an ASCII letter.
+    """
+    data, offsets = flat_bytes(texts)
+    before, after = _BYTE_KINDS[data[:-1]], _BYTE_KINDS[data[1:]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == 0x20) & is_visible[data[1:]]
+    is_cut[:-2] = (data[:-1] == 0x20) & (after != _MAYBE_SPACE)
     is_cut[offsets - 1] = False
+    is_cut[1:-1] |= (before == _LETTER) & (after == _SIGN)
     is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def _pre_tokens(chunks: pa.Array) -> pa.ListArray:
-    find_all, kind = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.large_binary())
-    starts = range(0, len(chunks) + 1, _CHUNKS_PER_SPLIT)
-    parts = (chunks[at : at + _CHUNKS_PER_SPLIT].to_numpy(zero_copy_only=False) for at in starts)
-    return pa.concat_arrays([pa.array(map(find_all, part), kind) for part in parts])
+def _chunk_ids(vocabulary: Vocabulary, chunks: pa.Array) -> pa.Array:
+    """The ids of each chunk. Most are one word, and need not be shown to the split pattern."""
+    is_word = pc.match_substring_regex(chunks, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
+    words, others = chunks.filter(is_word), chunks.filter(~is_word).to_pylist()
+    split = pa.array(
+        map(regex.compile(SPLIT_PATTERN).findall, others), pa.list_(pa.large_string())
+    )
+    pre_tokens = pa.concat_arrays([words, split.values]).dictionary_encode()
+    bounds = np.append(np.arange(len(words)), len(words) + split.offsets.to_numpy())
+    ids = _merged(vocabulary, pre_tokens.dictionary.view(pa.large_binary()))
+    places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+    return _joined(ids.take(pre_tokens.indices), bounds).take(places)
 
 
 def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -114,16 +159,14 @@ def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
 
 
 def _merged(vocabulary: Vocabulary, pre_tokens: pa.Array) -> pa.Array:
-    """The ids of each pre-token. One that is a token itself is not taken apart."""
-    gap = vocabulary.size
-    whole = pc.index_in(pre_tokens, vocabulary.tokens).fill_null(gap).to_numpy()
-    data, offsets = flat_bytes(pc.if_else(whole == gap, pre_tokens, b"\0"))
-    symbols = vocabulary.byte_ids[data]
-    symbols[offsets[:-1][whole != gap]] = whole[whole != gap]
-    symbols = _Chain(vocabulary, np.insert(symbols, offsets, gap)).merged()
-    gaps = np.flatnonzero(symbols == gap)
+    """The ids of each pre-token. One that is a token itself is that token, however it merges."""
+    symbols = _Chain(vocabulary, *flat_bytes(pre_tokens)).merged()
+    gaps = np.flatnonzero(symbols == vocabulary.size)
     ids = np.delete(symbols, gaps).astype(ID_TYPE)
-    return cut_bytes(ids, (gaps - np.arange(len(gaps))) * ID_TYPE.itemsize)
+    merged = cut_bytes(ids, (gaps - np.arange(len(gaps))) * ID_TYPE.itemsize)
+    every_id = np.arange(vocabulary.size + 1, dtype=ID_TYPE)
+    alone = cut_bytes(every_id, every_id * ID_TYPE.itemsize)
+    return pc.coalesce(alone.take(pc.index_in(pre_tokens, vocabulary.tokens)), merged)
 
 
 class _Chain:
@@ -133,13 +176,23 @@ class _Chain:
     withdrawn: one that disagrees with it is stale and is skipped.
     """
 
-    def __init__(self, vocabulary: Vocabulary, symbols: np.ndarray):
-        positions = np.arange(len(symbols), dtype=np.int32)
-        self.vocabulary, self.symbols = vocabulary, symbols
-        self.previous, self.next = positions - 1, positions + 1
-        self.ranks = vocabulary.merge_ranks(symbols, np.roll(symbols, -1))
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray):
+        self.vocabulary, gap, kind = vocabulary, vocabulary.size, vocabulary.byte_ids.dtype
+        ranks = vocabulary.byte_pair_ranks[data, np.roll(data, -1)]
+        ranks[offsets[1:] - 1] = gap
+        ranks = np.insert(ranks, offsets, gap)
+        positions = np.arange(len(ranks), dtype=np.int32)
         self.queue = RankQueue(vocabulary.size)
-        self.queue.push(self.ranks, positions)
+        for at in range(0, len(ranks), _PART_BYTES):
+            self.queue.push(ranks[at : at + _PART_BYTES], positions[at : at + _PART_BYTES])
+
+        # A position's fields lie together, so that a merge touches few cache lines.
+        fields = {"symbol": kind, "rank": kind, "previous": np.int32, "next": np.int32}
+        nodes = np.empty(len(ranks), np.dtype(list(fields.items()), align=True))
+        self.symbols, self.ranks, self.previous, self.next = (nodes[name] for name in fields)
+        self.symbols[:], self.ranks[:] = np.insert(vocabulary.byte_ids[data], offsets, gap), ranks
+        self.previous[:], self.next[:] = positions - 1, positions + 1
+        self.blank = np.full(gap + 1, gap, kind)
 
     def merged(self) -> np.ndarray:
         """The symbols that remain when no pair merges any more."""
@@ -148,31 +201,30 @@ class _Chain:
             current = positions[self.ranks[positions] == rank]
             if len(current):
                 self._merge(rank, np.sort(current).astype(np.intp))
-        return self.symbols[self.symbols >= 0]
+        return self.symbols[self.next != _UNLINKED]
 
     def _merge(self, rank: int, positions: np.ndarray) -> None:
         """Merge the pairs at ``positions`` as if one by one from the left."""
         left = self._without_overlaps(positions)
-        right, before = self.next[left], self.previous[left]
-        after, symbols_before = self.next[right], self.symbols[before]
+        right, before = self.next[left].astype(np.intp), self.previous[left].astype(np.intp)
+        after, symbols_before = self.next[right].astype(np.intp), self.symbols[before]
         follows_merge = np.flatnonzero(before[1:] == right[:-1]) + 1
         before[follows_merge], symbols_before[follows_merge] = left[follows_merge - 1], rank
-        ranks_before = self.vocabulary.merge_ranks(symbols_before, rank)
-        ranks_after = self.vocabulary.merge_ranks(rank, self.symbols[after])
+        ranks_before = self.vocabulary.before.ranks_with(rank, symbols_before, self.blank)
+        ranks_after = self.vocabulary.after.ranks_with(rank, self.symbols[after], self.blank)
 
         # A merge that opens one of a lower rank makes the pairs to its right wait their turn.
         opens_lower = np.flatnonzero(np.minimum(ranks_before, ranks_after) < rank)
         now = slice(opens_lower[0] + 1 if len(opens_lower) else None)
         left, right, before, after = left[now], right[now], before[now], after[now]
-        self.symbols[left], self.symbols[right] = rank, -1
-        self.next[left], self.previous[after] = after, left
-        self.ranks[right] = self.vocabulary.size
+        self.symbols[left], self.next[left], self.previous[after] = rank, after, left
+        self.next[right], self.ranks[right] = _UNLINKED, self.vocabulary.size
         self.ranks[left] = ranks_after[now]
         self.ranks[before] = ranks_before[now]
 
         waiting = positions[positions.searchsorted(after[-1]) :]
         changed = np.concatenate([before[:1], before[1:][before[1:] != left[:-1]], left, waiting])
-        self.queue.push(self.ranks[changed], changed)
+        self.queue.push(self.ranks[changed], changed.astype(np.int32))
 
     def _without_overlaps(self, positions: np.ndarray) -> np.ndarray:
         """In a run of one symbol, only every other pair merges."""

@@ -10,8 +10,9 @@ is shuffled.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -23,7 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackpulse.llm.batches import regrouped
-from trackpulse.llm.bpe import ID_TYPE
+from trackpulse.llm.bpe import ID_TYPE, encode_batches, texts_of
+from trackpulse.llm.vocabulary import Vocabulary
 
 SEQUENCES = (
     "size_class int, ids binary, "
@@ -77,19 +79,14 @@ def pack(encoded: DataFrame, end_id: int, rule: Harmonic = Harmonic()) -> DataFr
     ``end_id`` alone. Other columns are ignored. Which pieces meet depends on how the input is
     partitioned, so save the result before reading it twice.
     """
-    end = np.array([end_id], ID_TYPE).tobytes()
-    schema = to_arrow_schema(StructType.fromDDL(SEQUENCES))
+    return _packed(encoded.select("doc_id", "ids"), iter, end_id, rule)
 
-    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = _OpenBins(rule)
-        for batch in regrouped(batches, "ids", _BATCH_BYTES):
-            docs = zip(batch["doc_id"].to_pylist(), batch["ids"].fill_null(b"").to_pylist())
-            full = [sequence for doc_id, ids in docs for sequence in bins.add(doc_id, ids + end)]
-            yield pa.RecordBatch.from_pylist(full, schema)
-        yield pa.RecordBatch.from_pylist(bins.poured_together(), schema)
 
-    sequences = encoded.select("doc_id", "ids").mapInArrow(pack_task, SEQUENCES)
-    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+def pack_texts(
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, rule: Harmonic = Harmonic()
+) -> DataFrame:
+    """``pack`` of ``bpe.encode`` in one step, so that the ids need not pass through the JVM twice."""
+    return _packed(texts_of(docs), partial(encode_batches, vocabulary), end_id, rule)
 
 
 def pieces(sequences: DataFrame) -> DataFrame:
@@ -105,6 +102,22 @@ def padded_ids(pad_id: int, capacity: int = Harmonic.capacity) -> Column:
     return F.rpad("ids", capacity * _ID_BYTES, F.lit(np.array([pad_id], ID_TYPE).tobytes()))
 
 
+def _packed(rows: DataFrame, encode: Callable, end_id: int, rule: Harmonic) -> DataFrame:
+    end = np.array([end_id], ID_TYPE).tobytes()
+    schema = to_arrow_schema(StructType.fromDDL(SEQUENCES))
+
+    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins = _OpenBins(rule)
+        for batch in regrouped(encode(batches), "ids", _BATCH_BYTES):
+            docs = zip(batch["doc_id"].to_pylist(), batch["ids"].fill_null(b"").to_pylist())
+            full = [sequence for doc_id, ids in docs for sequence in bins.add(doc_id, ids + end)]
+            yield pa.RecordBatch.from_pylist(full, schema)
+        yield pa.RecordBatch.from_pylist(bins.poured_together(), schema)
+
+    sequences = rows.mapInArrow(pack_task, SEQUENCES)
+    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+
+
 class _Piece(NamedTuple):
     doc_id: int | None
     start: int

@@ -47,7 +47,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise and pack ``docs``, and list the pieces with their ids and a checksum of those."""
     vocabulary = Vocabulary.from_tokenizer_file(_tokenizer(tokenizer_dir, PACKING_TOKENIZER))
-    sequences = packing.pack(bpe.encode(docs, vocabulary), END_OF_DOCUMENT_ID)
+    sequences = packing.pack_texts(docs, vocabulary, END_OF_DOCUMENT_ID)
     return packing.pieces(sequences).select(
         "doc_id",
         "start",

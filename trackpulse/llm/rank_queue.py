@@ -31,7 +31,7 @@ class RankQueue:
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """File each position under its rank; ranks beyond the queue's range are ignored."""
         wanted = np.flatnonzero(ranks < self._ranks)
-        order = wanted[np.argsort(ranks[wanted])]
+        order = wanted[np.argsort(ranks[wanted], kind="stable")]
         ranks, positions = ranks[order], positions[order]
         starts = run_starts(ranks)
         spans = pairwise([*starts.tolist(), len(ranks)])

@@ -15,35 +15,61 @@ import pyarrow as pa
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
+@dataclass(frozen=True)
+class Partners:
+    """For each token, the ``ids`` that merge with it from one side, and at which ``ranks``."""
+
+    bounds: np.ndarray
+    ids: np.ndarray
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, ids: np.ndarray, ranks: np.ndarray, size: int) -> Partners:
+        """Group merges by one of their two ``tokens``."""
+        order = np.argsort(tokens)
+        return cls(np.searchsorted(tokens[order], np.arange(size + 1)), ids[order], ranks[order])
+
+    def ranks_with(self, token: int, neighbours: np.ndarray, blank: np.ndarray) -> np.ndarray:
+        """The rank of ``token`` with each neighbour. ``blank`` has "no merge" under every id."""
+        own = slice(self.bounds[token], self.bounds[token + 1])
+        blank[self.ids[own]] = self.ranks[own]
+        ranks = blank.take(neighbours)
+        blank[self.ids[own]] = blank[-1]
+        return ranks
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens by id. Two neighbours merge if they spell a token, whose id is the merge's rank."""
 
     tokens: pa.Array
     byte_ids: np.ndarray
-    pair_keys: np.ndarray
-    pair_ranks: np.ndarray
+    byte_pair_ranks: np.ndarray
+    before: Partners
+    after: Partners
 
     @classmethod
     def of(cls, ranks: Mapping[bytes, int]) -> Vocabulary:
         """The vocabulary with these ids, which must cover all 256 single bytes."""
-        if any(bytes([byte]) not in ranks for byte in range(256)):
+        single_bytes = [bytes([byte]) for byte in range(256)]
+        if not ranks.keys() >= set(single_bytes):
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         by_id = {rank: token for token, rank in ranks.items()}
         size = max(by_id) + 1
-        pairs = sorted(
-            (ranks[token[:cut]] * (size + 1) + ranks[token[cut:]], rank)
+        kind = np.min_scalar_type(size)
+        merges = [
+            (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
-        # A key above all others stops every search inside the array.
-        keys, merges = zip(*pairs, ((size + 1) ** 2, size))
+        ]
+        left, right, merged = np.array(merges, kind).reshape(-1, 3).T
         return cls(
             pa.array(map(by_id.get, range(size)), pa.large_binary()),
-            np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
-            np.array(keys, np.int64),
-            np.array(merges, np.int32),
+            np.array([ranks[byte] for byte in single_bytes], kind),
+            np.array([[ranks.get(a + b, size) for b in single_bytes] for a in single_bytes], kind),
+            Partners.of(right, left, merged, size),
+            Partners.of(left, right, merged, size),
         )
 
     @classmethod
@@ -77,9 +103,3 @@ class Vocabulary:
     def size(self) -> int:
         """One more than the greatest id. As a rank it means that a pair does not merge."""
         return len(self.tokens)
-
-    def merge_ranks(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        """The rank at which each pair of ids merges."""
-        keys = left * np.int64(self.size + 1) + right
-        at = self.pair_keys.searchsorted(keys)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], self.size)
