@@ -35,6 +35,12 @@ REJECTED = {
     "{bad": ("parse", "bad_json"),
     "{'popularity': 1}": ("parse", "bad_json"),
     "{}{}": ("parse", "bad_json"),
+    "{},{}": ("parse", "bad_json"),
+    " ": ("parse", "bad_json"),
+    '{"track_id":"x"},"y":12': ("parse", "bad_json"),
+    '{"track_id":"x"}],"y":[{}': ("parse", "bad_json"),
+    '{"track_id":"x"}],"y":[]}} more': ("parse", "bad_json"),
+    '{"track_id":"x"}]},"outer":{"y":[{}': ("parse", "bad_json"),
     "null": ("parse", "not_object"),
     '"{}"': ("parse", "not_object"),
     '[{"popularity": 1}]': ("parse", "not_object"),

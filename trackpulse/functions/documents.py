@@ -6,11 +6,14 @@ it holds a number or the text of one.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ANY_OBJECT = "map<string,variant>"
 
+_OPENING_KEY, _CLOSING_KEY = secrets.token_hex(8), secrets.token_hex(8)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,14 +35,16 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
 
     A value that does not fit its type in ``schema`` becomes null and spoils nothing else.
     """
+    envelope = f"map<string,array<{schema}>>"
     wrapped = _wrapped(F.col("document_text"))
-    parsed = F.from_json(wrapped, f"outer array<struct<inner:{schema}>>, unfit string", _STRICT)
-    salvaged = F.try_variant_get(F.try_parse_json("parsed.unfit"), "$.outer[0].inner", schema)
-    document = F.when(F.col("parsed.unfit").isNull(), F.get("parsed.outer", 0)["inner"])
+    parsed = F.from_json(wrapped, f"outer {envelope}, unfit string", _STRICT)
+    salvaged = F.try_variant_get(F.try_parse_json("parsed.unfit"), "$.outer", envelope)
+    opened = F.when(F.col("parsed.unfit").isNull(), F.col("parsed.outer")).otherwise(salvaged)
     return (
         rows.withColumn("document_text", text)
         .withColumn("parsed", computed_once(parsed))
-        .withColumn("document", computed_once(document.otherwise(salvaged)))
+        .withColumn("parsed", computed_once(opened))
+        .withColumn("document", computed_once(_only_value(F.col("parsed"))))
         .drop("parsed")
     )
 
@@ -56,7 +61,9 @@ def is_object() -> Column:
 
 def json_fault() -> Column:
     """``bad_json`` or ``not_object`` where there is no document, otherwise null."""
-    is_json = F.try_parse_json(_wrapped(F.col("document_text"))).isNotNull()
+    wrapped = F.try_parse_json(_wrapped(F.col("document_text")))
+    opened = F.array(F.try_variant_get(wrapped, "$.outer", "map<string,array<variant>>"))
+    is_json = F.exists(opened, lambda envelope: _only_value(envelope).isNotNull())
     return F.when(is_object(), None).when(is_json, "not_object").otherwise("bad_json")
 
 
@@ -94,5 +101,16 @@ def text_with(key: str, text: Column) -> Column:
 
 
 def _wrapped(text: Column) -> Column:
-    """Spark's parsers ignore whatever follows the first value; inside brackets it is an error."""
-    return F.concat(F.lit('{"outer":[{"inner":'), text, F.lit("}]}"))
+    """``text`` in an envelope, since Spark's parsers ignore whatever follows the first value.
+
+    No text can know the two keys around it, so none can close the envelope and forge another.
+    """
+    opening, closing = f'{{"outer":{{"{_OPENING_KEY}":[', f'],"{_CLOSING_KEY}":[]}}}}'
+    return F.concat(F.lit(opening), text, F.lit(closing))
+
+
+def _only_value(envelope: Column) -> Column:
+    """What a parsed envelope holds; null unless that is exactly one value."""
+    values = envelope[_OPENING_KEY]
+    is_intact = (F.size(envelope) == 2) & envelope[_CLOSING_KEY].isNotNull()
+    return F.when(is_intact & (F.size(values) == 1), F.get(values, 0))
