@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from tests.support import assert_matches_sql, records, sql_rows
-from trackpulse.plans.charts import heavy_tracks
+from trackpulse.model.dayparts import settled_centres
+from trackpulse.plans.charts import heavy_tracks, popularity_cube
 from trackpulse.queries import audits, charts, evaluation, evaluation_sql, training, training_sql
 from trackpulse.queries.shared_sql import ARRIVALS, day_of, plausible
+from trackpulse.sources.inputs import small_table
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir", "empty_dir"])
@@ -146,3 +148,20 @@ def test_forecast_is_no_worse_than_expecting_no_change(spark, data_dir):
         assert ((known.p_high - is_high) ** 2).mean() <= (
             (known.current_level == "high") != is_high
         ).mean() + 0.01
+
+
+def test_empty_clusters_are_reseeded(spark):
+    profiles = [(1.0, 0.0, 0.0, 0.0), (0.9, 0.1, 0.0, 0.0), (0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 0.0, 1.0)]
+    shares = "share_00 double, share_06 double, share_12 double, share_18 double"
+    points = small_table(spark, profiles, shares).selectExpr("*", "1 AS weight")
+    unlucky = [[0.25] * 4, [9.0] * 4]
+    assert sorted(map(tuple, settled_centres(points, unlucky, 4))) == sorted(profiles)
+
+
+def test_deviations_do_not_cancel_on_extreme_popularity(spark):
+    rows = [(at, 10**9 + at % 2, "play", "US", 1.0 + 1_200 * at) for at in range(4)]
+    schema = "event_id int, popularity bigint, event_type string, country string, event_epoch double"
+    cube = popularity_cube(small_table(spark, rows, schema))
+    assert dict(cube.select("hour_of_day", "stddev_popularity").collect()) == pytest.approx(
+        {0: math.sqrt(2) / 3, 1: 0, None: 0.5}
+    )

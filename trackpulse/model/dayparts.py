@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from trackpulse.session import cached, materialize
 _DAYPART_HOURS = 6
 _SHARES = {f"share_{hour:02d}": hour for hour in range(0, 24, _DAYPART_HOURS)}
 _PROFILES_PER_TASK = 200_000
-_ATTEMPTS = 10
+_TOLERANCE = 5e-4
 
 
 def daypart_profiles(events: DataFrame, min_events: int = 10) -> DataFrame:
@@ -46,22 +46,41 @@ def cluster_tracks(events: DataFrame, clusters: int = 4, min_events: int = 10) -
     # MLlib seeds its sampling per partition, so the layout must depend on the data alone.
     laid_out = distinct.repartition(math.ceil(count / _PROFILES_PER_TASK), *_SHARES)
     with cached(laid_out.sortWithinPartitions(*_SHARES).withColumn("features", features)) as points:
-        model = _fit_without_empty_clusters(points, min(clusters, count))
-    return model.transform(profiles.withColumn("features", features)).drop("features")
+        estimator = KMeans(
+            k=min(clusters, count), seed=SEED, maxIter=100, tol=_TOLERANCE, weightCol="weight"
+        )
+        found = [centre.tolist() for centre in estimator.fit(points).clusterCenters()]
+        centres = settled_centres(points, found, estimator.getK())
+    return profiles.withColumn("cluster_id", _nearest(centres)["cluster_id"])
 
 
-def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel:
-    """An unlucky start can leave a cluster empty; the next seed is tried if so."""
-    for seed in range(SEED, SEED + _ATTEMPTS):
-        estimator = KMeans(
-            k=clusters,
-            seed=seed,
-            maxIter=100,
-            tol=5e-4,
-            weightCol="weight",
-            predictionCol="cluster_id",
+def settled_centres(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list]:
+    """Go on with k-means until ``clusters`` centres have points and none moves.
+
+    An unlucky start can leave a cluster empty. Its centre is put on the point that is furthest from
+    its own, which lowers the cost like every other step, so this ends.
+    """
+    means = [F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in _SHARES]
+    while True:
+        groups = (
+            points.withColumn("nearest", _nearest(centres))
+            .groupBy("nearest.cluster_id")
+            .agg(F.array(*means), F.max(F.array("nearest.distance", *_SHARES)))
+            .collect()
         )
-        model = estimator.fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+        moved = {cluster: mean for cluster, mean, _ in groups}
+        shifts = [math.dist(mean, centres[cluster]) for cluster, mean in moved.items()]
+        if len(moved) == clusters and max(shifts) <= _TOLERANCE:
+            return centres
+        furthest = max(outlier for _, _, outlier in groups)[1:]
+        centres = [moved.get(cluster, furthest) for cluster in range(clusters)]
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` to a profile's nearest centre, and its ``cluster_id``."""
+
+    def candidate(cluster: int, centre: list[float]) -> Column:
+        distance = sum((F.col(name) - share) ** 2 for name, share in zip(_SHARES, centre))
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster_id"))
+
+    return F.array_min(F.array(*map(candidate, range(len(centres)), centres)))

@@ -38,16 +38,21 @@ def popularity_cube(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             F.sum(popularity).alias("total"),
-            F.sum(popularity * popularity).alias("squares"),
+            F.var_pop(popularity).alias("variance"),
             *level_counts(level(F.col("popularity"))),
         )
     )
-    mean = F.sum("total") / F.sum("events")
-    variance = F.sum("squares") / F.sum("events") - mean * mean
-    return finest.cube(*dimensions).agg(
-        F.sum("events").alias("event_count"),
-        mean.alias("mean_popularity"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("stddev_popularity"),
+    for name in dimensions:
+        finest = finest.withColumn(name, F.explode(F.array(name, F.lit(None))))
+
+    # The variance within groups plus that between them; a sum of squares would cancel.
+    size, subtotal = F.col("events"), Window.partitionBy(*dimensions)
+    offset = F.col("total") / size - F.sum("total").over(subtotal) / F.sum(size).over(subtotal)
+    scattered = finest.withColumn("scatter", size * (F.col("variance") + offset**2))
+    return scattered.groupBy(*dimensions).agg(
+        F.sum(size).alias("event_count"),
+        (F.sum("total") / F.sum(size)).alias("mean_popularity"),
+        F.sqrt(F.sum("scatter") / F.sum(size)).alias("stddev_popularity"),
         *[F.sum(f"{name}_count").alias(f"{name}_count") for name in LEVELS],
     )
 
