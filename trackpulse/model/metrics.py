@@ -17,6 +17,7 @@ from trackpulse.functions.times import is_finite
 MIN_ACCURACY = 0.65
 MIN_MACRO_F1 = 0.60
 
+_CELL = ("label", "predicted_class")
 _SCORE_NAMES = ("precision_score", "recall_score", "f1_score")
 
 
@@ -68,18 +69,20 @@ def class_report(confusion: DataFrame, *by: str) -> DataFrame:
 
 def full_matrix(confusion: DataFrame, *by: str) -> DataFrame:
     """The square matrix over each model's classes, empty cells too, with each cell's row share."""
-    classes = (
-        confusion.select(*by, F.explode(F.array("label", "predicted_class")).alias("class_id"))
-        .groupBy(*by)
-        .agg(F.collect_set("class_id").alias("classes"))
-    )
-    empty_cells = classes.withColumn("label", F.explode("classes")).select(
-        *by, "label", F.explode("classes").alias("predicted_class"), F.lit(0).alias("pair_count")
-    )
+    counted = F.collect_list(F.struct("label", "predicted_class", "pair_count"))
+    classes = F.array_union("counted.label", "counted.predicted_class")
+
+    def add_own(count: Column, cell: Column) -> Column:
+        is_own = F.struct(cell["label"], cell["predicted_class"]) == F.struct(*_CELL)
+        return count + F.when(is_own, cell["pair_count"]).otherwise(0)
+
     cells = (
-        empty_cells.unionByName(confusion)
-        .groupBy(*by, "label", "predicted_class")
-        .agg(F.sum("pair_count").alias("pair_count"))
+        confusion.groupBy(*by)
+        .agg(counted.alias("counted"))
+        .withColumn("label", F.explode(classes))
+        .withColumn("predicted_class", F.explode(classes))
+        .withColumn("pair_count", F.aggregate("counted", F.lit(0).cast("bigint"), add_own))
+        .drop("counted")
     )
     label_total = F.sum("pair_count").over(Window.partitionBy(*by, "label"))
     return cells.withColumn("label_share", _ratio(F.col("pair_count"), label_total))
