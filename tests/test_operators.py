@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.times import DAY
 from trackpulse.operators import cooccurrence, graphs, joins
 from trackpulse.operators.slicing import Slicing
-from trackpulse.operators.splitting import held_out_sizes, stratified_split
+from trackpulse.operators.splitting import equal_folds, held_out_sizes, stratified_split
 from trackpulse.operators.timelines import TimeRanges, as_of_join, value_runs
 from trackpulse.sources.inputs import small_table
 
@@ -170,6 +170,13 @@ def test_split_is_exact_and_repeatable_even_through_a_flood_of_copies(spark):
     assert held_out == held_out_sizes({0: 1501, 1: 1500, 2: 250_000}, Fraction(1, 5))
 
 
+def test_folds_are_equal_although_a_third_of_the_rows_are_copies(spark):
+    rows = spark.range(7_201).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
+    folded = equal_folds(rows, "id", 3).collect()
+    assert sorted(Counter(row.fold for row in folded).values()) == [2_400, 2_400, 2_401]
+    assert Counter(row.id for row in folded) == Counter(row.id for row in rows.collect())
+
+
 def test_split_refuses_a_label_with_one_row(spark):
     with pytest.raises(ValueError, match="Label 1 has only one row"):
         stratified_split(
@@ -208,6 +215,17 @@ def test_a_giant_list_is_not_paired(spark):
     assert cooccurrence.closest_partners(lists, 2, 2).count() == 120_000
 
 
+def test_giant_lists_that_differ_by_one_are_not_paired(spark):
+    members = [f"{number:06d}" for number in range(60_001)]
+    lists = lists_of(spark, [members[1:], members[:-1]])
+    counts = cooccurrence.partner_counts(lists).groupBy("partner_count").count()
+    assert dict(counts.collect()) == {60_000: 59_999, 59_999: 2}
+    closest = cooccurrence.closest_partners(lists, 2, 2).groupBy("partner", "similarity").count()
+    assert sorted(closest.collect()) == [
+        ("000001", 1.0, 59_998), ("000002", 1.0, 59_998), ("000003", 1.0, 2)
+    ]
+
+
 def test_page_rank(spark, either_size):
     weights = {(a, b): both for (a, b), both in shared_counts(random_lists()).items() if a != b}
     strength = Counter()

@@ -35,6 +35,7 @@ from trackpulse.model.extract import (
 )
 from trackpulse.model.forest import MAX_DEPTH, forest
 from trackpulse.operators.ranking import with_place
+from trackpulse.operators.splitting import equal_folds
 from trackpulse.session import materialize, run_concurrently
 from trackpulse.sources.inputs import small_table
 
@@ -87,8 +88,8 @@ def cross_validate(
 ) -> DataFrame:
     """Score forest sizes on folds of the train set, then refit the best and save it."""
     spark = data.rows.sparkSession
-    fold = F.pmod(F.xxhash64(F.lit("fold"), "event_id"), F.lit(folds)).alias("fold")
-    cells = materialize(count_cells(data.rows.where("split = 'train'"), fold))
+    train = materialize(data.rows.where("split = 'train'").drop("split"))
+    cells = materialize(count_cells(equal_folds(train, "event_id", folds, SEED), "fold"))
 
     def trial(tree_count: int, depth: int, held_out: int) -> Row:
         is_held_out = F.col("fold") == held_out

@@ -1,12 +1,15 @@
 """Who occurs with whom in lists, such as the tracks of one response or the artists of one track.
 
 Identical lists are counted rather than repeated, and only lists of up to ``MAX_PAIRED`` members
-are turned into pairs outright. A member of longer lists is never paired within the longest of
-them, its *home*: what that list adds is worked out from its size and by lookups. Results are exact.
+are turned into pairs outright. Members who are in the same longer lists form a *cohort*, and only
+cohorts are paired there. Not even they are paired within the longest of their lists, their *home*:
+what that list adds is worked out from its size and by lookups. Results are exact.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +41,9 @@ def partner_counts(lists: DataFrame, max_paired: int = MAX_PAIRED) -> DataFrame:
     tallies = memberships(lists).select("member", F.lit(0).alias("partners"))
     pairs = _short_pairs(short)
     if not long.isEmpty():
-        homes = _homes(long)
-        pairs = _with_long_lists(pairs, long, homes, max_paired).where(~F.col("share_home"))
-        tallies = tallies.union(homes.select("member", F.col("size") - 1))
+        cohorts = _Cohorts.of(long, max_paired)
+        pairs = cohorts.with_shared_long(pairs).where("shared_long = 0")
+        tallies = tallies.union(cohorts.partner_counts())
     tallies = tallies.union(pairs.select("member", F.lit(1)))
     return tallies.groupBy("member").agg(F.sum("partners").alias("partner_count"))
 
@@ -56,17 +59,11 @@ def closest_partners(
     totals = memberships(lists).groupBy("member").agg(F.sum("weight").alias("total"))
     pairs = _short_pairs(short)
     if not long.isEmpty():
-        homes = _homes(long)
-        # Among partners met only at home, the ones in the fewest lists are the most similar.
-        residents = salted_join(memberships(long), totals, ["member"])
-        rarest = top_per_group(residents, ["list_id"], ["total", "member"], count + 1)
-        at_home = salted_join(
-            homes, rarest.select("list_id", F.col("member").alias("partner")), ["list_id"]
-        )
+        cohorts = _Cohorts.of(long, max_paired)
         pairs = (
-            _with_long_lists(pairs, long, homes, max_paired)
-            .select("member", "partner", "shared")
-            .union(at_home.where("member != partner").select("member", "partner", "weight"))
+            cohorts.with_shared_long(pairs)
+            .selectExpr("member", "partner", "shared + shared_long as shared")
+            .union(cohorts.closest(totals, count, min_shared))
             .groupBy("member", "partner")
             .agg(F.max("shared").alias("shared"))
         )
@@ -74,13 +71,16 @@ def closest_partners(
     close = materialize(pairs.where(F.col("shared") >= min_shared))
     close = salted_join(close, totals, ["member"])
     close = salted_join(close, totals.toDF("partner", "partner_total"), ["partner"])
-    either = F.col("total") + F.col("partner_total") - F.col("shared")
-    scored = close.withColumn("similarity", F.col("shared") / either)
-    order = [F.desc("similarity"), F.desc("shared"), "partner"]
-    best = top_per_group(scored, ["member"], order, count)
+    best = _most_similar(close, ["member"], count)
     return best.select("member", "place", "partner", "shared", "similarity")
 
 
+def _most_similar(pairs: DataFrame, within: list[str], count: int) -> DataFrame:
+    either = F.col("total") + F.col("partner_total") - F.col("shared")
+    scored = pairs.withColumn("similarity", F.col("shared") / either)
+    return top_per_group(scored, within, [F.desc("similarity"), F.desc("shared"), "partner"], count)
+
+
 def _by_length(lists: DataFrame, max_paired: int) -> tuple[DataFrame, DataFrame]:
     is_short = F.size("members") <= max_paired
     return lists.where(is_short), lists.where(~is_short)
@@ -99,35 +99,109 @@ def _short_pairs(short: DataFrame) -> DataFrame:
     return counted.select(both_ways, "shared")
 
 
-def _homes(long: DataFrame) -> DataFrame:
-    return first_per_key(memberships(long), ["member"], [-F.col("size"), "list_id"])
+@dataclass(frozen=True)
+class _Cohorts:
+    """The members of long lists, grouped by which of those they are in.
 
+    ``members`` gives each one's ``cohort`` and the ``list_id``, ``weight`` and ``size`` of its home.
+    ``seats`` has a row per cohort and list. ``met`` has each ``other`` cohort, itself included,
+    that a cohort meets away from home, with the weight of the lists ``shared_away`` there and the
+    ``shared_home`` that its home adds.
+    """
 
-def _with_long_lists(pairs: DataFrame, long: DataFrame, homes: DataFrame, block: int) -> DataFrame:
-    """Add the pairs met in long lists away from home, and count the home in every pair's total.
+    members: DataFrame
+    seats: DataFrame
+    met: DataFrame
+
+    @classmethod
+    def of(cls, long: DataFrame, block: int) -> _Cohorts:
+        """A list's cohorts are cut into blocks, so that their pairs are made by many tasks."""
+        listed = memberships(long)
+        # A 128-bit hash of the set of lists, so that no member's lists need be gathered.
+        cohort = F.struct(*[F.bit_xor(F.xxhash64("list_id", F.lit(half))) for half in "ab"])
+        members = materialize(
+            first_per_key(listed, ["member"], [-F.col("size"), "list_id"], cohort.alias("cohort"))
+        )
+        delegates = members.groupBy(
+            "cohort", F.col("list_id").alias("home"), F.col("weight").alias("home_weight")
+        ).agg(F.min("member").alias("member"), F.count("*").alias("cohort_size"))
+        seats = materialize(salted_join(listed, delegates, ["member"]).drop("member", "size"))
+
+        blocks = seats.groupBy("list_id").agg(F.ceil(F.count("*") / block).alias("blocks"))
+        cut = salted_join(seats, blocks, ["list_id"])
+        others = cut.selectExpr(
+            "list_id",
+            "pmod(xxhash64(cohort), blocks) as block",
+            "cohort as other",
+            "cohort_size as other_size",
+        )
+        away = materialize(
+            cut.where("list_id != home")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .join(others.hint("merge"), ["list_id", "block"])
+            .groupBy("cohort", F.col("home").alias("list_id"), "home_weight", "other", "other_size")
+            .agg(F.sum("weight").alias("shared_away"))
+            .withColumnRenamed("home_weight", "weight")
+        )
+        met = _with_shared_home(away, seats).drop("list_id", "weight")
+        return cls(members, seats, materialize(met))
+
+    def with_shared_long(self, pairs: DataFrame) -> DataFrame:
+        """Add to pairs of members the weight of the long lists that hold both."""
+        partners = self.members.selectExpr("member as partner", "cohort as other")
+        placed = salted_join(materialize(pairs), self.members, ["member"], "left")
+        placed = materialize(salted_join(placed, partners, ["partner"], "left"))
+        both = F.col("cohort").isNotNull() & F.col("other").isNotNull()
+        away = self.met.select("cohort", "other", "shared_away")
+        looked_up = _with_shared_home(
+            salted_join(placed.where(both), away, ["cohort", "other"], "left"), self.seats
+        )
+        shared_long = (F.zeroifnull("shared_away") + F.col("shared_home")).alias("shared_long")
+        return looked_up.select(*pairs.columns, shared_long).union(
+            placed.where(~both).select(*pairs.columns, F.lit(0))
+        )
 
-    A long list is cut into blocks, so that its pairs are made by many tasks.
-    """
-    residents = long.select("list_id", F.posexplode("members").alias("position", "partner"))
-    blocks = residents.select(
-        "list_id", "partner", F.floor(F.col("position") / block).alias("block")
-    )
-    last_block = F.floor((F.col("size") - 1) / block)
-    away = (
-        memberships(long)
-        .join(homes.hint("merge"), ["member", "list_id"], "left_anti")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-        .join(blocks, ["list_id", "block"])
-        .where("member != partner")
-        .select("member", "partner", "weight")
-    )
-    met = pairs.union(away).groupBy("member", "partner").agg(F.sum("shared").alias("shared"))
-    met = salted_join(materialize(met), homes.drop("size"), ["member"], "left")
-    met = salted_join(met.fillna(_NO_LIST, ["list_id"]), residents, ["list_id", "partner"], "left")
-    share_home = F.col("position").isNotNull()
-    return met.select(
-        "member",
-        "partner",
-        (F.col("shared") + F.when(share_home, F.col("weight")).otherwise(0)).alias("shared"),
-        share_home.alias("share_home"),
-    )
+    def partner_counts(self) -> DataFrame:
+        """Per member, the others in its home and in the cohorts that it meets only elsewhere."""
+        elsewhere = self.met.where("shared_home = 0").groupBy("cohort")
+        strangers = elsewhere.agg(F.sum("other_size").alias("strangers"))
+        return salted_join(self.members, strangers, ["cohort"], "left").select(
+            "member", F.col("size") - 1 + F.zeroifnull("strangers")
+        )
+
+    def closest(self, totals: DataFrame, count: int, min_shared: int) -> DataFrame:
+        """At least each member's ``count`` best partners if only long lists were ``shared``.
+
+        Of partners that share as much, those in the fewest lists are the most similar. So a cohort
+        or a home fields only its rarest members, and members alike in cohort and total share one
+        ranking, which has room for the member itself.
+        """
+        members = materialize(self.members.join(totals, "member"))
+        fielded = top_per_group(members, ["cohort"], ["total", "member"], count + 1).selectExpr(
+            "cohort as other", "member as partner", "total as partner_total"
+        )
+        seated = salted_join(self.seats.selectExpr("list_id", "cohort as other"), fielded, ["other"])
+        at_home = top_per_group(seated, ["list_id"], ["partner_total", "partner"], count + 1)
+        homes = members.selectExpr("cohort", "list_id", "weight as shared").distinct()
+        met = self.met.selectExpr("cohort", "other", "shared_away + shared_home as shared")
+        candidates = (
+            salted_join(homes, at_home, ["list_id"])
+            .unionByName(salted_join(met, fielded, ["other"]), allowMissingColumns=True)
+            .groupBy("cohort", "partner", "partner_total")
+            .agg(F.max("shared").alias("shared"))
+            .where(F.col("shared") >= min_shared)
+        )
+        alike = ["cohort", "total"]
+        rankings = _most_similar(
+            members.select(*alike).distinct().join(candidates, "cohort"), alike, count + 1
+        )
+        ranked = salted_join(members, materialize(rankings), alike)
+        return ranked.where("member != partner").select("member", "partner", "shared")
+
+
+def _with_shared_home(rows: DataFrame, seats: DataFrame) -> DataFrame:
+    """Add ``shared_home``: the ``weight`` of the home ``list_id`` if the ``other`` cohort is in it."""
+    residents = seats.selectExpr("list_id", "cohort as other", "true as at_home")
+    joined = salted_join(rows, residents, ["list_id", "other"], "left")
+    shared_home = F.when(F.col("at_home"), F.col("weight")).otherwise(0)
+    return joined.withColumn("shared_home", shared_home).drop("at_home")

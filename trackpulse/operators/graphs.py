@@ -5,14 +5,17 @@ Both work on the lists of ``cooccurrence.distinct_lists`` and never spell out a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.operators.cooccurrence import memberships
 from trackpulse.operators.joins import every_salt, hot_keys, one_salt, salted_join, with_salts
-from trackpulse.session import materialize
+from trackpulse.session import computed, materialize
 
 _ITERATIONS_PER_SAVE = 5
+_LINKS_PER_TASK = 1_000_000
 
 
 def page_rank(lists: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -20,6 +23,7 @@ def page_rank(lists: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     A link weighs as much as the lists that hold both ends. What a member receives through a list
     is what all its members put in, less its own part, so an iteration is linear in memberships.
+    Those stay where they are, once by member and once by list, and only partial sums travel.
     """
     links = memberships(lists).where("size > 1")
     strengths = links.groupBy("member").agg(
@@ -33,16 +37,27 @@ def page_rank(lists: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     links = materialize(links.join(every_salt(nodes), ["member", "salt"]).drop("member"))
     node_count = max(nodes.count(), 1)
 
-    given = F.col("score") / F.col("strength")
-    received = F.col("weight") * (F.sum(given).over(Window.partitionBy("list_id")) - given)
-    new_score = ((1 - damping) / node_count + damping * F.sum("received")).alias("score")
+    # Each member is also alone in a list of negative weight, which takes its own part back.
+    own = links.groupBy("node", "salts", "strength").agg((-F.sum("weight")).alias("weight"))
+    links = links.unionByName(own.withColumns({"salt": F.lit(0), "list_id": -1 - F.col("node")}))
+    tasks = math.ceil(links.count() / _LINKS_PER_TASK) or 1
+
+    def laid_out(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
+    put_in = F.sum(F.col("score") / F.col("strength")).alias("put_in")
+    received = F.sum(F.col("weight") * F.col("put_in"))
+    new_score = ((1 - damping) / node_count + damping * received).alias("score")
     scores = nodes.select("node", "salts", F.lit(1 / node_count).alias("score"))
-    for iteration in range(1, iterations + 1):
-        scored = links.join(every_salt(scores).drop("salts"), ["node", "salt"])
-        scores = scored.withColumn("received", received).groupBy("node", "salts").agg(new_score)
-        if iteration % _ITERATIONS_PER_SAVE == 0:
-            scores = materialize(scores)
+    by_node = laid_out(links.drop("weight", "salts"), "node", "salt")
+    by_list = laid_out(links.drop("salt"), "list_id")
+    with computed(by_node), computed(by_list):
+        for iteration in range(1, iterations + 1):
+            scored = by_node.join(every_salt(scores), ["node", "salt"])
+            shares = by_list.join(scored.groupBy("list_id").agg(put_in), "list_id")
+            scores = shares.groupBy("node", "salts").agg(new_score)
+            if iteration % _ITERATIONS_PER_SAVE == 0 or iteration == iterations:
+                scores = materialize(scores)
     return nodes.join(scores, "node").select("member", "score")
 
 

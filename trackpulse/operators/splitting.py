@@ -68,6 +68,17 @@ def stratified_split(
     return split.drop("draw")
 
 
+def equal_folds(rows: DataFrame, key: str, folds: int, seed: int = 42) -> DataFrame:
+    """Add ``fold`` from 0. Folds differ by at most one row, even if they must cut through copies."""
+    rest, parts = rows.withColumn("stratum", F.lit(0)), []
+    for fold in range(folds - 1, 0, -1):
+        split = stratified_split(rest, "stratum", key, Fraction(1, fold + 1), seed + fold)
+        parts.append(split.where("split = 'test'").withColumn("split", F.lit(fold)))
+        rest = split.where("split = 'train'").drop("split")
+    whole = reduce(DataFrame.unionByName, parts, rest.withColumn("split", F.lit(0)))
+    return whole.select(*rows.columns, F.col("split").alias("fold"))
+
+
 def _find_cuts(drawn: DataFrame, label: str, test_share: Fraction) -> dict[int, _Boundary]:
     """Narrow each label's boundary down to a single draw."""
     shift = _DRAW_BITS - _BITS_PER_PASS
