@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
 from tests.support import NOW, add_file
-from trackpulse.sources.tables import AppendTable, UpsertTable
+from trackpulse.sources.tables import AppendTable, DatedTable
+from trackpulse.sources.upserts import UpsertTable
 
 
 def run_in_instalments(data_dir, tables, start):
@@ -27,6 +28,7 @@ def run_in_instalments(data_dir, tables, start):
             continue
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(AppendTable, "append", _then_crash(AppendTable.append))
+            patch.setattr(DatedTable, "append", _then_crash(DatedTable.append))
             patch.setattr(UpsertTable, "upsert", _then_crash(UpsertTable.upsert))
             with pytest.raises(StreamingQueryException, match="crashed"):
                 start().awaitTermination()

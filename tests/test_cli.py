@@ -1,14 +1,24 @@
 """The command line, from landed responses to answered requests."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql
 from trackpulse.cli import available_queries, main
+from trackpulse.functions.times import is_plausible
+from trackpulse.model import experiments
 from trackpulse.model.registry import Registry
 from trackpulse.plans.maintenance import TrackCatalog
-from trackpulse.queries import live_sql, warehouse_sql
+from trackpulse.plans.warehouse import TABLES
+from trackpulse.queries import live_sql, training_sql, warehouse_sql
 from trackpulse.sources.archives import DailyArchive, read_lines
+from trackpulse.sources.inputs import stream_files
+from trackpulse.sources.schemas import INPUT_TABLES
 from trackpulse.streaming.breakouts import Breakouts
+from trackpulse.streaming.outcomes import PredictionOutcomes
+from trackpulse.streaming.runner import Schedule
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -35,6 +45,17 @@ def test_derived_tables_are_kept_in_lasting_folders(spark, odd_dir, tmp_path):
     assert_matches_sql(breakouts, odd_dir, live_sql.BREAKOUTS)
 
 
+def test_a_tuned_model_can_be_deployed_and_score_a_table(spark, odd_dir, tmp_path, monkeypatch):
+    small_grid = partial(experiments.cross_validate, tree_counts=[2], depths=[1, 2], folds=2)
+    monkeypatch.setattr(experiments, "cross_validate", small_grid)
+    events, registry = f"{odd_dir}/track_events.parquet", f"--registry {tmp_path}/models"
+    main(f"tune --events {events} {registry} --version tuned --now 2025-05-01".split())
+    main(f"deploy {registry} --version tuned".split())
+    main(f"score-table {registry} --input {events} --output {tmp_path}/levels".split())
+    scored = spark.read.parquet(f"{tmp_path}/levels").drop("predicted_class", "prediction", "load")
+    assert_matches_sql(scored, odd_dir, training_sql.EVENTS_TO_SCORE)
+
+
 @pytest.mark.slow
 def test_the_jobs_work_together(spark, odd_dir, tmp_path, capsys):
     def run(command):
@@ -44,13 +65,17 @@ def test_the_jobs_work_together(spark, odd_dir, tmp_path, capsys):
     def count(name):
         return spark.read.parquet(f"{tmp_path}/{name}", recursiveFileLookup=True).count()
 
+    dashboards = "--warehouse {out}/warehouse --database dashboards "
+    run("create-tables --database dashboards --output {out}/warehouse")
+    assert len(spark.catalog.listTables("dashboards")) == 3
     run(
         "publish --responses {data}/feed_responses.parquet "
         "--lookups {data}/album_responses.parquet --topic {out}/topic"
     )
     run(
         "ingest --topic {out}/topic --events {out}/events --documents {out}/documents "
-        "--archive {out}/raw --quarantine {out}/rejected --progress {out}/ingesting --once"
+        "--archive {out}/raw --quarantine {out}/rejected --progress {out}/ingesting --once "
+        "--files-per-window 9 " + dashboards
     )
     run(
         "replay --topic {out}/topic --files {out}/files --max-records 5 "
@@ -67,21 +92,38 @@ def test_the_jobs_work_together(spark, odd_dir, tmp_path, capsys):
     assert run("backfill --topic {out}/topic --events {out}/events") == "0 events added\n"
 
     model = "--events {out}/events --registry {out}/models --trees 3 --depth 2 --request-features"
-    assert "run_id='first'" in run(f"train {model} --run-id first")
+    assert "run_id='first'" in run(f"train {model} --run-id first {dashboards}")
     assert "run=None" in run(f"retrain {model} --threshold 0")
     run("deploy --registry {out}/models --version first")
     assert Registry(spark, f"{tmp_path}/models").serving_version() == "first"
     requests = "--requests {data}/scoring_requests.parquet"
     run(
         "score --registry {out}/models --output {out}/scored --progress {out}/scoring --once "
-        + requests
+        "--documents connector:json --document-option path={out}/answers " + dashboards + requests
     )
+    predicted = count("scored/predictions")
+    assert [spark.table(f"dashboards.{name}").count() for name in TABLES] == [published, predicted, 1]
+    answers = spark.read.json(f"{tmp_path}/answers").where("_id = prediction_id")
+    assert answers.select("track_id", "features.country").count() == predicted
+
+    outcomes = PredictionOutcomes(spark, f"{tmp_path}/outcomes")
+    streams = [
+        stream_files(spark, f"{tmp_path}/{folder}", INPUT_TABLES[table])
+        for folder, table in [("scored/predictions", "prediction_log"), ("events", "track_events")]
+    ]
+    outcomes.follow(*streams, Schedule.once(str(tmp_path))).awaitTermination()
+    followed = answers.where("track_id is not null").where(is_plausible(F.col("predicted_epoch")))
+    assert outcomes.read().count() == followed.count() > 0
+
+    run("deploy --registry {out}/loop/registry --version v1 --model {out}/models/runs/run=first/model")
+    table = "score-table --registry {out}/loop/registry --input {data}/"
+    run(table + "scoring_requests.parquet --kind requests --output {out}/batch")
+    run(table + "track_events.parquet --output {out}/levels")
+    assert count("batch") == predicted and count("levels") > 0
     run(
         "serve --topic {out}/topic --calls {data}/retrain_calls.parquet --output {out}/loop "
         "--trees 3 --depth 2 --cycles 2 --pause 0 " + requests
     )
     assert count("scored/predictions") == count("loop/scoring/predictions") > 0
 
-    run("create-tables --database dashboards --output {out}/warehouse")
-    assert len(spark.catalog.listTables("dashboards")) == 3
     assert "Estados Unidos" in run("query --name popularity_by_country --data {data}")

@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import odd_tables
 from tests.feeding import run_in_instalments, send
 from tests.support import NOW, BrokenSink, add_file, assert_matches_sql, write_tables
 from trackpulse.functions.times import iso_text
@@ -23,6 +25,7 @@ from trackpulse.model.forest import forest
 from trackpulse.model.registry import Registry, promotions
 from trackpulse.model.training import Recipe, check_and_retrain, run_training
 from trackpulse.queries import datasets, training
+from trackpulse.queries.evaluation_sql import RETRAIN_DECISIONS
 from trackpulse.queries.training_sql import VALID_REQUESTS
 from trackpulse.sources.inputs import read_table, small_table, stream_table
 from trackpulse.sources.schemas import INPUT_TABLES
@@ -71,10 +74,10 @@ def request_at(instance_id, moment):
     }
 
 
-def run_cycle(spark, data_dir):
+def run_cycle(spark, data_dir, now=NOW):
     loop = ServingLoop(spark, data_dir, SMALL)
     inputs = ("topic_messages", "retrain_calls", "scoring_requests")
-    loop.run_cycle(*[stream_table(spark, data_dir, name) for name in inputs])
+    loop.run_cycle(*[stream_table(spark, data_dir, name) for name in inputs], now)
     return loop.status().first()
 
 
@@ -193,10 +196,12 @@ def test_requests_are_answered_once_in_both_outputs_despite_a_crash(spark, regis
         )
 
     run_in_instalments(tmp_path, ["scoring_requests"], start)
-    logged = scorer.predictions.read()
-    flat = logged.select("instance_id", "track_id", "predicted_epoch", "features.*")
+    logged = scorer.predictions.read().drop("day")
+    flat = logged.select(
+        F.col("prediction_id").alias("instance_id"), "track_id", "predicted_epoch", "features.*"
+    )
     assert_matches_sql(flat, tmp_path, VALID_REQUESTS)
-    handled = logged.select("instance_id").union(scorer.rejected.read().select("instance_id"))
+    handled = flat.select("instance_id").union(scorer.rejected.read().select("instance_id"))
     assert_matches_sql(handled, tmp_path, "SELECT DISTINCT instance_id FROM scoring_requests")
     documents = scorer.documents.read().select(
         F.from_json("line_text", logged.schema).alias("record")
@@ -219,23 +224,107 @@ def test_a_running_stream_switches_to_a_newly_promoted_model(spark, registry, tm
             query.processAllAvailable()
     finally:
         query.stop()
-    logged = scorer.predictions.read().select("instance_id", "model_version", "prediction")
+    logged = scorer.predictions.read().select("prediction_id", "model_version", "prediction")
     assert sorted(logged.collect()) == [
         (1, "gloomy", "low"), (2, "sunny", "high"), (3, "gloomy", "low")
     ]
 
 
-def test_requests_are_not_answered_by_no_model_or_one_with_other_features(
-    spark, registry, tmp_path
-):
-    add_file(tmp_path, "scoring_requests", [request_at(1, NOW)])
-    requests = stream_table(spark, str(tmp_path), "scoring_requests")
-    scorer, schedule = RequestScorer(registry, f"{tmp_path}/out"), Schedule.once(str(tmp_path))
+def score_request(registry, data_dir, instance_id, moment):
+    """Add a request, run a new scorer until it has caught up, and give all answers so far."""
+    add_file(data_dir, "scoring_requests", [request_at(instance_id, moment)])
+    scorer = RequestScorer(registry, f"{data_dir}/out")
+    requests = stream_table(registry.spark, str(data_dir), "scoring_requests")
+    scorer.follow(requests, Schedule.once(str(data_dir))).awaitTermination()
+    return sorted(scorer.predictions.read().select("prediction_id", "model_version").collect())
+
+
+def test_a_retrain_with_default_options_keeps_the_scorer_alive(spark, registry, tmp_path):
+    events = events_with(spark, lambda _: 90)
+    run_training(events, registry, "v1", NOW - HOUR, FOR_REQUESTS)
+    assert score_request(registry, tmp_path, 1, NOW - HOUR) == [(1, "v1")]
+    retrained = check_and_retrain(events, registry, NOW, force="true", recipe=SMALL).run
+    assert score_request(registry, tmp_path, 2, NOW) == [(1, "v1"), (2, retrained.run_id)]
+
+
+def test_a_stream_without_a_fit_model_stops_until_one_is_deployed(spark, registry, tmp_path):
+    events = events_with(spark, lambda _: 90)
+    run_training(events, registry, "unfit", NOW - HOUR, SMALL)
     with pytest.raises(StreamingQueryException, match="No model has been deployed"):
-        scorer.follow(requests, schedule).awaitTermination()
-    run_training(events_with(spark, by_hour), registry, "v1", NOW, SMALL)
-    with pytest.raises(StreamingQueryException, match="features that requests do not carry"):
-        scorer.follow(requests, schedule).awaitTermination()
+        score_request(registry, tmp_path, 1, NOW)
+    with pytest.raises(ValueError, match="serves only models of"):
+        registry.deploy("unfit", NOW)
+
+    elsewhere = Registry(spark, f"{tmp_path}/elsewhere")
+    run_training(events, elsewhere, "run", NOW, FOR_REQUESTS)
+    registry.take_in(elsewhere.model_folder("run"), "fit")
+    registry.deploy("fit", NOW + HOUR)
+    assert score_request(registry, tmp_path, 2, NOW + HOUR) == [(1, "fit"), (2, "fit")]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 500_000])
+def test_a_damaged_model_fails_its_reload_check(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(classifier, "MAX_BROADCAST_ROWS", broadcast_rows)
+    data = Dataset.prepare(training_extract(events_with(spark, by_hour), NOW))
+    for name, label in (("right", F.col("label")), ("wrong", 2 - F.col("label"))):
+        cells = data.train_cells.withColumn("label", label)
+        PopularityModel.fit(cells, data.encoding, forest(2, 3)).save(f"{tmp_path}/{name}")
+    shutil.copytree(
+        tmp_path / "right", tmp_path / "mixed", ignore=shutil.ignore_patterns("classifier")
+    )
+    shutil.copytree(tmp_path / "wrong/classifier", tmp_path / "mixed/classifier")
+    with pytest.raises(RuntimeError, match="do not predict as when fitted"):
+        SavedModel(spark, f"{tmp_path}/mixed").reload()
+
+
+@pytest.mark.slow
+def test_thousands_of_countries_stop_nothing(spark, tmp_path):
+    event = {"popularity": 90, "event_type": "play", "ingestion_timestamp": iso_text(NOW)}
+    events = [
+        {**event, "event_id": at, "country": f"c{at:04d}", "event_epoch": 60.0 * at}
+        for at in range(6_000)
+    ]
+    tables = {"track_events": events, "scoring_requests": [request_at(1, NOW)]}
+    data_dir = write_tables(tmp_path, tables)
+    assert datasets.dataset_metadata(spark, data_dir).first().n_features == 6_000
+    sets = datasets.prepare_training_data(spark, data_dir)
+    assert sets.where("size(flags) = 5999 and array_position(flags, 1) = event_id").count() == 6_000
+    assert training.stream_score_requests(spark, data_dir).first().prediction == "high"
+
+    data = Dataset.prepare(datasets.training_rows(spark, data_dir))
+    vector = data.encoding.with_features(data.encoding.flags.indexed(data.cells)).first().features
+    assert vector.size == 6_000 and len(vector.indices) <= 2
+
+
+def test_the_loop_never_serves_a_model_that_failed_the_gate(spark, tmp_path):
+    call = {"call_id": 1, "called_at": NOW, "force_arg": "true"}
+    tables = {"scoring_requests": [request_at(1, NOW)], "retrain_calls": [call]}
+    send(tmp_path, 0, [{"event_type": "play", "country": "US", "popularity": n} for n in range(99)])
+    status = run_cycle(spark, write_tables(tmp_path, tables))
+    assert (status.runs_started, status.serving_version, status.requests_scored) == (1, None, 0)
+
+
+def test_the_loops_decisions_do_not_depend_on_batches(spark, odd_dir, tmp_path):
+    calls = sorted(odd_tables.build()["retrain_calls"], key=lambda call: call["called_at"])
+    loop = ServingLoop(spark, write_tables(tmp_path, {}))
+    metrics_table, topic = (
+        read_table(spark, odd_dir, name) for name in ("model_metrics", "topic_messages")
+    )
+    loop.start_from(events_with(spark, lambda _: 90), metrics_table, topic)
+    for hours, part in enumerate([calls[: len(calls) // 2], calls[len(calls) // 2 :]], 1):
+        add_file(tmp_path, "retrain_calls", part)
+        run_cycle(spark, str(tmp_path), calls[-1]["called_at"] + hours * HOUR)
+    assert_matches_sql(loop.decisions.read(), odd_dir, RETRAIN_DECISIONS)
+
+
+def test_the_loop_does_not_learn_an_event_from_both_the_table_and_the_topic(spark, tmp_path):
+    event = {"track_id": "t", "event_type": "search_result", "country": "CO"}
+    send(write_tables(tmp_path, {}), 0, [{**event, "timestamp": epoch} for epoch in (3600, 3601)])
+    loop = ServingLoop(spark, str(tmp_path))
+    inputs = (read_table(spark, loop.folder, name) for name in ("model_metrics", "topic_messages"))
+    loop.start_from(events_with(spark, by_hour), *inputs)
+    assert run_cycle(spark, loop.folder).events_ingested == 2
+    assert loop.events.read().count() == 481
 
 
 def test_the_loop_learns_from_what_it_ingested_and_then_answers_waiting_requests(spark, tmp_path):

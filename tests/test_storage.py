@@ -2,6 +2,9 @@
 
 import json
 import random
+import re
+from datetime import timedelta
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -10,14 +13,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOW, messages_of, records
+from trackpulse.model.extract import HISTORY, training_extract
 from trackpulse.plans import archive, maintenance, messages
-from trackpulse.plans.warehouse import Warehouse, flat_predictions
+from trackpulse.plans.events import event_table, recent_events
+from trackpulse.plans.warehouse import FLAT_PREDICTIONS, Warehouse
 from trackpulse.session import default_settings, shared_folder, work_folder
-from trackpulse.sources import schemas
-from trackpulse.sources.archives import DailyArchive, RawArchive, read_numbered_lines
+from trackpulse.sources import filesystem, schemas
+from trackpulse.sources.archives import DailyArchive, RawArchive, read_lines, read_numbered_lines
 from trackpulse.sources.inputs import read_table, small_table
-from trackpulse.sources.tables import AppendTable, BestEffort, ConnectorSink, UpsertTable
+from trackpulse.sources.tables import AppendTable, BestEffort, DatedTable, DocumentConnector
 from trackpulse.sources.topics import ConsumerGroup, FileTopic, open_topic
+from trackpulse.sources.upserts import UpsertTable, key_bucket
 
 
 def data_files(folder):
@@ -42,7 +48,7 @@ def test_a_load_is_added_once_and_a_failed_one_not_at_all(spark, tmp_path):
 
 def test_upserts_agree_with_a_dictionary_across_snapshots(spark, tmp_path):
     schema = "key string, value int"
-    table = UpsertTable(spark, f"{tmp_path}/table", schema, ["key"], snapshot_after=2)
+    table = UpsertTable(spark, f"{tmp_path}/table", schema, ["key"], key_bucket("key", 2), 2)
     rng, expected = random.Random(2), {}
     for load in range(7):
         gone, *kept = rng.sample([*"abcde", None], 4)
@@ -54,12 +60,49 @@ def test_upserts_agree_with_a_dictionary_across_snapshots(spark, tmp_path):
         assert sorted(map(tuple, table.read().collect()), key=str) == sorted(
             expected.items(), key=str
         )
-    assert len(list(tmp_path.glob("table/*-snapshot-*"))) == 3
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2 * 3
 
 
-def test_a_connector_gets_its_format_and_options(spark, tmp_path):
-    ConnectorSink("json", {"path": str(tmp_path)}).append(spark.range(3), "load")
-    assert spark.read.json(str(tmp_path)).count() == 3
+def test_a_dated_load_that_was_cut_short_is_completed_as_first_written(spark, tmp_path):
+    day = F.date_from_unix_date(F.nullif("id", F.lit(0)).cast("int"))
+    table, move = DatedTable(spark, f"{tmp_path}/table", "id bigint", day), filesystem.move
+
+    def fail_on_second_day(spark, source, path):
+        if "1970-01-03" in path:
+            raise OSError("lost")
+        move(spark, source, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(filesystem, "move", fail_on_second_day)
+        table.append(spark.range(4), "a/*")
+    for load, rows in [("a/*", 9), ("a/*", 9), ("other", 2), ("empty", 0)]:
+        table.append(spark.range(rows), load)
+    assert [table.read(load).count() for load in (None, "a/*", "empty", "never")] == [6, 4, 0, 0]
+    assert len(table.read_days("1970-01-02".__eq__).inputFiles()) == 2
+
+
+def test_the_extract_reads_only_recent_partitions(spark, odd_dir, tmp_path, capsys):
+    events, table = read_table(spark, odd_dir, "track_events"), event_table(spark, str(tmp_path))
+    maintenance.import_events(events, table)
+    training_extract(table.read(), NOW).explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-01-31", capsys.readouterr().out)
+
+    recent = recent_events(table, NOW - HISTORY)
+    assert len(recent.inputFiles()) < len(table.read().inputFiles())
+    assert training_extract(recent, NOW).count() == training_extract(events, NOW).count()
+
+
+def test_a_connector_gets_keyed_documents_with_fields(spark, tmp_path):
+    payloads = [{"track_id": "a", "popularity": 7, "novel": [1]}, {"popularity": [1]}]
+    documents = messages.stamped_documents(messages.ingest(messages_of(spark, payloads)))
+    store = DocumentConnector(
+        "json", ["msg_partition", "msg_offset"], schemas.INGESTED_FIELDS, {"path": str(tmp_path)}
+    )
+    for _ in range(2):
+        store.append(documents, "load")
+    first, second = spark.read.json(str(tmp_path)).distinct().orderBy("_id").collect()
+    assert (first._id, first.track_id, first.popularity, second._id) == ("0:0", "a", 7, "0:1")
+    assert json.loads(first.document)["novel"] == json.loads(second.document)["popularity"] == [1]
 
 
 def test_best_effort_does_not_hide_a_cancelled_write():
@@ -87,6 +130,17 @@ def test_published_messages_get_unique_growing_offsets(spark, tmp_path):
     assert {row.msg_key for row in rows} == {None}
 
 
+def test_event_ids_stay_unique_and_negative_however_many_tasks_publish(spark, tmp_path):
+    topic = FileTopic(spark, str(tmp_path), partitions=2)
+    topic.publish(spark.range(0, 40, numPartitions=20).select(F.lit(b"{}").alias("msg_value")))
+    assert topic.read().select("msg_partition").distinct().count() == 2
+
+    partitions, offsets = (2, 16_383, 16_384, 32_768, 65_538, -1), (7, 2**48 - 1, 2**48 + 7, -1)
+    others = small_table(spark, product(partitions, offsets), schemas.MESSAGE_POSITION)
+    ids = topic.read().select(others.columns).union(others).select(messages.event_id()).collect()
+    assert len(set(ids)) == 64 and max(ids) < (0,)
+
+
 def test_kafka_is_replayed_from_the_start_and_tailed_from_the_end(spark):
     session = MagicMock()
     batch, stream = (
@@ -115,19 +169,24 @@ def test_a_window_is_spread_over_at_most_the_wanted_files(spark, tmp_path):
     with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         raw.append(documents.repartition(6), "flush")
     files = data_files(tmp_path)
-    assert len(files) <= 2 and {path.parent.name for path in files} == {"arrival=2025-05-01T0000"}
+    assert len(files) <= 2 and {path.parent.name for path in files} == {"day=2025-05-01"}
     assert raw.read().count() == 99
 
 
-def test_a_backlog_is_archived_by_day(spark, odd_dir, tmp_path):
-    topic = read_table(spark, odd_dir, "topic_messages")
+def test_the_archive_has_one_layout_whether_flushed_at_once_or_bit_by_bit(spark, tmp_path):
+    arrival = F.lit(NOW) + (F.col("msg_offset") - 50) * timedelta(minutes=1)
+    topic = messages_of(spark, [{}] * 100).withColumn("logged_at", arrival)
     documents = messages.stamped_documents(messages.ingest(topic))
-    raw = RawArchive(spark, str(tmp_path), max_window_folders=3)
-    raw.append(documents, "flush")
-    lines = raw.read().collect()
-    assert len(lines) == documents.count()
-    for file_name, line in lines:
-        assert f"/arrival={json.loads(line)['ingestion_timestamp'][:10]}/" in file_name
+    layouts = []
+    for flushes in (1, 4):
+        raw = RawArchive(spark, f"{tmp_path}/{flushes}")
+        for flush in range(flushes):
+            raw.append(documents.where(F.col("msg_offset") % flushes == flush), f"flush-{flush}")
+        lines = raw.read().collect()
+        layouts.append(sorted((Path(name.split(raw.path)[1]).parent, line) for name, line in lines))
+    assert layouts[0] == layouts[1] and len(layouts[0]) == 100
+    for folder, line in layouts[0]:
+        assert str(folder) == f"/day={json.loads(line)['ingestion_timestamp'][:10]}"
 
 
 def test_restoring_from_files_sets_a_cut_line_aside_and_doubles_nothing(spark, tmp_path):
@@ -169,9 +228,9 @@ def test_compaction_changes_no_line_and_a_rerun_replaces_only_its_days(spark, od
     )
     assert archive.compact(one_day, daily).count() == 1
     assert len(set(daily.current_folders()) - set(before)) == 1
-    assert sorted(daily.read().select("line_text").collect()) == sorted(
-        lines.select("line_text").collect()
-    )
+    given = sorted(lines.select("line_text").collect())
+    for read in (daily.read(), read_lines(spark, daily.path), read_numbered_lines(spark, daily.path)):
+        assert sorted(read.select("line_text").collect()) == given
 
 
 def test_a_large_day_is_compacted_into_more_files(spark, tmp_path):
@@ -186,7 +245,7 @@ def test_a_large_day_is_compacted_into_more_files(spark, tmp_path):
 
 
 def test_a_second_backfill_adds_nothing(spark, odd_dir, tmp_path):
-    table = AppendTable(spark, f"{tmp_path}/events", schemas.STORED_EVENTS)
+    table = event_table(spark, f"{tmp_path}/events")
     events, topic = (
         read_table(spark, odd_dir, name) for name in ("track_events", "topic_messages")
     )
@@ -224,9 +283,14 @@ def test_the_rollup_writes_only_the_days_that_a_load_touches(spark, odd_dir, tmp
 def test_warehouse_tables_can_be_queried_by_name(spark, odd_dir, tmp_path):
     predictions = read_table(spark, odd_dir, "prediction_log")
     warehouse = Warehouse(spark, "music", str(tmp_path))
-    for _ in range(2):
+    for load in ("first", "second", "second"):
         warehouse.create()
-        warehouse.append({"flat_predictions": flat_predictions(predictions)})
+        warehouse.append(FLAT_PREDICTIONS, predictions, load)
+        assert not warehouse.table(FLAT_PREDICTIONS).isEmpty()
     warehouse.expose()
     high = spark.sql("SELECT * FROM flat_predictions WHERE popularity_level = 'Alta'")
     assert high.count() == 2 * predictions.where("prediction = 'high'").count()
+
+    from_another_catalog = Warehouse(spark, "music_again", str(tmp_path))
+    from_another_catalog.create()
+    assert from_another_catalog.table(FLAT_PREDICTIONS).count() == 2 * predictions.count()

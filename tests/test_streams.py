@@ -74,7 +74,7 @@ def test_ingestion_loses_and_doubles_nothing_in_any_output(spark, tmp_path, capl
     )
 
     events = outputs.events.read()
-    assert_matches_sql(events.drop("event_id"), tmp_path, ingestion_sql.INGESTED_EVENTS)
+    assert_matches_sql(events.drop("event_id", "day"), tmp_path, ingestion_sql.INGESTED_EVENTS)
     assert events.select("event_id").distinct().count() == events.count()
     objects = f"WITH {MESSAGES} SELECT msg_partition, msg_offset FROM conformed"
     assert_matches_sql(outputs.documents.read().drop("document"), tmp_path, objects)
@@ -132,8 +132,8 @@ def test_a_running_stream_flushes_only_new_records_on_its_timer(spark, tmp_path)
         query.processAllAvailable()
     finally:
         query.stop()
-    per_file = outputs.archive.read().groupBy("file_name").count().orderBy("file_name")
-    assert [row["count"] for row in per_file.collect()] == [2, 1]
+    per_file = outputs.archive.read().groupBy("file_name").count()
+    assert sorted(row["count"] for row in per_file.collect()) == [1, 2]
 
 
 def test_a_live_consumer_skips_the_backlog_once_and_uses_the_wall_clock(spark, tmp_path):

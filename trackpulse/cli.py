@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 
 from trackpulse import queries
 from trackpulse.functions.times import run_id_at
-from trackpulse.model import training
+from trackpulse.model import experiments, predictions, training
+from trackpulse.model.dataset import Dataset
 from trackpulse.model.encoding import REQUEST_FLAGS
+from trackpulse.model.extract import HISTORY, training_extract
 from trackpulse.model.forest import MAX_DEPTH, TREE_COUNT
 from trackpulse.model.registry import Registry
 from trackpulse.plans import archive, feeds, maintenance, replay
-from trackpulse.plans.warehouse import Warehouse
+from trackpulse.plans.events import event_table, recent_events
+from trackpulse.plans.warehouse import FLAT_PREDICTIONS, RUN_METRICS, TYPED_EVENTS, Warehouse
 from trackpulse.session import build_session
-from trackpulse.sources import schemas
+from trackpulse.sources import filesystem, schemas
 from trackpulse.sources.archives import (
+    FILES_PER_WINDOW,
     DailyArchive,
     JsonExport,
     RawArchive,
@@ -33,7 +37,7 @@ from trackpulse.sources.archives import (
     read_numbered_lines,
 )
 from trackpulse.sources.inputs import read_files, stream_files, stream_table
-from trackpulse.sources.tables import AppendTable, ConnectorSink, Sink
+from trackpulse.sources.tables import AppendTable, DocumentConnector, Sink
 from trackpulse.sources.topics import ConsumerGroup, open_topic
 from trackpulse.streaming.breakouts import Breakouts
 from trackpulse.streaming.ingest import IngestOutputs, start_ingestion, start_live_ingestion
@@ -73,31 +77,46 @@ _SUMMARIES = {"tracks": maintenance.TrackCatalog, "days": maintenance.DailyRollu
 _OPTIONS = {
     **{name: {"required": True, "help": text} for name, text in _LOCATIONS.items()},
     "cycles": {"type": int, "help": "stop after this many cycles"},
-    "database": {"required": True, "help": "name of the warehouse's database"},
+    "database": {"default": "trackpulse", "help": "name of the warehouse's database"},
     "depth": {"type": int, "default": MAX_DEPTH, "help": "greatest depth of a tree"},
     "document-option": {"action": "append", "default": [], "help": "KEY=VALUE for the connector"},
+    "files-per-window": {
+        "type": int,
+        "default": FILES_PER_WINDOW,
+        "help": "how many tasks may write one minute of the raw archive",
+    },
     "force": {"help": "'true' trains whatever the accuracy"},
     "group": {"help": "join at the latest offsets under this name, and stamp by the wall clock"},
+    "input": {"required": True, "help": "table of the events or requests to score"},
+    "kind": {"choices": ["events", "requests"], "default": "events", "help": "what the input holds"},
     "live-table": {"required": True, "choices": list(_LIVE_TABLES)},
     "load": {"help": "name under which a cut-short run can be repeated; default: the time"},
     "max-records": {"type": int, "help": "stop after this many messages"},
     "max-rows": {"type": int, "help": "learn only from this many of the newest rows"},
+    "model": {"help": "folder of a model saved elsewhere, to take in under this version first"},
     "name": {"required": True, "help": "one of the names that 'list' prints"},
     "now": {"type": datetime.fromisoformat, "help": "ISO time in UTC; default: the wall clock"},
     "once": {"action": "store_true", "help": "stop when caught up"},
     "pause": {"type": float, "default": 60, "help": "seconds between cycles"},
-    "request-features": {"action": "store_true", "help": "fit a model that can answer requests"},
+    "prediction-documents": {"help": "like --documents of 'ingest'; default: JSON in the output"},
+    "request-features": {"action": "store_true", "help": "fix the features to those of requests"},
     "run-id": {"help": "default: the time"},
     "save": {"help": "write the result as Parquet to this new folder instead of showing it"},
+    "state-partitions": {"type": int, "help": "fixed by a stream's first start"},
     "summary": {"required": True, "choices": list(_SUMMARIES)},
     "threshold": {"type": float, "default": training.RETRAIN_BELOW, "help": "least accuracy"},
     "trees": {"type": int, "default": TREE_COUNT, "help": "size of the forest"},
     "version": {"required": True, "help": "id of the run whose model is meant"},
     "wall-clock": {"action": "store_true", "help": "stamp on ingestion, not with the logged time"},
+    "warehouse": {"help": "also load the dashboards' tables, which lie in this folder"},
 }
 _RECIPE = ("trees", "depth", "max-rows", "request-features")
-_STREAM = ("progress", "once")
+_STREAM = ("progress", "once", "state-partitions")
 _DOCUMENTS = ("documents", "document-option")
+_ARCHIVE = ("archive", "files-per-window")
+_WAREHOUSE = ("warehouse", "database")
+_SCORING = ("requests", "output", "prediction-documents", "document-option", *_WAREHOUSE)
+_ALIASES = {"prediction-documents": ["--documents"]}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -108,7 +127,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (run, options) in _JOBS.items():
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options:
-            job.add_argument(f"--{option}", **_OPTIONS[option])
+            job.add_argument(f"--{option}", *_ALIASES.get(option, ()), **_OPTIONS[option])
     args = parser.parse_args(argv)
 
     if args.job == "list":
@@ -153,10 +172,11 @@ def _ingest(spark: SparkSession, args: Args) -> None:
     """Stream the topic into the event table, the document store and the raw archive."""
     topic = open_topic(spark, args.topic)
     outputs = IngestOutputs(
-        events=AppendTable(spark, args.events, schemas.STORED_EVENTS),
-        documents=_document_store(spark, args),
-        archive=RawArchive(spark, args.archive),
+        events=event_table(spark, args.events),
+        documents=_message_store(spark, args, schemas.INGESTED_FIELDS),
+        archive=RawArchive(spark, args.archive, args.files_per_window),
         quarantine=AppendTable(spark, args.quarantine, schemas.REJECTED_MESSAGES),
+        warehouse=_warehouse_table(spark, args, TYPED_EVENTS),
     )
     if args.group:
         stream = start_live_ingestion(
@@ -171,13 +191,16 @@ def _ingest(spark: SparkSession, args: Args) -> None:
 def _replay(spark: SparkSession, args: Args) -> None:
     """Replay the whole topic into the document store and JSON files."""
     messages, files = open_topic(spark, args.topic).read(), JsonExport(spark, args.files)
-    replay.replay(messages, _document_store(spark, args), files, _load(args), args.max_records)
+    store = _message_store(spark, args, schemas.REPLAYED_FIELDS)
+    replay.replay(messages, store, files, _load(args), args.max_records)
 
 
 def _backfill(spark: SparkSession, args: Args) -> None:
     """Add the topic's events that the event table lacks."""
-    table = AppendTable(spark, args.events, schemas.STORED_EVENTS)
-    added = maintenance.backfill(open_topic(spark, args.topic).read(), table, _load(args))
+    messages, load = open_topic(spark, args.topic).read(), _load(args)
+    added = maintenance.backfill(messages, event_table(spark, args.events), load)
+    if flat := _warehouse_table(spark, args, TYPED_EVENTS):
+        flat.append(added, load)
     print(f"{added.count()} events added")
 
 
@@ -216,14 +239,14 @@ def _follow(spark: SparkSession, args: Args) -> None:
 
 def _train(spark: SparkSession, args: Args) -> None:
     """Train and evaluate a model, and promote it if it passes the gate."""
-    events, now = _input(spark, args.events, "track_events"), _now(args)
+    events, now = _training_events(spark, args), _now(args)
     run_id = args.run_id or run_id_at(now)
-    print(training.run_training(events, Registry(spark, args.registry), run_id, now, _recipe(args)))
+    print(training.run_training(events, _registry(spark, args), run_id, now, _recipe(args)))
 
 
 def _retrain(spark: SparkSession, args: Args) -> None:
     """Start a training run if the newest accuracy is too low, or if forced."""
-    events, registry = _input(spark, args.events, "track_events"), Registry(spark, args.registry)
+    events, registry = _training_events(spark, args), _registry(spark, args)
     print(
         training.check_and_retrain(
             events, registry, _now(args), args.threshold, args.force, _recipe(args)
@@ -231,21 +254,61 @@ def _retrain(spark: SparkSession, args: Args) -> None:
     )
 
 
+def _tune(spark: SparkSession, args: Args) -> None:
+    """Cross-validate sizes of the forest, and register the best as a version to deploy."""
+    registry = Registry(spark, args.registry)
+    extract = training_extract(_training_events(spark, args), _now(args))
+    data = Dataset.prepare(extract, registry.fixed_flags())
+    with filesystem.staged(spark, registry.model_folder(args.version)) as draft:
+        experiments.cross_validate(data, draft).show()
+
+
 def _deploy(spark: SparkSession, args: Args) -> None:
     """Give a saved model all traffic, whatever the gate said."""
-    Registry(spark, args.registry).deploy(args.version, _now(args))
+    registry = Registry(spark, args.registry)
+    if args.model:
+        registry.take_in(args.model, args.version)
+    registry.deploy(args.version, _now(args))
 
 
 def _score(spark: SparkSession, args: Args) -> None:
     """Answer a stream of requests with the serving model."""
-    scorer = RequestScorer(Registry(spark, args.registry), args.output)
+    scorer = RequestScorer(
+        Registry(spark, args.registry),
+        args.output,
+        _prediction_store(spark, args),
+        _warehouse_table(spark, args, FLAT_PREDICTIONS),
+    )
     requests = stream_files(spark, args.requests, schemas.INPUT_TABLES["scoring_requests"])
     scorer.follow(requests, _schedule(args)).awaitTermination()
 
 
+def _score_table(spark: SparkSession, args: Args) -> None:
+    """Score a whole table of events or requests with the serving model."""
+    registry = Registry(spark, args.registry)
+    version = registry.serving_version()
+    model = registry.model(version).reload()
+    if args.kind == "events":
+        scored = predictions.score_events(_input(spark, args.input, "track_events"), model)
+        table = AppendTable(spark, args.output, predictions.SCORED_EVENTS)
+    else:
+        requests = _input(spark, args.input, "scoring_requests")
+        scored = predictions.score_requests(requests, model, version)
+        table = predictions.prediction_table(spark, args.output)
+    table.append(scored, _load(args))
+
+
 def _serve(spark: SparkSession, args: Args) -> None:
     """Ingest, check, retrain, promote and score in a loop."""
-    loop = ServingLoop(spark, args.output, _recipe(args))
+    loop = ServingLoop(
+        spark,
+        args.output,
+        _recipe(args),
+        _prediction_store(spark, args),
+        _warehouse(spark, args),
+        args.state_partitions,
+        args.files_per_window,
+    )
     for cycle in itertools.islice(itertools.count(), args.cycles):
         if cycle:
             time.sleep(args.pause)
@@ -261,11 +324,48 @@ def _input(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_files(spark, path, schemas.INPUT_TABLES[table])
 
 
-def _document_store(spark: SparkSession, args: Args) -> Sink:
-    if args.documents.startswith("connector:"):
-        options = dict(option.split("=", 1) for option in args.document_option)
-        return ConnectorSink(args.documents.removeprefix("connector:"), options)
-    return AppendTable(spark, args.documents, schemas.DOCUMENTS)
+def _training_events(spark: SparkSession, args: Args) -> DataFrame:
+    """The recent partitions of a table that 'ingest' wrote, or else any Parquet table of events."""
+    if any(name.startswith("day=") for name in filesystem.subfolders(spark, args.events)):
+        return recent_events(event_table(spark, args.events), _now(args) - HISTORY)
+    return _input(spark, args.events, "track_events")
+
+
+def _registry(spark: SparkSession, args: Args) -> Registry:
+    return Registry(spark, args.registry, warehouse=_warehouse_table(spark, args, RUN_METRICS))
+
+
+def _warehouse(spark: SparkSession, args: Args) -> Warehouse | None:
+    if not args.warehouse:
+        return None
+    warehouse = Warehouse(spark, args.database, args.warehouse)
+    warehouse.create()
+    return warehouse
+
+
+def _warehouse_table(spark: SparkSession, args: Args, name: str) -> Sink | None:
+    warehouse = _warehouse(spark, args)
+    return warehouse and warehouse.sink(name)
+
+
+def _message_store(spark: SparkSession, args: Args, fields: str) -> Sink:
+    key = schemas.column_names(schemas.MESSAGE_POSITION)
+    connector = _connector(args.documents, args, key, fields)
+    return connector or AppendTable(spark, args.documents, schemas.DOCUMENTS)
+
+
+def _prediction_store(spark: SparkSession, args: Args) -> Sink | None:
+    if not (location := args.prediction_documents):
+        return None
+    connector = _connector(location, args, ["prediction_id"], schemas.PREDICTIONS)
+    return connector or JsonExport(spark, location)
+
+
+def _connector(location: str, args: Args, key: list[str], fields: str) -> Sink | None:
+    if not location.startswith("connector:"):
+        return None
+    options = dict(option.split("=", 1) for option in args.document_option)
+    return DocumentConnector(location.removeprefix("connector:"), key, fields, options)
 
 
 def _recipe(args: Args) -> training.Recipe:
@@ -276,7 +376,9 @@ def _recipe(args: Args) -> training.Recipe:
 
 
 def _schedule(args: Args) -> Schedule:
-    return Schedule(args.progress, until_caught_up=args.once)
+    return Schedule(
+        args.progress, until_caught_up=args.once, state_partitions=args.state_partitions
+    )
 
 
 def _now(args: Args) -> datetime:
@@ -292,18 +394,28 @@ _JOBS = {
     "publish": (_publish, ("responses", "lookups", "topic")),
     "ingest": (
         _ingest,
-        ("topic", "events", *_DOCUMENTS, "archive", "quarantine", "group", "wall-clock", *_STREAM),
+        ("topic", "group", "wall-clock", *_STREAM)
+        + ("events", *_DOCUMENTS, *_ARCHIVE, "quarantine", *_WAREHOUSE),
     ),
     "replay": (_replay, ("topic", *_DOCUMENTS, "files", "max-records", "load")),
-    "backfill": (_backfill, ("topic", "events", "load")),
+    "backfill": (_backfill, ("topic", "events", "load", *_WAREHOUSE)),
     "restore": (_restore, ("archive", "output", "quarantine", "load")),
     "compact": (_compact, ("archive", "output")),
     "create-tables": (_create_tables, ("database", "output")),
     "merge": (_merge, ("summary", "events", "output", "load")),
     "follow": (_follow, ("live-table", "data", "output", *_STREAM)),
-    "train": (_train, ("events", "registry", "run-id", "now", *_RECIPE)),
-    "retrain": (_retrain, ("events", "registry", "threshold", "force", "now", *_RECIPE)),
-    "deploy": (_deploy, ("registry", "version", "now")),
-    "score": (_score, ("requests", "registry", "output", *_STREAM)),
-    "serve": (_serve, ("topic", "calls", "requests", "output", "cycles", "pause", *_RECIPE)),
+    "train": (_train, ("events", "registry", "run-id", "now", *_RECIPE, *_WAREHOUSE)),
+    "retrain": (
+        _retrain,
+        ("events", "registry", "threshold", "force", "now", *_RECIPE, *_WAREHOUSE),
+    ),
+    "tune": (_tune, ("events", "registry", "version", "now")),
+    "deploy": (_deploy, ("registry", "version", "model", "now")),
+    "score": (_score, ("registry", *_SCORING, *_STREAM)),
+    "score-table": (_score_table, ("input", "kind", "registry", "output", "load")),
+    "serve": (
+        _serve,
+        ("topic", "calls", *_SCORING, *_RECIPE)
+        + ("cycles", "pause", "state-partitions", "files-per-window"),
+    ),
 }

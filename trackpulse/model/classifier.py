@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.levels import LEVELS
-from trackpulse.model.encoding import Encoding, input_grid
-from trackpulse.model.extract import INPUTS, merge_cells
-from trackpulse.model.forest import forest, load_forest
-from trackpulse.operators.joins import MAX_BROADCAST_ROWS
-from trackpulse.session import cached, materialize, run_concurrently
+from trackpulse.model.encoding import VECTOR_KEY, Encoding, in_every_hour
+from trackpulse.model.forest import examples_per_cell, forest, load_forest
+from trackpulse.operators.joins import MAX_BROADCAST_ROWS, salted_join
+from trackpulse.session import cached, run_concurrently
 from trackpulse.sources import filesystem
 
-_VECTORS_PER_TASK = 300
+_VECTORS_PER_TASK = 150
 _MAX_FITTING_TASKS = 64
-_ANSWERS = "vector_id bigint, predicted_class int, probabilities array<double>"
+_ANSWERS = (
+    "hour_of_day int, event_type_flag int, country_flag int, predicted_class int, "
+    "probabilities array<double>"
+)
 
 
 def three_class_label() -> Column:
@@ -34,11 +36,11 @@ class PopularityModel:
     """Predicts a popularity class from ``hour_of_day``, ``event_type`` and ``country``."""
 
     def __init__(
-        self, spark: SparkSession, encoding: Encoding, classifier: ProbabilisticClassificationModel
+        self, encoding: Encoding, classifier: ProbabilisticClassificationModel, cells: DataFrame
     ) -> None:
-        self.spark = spark
         self.encoding = encoding
         self.classifier = classifier
+        self._cells = cells
 
     @staticmethod
     def fit(
@@ -46,67 +48,77 @@ class PopularityModel:
     ) -> PopularityModel:
         """Fit ``estimator``, by default the forest, with each cell weighing as much as its rows."""
         estimator = estimator or forest()
-        flags = encoding.flags
+        vectors = 24 * math.prod(len(values) + 1 for values in encoding.flags.by_input().values())
         # A fixed layout keeps the result the same on any cluster.
-        tasks = min(math.ceil(flags.vector_count / _VECTORS_PER_TASK), _MAX_FITTING_TASKS)
-        examples = (
-            merge_cells(flags.blank_unflagged(cells).repartition(tasks, *INPUTS))
-            .sortWithinPartitions(*INPUTS, "label")
-            .select(encoding.vector().alias("features"), three_class_label(), "row_count")
+        tasks = min(math.ceil(vectors / _VECTORS_PER_TASK), _MAX_FITTING_TASKS)
+        merged = (
+            encoding.flags.indexed(cells)
+            .repartition(tasks, *VECTOR_KEY)
+            .groupBy(*VECTOR_KEY, "label")
+            .agg(F.sum("row_count").alias("row_count"))
+            .sortWithinPartitions(*VECTOR_KEY, "label")
         )
+        parts = F.least("row_count", F.lit(examples_per_cell(estimator))).cast("int")
+        weight = F.explode(F.array_repeat(F.col("row_count") / parts, parts)).alias("weight")
+        examples = encoding.with_features(merged).select("features", three_class_label(), weight)
         with cached(examples):
-            classifier = estimator.fit(examples, {estimator.weightCol: "row_count"})
-        return PopularityModel(cells.sparkSession, encoding, classifier)
+            classifier = estimator.fit(examples, {estimator.weightCol: "weight"})
+        return PopularityModel(encoding, classifier, cells)
 
     def save(self, folder: str) -> SavedModel:
-        """Write the classifier, its encoding and its ``answers`` into a new folder."""
-        filesystem.write_json(self.spark, f"{folder}/encoding.json", asdict(self.encoding))
-        writes = [lambda: self.classifier.save(f"{folder}/classifier")]
-        if self.encoding.flags.vector_count <= MAX_BROADCAST_ROWS:
-            writes.append(lambda: self._tabulate().write.parquet(f"{folder}/answers"))
-        run_concurrently(self.spark, writes)
-        return SavedModel(self.spark, folder)
+        """Write the classifier and its encoding into a new folder.
+
+        With them go its answers for every hour of each event type and country it saw together.
+        """
+        spark = self._cells.sparkSession
+        filesystem.write_json(spark, f"{folder}/encoding.json", asdict(self.encoding))
+        seen = self.encoding.flags.indexed(self._cells).select(*VECTOR_KEY[1:]).distinct()
+        answers = self._classified(in_every_hour(seen))
+        run_concurrently(
+            spark,
+            [
+                lambda: self.classifier.save(f"{folder}/classifier"),
+                lambda: answers.write.parquet(f"{folder}/answers"),
+            ],
+        )
+        return SavedModel(spark, folder)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_class`` and ``probabilities`` by running the classifier on each row."""
-        answered = self.classifier.transform(rows.withColumn("features", self.encoding.vector()))
-        return answered.select(
-            *rows.columns,
-            F.col("prediction").cast("int").alias("predicted_class"),
-            vector_to_array(F.col("probability")).alias("probabilities"),
-        )
+        return self._classified(self.encoding.flags.indexed(rows)).drop(*VECTOR_KEY[1:])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """What ``predict`` gives, for large tables and streams.
+        """What ``predict`` gives, for large tables. ``rows`` is read more than once.
 
-        The encoding admits only so many different vectors. If they are few enough to broadcast,
-        the classifier answers each once and rows look their answer up, without walking any tree.
+        Each different vector is answered once, and rows look their answer up without walking a tree.
         """
-        flags = self.encoding.flags
-        if flags.vector_count > MAX_BROADCAST_ROWS:
-            return self.predict(rows)
-        numbered = rows.withColumn("vector_id", flags.vector_id())
-        return numbered.join(F.broadcast(self.answers), "vector_id", "left").drop("vector_id")
+        indexed = self.encoding.flags.indexed(rows)
+        answers, count = self._answers(indexed.select(*VECTOR_KEY).distinct())
+        if count <= MAX_BROADCAST_ROWS:
+            scored = indexed.join(F.broadcast(answers), VECTOR_KEY)
+        else:
+            scored = salted_join(indexed, answers, VECTOR_KEY)
+        return scored.select(*rows.columns, "predicted_class", "probabilities")
 
     def confusion(self, cells: DataFrame, *by: str) -> DataFrame:
         """The confusion counts of the rows that ``cells`` counts."""
         answered = self.predict(cells).groupBy(*by, "label", "predicted_class")
         return answered.agg(F.sum("row_count").alias("pair_count"))
 
-    @cached_property
-    def answers(self) -> DataFrame:
-        """The classifier's answer to every vector that the encoding admits."""
-        return materialize(self._tabulate())
+    def _answers(self, vectors: DataFrame) -> tuple[DataFrame, int]:
+        return self._classified(vectors), vectors.count()
 
-    def _tabulate(self) -> DataFrame:
-        flags = self.encoding.flags
-        grid = input_grid(self.spark, [None, *flags.event_types], [None, *flags.countries])
-        vector_id = flags.vector_id().alias("vector_id")
-        return self.predict(grid).select(vector_id, "predicted_class", "probabilities")
+    def _classified(self, indexed: DataFrame) -> DataFrame:
+        answered = self.classifier.transform(self.encoding.with_features(indexed))
+        return answered.select(
+            *indexed.columns,
+            F.col("prediction").cast("int").alias("predicted_class"),
+            vector_to_array(F.col("probability")).alias("probabilities"),
+        )
 
 
 class SavedModel(PopularityModel):
-    """A forest read from its folder. Scoring needs only its answers, so trees load on demand."""
+    """A forest read from its folder. Its trees are loaded only when the saved answers fall short."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -123,11 +135,21 @@ class SavedModel(PopularityModel):
         """What the forest answered before it was saved."""
         return self.spark.read.schema(_ANSWERS).parquet(f"{self.folder}/answers")
 
-    def reload(self) -> PopularityModel:
-        """A model that answers from the saved trees, once they are seen to predict as before."""
-        model = PopularityModel(self.spark, self.encoding, self.classifier)
-        if self.encoding.flags.vector_count <= MAX_BROADCAST_ROWS:
-            same = ["vector_id", "predicted_class"]
-            if not model.answers.join(self.answers, same, "left_anti").isEmpty():
-                raise RuntimeError(f"The trees in {self.folder} do not predict as when fitted.")
-        return model
+    def save(self, folder: str) -> SavedModel:
+        """Copy the model into a new folder."""
+        filesystem.copy(self.spark, self.folder, folder)
+        return SavedModel(self.spark, folder)
+
+    def reload(self) -> SavedModel:
+        """This model, once its trees are loaded and seen to give every saved answer again."""
+        again = self._classified(self.answers.select(*VECTOR_KEY))
+        if not again.join(self.answers, [*VECTOR_KEY, "predicted_class"], "left_anti").isEmpty():
+            raise RuntimeError(f"The trees in {self.folder} do not predict as when fitted.")
+        return self
+
+    def _answers(self, vectors: DataFrame) -> tuple[DataFrame, int]:
+        if "classifier" in vars(self):
+            return super()._answers(vectors)
+        known = vectors.join(self.answers, VECTOR_KEY, "left")
+        count, answered = known.agg(F.count("*"), F.count("predicted_class")).first()
+        return known if answered == count else self._classified(vectors), count

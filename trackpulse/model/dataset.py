@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.levels import LEVELS
-from trackpulse.model.encoding import Encoding, Flags, input_frequencies
+from trackpulse.model.encoding import Encoding, Flags, hour_counts, input_frequencies
 from trackpulse.model.extract import INPUTS, count_cells
 from trackpulse.operators.splitting import stratified_split
 from trackpulse.session import materialize, run_concurrently
@@ -59,15 +59,15 @@ class Dataset:
             raise ValueError(_EMPTY_EXTRACT)
         rows = stratified_split(narrow, "label", "event_id", TEST_SHARE, SEED)
         cells = materialize(count_cells(rows, "split", *keep))
-        overall, train = run_concurrently(
+        overall, train_hours = run_concurrently(
             extract.sparkSession,
             [
-                lambda: input_frequencies(cells),
-                lambda: input_frequencies(cells.where("split = 'train'")),
+                lambda: input_frequencies(cells, ["hour_of_day"] if flags else INPUTS),
+                lambda: hour_counts(cells.where("split = 'train'")),
             ],
         )
-        encoding = Encoding.fit(flags or Flags.for_values(overall), train["hour_of_day"])
-        n_train = _row_count(train)
+        encoding = Encoding.fit(flags or Flags.for_values(overall), train_hours)
+        n_train = sum(train_hours.values())
         return cls(rows, cells, overall, encoding, n_train, _row_count(overall) - n_train)
 
     @property
@@ -82,7 +82,7 @@ class Dataset:
 
     def save(self, folder: str, run_id: str) -> None:
         """Write both sets, and metadata that includes the encoding, into ``folder``."""
-        sets = self.rows.select(
+        sets = self.encoding.flags.indexed(self.rows).select(
             "event_id",
             "label",
             "hour_of_day",
@@ -125,9 +125,8 @@ def _metadata(run_id: str, frequencies: Mapping[str, Mapping], flags: Flags) ->
         "n_samples": rows - math.ceil(rows * TEST_SHARE),
         "n_features": len(flags.feature_names),
         "feature_columns": flags.feature_names,
-        "base_event_type": min(
-            set(frequencies["event_type"]) - set(flags.event_types), default=None
-        ),
-        "base_country": min(set(frequencies["country"]) - set(flags.countries), default=None),
+        # With fixed flags, all other categories are the base together.
+        "base_event_type": min(frequencies.get("event_type", ()), default=None),
+        "base_country": min(frequencies.get("country", ()), default=None),
         "target_classes": list(LEVELS),
     }

@@ -6,15 +6,17 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.levels import COUNTRY_PREFIX, FLAGGED_COUNTRIES
 from trackpulse.model.extract import INPUTS
 from trackpulse.plans.events import SEARCH_RESULT
+from trackpulse.sources.inputs import small_table
 
-MAX_INPUT_VALUES = 5_000
+# The columns of ``Flags.indexed`` that decide a row's feature vector.
+VECTOR_KEY = ["hour_of_day", "event_type_flag", "country_flag"]
 
 
 @dataclass(frozen=True)
@@ -38,32 +40,29 @@ class Flags:
             *[COUNTRY_PREFIX + code for code in self.countries],
         ]
 
-    def values(self) -> Column:
-        """A row's flags as an array of 0 and 1."""
-        tests = [F.col("event_type").eqNullSafe(name) for name in self.event_types]
-        tests += [F.col("country").eqNullSafe(code) for code in self.countries]
-        return F.array(*tests).cast("array<int>")
-
-    def blank_unflagged(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with null for every category that sets no flag, as all those look alike."""
-        for name, values in self._by_input().items():
-            rows = rows.withColumn(name, F.when(F.col(name).isin(list(values)), F.col(name)))
+    def indexed(self, rows: DataFrame) -> DataFrame:
+        """Add ``event_type_flag`` and ``country_flag``: which flag is set, or one past the last."""
+        for name, values in self.by_input().items():
+            places = small_table(rows.sparkSession, enumerate(values), "place int, flagged string")
+            rows = (
+                rows.join(places, F.col(name) == F.col("flagged"), "left")
+                .withColumn(f"{name}_flag", F.coalesce("place", F.lit(len(values))))
+                .drop("place", "flagged")
+            )
         return rows
 
-    @property
-    def vector_count(self) -> int:
-        """How many different feature vectors there can be."""
-        return 24 * (len(self.event_types) + 1) * (len(self.countries) + 1)
-
-    def vector_id(self) -> Column:
-        """A number below ``vector_count`` that stands for a row's feature vector."""
-        number = F.col("hour_of_day").cast("bigint")
-        for name, values in self._by_input().items():
-            flag = F.coalesce(F.array_position(_text_array(values), F.col(name)), F.lit(0))
-            number = number * (len(values) + 1) + flag
-        return number
-
-    def _by_input(self) -> dict[str, Sequence[str]]:
+    def values(self) -> Column:
+        """The flags of an ``indexed`` row as an array of 0 and 1."""
+
+        def one_hot(place: Column, size: int) -> Column:
+            zeros = F.array_repeat(F.lit(0), size)
+            return F.slice(F.array_insert(zeros, place + 1, F.lit(1)), 1, size)
+
+        sizes = {name: len(values) for name, values in self.by_input().items()}
+        return F.concat(*[one_hot(F.col(f"{name}_flag"), size) for name, size in sizes.items()])
+
+    def by_input(self) -> dict[str, Sequence[str]]:
+        """The flagged values under the name of their column."""
         return {"event_type": self.event_types, "country": self.countries}
 
 
@@ -98,36 +97,42 @@ class Encoding:
         """A row's hour as a z-score."""
         return (F.col("hour_of_day") - self.hour_mean) / self.hour_deviation
 
-    def vector(self) -> Column:
-        """A row's feature vector."""
-        flags = self.flags.values().cast("array<double>")
-        return array_to_vector(F.concat(F.array(self.hour_scaled()), flags))
+    def with_features(self, indexed: DataFrame) -> DataFrame:
+        """Add ``features`` to rows with a ``VECTOR_KEY``. With many flags the vectors are sparse."""
+        sizes = {name: len(values) + 1 for name, values in self.flags.by_input().items() if values}
+        places, hot = ([f"{name}_{part}" for name in sizes] for part in ("place", "hot"))
+        rows = indexed.withColumn("hour_scaled", self.hour_scaled())
+        for place, (name, size) in zip(places, sizes.items()):
+            # With their number declared, MLlib need not look for the categories in the data.
+            declared = {"ml_attr": {"type": "nominal", "num_vals": size}}
+            rows = rows.select("*", F.col(f"{name}_flag").alias(place, metadata=declared))
+        if sizes:
+            rows = OneHotEncoder(inputCols=places, outputCols=hot).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=["hour_scaled", *hot], outputCol="features")
+        return assembler.transform(rows).select(*indexed.columns, "features")
+
 
+def input_frequencies(cells: DataFrame, inputs: Sequence[str] = INPUTS) -> dict[str, dict]:
+    """For each of ``inputs``, the number of rows that have each of its values."""
+    counts = cells.groupingSets([[name] for name in inputs], *inputs).agg(F.sum("row_count"))
+    rows = counts.collect()
+    return {name: {row[name]: row[-1] for row in rows if row[name] is not None} for name in inputs}
 
-def input_frequencies(cells: DataFrame) -> dict[str, dict]:
-    """Per input, the number of rows that have each of its values.
 
-    Raises ``ValueError`` beyond ``MAX_INPUT_VALUES`` values, which one flag each cannot serve.
-    """
-    counts = cells.groupingSets([[name] for name in INPUTS], *INPUTS).agg(F.sum("row_count"))
-    rows = counts.limit(MAX_INPUT_VALUES + 1).collect()
-    if len(rows) > MAX_INPUT_VALUES:
-        raise ValueError(f"The events hold over {MAX_INPUT_VALUES} event types and countries.")
-    return {name: {row[name]: row[-1] for row in rows if row[name] is not None} for name in INPUTS}
+def hour_counts(cells: DataFrame) -> dict[int, int]:
+    """The number of rows in each hour of the day."""
+    return input_frequencies(cells, ["hour_of_day"])["hour_of_day"]
 
 
 def input_grid(
-    spark: SparkSession, event_types: Sequence[str | None], countries: Sequence[str | None]
+    spark: SparkSession, event_types: Sequence[str], countries: Sequence[str]
 ) -> DataFrame:
     """Every combination of the 24 hours, ``event_types`` and ``countries``."""
-    tasks = min(24, math.ceil(len(event_types) * len(countries) / 500))
-    return (
-        spark.range(0, 24, numPartitions=max(tasks, 1))
-        .select(F.col("id").cast("int").alias("hour_of_day"))
-        .withColumn("event_type", F.explode(_text_array(event_types)))
-        .withColumn("country", F.explode(_text_array(countries)))
-    )
+    lists = small_table(spark, [(event_types, countries)], "types array<string>, codes array<string>")
+    by_type = lists.select(F.explode("types").alias("event_type"), "codes").hint("rebalance")
+    return in_every_hour(by_type.select("event_type", F.explode("codes").alias("country")))
 
 
-def _text_array(values: Sequence[str | None]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+def in_every_hour(rows: DataFrame) -> DataFrame:
+    """Each row with each ``hour_of_day``."""
+    return rows.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))

@@ -22,9 +22,13 @@ INPUTS = ("hour_of_day", "event_type", "country")
 def training_extract(events: DataFrame, now: datetime, history: timedelta = HISTORY) -> DataFrame:
     """Complete events ingested since ``history`` before ``now``.
 
-    Adds ``ingested_at``, ``hour_of_day`` and ``label``.
+    Adds ``ingested_at``, ``hour_of_day`` and ``label``. Of a table that is partitioned by the
+    ``day`` of ingestion, older partitions are not read.
     """
-    for requirement in _requirements(as_utc(now) - history).values():
+    since = as_utc(now) - history
+    if "day" in events.columns:
+        events = events.where(F.col("day") >= since.date())
+    for requirement in _requirements(since).values():
         events = events.where(requirement)
     return with_hour_and_label(events.withColumn("ingested_at", ingested_at()))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
 from trackpulse.model.dataset import SEED
@@ -10,6 +11,8 @@ from trackpulse.model.dataset import SEED
 TREE_COUNT = 200
 MAX_DEPTH = 15
 
+_BAGGED_EXAMPLES_PER_CELL = 8
+
 
 class _FittedForest(RandomForestClassificationModel):
     """MLlib's model, except that it wraps its trees in Python objects only when asked for them.
@@ -26,22 +29,27 @@ class _Forest(RandomForestClassifier):
 
 
 def forest(tree_count: int = TREE_COUNT, max_depth: int = MAX_DEPTH) -> RandomForestClassifier:
-    """A forest for weighted cells. Its trees differ in the features that each split may use.
-
-    Bootstrapping is off. Resampling rows would barely change a cell's weight, while resampling
-    the cells themselves would hide a third of them, however heavy, from every tree.
-    """
+    """A forest whose trees each learn from a bootstrap sample and split on a few random features."""
     return _Forest(
         numTrees=tree_count,
         maxDepth=max_depth,
         featureSubsetStrategy="sqrt",
-        bootstrap=False,
+        bootstrap=True,
         seed=SEED,
         cacheNodeIds=True,
         checkpointInterval=-1,
     )
 
 
+def examples_per_cell(estimator: Estimator) -> int:
+    """Over how many examples, at most, to spread the weight of a cell of equal rows.
+
+    A bootstrap draws examples. As one example, a cell would be hidden from a third of the trees
+    however heavy it is; as several, only about as often as its rows would be.
+    """
+    return _BAGGED_EXAMPLES_PER_CELL if estimator.hasParam("bootstrap") else 1
+
+
 def load_forest(path: str) -> RandomForestClassificationModel:
     """A forest that was saved at ``path``."""
     return _FittedForest(RandomForestClassificationModel.read()._jread.load(path))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.levels import (
@@ -11,11 +11,13 @@ from trackpulse.functions.levels import (
     country_flag_name,
     level_name,
 )
-from trackpulse.functions.times import is_finite
+from trackpulse.functions.times import epoch_date, is_finite
 from trackpulse.model.classifier import PopularityModel
+from trackpulse.model.encoding import REQUEST_FLAGS
 from trackpulse.model.extract import INPUTS, with_hour_and_label
 from trackpulse.plans.events import SEARCH_RESULT, without_retries
-from trackpulse.sources.tables import AppendTable, Sink
+from trackpulse.sources.schemas import PREDICTIONS
+from trackpulse.sources.tables import DatedTable, Sink
 
 SEARCH_FLAG = "event_type_search_result"
 COUNTRY_FLAGS = {country_flag_column(code): code for code in FLAGGED_COUNTRIES}
@@ -65,7 +67,7 @@ def as_records(scored: DataFrame, key: str, predicted_epoch: Column) -> DataFram
         country_flag_name(F.col("country")).alias("country"),
     )
     return scored.select(
-        key,
+        F.col(key).alias("prediction_id"),
         "model_version",
         "track_id",
         predicted_epoch.alias("predicted_epoch"),
@@ -74,14 +76,33 @@ def as_records(scored: DataFrame, key: str, predicted_epoch: Column) -> DataFram
     )
 
 
-def log_records(records: DataFrame, documents: Sink, table: AppendTable, load: str) -> None:
-    """Append prediction records to the prediction table and to the document store.
+def prediction_table(spark: SparkSession, path: str) -> DatedTable:
+    """The log of prediction records, partitioned by the day of the prediction."""
+    return DatedTable(spark, path, PREDICTIONS, epoch_date(F.col("predicted_epoch")))
 
-    The documents are made from what the table holds, so the two agree even after a retry.
+
+def log_records(
+    records: DataFrame, documents: Sink, table: DatedTable, load: str, warehouse: Sink | None = None
+) -> None:
+    """Append prediction records to the prediction table, the document store and any warehouse.
+
+    The other outputs get what the table holds, so all agree even after a retry.
     """
     table.append(records, load)
+    logged = table.read(load).drop("day")
     document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    documents.append(table.read(load).select(document.alias("document")), load)
+    documents.append(logged.select("prediction_id", document.alias("document")), load)
+    if warehouse:
+        warehouse.append(logged, load)
+
+
+def score_requests(requests: DataFrame, model: PopularityModel, version: str) -> DataFrame:
+    """The prediction record of each valid request; repeats of one are answered once."""
+    if model.encoding.flags != REQUEST_FLAGS:
+        raise ValueError(f"Version {version} needs features that requests do not carry.")
+    valid = request_inputs(requests.where(request_fault().isNull())).distinct()
+    scored = model.score(valid).withColumn("model_version", F.lit(version))
+    return as_records(scored, "instance_id", F.col("requested_epoch"))
 
 
 def score_events(events: DataFrame, model: PopularityModel) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackpulse.functions.times import as_utc, to_epoch
+from trackpulse.model.classifier import SavedModel
+from trackpulse.model.encoding import Flags
 from trackpulse.model.metrics import passes_gate
 from trackpulse.session import cached
 from trackpulse.sources import filesystem
@@ -24,14 +27,23 @@ BY_HAND = "manual"
 class Registry:
     """A folder with the artifacts of each run, the metrics table and the log of promotions.
 
-    A model's version is the id of the run that made it.
+    A model's version is the id of the run that made it. Once a registry has fixed features, its
+    runs learn from those and it promotes no model that needs others. Runs also report their metrics
+    to ``warehouse``, if there is one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, metrics_path: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        metrics_path: str | None = None,
+        warehouse: Sink | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.metrics = AppendTable(spark, metrics_path or f"{folder}/metrics", METRICS)
         self.promotions = AppendTable(spark, f"{folder}/promotions", PROMOTIONS)
+        self.warehouse = warehouse
 
     def run_folder(self, run_id: str) -> str:
         """The folder of one run's data sets, model and report."""
@@ -41,6 +53,36 @@ class Registry:
         """The folder of one saved model."""
         return f"{self.run_folder(version)}/model"
 
+    def run_count(self) -> int:
+        """How many runs have been completed or models taken in."""
+        return len(filesystem.subfolders(self.spark, f"{self.folder}/runs"))
+
+    def model(self, version: str | None = None) -> SavedModel:
+        """The model of ``version``, by default the serving one."""
+        version = version or self.serving_version()
+        if version is None:
+            raise ValueError(f"No model has been deployed in {self.folder}.")
+        if not filesystem.exists(self.spark, self.model_folder(version)):
+            raise ValueError(f"There is no saved model of version {version} in {self.folder}.")
+        return SavedModel(self.spark, self.model_folder(version))
+
+    def take_in(self, model_folder: str, version: str) -> None:
+        """Check a model that was saved elsewhere and copy it, so that it can be deployed."""
+        SavedModel(self.spark, model_folder).reload().save(self.model_folder(version))
+
+    def fixed_flags(self) -> Flags | None:
+        """The features that all promoted models must have, if any were fixed."""
+        if not filesystem.exists(self.spark, f"{self.folder}/features"):
+            return None
+        return Flags(**filesystem.read_json(self.spark, f"{self.folder}/features/flags.json"))
+
+    def fix_flags(self, flags: Flags) -> None:
+        """Fix the registry's features for good. Raises ``ValueError`` if it has others already."""
+        if self.fixed_flags() is None:
+            with filesystem.staged(self.spark, f"{self.folder}/features") as draft:
+                filesystem.write_json(self.spark, f"{draft}/flags.json", asdict(flags))
+        self._require(flags)
+
     def record(self, promotions: DataFrame) -> None:
         """Log those of ``promotions`` that are not logged yet."""
         with cached(promotions.subtract(self.promotions.read())) as new:
@@ -48,9 +90,8 @@ class Registry:
                 self.promotions.append(new.hint("rebalance"), uuid.uuid4().hex)
 
     def deploy(self, version: str, at: datetime, promoted_by: str = BY_HAND) -> None:
-        """Give ``version`` all traffic from ``at``, whatever its scores."""
-        if not filesystem.exists(self.spark, self.model_folder(version)):
-            raise ValueError(f"There is no saved model of version {version} in {self.folder}.")
+        """Give ``version`` all traffic from ``at``, whatever its scores, if its features fit."""
+        self._require(self.model(version).encoding.flags)
         self.record(small_table(self.spark, [(as_utc(at), version, promoted_by)], PROMOTIONS))
 
     def periods(self) -> DataFrame:
@@ -62,6 +103,10 @@ class Registry:
         current = self.periods().where("is_current").first()
         return current.model_version if current else None
 
+    def _require(self, flags: Flags) -> None:
+        if (fixed := self.fixed_flags()) not in (None, flags):
+            raise ValueError(f"{self.folder} serves only models of {fixed.feature_names}.")
+
 
 def promotions(metrics: DataFrame, deployments: DataFrame) -> DataFrame:
     """The runs that passed the gate and the deployments made by hand."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,8 +35,9 @@ RUN_RESULT = (
 class Recipe:
     """What a run learns from and how large a forest it fits.
 
-    ``flags`` fixes the features instead of taking them from the data, and ``max_rows`` keeps only
-    the newest rows of the extract.
+    ``flags`` fixes the features, for this run and all later ones of its registry. Without them, a
+    run takes its registry's, or else those of the data. ``max_rows`` keeps only the newest rows of
+    the extract.
     """
 
     history: timedelta = HISTORY
@@ -79,6 +80,9 @@ def run_training(
     """
     spark, folder = registry.spark, registry.run_folder(run_id)
     if not filesystem.exists(spark, folder):
+        if recipe.flags:
+            registry.fix_flags(recipe.flags)
+        recipe = replace(recipe, flags=registry.fixed_flags())
         with filesystem.staged(spark, folder) as draft:
             result = _train_into(draft, events, run_id, now, recipe)
             record = {**asdict(result), "run_time": as_utc(now).isoformat()}
@@ -92,7 +96,8 @@ def run_training(
         [(run_id, result.test_accuracy, result.macro_f1)],
         "run_id string, accuracy double, macro_f1 double",
     )
-    log_metrics(run_scores, registry.metrics, run_time, load=f"run-{run_id}")
+    for table in filter(None, [registry.metrics, registry.warehouse]):
+        log_metrics(run_scores, table, run_time, load=f"run-{run_id}")
     if result.decision == "yes":
         registry.deploy(run_id, run_time, BY_GATE)
     return result

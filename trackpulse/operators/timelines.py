@@ -6,6 +6,7 @@ import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -206,6 +207,11 @@ class TimeRanges:
         ]
         return reduce(operator.or_, tests, F.lit(False))
 
+    def reach(self, days: str) -> bool:
+        """Whether a range shares time with an ISO day, or with the days ``FIRST_LAST``."""
+        midnights = [datetime.fromisoformat(f"{day}T00:00Z").timestamp() for day in days.split("_")]
+        return any(midnights[0] < end and start < midnights[-1] + DAY for start, end in self.ranges)
+
     def contain(self, epoch: Column) -> Column:
         """Whether an epoch lies in a range."""
         return self.overlap(epoch, epoch)

@@ -9,7 +9,7 @@ from trackpulse.functions.documents import field, json_fault, with_document
 from trackpulse.functions.times import parse_iso, utc_date
 from trackpulse.operators.sizing import spread
 from trackpulse.plans.messages import EVENT_DOCUMENT, conform
-from trackpulse.session import computed, run_concurrently
+from trackpulse.session import cached, computed, materialize, run_concurrently
 from trackpulse.sources.archives import DailyArchive
 from trackpulse.sources.schemas import EVENT_FIELDS, column_names
 from trackpulse.sources.tables import AppendTable
@@ -80,19 +80,17 @@ def compact(lines: DataFrame, archive: DailyArchive) -> DataFrame:
     Returns, per day written, the source files and the lines and bytes found on reading it back.
     """
     parsed = with_document(spread(lines), F.col("line_text"), _ARRIVAL)
-    dated = parsed.withColumn("ingestion_date", utc_date(parse_iso(field("ingestion_timestamp"))))
-    archive.replace_days(dated)
-
+    day = utc_date(parse_iso(field("ingestion_timestamp"))).alias("ingestion_date")
     source_files = F.count_distinct("file_name").alias("source_files")
+    with cached(parsed.select("file_name", "line_text", day)) as dated:
+        archive.replace_days(dated)
+        sources = materialize(dated.groupBy("ingestion_date").agg(source_files))
+
     byte_count = F.sum(F.octet_length("line_text")).alias("byte_count")
     written = (
         archive.read()
         .groupBy(F.col("ingestion_date").alias("day"))
         .agg(F.count("*").alias("line_count"), byte_count)
     )
-    return (
-        dated.groupBy("ingestion_date")
-        .agg(source_files)
-        .join(written, F.col("ingestion_date").eqNullSafe(F.col("day")), "left")
-        .drop("day")
-    )
+    same_day = F.col("ingestion_date").eqNullSafe(F.col("day"))
+    return sources.join(written, same_day, "left").drop("day")

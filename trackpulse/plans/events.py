@@ -1,12 +1,16 @@
-"""Selections of the event table that many jobs start from."""
+"""The event table, and the selections of it that many jobs start from."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.levels import label
-from trackpulse.functions.times import is_plausible, is_readable, parse_iso
+from trackpulse.functions.times import as_utc, is_plausible, is_readable, parse_iso, utc_date
+from trackpulse.sources.schemas import STORED_EVENTS
+from trackpulse.sources.tables import DatedTable
 
 # The event types that the catalog feeds give.
 NEW_RELEASE = "new_release"
@@ -18,6 +22,16 @@ SEARCH_RESULT = "search_result"
 IDENTITY = ("event_epoch", "track_id", "event_type", "country")
 
 
+def event_table(spark: SparkSession, path: str) -> DatedTable:
+    """The table that ingestion writes, partitioned by the day of ingestion."""
+    return DatedTable(spark, path, STORED_EVENTS, utc_date(ingested_at()))
+
+
+def recent_events(table: DatedTable, since: datetime) -> DataFrame:
+    """The partitions of an ``event_table`` that hold what was ingested from ``since`` on."""
+    return table.read_days(lambda day: day >= as_utc(since).date().isoformat())
+
+
 def ingested_at() -> Column:
     """When an event arrived; null if the stored text is unreadable."""
     return parse_iso(F.col("ingestion_timestamp"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.times import epoch_date
+from trackpulse.operators.joins import salted_join
 from trackpulse.operators.ranking import first_per_key
 from trackpulse.operators.timelines import TimeRanges
 from trackpulse.plans.events import (
@@ -17,9 +18,10 @@ from trackpulse.plans.events import (
     without_retries,
 )
 from trackpulse.plans.messages import typed_events
-from trackpulse.session import cached
+from trackpulse.session import cached, materialize
 from trackpulse.sources.schemas import STORED_EVENTS, column_names
-from trackpulse.sources.tables import AppendTable, UpsertTable
+from trackpulse.sources.tables import DatedTable
+from trackpulse.sources.upserts import KEY_BUCKETS, UpsertTable, key_bucket
 
 _TRACK_FACTS = {
     "track_name": "string",
@@ -30,13 +32,21 @@ _TRACK_FACTS = {
 _ROLLUP_KEY = ("event_date", "country", "event_type")
 
 
-def import_events(events: DataFrame, table: AppendTable, load: str = "history") -> None:
+def import_events(events: DataFrame, table: DatedTable, load: str = "history") -> None:
     """Add events that did not come through the topic, and so have no offset, to an event table."""
     no_position = dict.fromkeys(["msg_partition", "msg_offset"], F.lit(None).cast("bigint"))
     table.append(events.withColumns(no_position), load)
 
 
-def backfill(messages: DataFrame, table: AppendTable, load: str) -> DataFrame:
+def not_on_topic(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Those of ``events`` that ingesting ``messages`` would not bring a second time."""
+    identity = F.struct(*IDENTITY).alias("identity")
+    coming = typed_events(messages).select(identity, F.lit(True).alias("is_coming")).distinct()
+    marked = salted_join(events.select("*", identity), materialize(coming), ["identity"], "left")
+    return marked.where("is_coming is null").select(*events.columns)
+
+
+def backfill(messages: DataFrame, table: DatedTable, load: str) -> DataFrame:
     """Add the first copy of each event that the topic holds and ``table`` lacks; return those.
 
     The topic spans days and the table months, so only the table's rows from those days are read.
@@ -79,17 +89,18 @@ class TrackCatalog:
     cannot overwrite a newer value.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = KEY_BUCKETS) -> None:
         facts = ", ".join(
             f"{name} struct<event_epoch:double,event_id:bigint,value:{data_type}>"
             for name, data_type in _TRACK_FACTS.items()
         )
         span = "first_epoch double, last_epoch double, event_count bigint"
-        self.table = UpsertTable(spark, path, f"track_id string, {facts}, {span}", ["track_id"])
+        schema = f"track_id string, {facts}, {span}"
+        self.table = UpsertTable(spark, path, schema, ["track_id"], key_bucket("track_id", buckets))
 
     def apply(self, events: DataFrame, load: str) -> None:
         """Fold in events that no other load holds. A load that was applied before is skipped."""
-        new, old = self._summarize(events).alias("new"), self.table.read().alias("old")
+        new, old = self._summarize(events).alias("new"), self.table.read_around(events).alias("old")
         later_wins = [*_TRACK_FACTS, "last_epoch"]
         merged = new.join(old, "track_id", "left").select(
             "track_id",
@@ -138,7 +149,7 @@ class DailyRollup:
             "event_date date, country string, event_type string, event_count bigint, "
             "popularity_sum double, popularity_count bigint, load_count bigint, last_load string"
         )
-        self.table = UpsertTable(spark, path, schema, _ROLLUP_KEY)
+        self.table = UpsertTable(spark, path, schema, _ROLLUP_KEY, F.col("event_date"))
 
     def apply(self, events: DataFrame, load: str) -> None:
         """Merge in a load, writing only the rows it touches. One applied before is skipped."""
@@ -153,14 +164,14 @@ class DailyRollup:
                 F.lit(True).alias("touched"),
             )
         )
-        stored = self.table.read().drop("last_load").withColumn("touched", F.lit(False))
         sums = ["event_count", "popularity_sum", "popularity_count", "load_count"]
-        merged = (
-            news.unionByName(stored)
-            .groupBy(*_ROLLUP_KEY)
-            .agg(*[F.sum(name).alias(name) for name in sums], F.max("touched").alias("touched"))
-        )
-        self.table.upsert(merged.where("touched").withColumn("last_load", F.lit(load)), load)
+        with cached(news):
+            merged = (
+                news.unionByName(self.table.read_around(news), allowMissingColumns=True)
+                .groupBy(*_ROLLUP_KEY)
+                .agg(*[F.sum(name).alias(name) for name in sums], F.max("touched").alias("touched"))
+            )
+            self.table.upsert(merged.where("touched").withColumn("last_load", F.lit(load)), load)
 
     def read(self, latest_load: str) -> DataFrame:
         """The summary, with the ``merge_action`` that ``latest_load`` took on each row."""

@@ -24,6 +24,7 @@ from trackpulse.functions.documents import (
 )
 from trackpulse.functions.times import format_iso, from_epoch, is_finite
 from trackpulse.operators.sizing import spread
+from trackpulse.sources.schemas import OFFSET_BITS, PARTITION_BITS
 
 log = logging.getLogger(__name__)
 
@@ -88,17 +89,29 @@ def conforms() -> Column:
     return F.col("parse_fault").isNull() & F.col("conform_fault").isNull()
 
 
+def event_id() -> Column:
+    """A message's position as a negative number, which stays clear of other writers' ids.
+
+    A position too large to be packed is hashed into a range of its own, so it can neither be
+    taken for a packed one nor stop the stream.
+    """
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    fits = partition.between(0, 2**PARTITION_BITS - 1) & offset.between(0, 2**OFFSET_BITS - 1)
+    packed = F.shiftleft(partition, OFFSET_BITS).bitwiseOR(offset)
+    packed_ids = 1 << PARTITION_BITS + OFFSET_BITS
+    hashed = packed_ids + F.pmod(F.xxhash64(partition, offset), F.lit(packed_ids))
+    return F.bitwise_not(F.when(fits, packed).otherwise(hashed))
+
+
 def ingest(messages: DataFrame, if_absent: int | None = 0) -> DataFrame:
     """Every message with all that ingestion derives from it, stamped with its ``logged_at``.
 
     ``stamped_document`` is the whole message with the key ``ingestion_timestamp`` set.
     """
     stamp = format_iso(F.col("logged_at"))
-    # A message's position, packed into a negative number to stay clear of other writers' ids.
-    event_id = F.bitwise_not(F.shiftleft("msg_partition", 48).bitwiseOR(F.col("msg_offset")))
     return conform(parse(messages), if_absent).withColumns(
         {
-            "event_id": event_id,
+            "event_id": event_id(),
             "ingestion_timestamp": stamp,
             "stamped_document": text_with("ingestion_timestamp", stamp),
         }

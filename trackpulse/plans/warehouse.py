@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,30 +15,33 @@ from trackpulse.functions.levels import (
     country_flag_column,
     dashboard_level,
 )
-from trackpulse.functions.times import from_epoch, hour_of_day, is_plausible
+from trackpulse.functions.times import from_epoch, hour_of_day, is_plausible, utc_date
 from trackpulse.plans.events import SEARCH_RESULT, ingested_at, is_timed
-from trackpulse.session import run_concurrently
-from trackpulse.sources.schemas import METRICS, column_names
+from trackpulse.sources import filesystem
+from trackpulse.sources.schemas import METRICS
+from trackpulse.sources.tables import UNDATED, DatedTable, Sink
+
+TYPED_EVENTS, FLAT_PREDICTIONS, RUN_METRICS = "typed_events", "flat_predictions", "run_metrics"
 
 _FEATURES = (
     "hour_of_day bigint, event_type_search_result string, country_co boolean, "
     "country_es boolean, country_mx boolean, country_us boolean"
 )
 TABLES = {
-    "typed_events": (
+    TYPED_EVENTS: (
         f"event_id bigint, event_timestamp timestamp, {_FEATURES}, track_id string, "
         "user_id string, ingestion_timestamp timestamp"
     ),
-    "flat_predictions": (
+    FLAT_PREDICTIONS: (
         f"prediction_id bigint, prediction_timestamp timestamp, {_FEATURES}, track_id string, "
         "popularity_level string, model_version string"
     ),
-    "run_metrics": METRICS,
+    RUN_METRICS: METRICS,
 }
 TIME_COLUMNS = {
-    "typed_events": "event_timestamp",
-    "flat_predictions": "prediction_timestamp",
-    "run_metrics": "run_time",
+    TYPED_EVENTS: "event_timestamp",
+    FLAT_PREDICTIONS: "prediction_timestamp",
+    RUN_METRICS: "run_time",
 }
 
 
@@ -82,30 +85,50 @@ def _country_flags(country: Column, prefix: str = "") -> list[Column]:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables of ``TABLES`` in one database of the session's catalog."""
+    """The tables of ``TABLES`` in one database of the session's catalog.
+
+    Each is partitioned by ``day``, the UTC date of its time column. The few metrics are filed
+    under the first day of their year.
+    """
 
     spark: SparkSession
     database: str
     location: str
 
     def create(self) -> None:
-        """Create the database and each table that is absent; existing ones are left as they are."""
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._quoted()} LOCATION '{location}'")
+        """Create the database and each table that is absent; existing ones are left as they are.
+
+        A new table takes in the files that are at its location, such as those of an earlier
+        session whose catalog did not last.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._quoted()} LOCATION {self._literal()}")
         for name, schema in TABLES.items():
+            table = self._quoted(name)
+            if self.spark.catalog.tableExists(table):
+                continue
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._quoted(name)} ({schema}) USING parquet"
+                f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet "
+                f"PARTITIONED BY (day date) LOCATION {self._literal(name)}"
             )
-
-    def append(self, loads: Mapping[str, DataFrame]) -> None:
-        """Append rows to the tables that they are listed under."""
-        writers = {
-            name: rows.select(*column_names(TABLES[name])).write for name, rows in loads.items()
-        }
-        run_concurrently(
-            self.spark,
-            [partial(writer.insertInto, self._quoted(name)) for name, writer in writers.items()],
-        )
+            if filesystem.subfolders(self.spark, f"{self.location}/{name}"):
+                self.spark.catalog.recoverPartitions(table)
+
+    def append(self, name: str, stored: DataFrame, load: str) -> None:
+        """Flatten events, predictions or metrics as they are stored, and add them once per load."""
+        day, rows = utc_date(F.col(TIME_COLUMNS[name])), stored
+        if name == RUN_METRICS:
+            day = F.trunc(day, "year")
+        else:
+            rows = flat_events(stored) if name == TYPED_EVENTS else flat_predictions(stored)
+        files = DatedTable(self.spark, f"{self.location}/{name}", TABLES[name], day)
+        days = [folder.removeprefix("day=") for folder in files.append(rows, load)]
+        values = ["null" if day == UNDATED else f"'{day}'" for day in days]
+        if partitions := " ".join(f"PARTITION (day = {value})" for value in values):
+            self.spark.sql(f"ALTER TABLE {self._quoted(name)} ADD IF NOT EXISTS {partitions}")
+
+    def sink(self, name: str) -> Sink:
+        """One of the tables as an output of a job."""
+        return SimpleNamespace(append=partial(self.append, name))
 
     def table(self, name: str) -> DataFrame:
         """One of the tables."""
@@ -117,12 +140,12 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS TABLE {self._quoted(name)}")
 
     def contents(self) -> DataFrame:
-        """Per table its size, its width and the span of its time column."""
+        """Per table its size, its width without ``day``, and the span of its time column."""
         summaries = [
             self.table(name).agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
-                F.lit(len(self.table(name).columns)).alias("column_count"),
+                F.lit(len(self.table(name).drop("day").columns)).alias("column_count"),
                 F.count(time).alias("timed_rows"),
                 F.min(time).alias("first_time"),
                 F.max(time).alias("last_time"),
@@ -131,5 +154,9 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, summaries)
 
+    def _literal(self, *names: str) -> str:
+        location = filesystem.qualified(self.spark, "/".join([self.location, *names]))
+        return "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def _quoted(self, *names: str) -> str:
         return ".".join("`" + name.replace("`", "``") + "`" for name in (self.database, *names))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from trackpulse.functions.levels import level, level_counts
 from trackpulse.functions.times import epoch_date
 from trackpulse.plans import feed_reports, feeds, networks
+from trackpulse.plans.events import event_table
 from trackpulse.session import work_folder
 from trackpulse.sources.inputs import read_table
-from trackpulse.sources.schemas import STORED_EVENTS
-from trackpulse.sources.tables import AppendTable
 from trackpulse.sources.topics import FileTopic
 from trackpulse.streaming.ingest import IngestOutputs, start_ingestion
 from trackpulse.streaming.runner import Schedule
@@ -44,7 +43,7 @@ def catalog_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feeds, ingest the topic, and count the stored events by day, type and country."""
     folder = work_folder(spark, "catalog")
     topic = FileTopic(spark, f"{folder}/topic")
-    table = AppendTable(spark, f"{folder}/events", STORED_EVENTS)
+    table = event_table(spark, f"{folder}/events")
     feeds.publish_catalog(*_responses_and_lookups(spark, data_dir), topic)
     outputs = IngestOutputs(events=table)
     start_ingestion(topic.stream(), outputs, Schedule.once(folder)).awaitTermination()

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.model import candidates, metrics, monitoring, registry
 from trackpulse.model.extract import training_extract
-from trackpulse.model.predictions import log_records
+from trackpulse.model.predictions import log_records, prediction_table
 from trackpulse.model.training import decide_past_calls
 from trackpulse.queries import SNAPSHOT_TIME
 from trackpulse.session import work_folder
 from trackpulse.sources.archives import JsonExport
 from trackpulse.sources.inputs import read_table
-from trackpulse.sources.schemas import METRICS, PREDICTION_FIELDS
+from trackpulse.sources.schemas import METRICS
 from trackpulse.sources.tables import AppendTable
 
 
@@ -56,10 +56,10 @@ def log_scored_events(
 ) -> DataFrame:
     """Log the candidates' raw answers as nested records, in a document store and a table."""
     folder = work_folder(spark, "prediction-log")
-    table = AppendTable(spark, f"{folder}/table", f"event_id bigint, {PREDICTION_FIELDS}")
+    table = prediction_table(spark, f"{folder}/table")
     records = candidates.answer_records(*_holdout_and_events(spark, data_dir), now)
     log_records(records, JsonExport(spark, f"{folder}/documents"), table, "holdout")
-    return table.read().select(*records.columns)
+    return table.read().select(*records.columns).withColumnRenamed("prediction_id", "event_id")
 
 
 def promote_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.documents import ANY_OBJECT, field, with_document
 from trackpulse.plans import archive, maintenance, messages, replay
+from trackpulse.plans.events import event_table
 from trackpulse.queries import SNAPSHOT_TIME
 from trackpulse.session import work_folder
 from trackpulse.sources import schemas
@@ -34,7 +35,7 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = IngestOutputs.in_folder(spark, folder)
     stream = _topic(spark, data_dir).stream()
     start_ingestion(stream, outputs, Schedule.once(folder)).awaitTermination()
-    return outputs.events.read().drop("event_id")
+    return outputs.events.read().drop("event_id", "day")
 
 
 def tail_live_topic(
@@ -49,7 +50,7 @@ def tail_live_topic(
     group = ConsumerGroup("live-ingestion", f"{folder}/group", joined_at)
     topic = _topic(spark, data_dir)
     start_live_ingestion(topic, group, outputs, until_caught_up=True).awaitTermination()
-    return outputs.events.read().drop("event_id", "ingestion_timestamp")
+    return outputs.events.read().drop("event_id", "ingestion_timestamp", "day")
 
 
 def stream_drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +112,10 @@ def json_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's missing events into a copy of the event table, and return them."""
-    table = AppendTable(spark, work_folder(spark, "backfill"), schemas.STORED_EVENTS)
+    table = event_table(spark, work_folder(spark, "backfill"))
     maintenance.import_events(read_table(spark, data_dir, "track_events"), table)
-    return maintenance.backfill(_topic(spark, data_dir).read(), table, "backfill").drop("event_id")
+    added = maintenance.backfill(_topic(spark, data_dir).read(), table, "backfill")
+    return added.drop("event_id", "day")
 
 
 def restore_events_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:

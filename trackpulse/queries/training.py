@@ -13,10 +13,9 @@ from trackpulse.functions.times import run_id_at
 from trackpulse.model import dayparts, experiments, forecast, predictions, training
 from trackpulse.model.classifier import PopularityModel
 from trackpulse.model.dataset import Dataset
-from trackpulse.model.encoding import REQUEST_FLAGS, Encoding, Flags, input_frequencies
+from trackpulse.model.encoding import REQUEST_FLAGS, Encoding, Flags, hour_counts
 from trackpulse.model.extract import training_extract
 from trackpulse.model.registry import Registry
-from trackpulse.plans.maintenance import import_events
 from trackpulse.queries import SNAPSHOT_TIME
 from trackpulse.session import run_concurrently, work_folder
 from trackpulse.sources.inputs import read_table, small_table, stream_table
@@ -106,7 +105,7 @@ def stream_model_rollover(
     cells = Dataset.prepare(extract, REQUEST_FLAGS, keep=["is_old"]).train_cells
 
     def fit_and_save(version: str, train: DataFrame) -> None:
-        encoding = Encoding.fit(REQUEST_FLAGS, input_frequencies(train)["hour_of_day"])
+        encoding = Encoding.fit(REQUEST_FLAGS, hour_counts(train))
         PopularityModel.fit(train, encoding).save(registry.model_folder(version))
 
     run_concurrently(
@@ -118,15 +117,22 @@ def stream_model_rollover(
     return _answer_requests(registry, data_dir).select("instance_id", "model_version", "prediction")
 
 
-def continuous_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+def continuous_retrain_and_serve(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """One cycle of the serving loop on top of the stored events and metrics, and its status."""
     loop = ServingLoop(spark, work_folder(spark, "loop"))
-    import_events(read_table(spark, data_dir, "track_events"), loop.events)
-    loop.registry.metrics.append(read_table(spark, data_dir, "model_metrics"), "history")
+    topic = FileTopic.in_data_folder(spark, data_dir)
+    loop.start_from(
+        read_table(spark, data_dir, "track_events"),
+        read_table(spark, data_dir, "model_metrics"),
+        topic.read(),
+    )
     loop.run_cycle(
-        FileTopic.in_data_folder(spark, data_dir).stream(),
+        topic.stream(),
         stream_table(spark, data_dir, "retrain_calls"),
         stream_table(spark, data_dir, "scoring_requests"),
+        now,
     )
     return loop.status()
 
@@ -148,8 +154,9 @@ def model_input_importance(
 
 
 def tune_forest(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Choose the forest's size and depth by cross-validation, and save the best."""
-    return experiments.cross_validate(_dataset(spark, data_dir, now), work_folder(spark, "tuned"))
+    """Choose the forest's size and depth by cross-validation, and register the best."""
+    winner = Registry(spark, work_folder(spark, "registry")).model_folder(run_id_at(now))
+    return experiments.cross_validate(_dataset(spark, data_dir, now), winner)
 
 
 def compare_model_families(
@@ -198,4 +205,4 @@ def _answer_requests(registry: Registry, data_dir: str) -> DataFrame:
     scorer = RequestScorer(registry, folder)
     requests = stream_table(registry.spark, data_dir, "scoring_requests")
     scorer.follow(requests, Schedule.once(folder)).awaitTermination()
-    return scorer.predictions.read()
+    return scorer.predictions.read().withColumnRenamed("prediction_id", "instance_id")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.times import is_readable, iso_text
 from trackpulse.plans import dashboards, maintenance
-from trackpulse.plans.warehouse import Warehouse, flat_events, flat_predictions
+from trackpulse.plans.warehouse import TABLES, Warehouse, flat_events, flat_predictions
 from trackpulse.queries import SNAPSHOT_TIME
-from trackpulse.session import work_folder
+from trackpulse.session import run_concurrently, work_folder
 from trackpulse.sources.inputs import read_table
 from trackpulse.sources.schemas import INPUT_TABLES
 from trackpulse.sources.tables import AppendTable
@@ -22,12 +23,13 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the three warehouse tables in a new database, and report what they hold."""
     warehouse = Warehouse(spark, f"warehouse_{uuid.uuid4().hex}", work_folder(spark, "warehouse"))
     warehouse.create()
-    warehouse.append(
-        {
-            "typed_events": event_view(spark, data_dir),
-            "flat_predictions": prediction_view(spark, data_dir),
-            "run_metrics": read_table(spark, data_dir, "model_metrics"),
-        }
+    sources = zip(TABLES, ["track_events", "prediction_log", "model_metrics"])
+    run_concurrently(
+        spark,
+        [
+            partial(warehouse.append, name, read_table(spark, data_dir, source), "history")
+            for name, source in sources
+        ],
     )
     # Every deployment creates the tables anew; the report shows that this leaves them as they are.
     warehouse.create()

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from trackpulse.sources import filesystem
 from trackpulse.sources.inputs import small_table
-from trackpulse.sources.tables import load_folder
+from trackpulse.sources.tables import load_folder, publish_partitions
+
+FILES_PER_WINDOW = 5
 
 # How many characters of an ISO time name its day and its 60-second window.
 _DAY_LENGTH = 10
@@ -21,33 +23,26 @@ _UNDATED = "undated"
 class RawArchive:
     """Documents as JSON lines, grouped by the 60-second window of their ``ingestion_timestamp``.
 
-    A flush gives each window a folder of at most ``files_per_window`` files. A backlog of more
-    than ``max_window_folders`` windows gets a folder per day instead, in which windows share
-    files, so that catching up does not leave thousands of tiny ones.
+    Each day of arrival has a folder. A flush puts a window's lines, one after another, into at most
+    ``files_per_window`` files. The windows of a backlog share files, so that catching up does not
+    leave thousands of tiny ones.
     """
 
     spark: SparkSession
     path: str
-    files_per_window: int = 5
-    max_window_folders: int = 60
+    files_per_window: int = FILES_PER_WINDOW
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Flush the ``document`` of each row, unless ``load`` has been flushed before."""
-        folder = load_folder(self.path, load)
-        if filesystem.exists(self.spark, folder):
-            return
         window = F.substring("ingestion_timestamp", 1, _WINDOW_LENGTH)
-        is_backlog = rows.select(window).distinct().count() > self.max_window_folders
-        period = F.substring(window, 1, _DAY_LENGTH) if is_backlog else window
         shard = F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(self.files_per_window))
         lines = (
-            rows.withColumn("arrival", F.translate(period, ":", ""))
+            rows.withColumn("day", F.substring(window, 1, _DAY_LENGTH))
             .repartition(window, shard)
-            .sortWithinPartitions("arrival", "ingestion_timestamp")
-            .select("arrival", "document")
+            .sortWithinPartitions("day", "ingestion_timestamp")
+            .select("day", "document")
         )
-        with filesystem.staged(self.spark, folder) as draft:
-            lines.write.partitionBy("arrival").text(draft)
+        publish_partitions(self.spark, self.path, load, lines.write.partitionBy("day").text)
 
     def read(self) -> DataFrame:
         """Every line of the archive."""
@@ -94,7 +89,7 @@ class DailyArchive:
         day = F.coalesce(F.col("ingestion_date").cast("string"), F.lit(_UNDATED))
         # Rebalancing cuts a large day into files of the advisory size and keeps a small one whole.
         by_day = lines.select(day.alias("day"), "line_text").hint("rebalance", "day")
-        generations = filesystem.subfolders(self.spark, self.path)
+        generations = self._generations()
         number = int(generations[-1].split("=")[1]) + 1 if generations else 0
         with filesystem.staged(self.spark, f"{self.path}/generation={number:06d}") as draft:
             by_day.write.partitionBy("day").text(draft, lineSep="\n")
@@ -103,7 +98,7 @@ class DailyArchive:
         """The folder of each day in the newest generation that holds it."""
         newest = {
             day: f"{self.path}/{generation}/{day}"
-            for generation in filesystem.subfolders(self.spark, self.path)
+            for generation in self._generations()
             for day in filesystem.subfolders(self.spark, f"{self.path}/{generation}")
         }
         return sorted(newest.values())
@@ -117,9 +112,16 @@ class DailyArchive:
         lines = reader.option("basePath", self.path).text(folders, lineSep="\n")
         return lines.select(F.col("day").try_cast("date").alias("ingestion_date"), "line_text")
 
+    def _generations(self) -> list[str]:
+        names = filesystem.subfolders(self.spark, self.path)
+        return [name for name in names if name.startswith("generation=")]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` under ``path``. As plain text, a cut line spoils no other."""
+    """``file_name`` and ``line_text`` under ``path``. As plain text, a cut line spoils no other.
+
+    Of a ``DailyArchive``, only the current generation of each day is read.
+    """
     if not filesystem.exists(spark, path):
         return small_table(spark, [], "file_name string, line_text string")
     return _blocks_of_lines(spark, path).drop("block")
@@ -140,7 +142,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _blocks_of_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    folders = DailyArchive(spark, path).current_folders() or path
+    return spark.read.text(folders, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),

@@ -27,11 +27,29 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the visible folders in ``path``; none if it is absent."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    names = (each.getPath().getName() for each in system.listStatus(location) if each.isDirectory())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return _visible(spark, path, folders=True)
+
+
+def files(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the visible files in ``path``; none if it is absent."""
+    return _visible(spark, path, folders=False)
+
+
+def move(spark: SparkSession, source: str, path: str) -> None:
+    """Rename a file or folder to the unused ``path``."""
+    system, target = _resolve(spark, path)
+    if system.exists(target):
+        raise FileExistsError(f"Another writer has published {path}.")
+    system.mkdirs(target.getParent())
+    if not system.rename(_resolve(spark, source)[1], target):
+        raise OSError(f"Could not publish {source} as {path}.")
+
+
+def copy(spark: SparkSession, source: str, path: str) -> None:
+    """Copy a small folder to the unused ``path``, which may be on another file system."""
+    with staged(spark, path) as draft:
+        ends = (*_resolve(spark, source), *_resolve(spark, draft))
+        _hadoop(spark, "FileUtil").copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 @contextmanager
@@ -42,11 +60,7 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """
     draft = f"{path.rsplit('/', 1)[0]}/_staging-{uuid.uuid4().hex}"
     yield draft
-    system, target = _resolve(spark, path)
-    if system.exists(target):
-        raise FileExistsError(f"Another writer has published {path}.")
-    if not system.rename(_resolve(spark, draft)[1], target):
-        raise OSError(f"Could not publish {draft} as {path}.")
+    move(spark, draft, path)
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
@@ -69,6 +83,19 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def _visible(spark: SparkSession, path: str, folders: bool) -> list[str]:
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return []
+    entries = (each for each in system.listStatus(location) if each.isDirectory() == folders)
+    names = (each.getPath().getName() for each in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,6 +6,9 @@ EVENT_FIELDS = (
     "event_type string, country string, event_epoch double, ingestion_timestamp string"
 )
 MESSAGE_POSITION = "msg_partition bigint, msg_offset bigint"
+# How many bits of an event's id hold the partition and the offset of its message.
+PARTITION_BITS = 14
+OFFSET_BITS = 48
 PREDICTION_FIELDS = (
     "predicted_epoch double, "
     "features struct<hour_of_day:bigint,event_type_search_result:bigint,country:string>, "
@@ -17,6 +20,14 @@ MESSAGES = (
 )
 STORED_EVENTS = f"event_id bigint, {MESSAGE_POSITION}, {EVENT_FIELDS}"
 DOCUMENTS = f"{MESSAGE_POSITION}, document string"
+# The fields under which a document database can query a message. A replay's time is ISO text.
+MESSAGE_FIELDS = (
+    "track_id string, track_name string, artist string, album string, popularity bigint, "
+    "event_type string, country string, query string, user_id string"
+)
+INGESTED_FIELDS = f"{MESSAGE_FIELDS}, timestamp double, ingestion_timestamp string"
+REPLAYED_FIELDS = f"{MESSAGE_FIELDS}, timestamp string"
+PREDICTIONS = f"prediction_id bigint, {PREDICTION_FIELDS}"
 REJECTED_MESSAGES = f"{MESSAGE_POSITION}, stage string, reason string, msg_value binary"
 METRICS = (
     "run_id string, run_time timestamp, accuracy double, f1_score double, model_version string"
@@ -39,7 +50,7 @@ INPUT_TABLES = {
         "event_type_search_result int, country_co int, country_es int, country_mx int, "
         "country_us int"
     ),
-    "prediction_log": f"prediction_id bigint, {PREDICTION_FIELDS}",
+    "prediction_log": PREDICTIONS,
     "holdout_scores": "event_id bigint, run_id string, predicted_class int",
     "retrain_calls": "call_id bigint, called_at timestamp, force_arg string, threshold double",
     "model_metrics": METRICS,

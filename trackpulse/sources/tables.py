@@ -1,26 +1,31 @@
 """Output tables that a job can write again after a crash without doubling anything.
 
-Every write is a named *load*. It is staged, then published as one folder, and a load whose folder
-exists is skipped. Files are never changed or deleted. Each table takes one writer at a time.
+Every write is a named *load*. It is staged and then renamed into place, and a load that is there
+already is skipped. Files are never changed or deleted. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackpulse.functions.documents import with_document
 from trackpulse.sources import filesystem
 from trackpulse.sources.inputs import read_files, small_table
 from trackpulse.sources.schemas import column_names
 
 log = logging.getLogger(__name__)
 
+# What Spark calls the partition of the rows without a day.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Sink(Protocol):
     """Anything that takes named loads of rows."""
@@ -31,7 +36,7 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class AppendTable:
-    """An append-only table in a folder, created by its first load."""
+    """An append-only table with a folder per load, created by the first."""
 
     spark: SparkSession
     path: str
@@ -52,88 +57,63 @@ class AppendTable:
         return read_files(self.spark, path, self.schema)
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A table with one row per key, to which a load writes only the rows that it changes.
-
-    Reading lays the later changes over the last snapshot. After ``snapshot_after`` loads of
-    changes, the next load writes a new snapshot, which keeps reads short.
-    """
+@dataclass(frozen=True, eq=False)
+class DatedTable:
+    """An append-only table with a folder per ``day``, however many loads there are."""
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str]
-    snapshot_after: int = 30
-
-    def upsert(self, rows: DataFrame, load: str, retract: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and take out the keys ``retract``, once per ``load``."""
-        versions = self._versions()
-        if any(name.split("-", 2)[2] == folder_name(load) for name in versions):
-            return
-        changes = rows.select(*column_names(self.schema), F.lit(False).alias("retracted"))
-        if retract is not None:
-            gone = retract.select(*self.key, F.lit(True).alias("retracted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-
-        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-        if not versions:
-            kind, contents = "snapshot", changes.where(~F.col("retracted")).drop("retracted")
-        elif len(_since_snapshot(versions)) > self.snapshot_after:
-            kind, contents = "snapshot", self._overlay(self.read(), changes)
-        else:
-            kind, contents = "changes", changes.withColumn("version", F.lit(number).cast("bigint"))
-        folder = f"{self.path}/{number:010d}-{kind}-{folder_name(load)}"
-        with filesystem.staged(self.spark, folder) as draft:
-            contents.write.parquet(draft)
-
-    def read(self) -> DataFrame:
-        """The current row of every key. An absent table is empty."""
-        folders = [f"{self.path}/{name}" for name in _since_snapshot(self._versions())]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(folders[0])
-        if len(folders) == 1:
-            return snapshot
-        values = [name for name in snapshot.columns if name not in self.key]
-        changes = (
-            self.spark.read.schema(f"{self.schema}, retracted boolean, version bigint")
-            .parquet(*folders[1:])
-            .groupBy(*self.key)
-            .agg(F.max_by(F.struct(*values, "retracted"), "version").alias("newest"))
-            .select(*self.key, "newest.*")
-        )
-        return self._overlay(snapshot, changes)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        untouched = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("retracted")).drop("retracted"))
-
-    def _versions(self) -> list[str]:
-        """Folder names of the form ``<number>-<snapshot or changes>-<load>``, oldest first."""
-        return filesystem.subfolders(self.spark, self.path)
+    day: Column
 
+    def append(self, rows: DataFrame, load: str) -> list[str]:
+        """Add the table's columns of ``rows`` once per ``load``, and name the folders they are in."""
+        dated = rows.select(*column_names(self.schema), self.day.alias("day"))
+        # Rebalancing cuts a large day into files of the advisory size and keeps a small one whole.
+        writer = dated.hint("rebalance", "day").write.partitionBy("day")
+        return publish_partitions(self.spark, self.path, load, writer.parquet)
 
-def _since_snapshot(versions: list[str]) -> list[str]:
-    """The last snapshot and the changes after it."""
-    snapshots = [at for at, name in enumerate(versions) if name.split("-")[1] == "snapshot"]
-    return versions[max(snapshots, default=0) :]
+    def read(self, load: str | None = None) -> DataFrame:
+        """All rows with their ``day``, or those of one load. An absent table is empty."""
+        if load is None:
+            return self._read(filesystem.subfolders(self.spark, self.path))
+        return self._read(_folders_of(self.spark, self.path, load), f"{_file_prefix(load)}*")
+
+    def read_days(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the ``wanted`` ISO days. The files of other days are not even listed."""
+        days = (name.partition("=")[2] for name in filesystem.subfolders(self.spark, self.path))
+        return self._read([f"day={day}" for day in days if day != UNDATED and wanted(day)])
+
+    def _read(self, folders: Sequence[str], files: str = "*") -> DataFrame:
+        schema = f"{self.schema}, day date"
+        if not folders:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, pathGlobFilter=files)
+        return reader.parquet(*[f"{self.path}/{name}" for name in folders])
 
 
 @dataclass(frozen=True)
-class ConnectorSink:
-    """An outside store, such as a document database, behind its Spark connector.
+class DocumentConnector:
+    """A document database, or another outside store, behind its Spark connector.
 
-    A retried load is sent again, so configure the connector to upsert by the rows' key.
+    Each JSON ``document`` is sent with its ``fields`` as typed columns, with the whole text beside
+    them so that unknown keys survive, and with an ``_id`` made of the row's ``key`` columns. A
+    retried load is sent again under the same ids, so a store that upserts by id doubles nothing.
     """
 
     format: str
+    key: Sequence[str]
+    fields: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, load: str) -> None:
-        """Send ``rows`` to the store."""
-        rows.write.format(self.format).options(**self.options).mode("append").save()
+        """Send the documents of ``rows`` to the store."""
+        documents = with_document(rows, F.col("document"), f"struct<{self.fields}>").select(
+            F.concat_ws(":", *self.key).alias("_id"),
+            "document.*",
+            F.col("document_text").alias("document"),
+        )
+        documents.write.format(self.format).options(**self.options).mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -162,3 +142,45 @@ def folder_name(name: str) -> str:
 def load_folder(path: str, load: str) -> str:
     """The folder of one load of an append-only output."""
     return f"{path}/load={folder_name(load)}"
+
+
+def publish_partitions(
+    spark: SparkSession, path: str, load: str, write: Callable[[str], None]
+) -> list[str]:
+    """Add the partition folders that ``write`` makes to those of ``path``, once per ``load``.
+
+    One rename settles what the load holds, and its files are then moved into place. Readers may
+    meanwhile see a part of it; a retry moves the rest. Gives the names of the folders.
+    """
+    settled = load_record(path, load)
+    if not filesystem.exists(spark, settled):
+        with filesystem.staged(spark, settled) as draft:
+            write(draft)
+            written = {"folders": filesystem.subfolders(spark, draft)}
+            filesystem.write_json(spark, f"{draft}/_contents.json", written)
+    folders = _folders_of(spark, path, load)
+    for folder in folders:
+        for name in filesystem.files(spark, f"{settled}/{folder}"):
+            own_name = _file_prefix(load) + name.removeprefix("part-")
+            filesystem.move(spark, f"{settled}/{folder}/{name}", f"{path}/{folder}/{own_name}")
+    return folders
+
+
+def load_record(path: str, load: str) -> str:
+    """The hidden folder that shows ``load`` as taken, under one of 256 to keep each short."""
+    return f"{path}/_loads/{_digest(load)[:2]}/{folder_name(load)}"
+
+
+def _folders_of(spark: SparkSession, path: str, load: str) -> list[str]:
+    contents = f"{load_record(path, load)}/_contents.json"
+    if not filesystem.exists(spark, contents):
+        return []
+    return filesystem.read_json(spark, contents)["folders"]
+
+
+def _file_prefix(load: str) -> str:
+    return f"part-{_digest(load)}-"
+
+
+def _digest(load: str) -> str:
+    return hashlib.sha256(load.encode()).hexdigest()[:20]

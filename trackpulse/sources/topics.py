@@ -17,7 +17,7 @@ from trackpulse.functions.times import as_utc
 from trackpulse.operators.sizing import spread
 from trackpulse.sources import filesystem
 from trackpulse.sources.inputs import read_files, stream_files, table_path
-from trackpulse.sources.schemas import MESSAGES
+from trackpulse.sources.schemas import MESSAGES, PARTITION_BITS
 from trackpulse.sources.tables import AppendTable
 
 
@@ -85,11 +85,19 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept as Parquet files, such as the dump of a Kafka topic."""
+    """A topic kept as Parquet files, such as the dump of a Kafka topic.
+
+    Publishing fills at most ``partitions`` partitions, however many tasks made the messages.
+    """
 
     spark: SparkSession
     path: str
     name: str = "track-events"
+    partitions: int = 1 << PARTITION_BITS
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.partitions <= 1 << PARTITION_BITS:
+            raise ValueError(f"A topic has from 1 to {1 << PARTITION_BITS} partitions.")
 
     @classmethod
     def in_data_folder(cls, spark: SparkSession, data_dir: str) -> FileTopic:
@@ -127,7 +135,7 @@ class FileTopic:
         next_offset = table.read().agg(F.max("msg_offset") + 1).first()[0] or 0
         partition = F.spark_partition_id().cast("bigint")
         row_in_partition = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
-        records = messages.select(
+        records = messages.coalesce(self.partitions).select(
             partition.alias("msg_partition"),
             (row_in_partition + next_offset).alias("msg_offset"),
             F.lit(self.name).alias("topic"),

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.functions.levels import HIGH_FROM
+from trackpulse.functions.times import DAY, epoch_date, slot
 from trackpulse.operators.joins import salted_join
+from trackpulse.operators.timelines import TimeRanges
 from trackpulse.plans.events import readings
 from trackpulse.session import computed, run_concurrently
-from trackpulse.sources.tables import AppendTable, UpsertTable
+from trackpulse.sources.tables import DatedTable
+from trackpulse.sources.upserts import KEY_BUCKETS, UpsertTable, key_bucket
 from trackpulse.streaming.runner import Schedule, start
 
 _DETAILS = ("event_epoch", "event_id", "popularity", "country")
 _WAITING = "track_id string, event_epoch double, event_id bigint, popularity bigint, country string"
 _READING = "struct<event_epoch:double,event_id:bigint,popularity:bigint,country:string>"
-_TRACKS = f"track_id string, baseline {_READING}, breakout {_READING}"
+_TRACKS = f"track_id string, baseline {_READING}, breakout {_READING}, waiting_until double"
 
 
 class Breakouts:
@@ -25,11 +28,14 @@ class Breakouts:
     The baseline is its earliest reading below the high level, and the breakout its earliest high
     reading after that. A late reading can only move the baseline back. So of the high readings
     after it the first is enough, while the others wait in a table in case it moves before them.
+    A track's ``waiting_until`` is the time of the last of those, so readings that come in order
+    never make a batch look at that table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.tracks = UpsertTable(spark, f"{folder}/tracks", _TRACKS, ["track_id"])
-        self.waiting = AppendTable(spark, f"{folder}/waiting", _WAITING)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS) -> None:
+        bucket, day = key_bucket("track_id", buckets), epoch_date(F.col("event_epoch"))
+        self.tracks = UpsertTable(spark, f"{folder}/tracks", _TRACKS, ["track_id"], bucket)
+        self.waiting = DatedTable(spark, f"{folder}/waiting", _WAITING, day)
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Keep the breakouts current from a stream of events."""
@@ -51,27 +57,23 @@ class Breakouts:
         )
 
     def _apply(self, batch: DataFrame, load: str) -> None:
-        is_high = F.col("popularity") >= HIGH_FROM
-        epoch = F.col("event_epoch")
-        earliest_low = batch.where(~is_high).agg(F.min(epoch)).first()[0]
-        revived = self.waiting.read().where(epoch > F.lit(earliest_low))
-        highs = batch.where(is_high).withColumn("is_new", F.lit(True))
-        highs = highs.unionByName(revived.withColumn("is_new", F.lit(False)))
-
+        is_high, epoch = F.col("popularity") >= HIGH_FROM, F.col("event_epoch")
         tracks = self._baselines(batch, ~is_high)
         with computed(tracks):
+            highs = batch.where(is_high).withColumn("is_new", F.lit(True))
+            highs = highs.unionByName(self._revived(tracks).withColumn("is_new", F.lit(False)))
             starts = tracks.selectExpr("track_id", "baseline.event_epoch as baseline_epoch")
             placed = salted_join(highs, starts, ["track_id"])
             climbs = (epoch > F.col("baseline_epoch")).eqNullSafe(True)
-            first_climbs = (
-                placed.where(climbs)
-                .groupBy("track_id")
-                .agg(F.min(F.struct(*_DETAILS)).alias("climb"))
+            news = placed.groupBy("track_id").agg(
+                F.min(F.when(climbs, F.struct(*_DETAILS))).alias("climb"),
+                F.max(F.when(~climbs, epoch)).alias("waits"),
             )
             changed = (
-                tracks.join(first_climbs, "track_id", "left")
-                .withColumn("breakout", F.least("stored_breakout", "climb"))
-                .where("not (baseline <=> stored_baseline and breakout <=> stored_breakout)")
+                tracks.join(news, "track_id", "left")
+                .withColumn("breakout", F.least("stored.breakout", "climb"))
+                .withColumn("waiting_until", F.greatest("stored.waiting_until", "waits"))
+                .where("not struct(baseline, breakout, waiting_until) <=> stored")
             )
             run_concurrently(
                 batch.sparkSession,
@@ -82,12 +84,30 @@ class Breakouts:
             )
 
     def _baselines(self, batch: DataFrame, is_low: Column) -> DataFrame:
-        """Every track of the batch with what is stored for it and its ``baseline`` from now on."""
+        """Every track of the batch with what is ``stored`` for it and its ``baseline`` from now on."""
         first_low = F.min(F.when(is_low, F.struct(*_DETAILS))).alias("low")
         stored = (
-            self.tracks.read()
+            self.tracks.read_around(batch)
             .join(batch.select("track_id").distinct(), "track_id", "left_semi")
-            .toDF("track_id", "stored_baseline", "stored_breakout")
+            .selectExpr("track_id", "struct(baseline, breakout, waiting_until) as stored")
         )
         tracks = batch.groupBy("track_id").agg(first_low).join(stored, "track_id", "left")
-        return tracks.withColumn("baseline", F.least("stored_baseline", "low"))
+        return tracks.withColumn("baseline", F.least("stored.baseline", "low"))
+
+    def _revived(self, tracks: DataFrame) -> DataFrame:
+        """The waiting readings that a baseline has just moved before, read from their days only."""
+        since, until, epoch = F.col("since"), F.col("until"), F.col("event_epoch")
+        spans = tracks.select(
+            "track_id",
+            F.col("baseline.event_epoch").alias("since"),
+            F.least("stored.baseline.event_epoch", "stored.waiting_until").alias("until"),
+            "stored.waiting_until",
+        ).where(F.col("waiting_until").isNotNull() & (since < until))
+        days = (
+            spans.select(slot(since, DAY).alias("first"), slot(until, DAY).alias("last"))
+            .distinct()
+            .select(F.explode(F.sequence("first", "last")).alias("day"))
+        )
+        ranges = TimeRanges.covering(days.withColumn("midnight", F.col("day") * DAY), "midnight")
+        near = salted_join(self.waiting.read_days(ranges.reach), spans, ["track_id"])
+        return near.where((epoch > since) & (epoch <= until)).select("track_id", *_DETAILS)

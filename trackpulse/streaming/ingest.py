@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.plans import messages as rules
-from trackpulse.plans.events import IDENTITY, is_identifiable
+from trackpulse.plans.events import IDENTITY, event_table, is_identifiable
 from trackpulse.session import run_concurrently
 from trackpulse.sources import schemas
-from trackpulse.sources.archives import RawArchive
+from trackpulse.sources.archives import FILES_PER_WINDOW, RawArchive
 from trackpulse.sources.tables import AppendTable, BestEffort, Sink
 from trackpulse.sources.topics import ConsumerGroup, Topic
 from trackpulse.streaming.runner import Schedule, first_seen, start
@@ -31,14 +32,17 @@ class IngestOutputs:
     documents: Sink | None = None
     archive: Sink | None = None
     quarantine: Sink | None = None
+    warehouse: Sink | None = None
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> IngestOutputs:
-        """All four outputs, side by side in ``folder``."""
+    def in_folder(
+        cls, spark: SparkSession, folder: str, files_per_window: int = FILES_PER_WINDOW
+    ) -> IngestOutputs:
+        """All outputs but the warehouse, side by side in ``folder``."""
         return cls(
-            events=AppendTable(spark, f"{folder}/events", schemas.STORED_EVENTS),
+            events=event_table(spark, f"{folder}/events"),
             documents=AppendTable(spark, f"{folder}/documents", schemas.DOCUMENTS),
-            archive=RawArchive(spark, f"{folder}/archive"),
+            archive=RawArchive(spark, f"{folder}/archive", files_per_window),
             quarantine=AppendTable(spark, f"{folder}/quarantine", schemas.REJECTED_MESSAGES),
         )
 
@@ -60,7 +64,7 @@ def start_ingestion(
     if clock is not None:
         messages = messages.withColumn("logged_at", clock)
     columns = ["msg_partition", "msg_offset", "parse_fault", "conform_fault"]
-    if outputs.events:
+    if outputs.events or outputs.warehouse:
         columns += schemas.column_names(schemas.STORED_EVENTS)
     if outputs.documents or outputs.archive:
         columns += ["ingestion_timestamp", "stamped_document"]
@@ -87,9 +91,9 @@ def start_first_copies(messages: DataFrame, output: Sink, schedule: Schedule) ->
 def _fan_out(batch: DataFrame, outputs: IngestOutputs, load: str) -> None:
     rejected = rules.rejections(batch)
     writes = [lambda: rules.log_rejections(rejected, load)]
-    if outputs.events:
+    for table in filter(None, [outputs.events, outputs.warehouse]):
         events = batch.where(rules.conforms()).select(*schemas.column_names(schemas.STORED_EVENTS))
-        writes.append(lambda: outputs.events.append(events, load))
+        writes.append(partial(table.append, events, load))
     if outputs.documents:
         store = BestEffort(outputs.documents, "document store")
         writes.append(lambda: store.append(rules.stamped_documents(batch), load))

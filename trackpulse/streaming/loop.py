@@ -5,17 +5,29 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackpulse.functions.times import run_id_at
 from trackpulse.model.encoding import REQUEST_FLAGS
 from trackpulse.model.registry import Registry
-from trackpulse.model.training import Recipe, decide, latest_accuracy, run_training
+from trackpulse.model.training import Recipe, decide_past_calls, run_training
+from trackpulse.plans.events import recent_events
+from trackpulse.plans.maintenance import import_events, not_on_topic
+from trackpulse.plans.warehouse import (
+    FLAT_PREDICTIONS,
+    RUN_METRICS,
+    TABLES,
+    TYPED_EVENTS,
+    Warehouse,
+)
 from trackpulse.session import run_concurrently
+from trackpulse.sources.archives import FILES_PER_WINDOW
 from trackpulse.sources.inputs import small_table
 from trackpulse.sources.tables import AppendTable
+from trackpulse.sources.upserts import UpsertTable
 from trackpulse.streaming.ingest import IngestOutputs, start_ingestion
 from trackpulse.streaming.runner import Schedule, start
 from trackpulse.streaming.scoring import RequestScorer
@@ -32,9 +44,9 @@ class ServingLoop:
     """Keeps the serving model fresh. All its tables and progress live in ``folder``.
 
     Each step is a stream with its own checkpoint, so a cycle handles only what is new and a cycle
-    that was cut short is completed by the next. A model that fails the gate never replaces one,
-    but with ``serve_first_model`` it is deployed while there is no other, so that requests are
-    answered at all.
+    that was cut short is completed by the next. A model that fails the gate never serves; requests
+    wait until one has passed or been deployed by hand. Events, metrics and predictions also go to
+    ``warehouse``, and predictions to ``documents``, where those are given.
     """
 
     def __init__(
@@ -42,24 +54,51 @@ class ServingLoop:
         spark: SparkSession,
         folder: str,
         recipe: Recipe = Recipe(),
-        serve_first_model: bool = True,
+        documents: Sink | None = None,
+        warehouse: Warehouse | None = None,
+        state_partitions: int | None = None,
+        files_per_window: int = FILES_PER_WINDOW,
     ) -> None:
+        sinks = {name: warehouse and warehouse.sink(name) for name in TABLES}
+        outputs = IngestOutputs.in_folder(spark, f"{folder}/ingestion", files_per_window)
         self.spark = spark
         self.folder = folder
         self.recipe = replace(recipe, flags=REQUEST_FLAGS)
-        self.serve_first_model = serve_first_model
-        self.ingested = IngestOutputs.in_folder(spark, f"{folder}/ingestion")
+        self.state_partitions = state_partitions
+        self.ingested = replace(outputs, warehouse=sinks[TYPED_EVENTS])
         self.events = self.ingested.events
         self.decisions = AppendTable(spark, f"{folder}/checks/decisions", _DECISIONS)
-        self.registry = Registry(spark, f"{folder}/registry")
-        self.scorer = RequestScorer(self.registry, f"{folder}/scoring")
+        self.asked_for = UpsertTable(
+            spark, f"{folder}/checks/asked_for", "name string, run_id string", ["name"], F.lit(0)
+        )
+        self.registry = Registry(spark, f"{folder}/registry", warehouse=sinks[RUN_METRICS])
+        self.scorer = RequestScorer(
+            self.registry, f"{folder}/scoring", documents, sinks[FLAT_PREDICTIONS]
+        )
 
-    def run_cycle(self, messages: DataFrame, calls: DataFrame, requests: DataFrame) -> None:
-        """Ingest new messages, answer new retraining calls, then score new requests."""
+    def start_from(self, events: DataFrame, metrics: DataFrame, messages: DataFrame) -> None:
+        """Take over earlier events and metrics, but for the events that ``messages`` will bring."""
+        import_events(not_on_topic(events, messages), self.events)
+        self.registry.metrics.append(metrics, "history")
+
+    def run_cycle(
+        self,
+        messages: DataFrame,
+        calls: DataFrame,
+        requests: DataFrame,
+        now: datetime | None = None,
+    ) -> None:
+        """Ingest new messages, answer new retraining calls, then score new requests.
+
+        Each call is decided by the accuracy known when it was made. All that ask for a run share
+        one, which counts as made ``now``, so batching does not change what calls see.
+        """
         start_ingestion(messages, self.ingested, self._once("ingestion")).awaitTermination()
+        now = now or datetime.now(timezone.utc)
+        start(calls, partial(self._answer_calls, now), self._once("checks")).awaitTermination()
         try:
-            start(calls, self._answer_calls, self._once("checks")).awaitTermination()
-        except StreamingQueryException:
+            self._train_if_asked(now)
+        except Exception:
             log.exception("Retraining failed; the serving model stays, and the next cycle retries.")
         if self.registry.serving_version() is None:
             log.warning("No model is serving yet; requests wait for a later cycle.")
@@ -68,19 +107,18 @@ class ServingLoop:
 
     def status(self) -> DataFrame:
         """One row on the work done so far, the newest run and the serving version."""
-        decisions = self.decisions.read()
         counted = {
-            "events_ingested": self.events.read().where("msg_offset is not null"),
-            "calls_answered": decisions,
-            "runs_started": decisions.where("retrain").select("run_id").distinct(),
-            "requests_scored": self.scorer.predictions.read(),
-            "requests_rejected": self.scorer.rejected.read(),
+            "events_ingested": self.events.read().where("msg_offset is not null").count,
+            "calls_answered": self.decisions.read().count,
+            "runs_started": self.registry.run_count,
+            "requests_scored": self.scorer.predictions.read().count,
+            "requests_rejected": self.scorer.rejected.read().count,
         }
         newest = self.registry.metrics.read().orderBy(F.desc("run_time"), F.desc("run_id"))
         *counts, run, serving = run_concurrently(
             self.spark,
             [
-                *[rows.count for rows in counted.values()],
+                *counted.values(),
                 newest.select("run_id", "accuracy", "f1_score").first,
                 self.registry.periods()
                 .where("is_current")
@@ -97,18 +135,18 @@ class ServingLoop:
         )
 
     def _once(self, step: str) -> Schedule:
-        return Schedule.once(f"{self.folder}/{step}")
-
-    def _answer_calls(self, calls: DataFrame, load: str) -> None:
-        """Answer waiting calls together, at the time of the last, so that they share one run."""
-        last_call = calls.agg(F.max(F.unix_micros("called_at"))).first()[0]
-        now = datetime.fromtimestamp(last_call / 1e6, timezone.utc)
-        accuracy = latest_accuracy(self.registry.metrics.read(), now)
-        decided = decide(calls.withColumn("called_at", F.lit(now)), F.lit(accuracy))
-        # Acting on the stored decisions keeps a retry from being swayed by its own run's scores.
-        self.decisions.append(decided, load)
-        due = self.decisions.read(load).where("retrain").first()
-        if due:
-            run_training(self.events.read(), self.registry, due.run_id, now, self.recipe)
-            if self.serve_first_model and self.registry.serving_version() is None:
-                self.registry.deploy(due.run_id, now)
+        return Schedule.once(f"{self.folder}/{step}", self.state_partitions)
+
+    def _answer_calls(self, now: datetime, calls: DataFrame, load: str) -> None:
+        """Store the decisions, and note a run that is due, so that its failure holds up no call."""
+        self.decisions.append(decide_past_calls(calls, self.registry.metrics.read()), load)
+        if not self.decisions.read(load).where("retrain").isEmpty():
+            newest = small_table(self.spark, [("newest", run_id_at(now))], self.asked_for.schema)
+            self.asked_for.upsert(newest, load)
+
+    def _train_if_asked(self, now: datetime) -> None:
+        asked = self.asked_for.read()
+        if due := asked.first():
+            events = recent_events(self.events, now - self.recipe.history)
+            run_training(events, self.registry, due.run_id, now, self.recipe)
+            self.asked_for.upsert(asked.limit(0), f"done-{due.run_id}", retract=asked)

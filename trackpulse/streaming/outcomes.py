@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.functions.levels import level_name
-from trackpulse.functions.times import DAY, is_plausible
+from trackpulse.functions.times import DAY, epoch_date, is_plausible
 from trackpulse.operators.joins import salted_join
 from trackpulse.operators.timelines import TimeRanges, as_of_join
 from trackpulse.plans.events import label_timeline
 from trackpulse.session import cached, run_concurrently
-from trackpulse.sources.tables import AppendTable, UpsertTable
+from trackpulse.sources.tables import DatedTable
+from trackpulse.sources.upserts import UpsertTable
 from trackpulse.streaming.runner import Schedule, start
 
 _PREDICTION = ("prediction_id", "track_id", "epoch", "prediction")
@@ -28,13 +31,14 @@ class PredictionOutcomes:
     """Each prediction with its track's first reading in the ``horizon`` seconds after it.
 
     A stream-stream join would pair every prediction of a track with all its readings of a day,
-    and drop late rows. Here both sides are kept in tables, and a batch is matched with just those
-    stored rows of its own tracks that lie within a horizon of it.
+    and drop late rows. Here both sides are kept in tables by day, and a batch is matched with just
+    those stored rows of its own tracks that lie within a horizon of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: float = DAY) -> None:
-        self.outcomes = UpsertTable(spark, f"{folder}/outcomes", _OUTCOMES, ["prediction_id"])
-        self.readings = AppendTable(spark, f"{folder}/readings", _READINGS)
+        day = epoch_date(F.col("epoch"))
+        self.outcomes = UpsertTable(spark, f"{folder}/outcomes", _OUTCOMES, ["prediction_id"], day)
+        self.readings = DatedTable(spark, f"{folder}/readings", _READINGS, day)
         self.horizon = horizon
 
     def follow(
@@ -61,8 +65,9 @@ class PredictionOutcomes:
         made = batch.where("prediction_id is not null").select(*_PREDICTION)
         seen = batch.where("value is not null").select("track_id", "epoch", "value")
         days = TimeRanges.covering(batch, "epoch")
-        stored = _near(self.outcomes.read(), batch, days, before=self.horizon)
-        candidates = seen.union(_near(self.readings.read(), made, days, after=self.horizon))
+        stored = _near(self.outcomes.read, batch, days, before=self.horizon)
+        earlier_seen = _near(self.readings.read_days, made, days, after=self.horizon)
+        candidates = seen.union(earlier_seen.drop("day"))
         new = made.distinct().join(stored, "prediction_id", "left_anti")
         probes = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
 
@@ -85,14 +90,13 @@ class PredictionOutcomes:
 
 
 def _near(
-    stored: DataFrame, arrivals: DataFrame, days: TimeRanges, before: float = 0, after: float = 0
+    read: Callable, arrivals: DataFrame, days: TimeRanges, before: float = 0, after: float = 0
 ) -> DataFrame:
     """The stored rows from ``before`` a track's first arrival until ``after`` its last."""
-    epoch = F.col("epoch")
+    epoch, days = F.col("epoch"), days.widened(before, after)
+    stored = read(days.reach)
     spans = arrivals.groupBy("track_id").agg(
         (F.min(epoch) - before).alias("since"), (F.max(epoch) + after).alias("until")
     )
-    joined = salted_join(
-        stored.where(days.widened(before, after).contain(epoch)), spans, ["track_id"]
-    )
+    joined = salted_join(stored.where(days.contain(epoch)), spans, ["track_id"])
     return joined.where(epoch.between(F.col("since"), F.col("until"))).select(*stored.columns)

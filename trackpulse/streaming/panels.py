@@ -6,15 +6,15 @@ per window, and grows with the calendar rather than with traffic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.functions.levels import LEVELS, dashboard_country, level_counts
-from trackpulse.functions.times import MINUTE, is_plausible, minute_start
+from trackpulse.functions.times import MINUTE, is_plausible, minute_start, utc_date
 from trackpulse.plans.events import is_timed
 from trackpulse.plans.messages import typed_events
-from trackpulse.sources.tables import UpsertTable
+from trackpulse.sources.upserts import UpsertTable
 from trackpulse.streaming.runner import Schedule, start
 
 
@@ -23,7 +23,7 @@ class MinuteVolumes:
 
     def __init__(self, spark: SparkSession, path: str, late_after: int = 2 * MINUTE) -> None:
         schema = "minute_start timestamp, event_count bigint, late_count bigint"
-        self.table = UpsertTable(spark, path, schema, ["minute_start"])
+        self.table = UpsertTable(spark, path, schema, ["minute_start"], _month("minute_start"))
         self.late_after = late_after
 
     def follow(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -54,7 +54,8 @@ class PredictionMix:
             "window_start timestamp, country string, low_count bigint, medium_count bigint, "
             "high_count bigint, other_count bigint"
         )
-        self.table = UpsertTable(spark, path, schema, ["window_start", "country"])
+        key = ["window_start", "country"]
+        self.table = UpsertTable(spark, path, schema, key, _month("window_start"))
 
     def follow(self, predictions: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Keep the panel current from a stream of prediction records."""
@@ -77,3 +78,8 @@ class PredictionMix:
     def read(self) -> DataFrame:
         """The panel as of the last batch."""
         return self.table.read()
+
+
+def _month(time: str) -> Column:
+    """A panel has so few rows a day that a month of them makes one small partition."""
+    return F.trunc(utc_date(F.col(time)), "month")

@@ -10,8 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trackpulse.session import computed, default_settings
+from trackpulse.session import computed, default_settings, forced_settings, is_local
 
+CLUSTER_STATE_PARTITIONS = 1024
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,16 +30,21 @@ class Schedule:
 
     By default it runs for ever, once a minute. With ``until_caught_up`` it works off what its
     sources hold and then stops.
+
+    A stream's first start fixes its ``state_partitions`` for good. The default is the session's
+    number of shuffle partitions if that is set. Otherwise it is ``CLUSTER_STATE_PARTITIONS``,
+    however few executors have started by then, or in local mode the number of cores.
     """
 
     checkpoint: str
     every: str = "60 seconds"
     until_caught_up: bool = False
+    state_partitions: int | None = None
 
     @classmethod
-    def once(cls, folder: str) -> Schedule:
+    def once(cls, folder: str, state_partitions: int | None = None) -> Schedule:
         """Catch up and stop, with the checkpoint inside ``folder``."""
-        return cls(f"{folder}/checkpoint", until_caught_up=True)
+        return cls(f"{folder}/checkpoint", until_caught_up=True, state_partitions=state_partitions)
 
 
 def start(
@@ -61,13 +69,15 @@ def start(
             if row_count:
                 write(batch, f"{stream_id}-{batch_id:010d}")
 
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    usual = spark.sparkContext.defaultParallelism if is_local(spark) else CLUSTER_STATE_PARTITIONS
+    settings = {_PARTITIONS: str(usual)}
+    chosen = {_PARTITIONS: str(schedule.state_partitions)} if schedule.state_partitions else {}
     if large_state:
         settings.update(_STATE_ON_DISK)
     trigger = (
         {"availableNow": True} if schedule.until_caught_up else {"processingTime": schedule.every}
     )
-    with default_settings(spark, settings):
+    with default_settings(spark, settings), forced_settings(spark, chosen):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", schedule.checkpoint)

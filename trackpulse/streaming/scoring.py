@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import logging
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,20 +13,28 @@ from trackpulse.functions.levels import level_name
 from trackpulse.model.classifier import SavedModel
 from trackpulse.model.encoding import REQUEST_FLAGS
 from trackpulse.model.extract import INPUTS, with_hour_and_label
-from trackpulse.model.predictions import as_records, log_records, request_fault, request_inputs
-from trackpulse.model.registry import Registry, with_epoch_bounds
+from trackpulse.model.predictions import (
+    as_records,
+    log_records,
+    prediction_table,
+    request_fault,
+    request_inputs,
+)
+from trackpulse.model.registry import Registry, serving_periods, with_epoch_bounds
 from trackpulse.operators.joins import join_periods
 from trackpulse.plans.messages import typed_events
 from trackpulse.sources.archives import JsonExport
-from trackpulse.sources.schemas import INPUT_TABLES, MESSAGE_POSITION, PREDICTION_FIELDS
+from trackpulse.sources.schemas import INPUT_TABLES, MESSAGE_POSITION
 from trackpulse.sources.tables import AppendTable, Sink
 from trackpulse.streaming.runner import Schedule, first_seen, start
 
+log = logging.getLogger(__name__)
+
 SCORED_MESSAGES = (
     f"{MESSAGE_POSITION}, track_id string, hour_of_day int, event_type string, country string, "
     "observed_level string, prediction string"
 )
-_PREDICTIONS = f"instance_id bigint, {PREDICTION_FIELDS}"
+_MODELS_KEPT = 4
 _REJECTED_REQUESTS = f"{INPUT_TABLES['scoring_requests']}, reason string"
 
 
@@ -35,53 +44,83 @@ def start_event_scoring(
     """Append each event's observed level and the one that the model expects."""
     model = SavedModel(messages.sparkSession, model_folder)
     columns = ["msg_partition", "msg_offset", "track_id", *INPUTS]
-    scored = model.score(with_hour_and_label(typed_events(messages)).select(*columns, "label"))
-    levels = scored.select(
-        *columns,
-        level_name(F.col("label")).alias("observed_level"),
-        level_name(F.col("predicted_class")).alias("prediction"),
-    )
-    return start(levels, output.append, schedule)
+
+    def answer(batch: DataFrame, load: str) -> None:
+        levels = model.score(batch).select(
+            *columns,
+            level_name(F.col("label")).alias("observed_level"),
+            level_name(F.col("predicted_class")).alias("prediction"),
+        )
+        output.append(levels, load)
+
+    events = with_hour_and_label(typed_events(messages))
+    return start(events.select(*columns, "label"), answer, schedule)
 
 
 class RequestScorer:
     """Answers each request once, with the version that was serving when the request was made.
 
-    The registry is read for every batch, so a promotion takes effect without a restart. Requests
-    from before the first promotion go to the first version. Invalid ones are kept in ``rejected``.
+    The registry is read for every batch, so a promotion takes effect without a restart. Following
+    requests fixes its features to theirs, so no later run can promote a model that cannot answer
+    them. A version with other features from before that is passed over, and its predecessor serves
+    on. Requests from before the first promotion go to the first version. Invalid ones are kept in
+    ``rejected``.
     """
 
-    def __init__(self, registry: Registry, folder: str, documents: Sink | None = None) -> None:
+    def __init__(
+        self,
+        registry: Registry,
+        folder: str,
+        documents: Sink | None = None,
+        warehouse: Sink | None = None,
+    ) -> None:
         spark = registry.spark
         self.registry = registry
         self.documents = documents or JsonExport(spark, f"{folder}/documents")
-        self.predictions = AppendTable(spark, f"{folder}/predictions", _PREDICTIONS)
+        self.warehouse = warehouse
+        self.predictions = prediction_table(spark, f"{folder}/predictions")
         self.rejected = AppendTable(spark, f"{folder}/rejected", _REJECTED_REQUESTS)
+        self._model = lru_cache(_MODELS_KEPT)(registry.model)
+        self._passed_over: set[str] = set()
 
     def follow(self, requests: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Answer a stream of requests."""
+        self.registry.fix_flags(REQUEST_FLAGS)
         checked = first_seen(requests, ["instance_id"]).withColumn("reason", request_fault())
         return start(checked, self._answer, schedule, large_state=True)
 
     def _answer(self, batch: DataFrame, load: str) -> None:
         self.rejected.append(batch.where("reason is not null"), load)
-        valid = request_inputs(batch.where("reason is null"))
-        routed = join_periods(valid, F.col("requested_epoch"), self._periods(), "left")
-        versions = [version for (version,) in routed.select("model_version").distinct().collect()]
-        if None in versions:
-            raise RuntimeError(f"No model has been deployed in {self.registry.folder}.")
-        if versions:
-            scored = reduce(DataFrame.unionByName, [self._score(routed, each) for each in versions])
-            records = as_records(scored, "instance_id", F.col("requested_epoch"))
-            log_records(records, self.documents, self.predictions, load)
+        routed, versions = self._routed(request_inputs(batch.where("reason is null")))
+        scored = [
+            self._model(version).score(routed.where(F.col("model_version") == version))
+            for version in versions
+        ]
+        if scored:
+            records = as_records(
+                reduce(DataFrame.unionByName, scored), "instance_id", F.col("requested_epoch")
+            )
+            log_records(records, self.documents, self.predictions, load, self.warehouse)
+
+    def _routed(self, requests: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The requests with the ``model_version`` that is to answer each, and those versions."""
+        while True:
+            routed = join_periods(requests, F.col("requested_epoch"), self._periods(), "left")
+            versions = [name for (name,) in routed.select("model_version").distinct().collect()]
+            if None in versions:
+                raise RuntimeError(
+                    f"No model has been deployed in {self.registry.folder} that answers requests."
+                )
+            unfit = {name for name in versions if self._model(name).encoding.flags != REQUEST_FLAGS}
+            if not unfit:
+                return routed, versions
+            log.warning("Passing over %s: requests do not carry the features.", sorted(unfit))
+            self._passed_over |= unfit
 
     def _periods(self) -> DataFrame:
+        is_fit = ~F.col("model_version").isin(list(self._passed_over))
+        periods = with_epoch_bounds(serving_periods(self.registry.promotions.read().where(is_fit)))
         previous_end = F.lag("until_epoch").over(Window.orderBy("serving_from"))
-        periods = with_epoch_bounds(self.registry.periods())
-        return periods.select("model_version", previous_end.alias("from_epoch"), "until_epoch")
-
-    def _score(self, routed: DataFrame, version: str) -> DataFrame:
-        model = SavedModel(self.registry.spark, self.registry.model_folder(version))
-        if model.encoding.flags != REQUEST_FLAGS:
-            raise ValueError(f"Version {version} needs features that requests do not carry.")
-        return model.score(routed.where(F.col("model_version") == version))
+        bounds = periods.select("model_version", previous_end.alias("from_epoch"), "until_epoch")
+        # One row per promotion, fetched once for all the actions of a batch.
+        return self.registry.spark.createDataFrame(bounds.toArrow())

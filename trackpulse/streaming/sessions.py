@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.functions.documents import field, json_type, value
-from trackpulse.functions.times import MINUTE, slot
+from trackpulse.functions.times import MINUTE, epoch_date, slot
 from trackpulse.operators.timelines import TimeRanges
 from trackpulse.plans.events import is_timed
 from trackpulse.plans.messages import typed_events
-from trackpulse.sources.tables import UpsertTable
+from trackpulse.session import cached
+from trackpulse.sources.upserts import UpsertTable
 from trackpulse.streaming.runner import Schedule, start
 
+_KEY = ["user_id", "start_epoch", "end_epoch"]
 _SESSIONS = (
     "user_id string, start_epoch double, end_epoch double, play_count bigint, skip_count bigint"
 )
@@ -24,10 +26,12 @@ class ListenerSessions:
 
     Spark's session windows need a watermark, and would drop the late event that joins two
     sessions. So the table is the state: a batch is merged with the stored sessions near it.
+    Sessions are partitioned by their first and last day, so that those are found however long.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: float = 30 * MINUTE) -> None:
-        self.table = UpsertTable(spark, path, _SESSIONS, ["user_id", "start_epoch"])
+        days = F.concat_ws("_", *[epoch_date(F.col(name)).cast("string") for name in _KEY[1:]])
+        self.table = UpsertTable(spark, path, _SESSIONS, _KEY, days)
         self.gap = gap
 
     def follow(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -57,7 +61,7 @@ class ListenerSessions:
         )
         nearby = TimeRanges.covering(listens, "event_epoch").widened(self.gap, self.gap)
         stored = (
-            self.table.read()
+            self.table.read(nearby.reach)
             .where(nearby.overlap(F.col("start_epoch"), F.col("end_epoch")))
             .join(listens.select("user_id").distinct(), "user_id", "left_semi")
             .withColumn("is_new", F.lit(False))
@@ -69,8 +73,9 @@ class ListenerSessions:
             F.sum("skip_count").alias("skip_count"),
             F.max("is_new").alias("changed"),
         )
-        absorbed = pieces.where(~F.col("is_new") & (F.col("start_epoch") != F.col("session_start")))
-        self.table.upsert(sessions.where("changed"), load, retract=absorbed)
+        with cached(pieces):
+            outgrown = pieces.where(~F.col("is_new")).join(sessions, _KEY, "left_anti")
+            self.table.upsert(sessions.where("changed"), load, retract=outgrown)
 
     def read(self) -> DataFrame:
         """All sessions as of the last batch, open ones included."""
