@@ -81,7 +81,7 @@ def test_hash_arrays_give_back_what_was_written(tmp_path, key_bytes):
     for shard in range(3):
         own = shard_of(hashes, 3) == shard
         table.write(shard, hashes[own], counts[:, own])
-    assert np.array_equal(table.look_up(hashes), counts)
+    assert np.array_equal(table.look_up(hashes), counts.T)
     assert not table.look_up(absent).any()
 
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_VALUES_IN_CACHE = 1 << 15
+
 
 def regrouped(
     batches: Iterable[pa.RecordBatch], column: str, size: int
@@ -60,12 +62,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit values with their bits scrambled one to one, by the finaliser of SplitMix64."""
-    values = values.astype(np.uint64) + 0x9E3779B97F4A7C15
-    values ^= values >> 30
-    values *= 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
-    values ^= values >> 31
+    values = values.astype(np.uint64)
+    for start in range(0, len(values), _VALUES_IN_CACHE):
+        part = values[start : start + _VALUES_IN_CACHE]
+        part += 0x9E3779B97F4A7C15
+        part ^= part >> 30
+        part *= 0xBF58476D1CE4E5B9
+        part ^= part >> 27
+        part *= 0x94D049BB133111EB
+        part ^= part >> 31
     return values
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ def row_hashes(columns: np.ndarray) -> np.ndarray:
     """One hash for each place along equally long columns of integers."""
     hashes = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
-        hashes = mixed(hashes + column.astype(np.uint64))
+        hashes += column.astype(np.uint64)
+        hashes = mixed(hashes)
     return hashes
 
 
@@ -53,38 +55,43 @@ class HashArrays:
         codes = encoded.indices.to_numpy()
         examples = np.empty(len(encoded.dictionary), np.intp)
         examples[codes] = np.arange(len(codes))
+        # Code 0 is the row of zeros that an absent hash gets.
+        rows = np.vstack([np.zeros(self.width, np.int64), counts[:, examples].T])
         arrays = {
             "bounds": offsets_of(np.bincount(buckets, minlength=bucket_count)).astype(np.int32),
-            "keys": keys[order],
-            "codes": codes[order].astype(np.min_scalar_type(len(examples))),
-            "counts": counts[:, examples].ravel(),
+            "keys": keys.take(order),
+            "codes": (codes + 1).astype(np.min_scalar_type(len(examples))).take(order),
+            "rows": rows.ravel(),
         }
         save_arrays(self._path(shard), arrays)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The counts of each hash, one array per column; zeros for an absent hash."""
-        counts = np.zeros((len(hashes), self.width), np.int64)
+        """A row of counts for each hash; zeros for an absent one."""
+        rows = np.zeros((len(hashes), self.width), np.int64)
         shards = shard_of(hashes, self.shards)
         order = np.argsort(shards, kind="stable")
-        for asked in np.split(order, run_starts(shards[order]))[1:]:
-            arrays = self._open(int(shards[asked[0]]))
+        hashes, shards = hashes.take(order), shards.take(order)
+        for start, stop in pairwise([*run_starts(shards).tolist(), len(hashes)]):
+            arrays = self._open(int(shards[start]))
             if len(arrays["keys"]):
-                found, at = self._search(arrays, hashes[asked])
-                rows = arrays["counts"].reshape(self.width, -1).T
-                counts[asked[found]] = rows[arrays["codes"][at[found]]]
-        return counts.T
-
-    def _search(self, arrays: dict, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bisect all the hashes' buckets in step. Gives whether each was found, and where."""
+                codes = self._codes(arrays, hashes[start:stop])
+                rows[start:stop] = arrays["rows"].reshape(-1, self.width).take(codes, axis=0)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return rows.take(places, axis=0)
+
+    def _codes(self, arrays: dict, hashes: np.ndarray) -> np.ndarray:
+        """The code of each hash's row, by bisecting all their buckets in step."""
         bounds, keys, wanted = arrays["bounds"], arrays["keys"], self._keys(hashes)
         buckets = self._buckets(hashes, len(bounds) - 1)
-        at = bounds[buckets].astype(np.intp)
-        size = bounds[buckets + 1] - at
+        at = bounds.take(buckets).astype(np.intp)
+        size = bounds.take(buckets + 1) - at
         for _ in range(int(size.max() - 1).bit_length()):
             half = size >> 1
             at += half * (keys.take(at + half, mode="clip") <= wanted)
             size -= half
-        return (size > 0) & (keys.take(at, mode="clip") == wanted), at
+        found = (size > 0) & (keys.take(at, mode="clip") == wanted)
+        return arrays["codes"].take(at, mode="clip") * found
 
     def _buckets(self, hashes: np.ndarray, count: int) -> np.ndarray:
         within_shard = (hashes >> 32) * self.shards & 0xFFFFFFFF

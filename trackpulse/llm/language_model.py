@@ -28,6 +28,8 @@ from trackpulse.sources.filesystem import qualified, read_json, write_json
 # The discounts for counts of one, two and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# What each counter of a context adds to the counts of its successors.
+_SUCCESSOR_COUNTS = np.array([0, 1, 2, 3, 1])
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _SCORING_BYTES = 4 << 20
 
@@ -67,14 +69,14 @@ class LanguageModel:
         no_context = np.array([0, words.once, words.twice, often, excess])
         hashes = mixed(ids)
         counters = self._grams[0].look_up(hashes)
-        chance = _interpolated(counters[COUNT], no_context, words, 1 / (words.different + 1))
+        chance = _interpolated(counters[:, COUNT], no_context, words, 1 / (words.different + 1))
 
         ids, hashes, chance = ids.astype(np.uint64)[stream], hashes[stream], chance[stream]
-        counters = counters.T[stream].T
+        counters = counters.take(stream, axis=0)
         for table, spectrum in zip(self._grams[1:], self.spectra[1:]):
             hashes = mixed(np.roll(hashes, 1) + ids)
-            contexts, counters = counters[:, :-1], table.look_up(hashes)
-            chance[1:] = _interpolated(counters[COUNT][1:], contexts, spectrum, chance[1:])
+            contexts, counters = counters[:-1], table.look_up(hashes)
+            chance[1:] = _interpolated(counters[1:, COUNT], contexts, spectrum, chance[1:])
         return chance
 
     @cached_property
@@ -149,9 +151,8 @@ def _interpolated(
     counts: np.ndarray, contexts: np.ndarray, spectrum: Spectrum, shorter: np.ndarray | float
 ) -> np.ndarray:
     """Discounted counts, with what was taken shared out as the ``shorter`` context would."""
-    _, once, twice, often, excess = contexts
     cuts = np.array([0, *discounts(spectrum)])
-    total = once + 2 * twice + 3 * often + excess
-    taken = cuts[1] * once + cuts[2] * twice + cuts[3] * often
-    own = counts - cuts[np.minimum(counts, 3)]
+    total = contexts @ _SUCCESSOR_COUNTS
+    taken = np.einsum("...k,k", contexts, np.append(cuts, 0))
+    own = counts - cuts.take(counts, mode="clip")
     return np.where(total > 0, (own + taken * shorter) / np.maximum(total, 1), shorter)

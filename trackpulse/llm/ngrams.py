@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ class Tokens:
 
     def identified(self, vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray]:
         """The id of each of ``hashes``, and how often it occurred in training."""
-        ids, occurrences = vocabulary.look_up(self.hashes)
+        ids, occurrences = vocabulary.look_up(self.hashes).T.copy()
         ids[0] = START_ID
         return ids, occurrences
 
@@ -128,8 +129,8 @@ def count_grams(
         for batch in regrouped(batches, "text", _COUNTING_BYTES):
             tokens = Tokens.of(batch["text"], padding=order - 1)
             ids = tokens.identified(vocabulary)[0][tokens.stream]
-            ends = np.flatnonzero(ids != START_ID)
-            grams = np.array([ids[ends - back] for back in reversed(range(order))])
+            places = sliding_window_view(ids, len(ids) - order + 1)
+            grams = places.compress(places[-1] != START_ID, axis=1)
             yield to_blocks(_occurrences(grams), shards)
 
     blocks, spectra = texts.mapInArrow(count_batches, BLOCKS), []
