@@ -114,6 +114,8 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary):
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select("doc_id", "decoded")
     assert decoded.collect() == [(at, (text or "").encode()) for at, text in zip(ids, texts)]
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
+    no_ids = spark.sql("SELECT 1 AS doc_id, CAST(NULL AS binary) AS ids")
+    assert bpe.decode(no_ids, vocabulary).collect() == [(1, None, b"")]
 
 
 def test_sample_documents(spark, sample_dir, expected_ids):

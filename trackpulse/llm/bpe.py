@@ -38,6 +38,8 @@ _BYTE_KINDS[[*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]] = _MAYBE_SPACE
 _BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
 _BYTE_KINDS[list(string.punctuation.encode())] = _SIGN
 
+_ENCODED = "doc_id long, ids binary"
+_DECODED = f"{_ENCODED}, decoded binary"
 _ENCODING_BYTES = 16 << 20
 _PART_BYTES = 512 << 10
 _UNLINKED = -1
@@ -49,24 +51,25 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Strings that look like special tokens are ordinary text, and
     bytes that are not UTF-8 count as U+FFFD. Other columns are ignored. Nothing is shuffled.
     """
-    return texts_of(docs).mapInArrow(
-        lambda batches: encode_batches(vocabulary, batches), "doc_id long, ids binary"
-    )
+    return texts_of(docs).mapInArrow(lambda batches: encode_batches(vocabulary, batches), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that ``ids`` spell, in place of any column of that name.
+    """``doc_id``, ``ids`` and ``decoded``, the bytes that they spell. Other columns are ignored.
 
     They are bytes because part of a text's ids may end inside a character. Null ids spell nothing.
     An id outside the vocabulary fails the job.
     """
+    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(
+        lambda batches: _decode_batches(vocabulary, batches), _DECODED
+    )
 
-    @F.arrow_udf("binary")
-    def spelled(ids: pa.Array) -> pa.Array:
-        batches = regrouped([pa.record_batch({"ids": ids})], "ids", _PART_BYTES)
-        return pa.concat_arrays([decode_ids(vocabulary, batch["ids"]) for batch in batches])
 
-    return encoded.withColumn("decoded", spelled("ids"))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` of ``encode`` in one step, which takes one Python worker per task instead of two."""
+    return texts_of(docs).mapInArrow(
+        lambda batches: _decode_batches(vocabulary, encode_batches(vocabulary, batches)), _DECODED
+    )
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -100,6 +103,13 @@ def decode_ids(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
     return _joined(tokens, offsets // ID_TYPE.itemsize).cast(pa.binary())
 
 
+def _decode_batches(
+    vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in regrouped(batches, "ids", _PART_BYTES):
+        yield batch.append_column("decoded", decode_ids(vocabulary, batch["ids"]))
+
+
 def _in_groups(parts: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     group = []
     for part in parts:

@@ -79,8 +79,7 @@ def encode_and_decode(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.from_ranks_file(_tokenizer(tokenizer_dir, MULTILINGUAL_RANKS))
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         (F.length("ids") / bpe.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
