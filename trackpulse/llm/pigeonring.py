@@ -11,7 +11,6 @@ and what remains is checked in full. No link is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, count
 
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackpulse.llm.batches import run_starts
 from trackpulse.llm.hash_arrays import row_hashes
 from trackpulse.llm.rows import shard_count
 from trackpulse.session import materialize
@@ -29,6 +29,7 @@ BITS = 64
 _SAMPLED_PER_BLOCK = 128
 _ROWS_PER_SHARD = 500_000
 _LINKS_HELD = 200_000
+_FIRST_REACH, _REACH_GROWTH = 32, 4
 
 
 @dataclass(frozen=True)
@@ -120,22 +121,12 @@ def _tiled(keyed: DataFrame, block_size: int) -> DataFrame:
 
 
 def _forest(rows: pa.Table, ring: Ring) -> pa.Table:
-    """Link each fingerprint of a shard to the least one that it is connected to there."""
-    nodes, node_of = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True)
-    roots, held, held_count = np.arange(len(nodes)), [np.empty((2, 0), np.intp)], 0
-    for pairs in _close_pairs(rows, ring):
-        ends = roots[node_of[pairs]]
-        held.append(ends[:, ends[0] != ends[1]])
-        held_count += held[-1].shape[1]
-        if held_count > _LINKS_HELD:
-            roots, held, held_count = _united(roots, np.hstack(held)), held[:1], 0
-    roots = _united(roots, np.hstack(held))
-    linked = np.flatnonzero(roots != np.arange(len(nodes)))
-    return pa.table({"low": nodes[roots[linked]], "high": nodes[linked]})
-
+    """Link each fingerprint of a shard to the least one that it is connected to there.
 
-def _close_pairs(rows: pa.Table, ring: Ring) -> Iterator[np.ndarray]:
-    """The rows that share a tile and are close: each against its next, then its next but one..."""
+    A pass sorts each tile by group and holds every row against some of those after its group's.
+    Passes look ever further until one sees every tile's end. A crowd becomes one group early on,
+    after which its members are not compared again.
+    """
     starts, masks = zip(*ring.keys())
     chains = {
         links: np.array([sum(ring.halves(start, links)) for start in starts], np.uint64)
@@ -143,19 +134,42 @@ def _close_pairs(rows: pa.Table, ring: Ring) -> Iterator[np.ndarray]:
     }
     prints, keys = rows["fingerprint"].to_numpy().view(np.uint64), rows["key"].to_numpy()
     tiles = row_hashes([keys, rows["tile"].to_numpy(), prints & np.array(masks, np.uint64)[keys]])
-    order = np.argsort(tiles)
-    prints, keys, tiles = prints[order], keys[order], tiles[order]
-    tile_ends, waiting = np.searchsorted(tiles, tiles, side="right"), np.arange(len(rows))
-    for step in count(1):
-        left = waiting = waiting[waiting + step < tile_ends[waiting]]
-        if not len(waiting):
-            return
-        differences = prints[left] ^ prints[left + step]
+    nodes, node_of = np.unique(prints.view(np.int64), return_inverse=True)
+
+    def close_ones(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        differences = prints[left] ^ prints[right]
         for links, chain in chains.items():
-            viable = np.bitwise_count(differences & chain[keys[left]]) <= ring.budget(links)
-            left, differences = left[viable], differences[viable]
-        left = left[np.bitwise_count(differences) <= ring.max_distance]
-        yield order[np.array([left, left + step])]
+            differing = np.bitwise_count(differences & chain.take(keys[left]))
+            viable = np.flatnonzero(differing <= ring.budget(links))
+            left, right, differences = left[viable], right[viable], differences[viable]
+        close = np.bitwise_count(differences) <= ring.max_distance
+        return node_of[np.array([left[close], right[close]])]
+
+    roots, order, reach = np.arange(len(nodes)), np.arange(len(rows)), _FIRST_REACH
+    while len(order):
+        order = order[np.lexsort((roots[node_of[order]], tiles[order]))]
+        prints, keys, tiles, node_of = prints[order], keys[order], tiles[order], node_of[order]
+        tile_ends, group_ends = _run_ends(tiles), _run_ends(roots[node_of])
+        left, others = np.arange(len(order)), tile_ends - group_ends
+        held, held_count = [np.empty((2, 0), np.intp)], 0
+        for step in count():
+            left = left[others[left] > step]
+            if step == reach or not len(left):
+                break
+            held.append(close_ones(left, group_ends[left] + step))
+            held_count += held[-1].shape[1]
+            if held_count > _LINKS_HELD:
+                roots, held, held_count = _united(roots, np.hstack(held)), held[:1], 0
+        roots, reach = _united(roots, np.hstack(held)), reach * _REACH_GROWTH
+        order = np.flatnonzero(np.isin(tile_ends, tile_ends[left]))
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.table({"low": nodes[roots[linked]], "high": nodes[linked]})
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """For each place, where its run of equal values ends."""
+    bounds = np.append(run_starts(values), len(values))
+    return np.repeat(bounds[1:], np.diff(bounds))
 
 
 def _united(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
