@@ -76,7 +76,7 @@ def test_a_late_reading_revives_only_its_own_tracks_days(spark, tmp_path, monkey
 
 
 @pytest.mark.parametrize(("chosen", "expected"), [(3, 3), (None, 5)])
-def test_state_partitions_do_not_follow_the_executors(spark, tmp_path, monkeypatch, chosen, expected):
+def test_state_partitions_ignore_the_executors(spark, tmp_path, monkeypatch, chosen, expected):
     monkeypatch.setattr(runner, "is_local", lambda spark: False)
     monkeypatch.setattr(runner, "CLUSTER_STATE_PARTITIONS", 5)
     session = spark.newSession()

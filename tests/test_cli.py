@@ -102,7 +102,8 @@ def test_the_jobs_work_together(spark, odd_dir, tmp_path, capsys):
         "--documents connector:json --document-option path={out}/answers " + dashboards + requests
     )
     predicted = count("scored/predictions")
-    assert [spark.table(f"dashboards.{name}").count() for name in TABLES] == [published, predicted, 1]
+    loaded = [spark.table(f"dashboards.{name}").count() for name in TABLES]
+    assert loaded == [published, predicted, 1]
     answers = spark.read.json(f"{tmp_path}/answers").where("_id = prediction_id")
     assert answers.select("track_id", "features.country").count() == predicted
 
@@ -115,7 +116,8 @@ def test_the_jobs_work_together(spark, odd_dir, tmp_path, capsys):
     followed = answers.where("track_id is not null").where(is_plausible(F.col("predicted_epoch")))
     assert outcomes.read().count() == followed.count() > 0
 
-    run("deploy --registry {out}/loop/registry --version v1 --model {out}/models/runs/run=first/model")
+    elsewhere = "--model {out}/models/runs/run=first/model"
+    run("deploy --registry {out}/loop/registry --version v1 " + elsewhere)
     table = "score-table --registry {out}/loop/registry --input {data}/"
     run(table + "scoring_requests.parquet --kind requests --output {out}/batch")
     run(table + "track_events.parquet --output {out}/levels")

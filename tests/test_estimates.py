@@ -151,7 +151,7 @@ def test_forecast_is_no_worse_than_expecting_no_change(spark, data_dir):
 
 
 def test_empty_clusters_are_reseeded(spark):
-    profiles = [(1.0, 0.0, 0.0, 0.0), (0.9, 0.1, 0.0, 0.0), (0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 0.0, 1.0)]
+    profiles = [(1, 0, 0, 0), (0.9, 0.1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1)]
     shares = "share_00 double, share_06 double, share_12 double, share_18 double"
     points = small_table(spark, profiles, shares).selectExpr("*", "1 AS weight")
     unlucky = [[0.25] * 4, [9.0] * 4]
@@ -160,7 +160,7 @@ def test_empty_clusters_are_reseeded(spark):
 
 def test_deviations_do_not_cancel_on_extreme_popularity(spark):
     rows = [(at, 10**9 + at % 2, "play", "US", 1.0 + 1_200 * at) for at in range(4)]
-    schema = "event_id int, popularity bigint, event_type string, country string, event_epoch double"
+    schema = "event_id int, popularity long, event_type string, country string, event_epoch double"
     cube = popularity_cube(small_table(spark, rows, schema))
     assert dict(cube.select("hour_of_day", "stddev_popularity").collect()) == pytest.approx(
         {0: math.sqrt(2) / 3, 1: 0, None: 0.5}

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tests.support import NOW, messages_of, records
 from trackpulse.model.extract import HISTORY, training_extract
-from trackpulse.plans import archive, maintenance, messages
+from trackpulse.plans import archive, dashboards, maintenance, messages
 from trackpulse.plans.events import event_table, recent_events
-from trackpulse.plans.warehouse import FLAT_PREDICTIONS, Warehouse
+from trackpulse.plans.warehouse import FLAT_PREDICTIONS, TYPED_EVENTS, Warehouse
 from trackpulse.session import default_settings, shared_folder, work_folder
 from trackpulse.sources import filesystem, schemas
 from trackpulse.sources.archives import DailyArchive, RawArchive, read_lines, read_numbered_lines
@@ -229,7 +229,8 @@ def test_compaction_changes_no_line_and_a_rerun_replaces_only_its_days(spark, od
     assert archive.compact(one_day, daily).count() == 1
     assert len(set(daily.current_folders()) - set(before)) == 1
     given = sorted(lines.select("line_text").collect())
-    for read in (daily.read(), read_lines(spark, daily.path), read_numbered_lines(spark, daily.path)):
+    as_plain_lines = [reader(spark, daily.path) for reader in (read_lines, read_numbered_lines)]
+    for read in (daily.read(), *as_plain_lines):
         assert sorted(read.select("line_text").collect()) == given
 
 
@@ -252,7 +253,9 @@ def test_a_second_backfill_adds_nothing(spark, odd_dir, tmp_path):
     maintenance.import_events(events, table)
     added = maintenance.backfill(topic, table, "first").count()
     assert added > 0 and maintenance.backfill(topic, table, "second").count() == 0
+    assert maintenance.backfill(topic, table, "third", NOW.replace(year=2020)).count() == 0
     assert table.read().count() == events.count() + added
+    assert maintenance.backfill(topic, table, "blind", NOW.replace(year=2030)).count() >= added
 
 
 def test_the_track_catalog_ignores_repeated_loads_and_their_order(spark, odd_dir, tmp_path):
@@ -294,3 +297,15 @@ def test_warehouse_tables_can_be_queried_by_name(spark, odd_dir, tmp_path):
     from_another_catalog = Warehouse(spark, "music_again", str(tmp_path))
     from_another_catalog.create()
     assert from_another_catalog.table(FLAT_PREDICTIONS).count() == 2 * predictions.count()
+
+
+def test_the_last_hour_panel_reads_only_the_last_days(spark, odd_dir, tmp_path, capsys):
+    events = read_table(spark, odd_dir, "track_events")
+    warehouse = Warehouse(spark, "panels", str(tmp_path))
+    warehouse.create()
+    warehouse.append(TYPED_EVENTS, events, "history")
+    panel = dashboards.live_minute_volumes(warehouse.table(TYPED_EVENTS), NOW)
+    panel.explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-04-30", capsys.readouterr().out)
+    as_stored = events.withColumn("event_epoch", F.round("event_epoch", 6))
+    assert sorted(panel.collect()) == sorted(dashboards.minute_volumes(as_stored, NOW).collect())

@@ -87,8 +87,9 @@ _OPTIONS = {
     },
     "force": {"help": "'true' trains whatever the accuracy"},
     "group": {"help": "join at the latest offsets under this name, and stamp by the wall clock"},
+    "ingested-since": {"type": datetime.fromisoformat, "help": "do not look at older partitions"},
     "input": {"required": True, "help": "table of the events or requests to score"},
-    "kind": {"choices": ["events", "requests"], "default": "events", "help": "what the input holds"},
+    "kind": {"choices": ["events", "requests"], "default": "events", "help": "kind of input"},
     "live-table": {"required": True, "choices": list(_LIVE_TABLES)},
     "load": {"help": "name under which a cut-short run can be repeated; default: the time"},
     "max-records": {"type": int, "help": "stop after this many messages"},
@@ -198,7 +199,8 @@ def _replay(spark: SparkSession, args: Args) -> None:
 def _backfill(spark: SparkSession, args: Args) -> None:
     """Add the topic's events that the event table lacks."""
     messages, load = open_topic(spark, args.topic).read(), _load(args)
-    added = maintenance.backfill(messages, event_table(spark, args.events), load)
+    table = event_table(spark, args.events)
+    added = maintenance.backfill(messages, table, load, args.ingested_since)
     if flat := _warehouse_table(spark, args, TYPED_EVENTS):
         flat.append(added, load)
     print(f"{added.count()} events added")
@@ -398,7 +400,7 @@ _JOBS = {
         + ("events", *_DOCUMENTS, *_ARCHIVE, "quarantine", *_WAREHOUSE),
     ),
     "replay": (_replay, ("topic", *_DOCUMENTS, "files", "max-records", "load")),
-    "backfill": (_backfill, ("topic", "events", "load", *_WAREHOUSE)),
+    "backfill": (_backfill, ("topic", "events", "ingested-since", "load", *_WAREHOUSE)),
     "restore": (_restore, ("archive", "output", "quarantine", "load")),
     "compact": (_compact, ("archive", "output")),
     "create-tables": (_create_tables, ("database", "output")),

@@ -90,7 +90,7 @@ class PopularityModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """What ``predict`` gives, for large tables. ``rows`` is read more than once.
 
-        Each different vector is answered once, and rows look their answer up without walking a tree.
+        Each different vector is answered once, and rows look their answer up.
         """
         indexed = self.encoding.flags.indexed(rows)
         answers, count = self._answers(indexed.select(*VECTOR_KEY).distinct())
@@ -118,7 +118,7 @@ class PopularityModel:
 
 
 class SavedModel(PopularityModel):
-    """A forest read from its folder. Its trees are loaded only when the saved answers fall short."""
+    """A forest read from its folder. Its trees load only when the saved answers fall short."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

@@ -98,7 +98,7 @@ class Encoding:
         return (F.col("hour_of_day") - self.hour_mean) / self.hour_deviation
 
     def with_features(self, indexed: DataFrame) -> DataFrame:
-        """Add ``features`` to rows with a ``VECTOR_KEY``. With many flags the vectors are sparse."""
+        """Add ``features`` to rows with a ``VECTOR_KEY``. Many flags make sparse vectors."""
         sizes = {name: len(values) + 1 for name, values in self.flags.by_input().items() if values}
         places, hot = ([f"{name}_{part}" for name in sizes] for part in ("place", "hot"))
         rows = indexed.withColumn("hour_scaled", self.hour_scaled())
@@ -128,7 +128,8 @@ def input_grid(
     spark: SparkSession, event_types: Sequence[str], countries: Sequence[str]
 ) -> DataFrame:
     """Every combination of the 24 hours, ``event_types`` and ``countries``."""
-    lists = small_table(spark, [(event_types, countries)], "types array<string>, codes array<string>")
+    schema = "types array<string>, codes array<string>"
+    lists = small_table(spark, [(event_types, countries)], schema)
     by_type = lists.select(F.explode("types").alias("event_type"), "codes").hint("rebalance")
     return in_every_hour(by_type.select("event_type", F.explode("codes").alias("country")))
 

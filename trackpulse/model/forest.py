@@ -29,7 +29,7 @@ class _Forest(RandomForestClassifier):
 
 
 def forest(tree_count: int = TREE_COUNT, max_depth: int = MAX_DEPTH) -> RandomForestClassifier:
-    """A forest whose trees each learn from a bootstrap sample and split on a few random features."""
+    """A forest whose trees each learn from a bootstrap sample and split on random features."""
     return _Forest(
         numTrees=tree_count,
         maxDepth=max_depth,

@@ -103,7 +103,7 @@ def _short_pairs(short: DataFrame) -> DataFrame:
 class _Cohorts:
     """The members of long lists, grouped by which of those they are in.
 
-    ``members`` gives each one's ``cohort`` and the ``list_id``, ``weight`` and ``size`` of its home.
+    ``members`` gives each one's ``cohort`` and its home's ``list_id``, ``weight`` and ``size``.
     ``seats`` has a row per cohort and list. ``met`` has each ``other`` cohort, itself included,
     that a cohort meets away from home, with the weight of the lists ``shared_away`` there and the
     ``shared_home`` that its home adds.
@@ -180,7 +180,8 @@ class _Cohorts:
         fielded = top_per_group(members, ["cohort"], ["total", "member"], count + 1).selectExpr(
             "cohort as other", "member as partner", "total as partner_total"
         )
-        seated = salted_join(self.seats.selectExpr("list_id", "cohort as other"), fielded, ["other"])
+        seats = self.seats.selectExpr("list_id", "cohort as other")
+        seated = salted_join(seats, fielded, ["other"])
         at_home = top_per_group(seated, ["list_id"], ["partner_total", "partner"], count + 1)
         homes = members.selectExpr("cohort", "list_id", "weight as shared").distinct()
         met = self.met.selectExpr("cohort", "other", "shared_away + shared_home as shared")
@@ -200,7 +201,7 @@ class _Cohorts:
 
 
 def _with_shared_home(rows: DataFrame, seats: DataFrame) -> DataFrame:
-    """Add ``shared_home``: the ``weight`` of the home ``list_id`` if the ``other`` cohort is in it."""
+    """Add ``shared_home``: the ``weight`` of the home ``list_id`` if ``other`` is in it too."""
     residents = seats.selectExpr("list_id", "cohort as other", "true as at_home")
     joined = salted_join(rows, residents, ["list_id", "other"], "left")
     shared_home = F.when(F.col("at_home"), F.col("weight")).otherwise(0)

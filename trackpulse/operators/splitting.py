@@ -69,7 +69,7 @@ def stratified_split(
 
 
 def equal_folds(rows: DataFrame, key: str, folds: int, seed: int = 42) -> DataFrame:
-    """Add ``fold`` from 0. Folds differ by at most one row, even if they must cut through copies."""
+    """Add ``fold`` from 0. Folds differ by at most one row, even if they cut through copies."""
     rest, parts = rows.withColumn("stratum", F.lit(0)), []
     for fold in range(folds - 1, 0, -1):
         split = stratified_split(rest, "stratum", key, Fraction(1, fold + 1), seed + fold)

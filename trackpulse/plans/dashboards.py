@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.functions.levels import dashboard_country, dashboard_level
-from trackpulse.functions.times import EPOCH_LIMIT, as_utc, minute_start
+from trackpulse.functions.times import EPOCH_LIMIT, as_utc, minute_start, to_epoch
 from trackpulse.operators.ranking import top_rows, with_place
 from trackpulse.plans.events import ingested_at, recent_enough
 from trackpulse.plans.warehouse import flat_predictions
@@ -42,6 +42,18 @@ def minute_volumes(
     return with_place(volumes, [F.desc("minute_start")])
 
 
+def live_minute_volumes(
+    typed_events: DataFrame, now: datetime, look_back: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """``minute_volumes`` from the warehouse's event table, of which only the last days are read.
+
+    That table keeps times to the nearest microsecond.
+    """
+    recent = typed_events.where(F.col("day") >= (as_utc(now) - look_back).date())
+    epochs = recent.select(to_epoch(F.col("event_timestamp")).alias("event_epoch"))
+    return minute_volumes(epochs, now, look_back)
+
+
 def newest_events(events: DataFrame, count: int = 50) -> DataFrame:
     """The most recently ingested events; unreadable ingestion times come last."""
     timed = recent_enough(events, count).withColumn("ingested_at", ingested_at())

@@ -28,8 +28,8 @@ def event_table(spark: SparkSession, path: str) -> DatedTable:
 
 
 def recent_events(table: DatedTable, since: datetime) -> DataFrame:
-    """The partitions of an ``event_table`` that hold what was ingested from ``since`` on."""
-    return table.read_days(lambda day: day >= as_utc(since).date().isoformat())
+    """The partitions of an ``event_table`` that may hold what was ingested from ``since`` on."""
+    return table.read_days(lambda day: day >= as_utc(since).date().isoformat(), undated=True)
 
 
 def ingested_at() -> Column:

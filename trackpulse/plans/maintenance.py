@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from trackpulse.plans.events import (
     is_identifiable,
     is_timed,
     measures_popularity,
+    recent_events,
     without_retries,
 )
 from trackpulse.plans.messages import typed_events
@@ -46,15 +49,20 @@ def not_on_topic(events: DataFrame, messages: DataFrame) -> DataFrame:
     return marked.where("is_coming is null").select(*events.columns)
 
 
-def backfill(messages: DataFrame, table: DatedTable, load: str) -> DataFrame:
+def backfill(
+    messages: DataFrame, table: DatedTable, load: str, ingested_since: datetime | None = None
+) -> DataFrame:
     """Add the first copy of each event that the topic holds and ``table`` lacks; return those.
 
     The topic spans days and the table months, so only the table's rows from those days are read.
+    If none of its events can have been stored before ``ingested_since``, older partitions are not
+    even listed.
     """
+    stored = recent_events(table, ingested_since) if ingested_since else table.read()
     offered = typed_events(messages).select(*column_names(STORED_EVENTS), "logged_at")
     with cached(offered):
         days = TimeRanges.covering(offered, "event_epoch")
-        known = table.read().where(days.contain(F.col("event_epoch"))).select(*IDENTITY)
+        known = stored.where(days.contain(F.col("event_epoch"))).select(*IDENTITY)
         # Known events have no logged_at, which makes them the first of their identity.
         firsts = first_per_key(
             offered.unionByName(known, allowMissingColumns=True),

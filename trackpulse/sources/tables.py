@@ -67,7 +67,7 @@ class DatedTable:
     day: Column
 
     def append(self, rows: DataFrame, load: str) -> list[str]:
-        """Add the table's columns of ``rows`` once per ``load``, and name the folders they are in."""
+        """Add the table's columns of ``rows`` once per ``load``, and name their folders."""
         dated = rows.select(*column_names(self.schema), self.day.alias("day"))
         # Rebalancing cuts a large day into files of the advisory size and keeps a small one whole.
         writer = dated.hint("rebalance", "day").write.partitionBy("day")
@@ -79,10 +79,11 @@ class DatedTable:
             return self._read(filesystem.subfolders(self.spark, self.path))
         return self._read(_folders_of(self.spark, self.path, load), f"{_file_prefix(load)}*")
 
-    def read_days(self, wanted: Callable[[str], bool]) -> DataFrame:
+    def read_days(self, wanted: Callable[[str], bool], undated: bool = False) -> DataFrame:
         """The rows of the ``wanted`` ISO days. The files of other days are not even listed."""
         days = (name.partition("=")[2] for name in filesystem.subfolders(self.spark, self.path))
-        return self._read([f"day={day}" for day in days if day != UNDATED and wanted(day)])
+        chosen = [day for day in days if (undated if day == UNDATED else wanted(day))]
+        return self._read([f"day={day}" for day in chosen])
 
     def _read(self, folders: Sequence[str], files: str = "*") -> DataFrame:
         schema = f"{self.schema}, day date"

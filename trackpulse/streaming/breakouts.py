@@ -84,7 +84,7 @@ class Breakouts:
             )
 
     def _baselines(self, batch: DataFrame, is_low: Column) -> DataFrame:
-        """Every track of the batch with what is ``stored`` for it and its ``baseline`` from now on."""
+        """Every track of the batch with what is ``stored`` for it and its new ``baseline``."""
         first_low = F.min(F.when(is_low, F.struct(*_DETAILS))).alias("low")
         stored = (
             self.tracks.read_around(batch)
