@@ -48,7 +48,7 @@ def parse(message: str | None) -> tuple[str, list[tuple[int, int, int]]]:
 
 
 def conversations(messages: DataFrame) -> DataFrame:
-    """Every row of ``messages``, with its ``text`` rid of quotations and its place in a conversation.
+    """Every row of ``messages``, with its own ``text`` alone and its place in a conversation.
 
     Messages need a ``message_id`` and a ``sent`` of any sortable types. Adds, in place of any
     namesakes, ``conversation_id`` (the opening message's id), ``parent_id``, the ``depth`` of
@@ -65,10 +65,15 @@ def conversations(messages: DataFrame) -> DataFrame:
     def parsed(texts: pa.Array) -> pa.Array:
         return pa.array((parse(text.as_py()) for text in texts), kind, size=len(texts))
 
-    in_time, _ = numbered(messages, [F.col("sent"), F.col("message_id"), F.xxhash64("text")])
-    read = in_time.withColumn("parsed", parsed(F.make_valid_utf8("row.text")))
-    unquoted = F.col("row").withField("text", F.col("parsed.text")).alias("row")
-    read = materialize(read.select("number", unquoted, "parsed.passages"))
+    unquoted = materialize(
+        messages.select(F.struct("*").alias("row"))
+        .withColumn("parts", parsed(F.make_valid_utf8("row.text")))
+        .withColumn("text_hash", F.xxhash64("row.text"))
+        .withColumn("row", F.col("row").withField("text", F.col("parts.text")))
+        .select("row", "text_hash", "parts.passages")
+    )
+    in_time, _ = numbered(unquoted, [*map(F.col, ["row.sent", "row.message_id", "text_hash"])])
+    read = in_time.select("number", "row.row", "row.passages")
 
     def ids(number: str, name: str) -> DataFrame:
         return read.select(F.col("number").alias(number), F.col("row.message_id").alias(name))
@@ -83,7 +88,7 @@ def conversations(messages: DataFrame) -> DataFrame:
 
 
 def transcripts(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """Chats as lists of ``messages`` with ``role`` and ``content``; a long one has several parts."""
+    """Chats as lists of ``messages`` with ``role`` and ``content``; a long one comes in parts."""
     message = F.struct("turn", "role", F.col("text").alias("content"))
     in_order = F.transform(F.sort_array(F.collect_list(message)), lambda m: m.dropFields("turn"))
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
@@ -124,7 +129,7 @@ def _parents(read: DataFrame) -> DataFrame:
 
 
 def _rooted(parents: DataFrame) -> DataFrame:
-    """Add each message's ``root`` and ``depth``. Every step doubles how far up a message has got."""
+    """Add each message's ``root`` and ``depth``. Every step doubles how far up it has got."""
     climbing = materialize(
         parents.select(
             "number",
