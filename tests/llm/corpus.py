@@ -42,7 +42,7 @@ def words_of(text, lower=False):
 
 
 def documents(spark, texts, ids=None, groups=None):
-    """A documents table; ids count from 0 and all rows are of one language and source by default."""
+    """A documents table; by default ids count from 0, in one language and source."""
     ids, groups = ids or range(len(texts)), groups or [("en", "web")] * len(texts)
     rows = [
         (doc_id, text, *group, None if text is None else len(text))

@@ -20,7 +20,8 @@ from trackpulse.llm.batches import regrouped
 from trackpulse.llm.rank_queue import RankQueue
 from trackpulse.llm.vocabulary import Vocabulary
 
-TRICKY = st.text(" \n\t\u00a0\u2028\u3000\u0085\x1c'stremvldaA1٣.é€«あ😀\u0301", max_size=30)
+SPACES = " \n\t\u00a0\u2028\u3000\u0085\x1c"
+TRICKY = st.text(SPACES + "'stremvldaA1٣.é€«あ😀\u0301", max_size=30)
 
 
 def encoding_of(ranks):

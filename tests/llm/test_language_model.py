@@ -1,6 +1,7 @@
 """The model against Kneser-Ney over dictionaries, and the arrays that hold it."""
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -73,16 +74,18 @@ def scores_of(model, texts):
 
 
 @pytest.mark.parametrize("key_bytes", [4, 8])
-def test_hash_arrays_give_back_what_was_written(tmp_path, key_bytes):
+def test_hash_arrays_give_back_what_was_written(tmp_path, monkeypatch, key_bytes):
+    monkeypatch.setattr(mapped, "_MAPPINGS_KEPT", 2)
     rng = np.random.default_rng(0)
     hashes, absent = (rng.integers(0, limit, 5_000, np.uint64) for limit in (2**63, 2**64))
     counts = rng.integers(1, [[4], [2**40]], (2, 5_000))
-    table = HashArrays(str(tmp_path / "a b%20"), shards=3, width=2, key_bytes=key_bytes)
+    table = HashArrays(mapped.ShardFiles(f"{tmp_path}/a b%20"), 3, width=2, key_bytes=key_bytes)
     for shard in range(3):
         own = shard_of(hashes, 3) == shard
         table.write(shard, hashes[own], counts[:, own])
     assert np.array_equal(table.look_up(hashes), counts.T)
     assert not table.look_up(absent).any()
+    assert len(pickle.dumps(table)) < 1_000
 
 
 def test_arrays_in_a_remote_store_are_fetched_once(tmp_path, monkeypatch):

@@ -35,7 +35,7 @@ def filled(pieces, within, position):
     return ends
 
 
-@pytest.mark.parametrize("rule", [Harmonic(64, 6), Harmonic(64, 6, 1), Harmonic(1), Harmonic(50, 1)])
+@pytest.mark.parametrize("rule", [Harmonic(64, 6), Harmonic(64, 6, 1), Harmonic(1), Harmonic(9, 1)])
 def test_every_id_is_in_one_piece_and_bins_hold_their_class(spark, rule):
     rng = random.Random(0)
     lengths = [0, 62, 63, 64, 127, 3_000, *(rng.randrange(90) for _ in range(150))]

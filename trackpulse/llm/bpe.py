@@ -66,7 +66,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``decode`` of ``encode`` in one step, which takes one Python worker per task instead of two."""
+    """``decode`` of ``encode`` in one step, which needs only one Python worker per task."""
     return texts_of(docs).mapInArrow(
         lambda batches: _decode_batches(vocabulary, encode_batches(vocabulary, batches)), _DECODED
     )
@@ -80,7 +80,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def encode_batches(
     vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A task's part of ``encode``. Texts are merged in large batches and handed on in small ones."""
+    """A task's part of ``encode``. It merges in large batches and hands on small ones."""
     for parts in _in_groups(regrouped(batches, "text", _PART_BYTES)):
         for part, ids in zip(parts, _encoded(vocabulary, [part["text"] for part in parts])):
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from trackpulse.llm.batches import mixed, offsets_of, run_starts
-from trackpulse.llm.mapped import map_arrays, save_arrays
+from trackpulse.llm.mapped import ShardFiles
 
 _ENTRIES_PER_BUCKET = 12
 
@@ -38,11 +38,10 @@ class HashArrays:
     entry takes five to seven bytes, and no count is rounded.
     """
 
-    folder: str
+    files: ShardFiles
     shards: int
     width: int
     key_bytes: int = 4
-    _mapped: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def write(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Save a shard's different hashes, with one array of ``counts`` per column."""
@@ -63,7 +62,7 @@ class HashArrays:
             "codes": (codes + 1).astype(np.min_scalar_type(len(examples))).take(order),
             "rows": rows.ravel(),
         }
-        save_arrays(self._path(shard), arrays)
+        self.files.save(shard, arrays)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """A row of counts for each hash; zeros for an absent one."""
@@ -72,7 +71,7 @@ class HashArrays:
         order = np.argsort(shards, kind="stable")
         hashes, shards = hashes.take(order), shards.take(order)
         for start, stop in pairwise([*run_starts(shards).tolist(), len(hashes)]):
-            arrays = self._open(int(shards[start]))
+            arrays = {name: each.to_numpy() for name, each in self.files[shards[start]].items()}
             if len(arrays["keys"]):
                 codes = self._codes(arrays, hashes[start:stop])
                 rows[start:stop] = arrays["rows"].reshape(-1, self.width).take(codes, axis=0)
@@ -99,12 +98,3 @@ class HashArrays:
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.astype(f"u{self.key_bytes}")
-
-    def _open(self, shard: int) -> dict[str, np.ndarray]:
-        if shard not in self._mapped:
-            arrays = map_arrays(self._path(shard))
-            self._mapped[shard] = {name: values.to_numpy() for name, values in arrays.items()}
-        return self._mapped[shard]
-
-    def _path(self, shard: int) -> str:
-        return f"{self.folder}/shard-{shard:06d}.arrow"

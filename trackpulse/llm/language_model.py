@@ -94,7 +94,7 @@ def train(
 ) -> LanguageModel:
     """Count every n-gram of every ``text`` up to ``order`` into a new ``folder``.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and then one end mark.
+    Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark.
     A null or empty text is that mark alone, and repeated rows each count. ``shard_size`` is the
     number of tokens whose n-grams one task sums at a time; it does not change the model.
     """

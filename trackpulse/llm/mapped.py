@@ -18,6 +18,9 @@ from pyspark.sql import SparkSession
 from trackpulse.session import work_folder
 from trackpulse.sources.filesystem import exists, qualified
 
+# Linux lets a process map some 65,000 files.
+_MAPPINGS_KEPT = 8_000
+
 
 def array_folder(spark: SparkSession, folder: str | None, job: str) -> str:
     """The URI of ``folder``, which must be new, or else of one in the cluster's shared folder."""
@@ -65,5 +68,31 @@ def map_arrays(uri: str) -> dict[str, pa.Array]:
     return {name: record[name].values for name in record.column_names}
 
 
+class ShardFiles:
+    """The numbered files of a folder, each mapped when it is first asked for."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self._kept: dict[int, dict[str, pa.Array]] = {}
+
+    def save(self, shard: int, arrays: Mapping[str, np.ndarray | pa.Array]) -> None:
+        """Write a shard's arrays."""
+        save_arrays(self._uri(shard), arrays)
+
+    def __getitem__(self, shard: int) -> dict[str, pa.Array]:
+        if shard not in self._kept:
+            if len(self._kept) >= _MAPPINGS_KEPT:
+                self._kept.popitem()
+            self._kept[shard] = map_arrays(self._uri(shard))
+        return self._kept[shard]
+
+    def __reduce__(self) -> tuple:
+        """What is mapped here is not sent along with a task."""
+        return ShardFiles, (self.folder,)
+
+    def _uri(self, shard: int) -> str:
+        return f"{self.folder}/shard-{shard:06d}.arrow"
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=":/@")))

@@ -1,6 +1,6 @@
 """Nearest neighbours by Euclidean distance, from one vantage-point tree per shard.
 
-Every vector is dealt to a shard of bounded size, whose tree is saved in shared storage. A task takes
+Every vector goes to a shard of bounded size, whose tree is saved in shared storage. A task takes
 a block of queries through a stripe of the shards, and what it found in one tree prunes the next.
 Only queries and each stripe's best candidates are shuffled.
 
@@ -67,7 +67,7 @@ def search(
     A branch is passed over if all in it is further away than the worst candidate so far, divided by
     ``relaxation``. So 1 is exact, and with more no neighbour found is over that many times as far
     as the true one of its rank. Distances are always exact, in double precision, and ties go to the
-    smaller id. With ``skip_own`` a query does not find its own id. Queries with one id share a list.
+    smaller id. With ``skip_own`` a query does not find its own id. Queries of one id share a list.
     """
     if not 1 <= relaxation < math.inf or count < 1:
         raise ValueError("The relaxation must be finite, and it and the count at least 1.")

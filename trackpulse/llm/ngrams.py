@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.llm.batches import Words, regrouped
 from trackpulse.llm.hash_arrays import HashArrays
+from trackpulse.llm.mapped import ShardFiles
 from trackpulse.llm.rows import shard_count, with_every_shard
 from trackpulse.llm.tallies import BLOCKS, Tallies, from_blocks, summed, to_blocks
 from trackpulse.session import default_settings, materialize
@@ -84,12 +85,12 @@ class Tokens:
 
 def word_table(folder: str, shards: int) -> HashArrays:
     """A model's table from a word's whole hash to its id and its occurrences."""
-    return HashArrays(f"{folder}/words", shards, width=2, key_bytes=8)
+    return HashArrays(ShardFiles(f"{folder}/words"), shards, width=2, key_bytes=8)
 
 
 def gram_table(folder: str, shards: int, length: int) -> HashArrays:
     """A model's table from the hash of ``length`` ids to their counters."""
-    return HashArrays(f"{folder}/{length}-grams", shards, width=COUNTERS)
+    return HashArrays(ShardFiles(f"{folder}/{length}-grams"), shards, width=COUNTERS)
 
 
 def count_words(texts: DataFrame, folder: str, shard_size: int) -> tuple[HashArrays, int]:

@@ -1,10 +1,10 @@
 """Harmonic packing of tokenised documents into sequences of bounded length.
 
-After Lee and Lee, "A simple on-line bin-packing algorithm" (1985). A piece is of class ``k`` if ``k``
-like it fit in a sequence but ``k + 1`` do not, and a sequence of that class takes exactly ``k``
-pieces. The shortest pieces form the last class, which is filled by next fit. No decision looks at
-other sequences, so each task packs its own documents with one open sequence per class, and nothing
-is shuffled.
+After Lee and Lee, "A simple on-line bin-packing algorithm" (1985). A piece is of class ``k`` if
+``k`` like it fit in a sequence but ``k + 1`` do not, and a sequence of that class takes exactly
+``k`` pieces. The shortest pieces form the last class, which is filled by next fit. No decision
+looks at other sequences, so each task packs its own documents with one open sequence per class, and
+nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def pack(encoded: DataFrame, end_id: int, rule: Harmonic = Harmonic()) -> DataFr
 def pack_texts(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, rule: Harmonic = Harmonic()
 ) -> DataFrame:
-    """``pack`` of ``bpe.encode`` in one step, so that the ids need not pass through the JVM twice."""
+    """``pack`` of ``bpe.encode`` in one step, so the ids pass through the JVM only once."""
     return _packed(texts_of(docs), partial(encode_batches, vocabulary), end_id, rule)
 
 

@@ -72,9 +72,10 @@ class Ring:
             for free in combinations(range(2 * links), self.budget(links))
             if all(used <= self.budget(half // 2 + 1) for used, half in enumerate(free, 1))
         ]
+        chains = {start: self.halves(start, links) for start in range(self.segments)}
         return [
-            (start, sum(half for at, half in enumerate(self.halves(start, links)) if at not in free))
-            for start in range(self.segments)
+            (start, sum(halves) - sum(halves[at] for at in free))
+            for start, halves in chains.items()
             for free in free_halves
         ]
 

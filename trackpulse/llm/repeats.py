@@ -54,9 +54,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     Adds the ``removed`` spans, in code points of the original text from ``start`` up to ``end``,
     and their sum ``removed_chars``; these replace any columns of the same names. The least
-    ``doc_id`` keeps a unit, at its first place, and rows without an id rank last. Rows with the same
-    id and text are one document and are edited alike. A null text stays null, and a text made of
-    repeats alone becomes empty.
+    ``doc_id`` keeps a unit, at its first place, and rows without an id rank last. Rows with the
+    same id and text are one document and are edited alike. A null text stays null, and a text made
+    of repeats alone becomes empty.
     """
     edited = _edited(docs, units)
     return unpacked(
@@ -69,7 +69,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
-    """Like ``remove_repeats``, but with the columns of ``docs``. Any ``n_chars`` follows the text."""
+    """Like ``remove_repeats``, with just the columns of ``docs``. Any ``n_chars`` is updated."""
     edited = _edited(docs, units)
     if "n_chars" in docs.columns:
         length = F.length("edit.text").cast(docs.schema["n_chars"].dataType)

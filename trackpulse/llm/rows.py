@@ -24,7 +24,7 @@ _ROW_BITS = 33
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document as ``row``, with the ``DOCUMENT_KEY`` that orders and identifies it.
 
-    Documents rank by ``doc_id``, those without one last. Rows with the same id and text share a key.
+    Documents rank by ``doc_id``, those without one last. Rows of one id and text share a key.
     """
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank"),

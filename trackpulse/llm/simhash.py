@@ -48,8 +48,8 @@ def near_duplicate_groups(
     """For each row of ``docs``: ``doc_id``, ``fingerprint`` as a long, and ``component_id``.
 
     That is the least ``doc_id`` that chains of links reach, or null if the group has none. Null and
-    empty texts have the fingerprint zero, which links like any other. Rows are linked by their texts
-    alone, also if they share an id. Other columns are ignored.
+    empty texts have the fingerprint zero, which links like any other. Rows are linked by their
+    texts alone, also if they share an id. Other columns are ignored.
     """
     return _grouped(docs, shingle_words, ring).select("doc_id", "fingerprint", "component_id")
 
@@ -59,7 +59,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: that of the least ``doc_id``, nulls last.
 
-    A hash of the text decides between rows with one id. Of rows with the same id and text, any stays.
+    A hash of the text decides between rows with one id. Of rows alike in both, any stays.
     """
     contested = materialize(
         _grouped(docs, shingle_words, ring)

@@ -20,7 +20,7 @@ _KIND_BITS = 3
 
 
 class Tallies(NamedTuple):
-    """Add ``amounts`` to the counters of these ``kinds``. ``grams`` has an array of ids per place."""
+    """Add ``amounts`` to the counters of these ``kinds``. ``grams`` has ids by place."""
 
     grams: np.ndarray
     kinds: np.ndarray

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.llm.batches import run_starts
-from trackpulse.llm.mapped import array_folder, map_arrays, save_arrays
+from trackpulse.llm.mapped import ShardFiles, array_folder
 from trackpulse.llm.rows import unpacked, with_every_shard
 from trackpulse.session import materialize
 
@@ -38,11 +38,10 @@ _SEPARATOR = "?"
 class RuleIndex:
     """Where the sorted digests of a list of rules are, and how to probe them."""
 
-    folder: str
+    files: ShardFiles
     shards: int
     max_labels: int
     digest_mask: int
-    _mapped: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def longest_rules(self, hosts: Sequence[str], paths: Sequence[str]) -> list[tuple]:
         """For each URL, the longest rule that fits it and that rule's verdict, or two nulls."""
@@ -62,10 +61,6 @@ class RuleIndex:
         longest = (max(filter(verdicts.get, keys), key=len, default=None) for keys in candidates)
         return [(key and key.replace(_SEPARATOR, ""), verdicts.get(key)) for key in longest]
 
-    def shard_path(self, shard: int) -> str:
-        """The file of a shard."""
-        return f"{self.folder}/shard-{shard:06d}.arrow"
-
     def _domains(self, host: str) -> list[str]:
         """The host and its parents, longest first, but for those deeper than any rule's."""
         labels = host.rsplit(".", self.max_labels)[-self.max_labels :]
@@ -78,7 +73,7 @@ class RuleIndex:
         strings, shards, found = pa.array(keys, pa.string()), digests % self.shards, {}
         order = np.argsort(shards)
         for asked in np.split(order, run_starts(shards[order]))[1:]:
-            entries = self._open(int(shards[asked[0]]))
+            entries = self.files[shards[asked[0]]]
             stored = entries["digest"].to_numpy()
             at, ends = (stored.searchsorted(digests[asked], side) for side in ("left", "right"))
             # Entries with one digest lie side by side; each is held against the string.
@@ -91,11 +86,6 @@ class RuleIndex:
                 at = at + 1
         return found
 
-    def _open(self, shard: int) -> dict[str, pa.Array]:
-        if shard not in self._mapped:
-            self._mapped[shard] = map_arrays(self.shard_path(shard))
-        return self._mapped[shard]
-
 
 def build_index(
     rules: DataFrame, folder: str | None = None, shard_size: int = 1_000_000, digest_bits: int = 64
@@ -126,7 +116,7 @@ def build_index(
     )
     count, max_labels = entries.agg(F.count("*"), F.max("labels")).first()
     index = RuleIndex(
-        array_folder(rules.sparkSession, folder, "url-rules"),
+        ShardFiles(array_folder(rules.sparkSession, folder, "url-rules")),
         shards=count // shard_size + 1,
         max_labels=max_labels or 1,
         digest_mask=-1 if digest_bits >= 64 else (1 << digest_bits) - 1,
@@ -135,8 +125,7 @@ def build_index(
     def write_shard(rows: pa.Table) -> pa.Table:
         shard = rows["shard"][0].as_py()
         rows = rows.drop_null().drop_columns("shard").sort_by("digest")
-        arrays = {name: rows[name].combine_chunks() for name in rows.column_names}
-        save_arrays(index.shard_path(shard), arrays)
+        index.files.save(shard, {name: rows[name].combine_chunks() for name in rows.column_names})
         return pa.table({"shard": [shard]})
 
     sharded = (

@@ -86,7 +86,7 @@ class VantageTree:
         save_arrays(uri, {name: values.ravel() for name, values in vars(self).items()})
 
     def search(self, nearest: Nearest, relaxation: float) -> None:
-        """Improve ``nearest``, first from each query's own leaf and then from all others in reach."""
+        """Improve ``nearest``, from each query's own leaf and then from all others in reach."""
         homes = np.ones(len(nearest.queries), np.intp)
         while homes[0] < len(self.radii):
             outside = _distances(nearest.queries, self.vantages[homes]) >= self.radii[homes]
@@ -99,7 +99,7 @@ class VantageTree:
     def _leaves_in_reach(
         self, nearest: Nearest, relaxation: float, node: int, asking: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """By the triangle inequality, nothing across a node's radius is nearer than the radius is."""
+        """By the triangle inequality, nothing across a node's sphere is nearer than that is."""
         if node >= len(self.radii):
             yield node, asking
             return
