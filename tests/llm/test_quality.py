@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from statistics import fmean
 
+import pytest
+
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import sql_rows
 from trackpulse.llm import quality, queries
@@ -74,6 +76,8 @@ def test_sketches_of_loads_merge_into_the_thresholds_of_the_whole(spark):
     merged = sorted(quality.thresholds(loads[0].union(loads[1])).collect())
     assert merged == sorted(quality.thresholds(quality.sketch(measured)).collect())
     assert [row[1:3] for row in merged] == [("language", 73), ("source", 70), ("corpus", 76)]
+    assert merged[1].quartiles["length"] == pytest.approx([27, 44, 62], rel=0.01)
+    assert merged[1].quartiles["symbol_share"] == [0, 0, 0]
 
 
 def test_kept_rows_are_unchanged_whatever_their_columns(spark):

@@ -1,7 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-Every document is measured once. KLL sketches (Karnin, Lang and Liberty, 2016) summarise each signal
-per language and source, and merge into those of a language, of the corpus, or of several loads. A
+Every document is measured once. A DDSketch (Masson, Rim and Lee, 2019) summarises each signal per
+language and source, as counts in buckets of growing width. Sketches merge by adding up, into those
+of a language, the corpus or several loads, and come out the same however the rows were split. A
 document is rejected if a signal lies far outside the quartiles of its own kind, so that symbols
 are no fault in a source of code, nor long words in German. All of it runs in the JVM.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackpulse.llm.rows import unpacked
@@ -25,6 +26,7 @@ MAX_REPEATED_PERCENT = 20
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _SCOPES = ["source", "language", "corpus"]
+_QUARTILES = (0.25, 0.5, 0.75)
 
 
 @dataclass(frozen=True)
@@ -61,17 +63,16 @@ class Fences:
     That is ``reach`` times the distance between the quartiles, beyond either. Ratios of short texts
     vary more, so for a text under its group's median length the margin grows with the square root
     of the shortfall. A source with under ``min_documents`` is judged by its language, and such a
-    language by the corpus. Up to ``sketch_size`` documents, quartiles are exact; beyond, their
-    ranks are off by about 0.15 % at the default size, differently in each run.
+    language by the corpus. Quartiles are off by at most the share ``accuracy`` of their value.
     """
 
     reach: float = 3.0
     min_documents: int = 50
-    sketch_size: int = 2048
+    accuracy: float = 0.01
 
 
 def judge(docs: DataFrame, fences: Fences = Fences(), carry: Sequence[str] = ("*",)) -> DataFrame:
-    """Add the ``COUNTS``, ``base_failed``, ``kept`` and the names of the ``outliers`` among signals.
+    """Add the ``COUNTS``, ``base_failed``, ``kept`` and which signals are ``outliers``.
 
     A text fails the base rules if it has under ``MIN_WORDS`` words, as a null or empty one does, or
     too many in repeated windows. Such texts take no part in the thresholds. A null ``lang`` or
@@ -103,22 +104,30 @@ def measure(docs: DataFrame, carry: Sequence[str] = ("*",)) -> DataFrame:
 
 
 def sketch(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """Per ``group``, a sketch of each signal and of the length. These can be stored."""
-    values = {"length": F.col("n_words").cast("double")}
-    values |= {signal.name: signal.value() for signal in SIGNALS}
-    sketches = [
-        F.kll_sketch_agg_double(value, fences.sketch_size).alias(name)
-        for name, value in values.items()
-    ]
-    return measured.where(~F.col("base_failed")).groupBy("group").agg(*sketches)
+    """Per ``group`` and ``signal``, the ``count`` of documents in the bucket around each ``value``.
+
+    A sketch has a few hundred buckets however many documents it counts, and can be stored.
+    """
+    growth = (1 + fences.accuracy) / (1 - fences.accuracy)
+
+    def bucket(name: str, value: Column) -> Column:
+        middle = (1 - fences.accuracy) * F.pow(growth, F.ceil(F.log(growth, value)))
+        return F.struct(F.lit(name).alias("signal"), F.zeroifnull(middle).alias("value"))
+
+    buckets = [bucket(signal.name, signal.value()) for signal in SIGNALS]
+    return (
+        measured.where(~F.col("base_failed"))
+        .select("group", F.inline(F.array(bucket("length", F.col("n_words")), *buckets)))
+        .groupBy("group", "signal", "value")
+        .count()
+    )
 
 
 def thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """Per ``group``, the ``quartiles`` that it is judged by and the ``scope`` they come from.
+    """Per ``group``, the ``quartiles`` of each signal that it is judged by, and their ``scope``.
 
     ``sketches`` may be the union of several loads' sketches.
     """
-    names = ["length", *(signal.name for signal in SIGNALS)]
     scoped = sketches.select("*", F.posexplode(F.lit(_SCOPES)).alias("level", "scope"))
     scoped = scoped.withColumn(
         "pool",
@@ -128,19 +137,11 @@ def thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
             F.when(F.col("scope") == "source", F.col("group.source")).alias("source"),
         ),
     )
-    merged = scoped.groupBy("pool").agg(
-        *[F.kll_merge_agg_double(name, fences.sketch_size).alias(name) for name in names]
-    )
-    ranks = F.lit([0.25, 0.5, 0.75])
-    quartiles = [F.kll_sketch_get_quantile_double(name, ranks).alias(name) for name in names]
-    pools = merged.select(
-        "pool",
-        F.kll_sketch_get_n_double("length").alias("documents"),
-        F.struct(*quartiles).alias("quartiles"),
-    )
+    merged = scoped.groupBy("pool", "signal", "value").agg(F.sum("count").alias("count"))
     return (
         scoped.select("group", "level", "scope", "pool")
-        .join(materialize(pools), "pool")
+        .distinct()
+        .join(materialize(_quartiles(merged)), "pool")
         .where((F.col("documents") >= fences.min_documents) | (F.col("scope") == "corpus"))
         .groupBy("group")
         .agg(F.min_by(F.struct("scope", "documents", "quartiles"), "level").alias("narrowest"))
@@ -178,6 +179,27 @@ def _judged(measured: DataFrame, fences: Fences) -> DataFrame:
     return apply_thresholds(measured, thresholds(sketch(measured, fences), fences), fences)
 
 
+def _quartiles(merged: DataFrame) -> DataFrame:
+    """Per ``pool``, its ``documents`` and a map from each signal to its ``quartiles``."""
+    one_sketch = Window.partitionBy("pool", "signal")
+    ranked = merged.withColumns(
+        {
+            "so_far": F.sum("count").over(one_sketch.orderBy("value")),
+            "documents": F.sum("count").over(one_sketch),
+        }
+    )
+    quartiles = [
+        F.min(F.when(F.col("so_far") >= share * F.col("documents"), F.col("value")))
+        for share in _QUARTILES
+    ]
+    return (
+        ranked.groupBy("pool", "signal", "documents")
+        .agg(F.array(*quartiles).alias("quartiles"))
+        .groupBy("pool", "documents")
+        .agg(F.map_from_entries(F.collect_list(F.struct("signal", "quartiles"))).alias("quartiles"))
+    )
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row even if a lambda refers to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
