@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.llm.rows import unpacked
@@ -181,22 +181,22 @@ def _judged(measured: DataFrame, fences: Fences) -> DataFrame:
 
 def _quartiles(merged: DataFrame) -> DataFrame:
     """Per ``pool``, its ``documents`` and a map from each signal to its ``quartiles``."""
-    one_sketch = Window.partitionBy("pool", "signal")
-    ranked = merged.withColumns(
-        {
-            "so_far": F.sum("count").over(one_sketch.orderBy("value")),
-            "documents": F.sum("count").over(one_sketch),
-        }
-    )
-    quartiles = [
-        F.min(F.when(F.col("so_far") >= share * F.col("documents"), F.col("value")))
-        for share in _QUARTILES
-    ]
+
+    def quantile(share: float) -> Column:
+        def climb(reached: Column, bucket: Column) -> Column:
+            further = bucket.withField("count", reached["count"] + bucket["count"])
+            return F.when(reached["count"] < share * F.col("documents"), further).otherwise(reached)
+
+        ground = F.expr("cast(struct(0, 0) as struct<value: double, count: bigint>)")
+        return F.aggregate("buckets", ground, climb)["value"]
+
+    buckets = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("buckets")
+    entry = F.struct("signal", F.array(*map(quantile, _QUARTILES)))
     return (
-        ranked.groupBy("pool", "signal", "documents")
-        .agg(F.array(*quartiles).alias("quartiles"))
+        merged.groupBy("pool", "signal")
+        .agg(buckets, F.sum("count").alias("documents"))
         .groupBy("pool", "documents")
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", "quartiles"))).alias("quartiles"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("quartiles"))
     )
 
 
