@@ -10,6 +10,10 @@ import pytest
 
 from tests.support import assert_matches_sql, records, sql_rows
 from trackpulse.functions.levels import LEVELS
+from trackpulse.model.classifier import PopularityModel, three_class_label
+from trackpulse.model.dataset import Dataset
+from trackpulse.model.forest import forest
+from trackpulse.model.metrics import scores
 from trackpulse.queries import datasets, training
 from trackpulse.queries.shared_sql import EXTRACT, MESSAGES
 from trackpulse.queries.training_sql import EVENTS_TO_SCORE, MESSAGES_TO_SCORE, VALID_REQUESTS
@@ -257,3 +261,20 @@ def test_backtest(spark, sample_dir):
         baseline = fmean(commonest(counts[inputs_of(event)]) == event["label"] for event in test)
         assert row[1:4] == (len(train), len(test), pytest.approx(baseline))
         assert row.accuracy == pytest.approx(baseline, abs=0.1)
+
+
+def test_bagging_cells_does_as_well_as_bagging_rows(spark, sample_dir):
+    data = Dataset.prepare(datasets.training_rows(spark, sample_dir))
+    train = data.encoding.flags.indexed(data.rows.where("split = 'train'"))
+    rows = data.encoding.with_features(train).select("features", three_class_label())
+
+    def accuracy(model):
+        return scores(model.confusion(data.test_cells)).first().accuracy
+
+    # On so few rows the seed alone moves a forest's accuracy by 0.01, hence several.
+    gaps = [
+        accuracy(PopularityModel.fit(data.train_cells, data.encoding, estimator))
+        - accuracy(PopularityModel(data.encoding, estimator.fit(rows), data.cells))
+        for estimator in (forest().setSeed(seed) for seed in (42, 1, 2))
+    ]
+    assert forest().getBootstrap() and abs(fmean(gaps)) <= 0.01

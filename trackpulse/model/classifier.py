@@ -18,7 +18,7 @@ from trackpulse.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from trackpulse.session import cached, run_concurrently
 from trackpulse.sources import filesystem
 
-_VECTORS_PER_TASK = 150
+_VECTORS_PER_TASK = 300
 _MAX_FITTING_TASKS = 64
 _ANSWERS = (
     "hour_of_day int, event_type_flag int, country_flag int, predicted_class int, "
@@ -48,9 +48,8 @@ class PopularityModel:
     ) -> PopularityModel:
         """Fit ``estimator``, by default the forest, with each cell weighing as much as its rows."""
         estimator = estimator or forest()
-        vectors = 24 * math.prod(len(values) + 1 for values in encoding.flags.by_input().values())
         # A fixed layout keeps the result the same on any cluster.
-        tasks = min(math.ceil(vectors / _VECTORS_PER_TASK), _MAX_FITTING_TASKS)
+        tasks = min(math.ceil(encoding.flags.vector_count / _VECTORS_PER_TASK), _MAX_FITTING_TASKS)
         merged = (
             encoding.flags.indexed(cells)
             .repartition(tasks, *VECTOR_KEY)
@@ -150,6 +149,11 @@ class SavedModel(PopularityModel):
     def _answers(self, vectors: DataFrame) -> tuple[DataFrame, int]:
         if "classifier" in vars(self):
             return super()._answers(vectors)
-        known = vectors.join(self.answers, VECTOR_KEY, "left")
-        count, answered = known.agg(F.count("*"), F.count("predicted_class")).first()
-        return known if answered == count else self._classified(vectors), count
+        unanswered = vectors.join(self.answers, VECTOR_KEY, "left_anti")
+        if self._answer_count == self.encoding.flags.vector_count or unanswered.isEmpty():
+            return self.answers, self._answer_count
+        return super()._answers(vectors)
+
+    @cached_property
+    def _answer_count(self) -> int:
+        return self.answers.count()

@@ -40,6 +40,11 @@ class Flags:
             *[COUNTRY_PREFIX + code for code in self.countries],
         ]
 
+    @property
+    def vector_count(self) -> int:
+        """How many different feature vectors there can be."""
+        return 24 * (len(self.event_types) + 1) * (len(self.countries) + 1)
+
     def indexed(self, rows: DataFrame) -> DataFrame:
         """Add ``event_type_flag`` and ``country_flag``: which flag is set, or one past the last."""
         for name, values in self.by_input().items():
@@ -108,8 +113,11 @@ class Encoding:
             rows = rows.select("*", F.col(f"{name}_flag").alias(place, metadata=declared))
         if sizes:
             rows = OneHotEncoder(inputCols=places, outputCols=hot).fit(rows).transform(rows)
+        width = 1 + len(self.flags.event_types) + len(self.flags.countries)
         assembler = VectorAssembler(inputCols=["hour_scaled", *hot], outputCol="features")
-        return assembler.transform(rows).select(*indexed.columns, "features")
+        # As plain numbers, flags split trees just as categories do, and at less cost.
+        features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": width}})
+        return assembler.transform(rows).select(*indexed.columns, features)
 
 
 def input_frequencies(cells: DataFrame, inputs: Sequence[str] = INPUTS) -> dict[str, dict]:

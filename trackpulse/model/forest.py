@@ -11,7 +11,7 @@ from trackpulse.model.dataset import SEED
 TREE_COUNT = 200
 MAX_DEPTH = 15
 
-_BAGGED_EXAMPLES_PER_CELL = 8
+_BAGGED_EXAMPLES_PER_CELL = 4
 
 
 class _FittedForest(RandomForestClassificationModel):

@@ -28,5 +28,16 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
 
 
+def by_folder(rows: DataFrame, column: str) -> DataFrame:
+    """Bring together the rows that ``partitionBy(column)`` writes into one folder.
+
+    A large folder is cut into files of the advisory size. The folders of a small table are dealt
+    out to the cores, where Spark would have one task open them all in turn.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.documents import with_document
+from trackpulse.operators.sizing import by_folder
 from trackpulse.sources import filesystem
 from trackpulse.sources.inputs import read_files, small_table
 from trackpulse.sources.schemas import column_names
@@ -69,8 +70,7 @@ class DatedTable:
     def append(self, rows: DataFrame, load: str) -> list[str]:
         """Add the table's columns of ``rows`` once per ``load``, and name their folders."""
         dated = rows.select(*column_names(self.schema), self.day.alias("day"))
-        # Rebalancing cuts a large day into files of the advisory size and keeps a small one whole.
-        writer = dated.hint("rebalance", "day").write.partitionBy("day")
+        writer = by_folder(dated, "day").write.partitionBy("day")
         return publish_partitions(self.spark, self.path, load, writer.parquet)
 
     def read(self, load: str | None = None) -> DataFrame:
