@@ -27,7 +27,7 @@ from trackpulse.session import materialize
 BITS = 64
 
 _SAMPLED_PER_BLOCK = 128
-_ROWS_PER_SHARD = 500_000
+_ROWS_PER_SHARD = 100_000
 _LINKS_HELD = 200_000
 _FIRST_REACH, _REACH_GROWTH = 32, 4
 
