@@ -36,6 +36,24 @@ def cleaned(spark, texts, units=Units()):
     return [row.text for row in rows]
 
 
+def words_left(texts, length=50):
+    """Each text's words outside the lines and the windows that a set of all earlier ones holds."""
+    lines, windows = set(), set()
+    for text in texts:
+        words, lowered, gone, at = words_of(text), words_of(text.lower()), set(), 0
+        for line in map(words_of, text.lower().split("\n")):
+            spaced = " ".join(line)
+            if spaced in lines and len(spaced.encode()) >= 20:
+                gone.update(range(at, at + len(line)))
+            lines.add(spaced)
+            at += len(line)
+        for at, window in enumerate(zip(*(lowered[shift:] for shift in range(length)))):
+            if window in windows:
+                gone.update(range(at, at + length))
+            windows.add(window)
+        yield [word for at, word in enumerate(words) if at not in gone]
+
+
 def test_lines_match_whatever_their_case_and_spacing(spark, batching):
     texts = [
         f"é first\n{FOOTER}\nYes.\n{FOOTER}",
@@ -68,7 +86,7 @@ def test_paragraphs_match_however_they_are_wrapped(spark):
     assert cleaned(spark, texts, Units(paragraphs=True)) == [texts[0], f"b\n{FOOTER}"]
 
 
-def test_a_passage_pasted_into_a_line_is_always_found(spark, batching):
+def test_a_passage_pasted_into_a_line_goes_from_its_first_word_to_its_last(spark, batching):
     def marked(seed, words, mark):
         return " ".join(mark + word for word in prose(seed, words).split())
 
@@ -77,13 +95,32 @@ def test_a_passage_pasted_into_a_line_is_always_found(spark, batching):
     texts = [f"{a} {passage} {b}" for (a, b), passage in zip(hosts, passages * 2)]
     result = cleaned(spark, texts)
     assert result[:30] == texts[:30]
-    for (before, after), text, passage in zip(hosts[30:], result[30:], passages):
-        assert text.startswith(before + " ") and text.endswith(" " + after)
-        assert text.count("P") <= min(18, passage.count("P") - 41)
+    assert result[30:] == [f"{before} {after}" for before, after in hosts[30:]]
+
+
+@pytest.mark.parametrize("length", [1, 7, 50])
+def test_overlapping_edited_and_periodic_passages_against_brute_force(spark, batching, length):
+    rng = random.Random(length)
+    stock = [f"é{word}" for word in prose(1, 12 * length, vocabulary=40).split()]
+
+    def part():
+        at, size = rng.randrange(len(stock)), rng.randrange(1, 4 * length)
+        fresh = prose(rng.random(), rng.randrange(4)).split()
+        return rng.choice([stock[at : at + size], stock[at : at + 2] * size, fresh, ["\n"]])
+
+    texts = [" ".join(word for _ in range(8) for word in part()) for _ in range(50)]
+    texts += rng.choices(texts, k=10)
+    result = cleaned(spark, texts, Units(passage_words=length))
+    assert list(map(words_of, result)) == list(words_left(texts, length))
+
+
+def test_a_passage_needs_a_word():
+    with pytest.raises(ValueError, match="at least one word"):
+        Units(passage_words=0)
 
 
 def test_short_shared_runs_and_odd_texts_are_left_alone(spark):
-    shared = prose(1, 40)
+    shared = prose(1, 49)
     texts = [*ODD_TEXTS, *(f"{prose(s, 30)} x{s} {shared} y{s} {prose(-s, 30)}" for s in (2, 3))]
     texts.append(prose(4, 300_000, line_words=1_000))
     assert cleaned(spark, [*texts, texts[-1]]) == [*texts, ""]
@@ -105,12 +142,13 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_rank_last(spark,
 def test_sample_documents_lose_only_what_came_before_and_share_no_passage(spark, sample_dir):
     docs = sql_rows(sample_dir, "FROM documents ORDER BY doc_id")
     rows = sorted(queries.remove_repeated_text(spark, sample_dir).collect())
+    assert [words_of(row.text) for row in rows] == list(words_left(doc["text"] for doc in docs))
     seen, owners = set(), {}
     for doc, row in zip(docs, rows, strict=True):
         assert_offsets_explain(doc["text"], row)
         words = words_of(doc["text"].lower())
         units = [tuple(words_of(line)) for line in doc["text"].lower().split("\n")]
-        units += zip(*(words[at:] for at in range(41)))
+        units += zip(*(words[at:] for at in range(50)))
         assert not row.removed or seen & set(units) or len(set(units)) < len(units)
         seen.update(units)
         left = words_of(row.text)

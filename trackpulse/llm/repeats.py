@@ -5,14 +5,16 @@ grouped across the whole corpus, the occurrence of the earliest rank stays, and
 out by their offsets in the original text.
 
 A passage pasted into the middle of a line gives that line a new digest. To find it all the same,
-some runs of words are units too. They are chosen by their content, by winnowing (Schleimer,
-Wilkerson and Aiken, 2003), so all copies of a passage choose the same ones.
+every window of some number of words is a unit too. Windows are first grouped a stretch at a time
+(see ``text_units``), which settles new text and the inside of copies. Only stretches that agree in
+part, as at the ends of a pasted passage, are then grouped again window by window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from trackpulse.llm.batches import Words, mixed, offsets_of, regrouped, run_starts
+from trackpulse.llm import text_units
+from trackpulse.llm.batches import Words, regrouped, run_starts
+from trackpulse.llm.hash_arrays import row_hashes
 from trackpulse.llm.rows import DOCUMENT_KEY, keyed, unpacked
 from trackpulse.session import materialize
 
-_UNITS = "rank long, text_hash long, digest long, start int, end int, is_repeat boolean"
+Cutter = Callable[[Words, np.ndarray], text_units.Found]
+
+_UNITS = (
+    "rank long, text_hash long, digest long, variant long, start int, end int, "
+    "is_repeat boolean, is_contested boolean"
+)
 _EDITED = "text string, removed array<struct<start: int, end: int>>"
 _BATCH_BYTES = 4 << 20
-_ROLLING_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -39,15 +47,19 @@ class Units:
     Units are lines, or with ``paragraphs`` the blocks between blank lines. Those of under
     ``min_bytes`` once spaced singly, like "Yes." or "}", recur by chance and always stay.
 
-    A repeated run of ``passage_words`` words is found wherever it starts and ends. Under a fifth
-    of that many words may be left at either end, and runs of four fifths of it or less are never
-    taken for passages. With None, only whole lines or paragraphs are removed.
+    A word also goes if it lies in a run of ``passage_words`` words that began at an earlier place
+    too, whatever the line breaks. A repeated passage thus goes from its first word to its last, and
+    a shorter one stays. With None, only whole lines or paragraphs are removed.
     """
 
     paragraphs: bool = False
     min_bytes: int = 20
     passage_words: int | None = 50
 
+    def __post_init__(self) -> None:
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("A passage needs at least one word.")
+
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Every row of ``docs``, with ``text`` rid of its repeats.
@@ -80,24 +92,61 @@ def without_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, units: Units = Units()) -> DataFrame:
-    """Per ``DOCUMENT_KEY`` that has repeats, their sorted ``spans``, which may overlap.
+    """Per ``DOCUMENT_KEY`` that has repeats, the ``starts`` and ``ends`` of their spans."""
+    texts = keyed(docs).select(*DOCUMENT_KEY, F.make_valid_utf8("row.text").alias("text"))
+    whole = texts.withColumn("origin", F.lit(0))
+    lines = partial(text_units.lines, paragraphs=units.paragraphs, min_bytes=units.min_bytes)
+    if units.passage_words is None:
+        return _merged(_shared_units(whole, [lines]))
+
+    stretches = partial(text_units.stretches, length=units.passage_words)
+    windows = partial(text_units.windows, length=units.passage_words)
+    coarse = materialize(_shared_units(whole, [lines, stretches]))
+    contested = texts.join(materialize(_merged(coarse.where("not is_repeat"))), DOCUMENT_KEY)
+    fine = _shared_units(contested, [windows], _excerpts)
+    return _merged(coarse.where("is_repeat").union(fine))
+
+
+def _shared_units(texts: DataFrame, cutters: Sequence[Cutter], read: Callable = iter) -> DataFrame:
+    """The units that repeat an earlier one, and those whose digest comes in several variants.
 
     A batch settles its own repeats and enters each digest once, so a line that is in a third of all
     documents makes a group of one row per batch. Only digests and offsets are shuffled.
     """
 
     def unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in regrouped(batches, "text", _BATCH_BYTES):
-            yield _hashed_units(batch, units)
-
-    texts = keyed(docs).select(*DOCUMENT_KEY, F.make_valid_utf8("row.text").alias("text"))
-    place = F.rank().over(Window.partitionBy("digest").orderBy(*DOCUMENT_KEY))
+        for batch in regrouped(read(batches), "text", _BATCH_BYTES):
+            yield _hashed_units(batch, cutters)
+
+    in_order = Window.partitionBy("digest").orderBy(*DOCUMENT_KEY, "start")
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    like_first = F.col("variant") == F.first("variant").over(group)
+    varies = F.min("variant").over(group) != F.max("variant").over(group)
+    settled = {
+        "is_repeat": F.col("is_repeat") | (F.rank().over(in_order) > 1) & like_first,
+        "is_contested": F.max("is_contested").over(group) | varies,
+    }
     return (
         texts.mapInArrow(unit_batches, _UNITS)
-        .withColumn("is_repeat", F.col("is_repeat") | (place > 1))
-        .where("is_repeat")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .withColumns(settled)
+        .where("is_repeat or is_contested")
+        .select(*DOCUMENT_KEY, "start", "end", "is_repeat")
+    )
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each document's spans as sorted ``starts`` and ``ends``, with overlapping ones made one.
+
+    With starts and ends each sorted, there is a gap wherever a start lies past the end before it.
+    """
+    by_start, by_end = F.col("by_start"), F.col("by_end")
+    starts = F.filter(by_start, lambda start, at: (at == 0) | (start > F.get(by_end, at - 1)))
+    ends = F.filter(by_end, lambda end, at: F.coalesce(end < F.get(by_start, at + 1), F.lit(True)))
+    return (
+        spans.groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .withColumns({"by_start": F.sort_array("spans.start"), "by_end": F.sort_array("spans.end")})
+        .select(*DOCUMENT_KEY, starts.alias("starts"), ends.alias("ends"))
     )
 
 
@@ -110,93 +159,70 @@ def _edited(docs: DataFrame, units: Units) -> DataFrame:
         return pa.array(map(_cut, texts.to_pylist(), starts.to_pylist(), ends.to_pylist()), kind)
 
     marked = keyed(docs).join(materialize(repeated_spans(docs, units)), DOCUMENT_KEY, "left")
-    affected = F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text"))
-    return marked.withColumn("edit", cut(affected, "spans.start", "spans.end")).withColumn(
+    affected = F.when(F.col("starts").isNotNull(), F.make_valid_utf8("row.text"))
+    return marked.withColumn("edit", cut(affected, "starts", "ends")).withColumn(
         "row", F.col("row").withField("text", F.coalesce("edit.text", "row.text"))
     )
 
 
-def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    """The units of a batch's different documents, as rows of ``_UNITS``."""
-    ranks, text_hashes = (batch[name].to_numpy() for name in DOCUMENT_KEY)
-    identities = mixed(mixed(ranks) + text_hashes.view(np.uint64))
-    order = np.lexsort((text_hashes, ranks))
-    order = order[run_starts(identities[order])]
+def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each span of each text, with what stands there and its ``origin``."""
+    for batch in batches:
+        docs = zip(*(batch[name].to_pylist() for name in ("text", "starts", "ends")))
+        texts = [text[start:end] for text, starts, ends in docs for start, end in zip(starts, ends)]
+        yield (
+            batch.select(DOCUMENT_KEY)
+            .take(pc.list_parent_indices(batch["starts"]))
+            .append_column("text", pa.array(texts, pa.large_string()))
+            .append_column("origin", batch["starts"].flatten())
+        )
+
+
+def _hashed_units(batch: pa.RecordBatch, cutters: Sequence[Cutter]) -> pa.RecordBatch:
+    """The units of a batch's different texts, as rows of ``_UNITS``."""
+    key = [batch[name].to_numpy() for name in (*DOCUMENT_KEY, "origin")]
+    order = np.lexsort(key[::-1])
+    order = order[run_starts(row_hashes(key)[order])]
     words = Words.of(batch["text"].take(order))
     hashes, spellings = words.hashed(pc.utf8_lower)
     hashes = hashes[spellings]
 
-    found = [_lines(words, hashes, units)]
-    if units.passage_words and len(hashes) >= units.passage_words:
-        found.append(_passages(words, hashes, units.passage_words))
-    firsts, stops, digests = map(np.concatenate, zip(*found))
+    found = [cutter(words, hashes) for cutter in cutters]
+    firsts, stops, digests, variants = map(np.concatenate, zip(*found))
     texts = np.searchsorted(words.bounds, firsts, side="right") - 1
+    ranks, text_hashes, origins = (column[order][texts] for column in key)
 
-    # A repeat within the batch needs no group. It gets a digest of its own, to go anywhere.
-    is_repeat = np.ones(len(digests), bool)
-    is_repeat[np.unique(digests, return_index=True)[1]] = False
-    digests[is_repeat] ^= mixed(identities[order][texts] + firsts.astype(np.uint64))[is_repeat]
+    # Only a digest's first unit joins its group. The others get a digest each, to go anywhere.
+    follows, is_repeat, is_contested = _within_batch(digests, variants)
+    digests[follows] = row_hashes([each[follows] for each in (digests, ranks, text_hashes, firsts)])
 
     inside_characters = np.flatnonzero(words.data & 0xC0 == 0x80)
 
     def code_points(offsets: np.ndarray) -> np.ndarray:
         return offsets - np.searchsorted(inside_characters, offsets)
 
-    origins = code_points(words.offsets)[texts]
+    shifts = origins - code_points(words.offsets)[texts]
     return pa.record_batch(
         {
-            "rank": ranks[order][texts],
-            "text_hash": text_hashes[order][texts],
+            "rank": ranks,
+            "text_hash": text_hashes,
             "digest": digests.view(np.int64),
-            "start": (code_points(words.starts[firsts]) - origins).astype(np.int32),
-            "end": (code_points(words.ends[stops - 1]) - origins).astype(np.int32),
+            "variant": variants.view(np.int64),
+            "start": (code_points(words.starts[firsts]) + shifts).astype(np.int32),
+            "end": (code_points(words.ends[stops - 1]) + shifts).astype(np.int32),
             "is_repeat": is_repeat,
+            "is_contested": is_contested,
         }
     )
 
 
-def _lines(words: Words, hashes: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
-    """The first word, the word after the last, and the digest of each line or paragraph."""
-    after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-    if units.paragraphs:
-        after_breaks = after_breaks[1:][after_breaks[1:] == after_breaks[:-1]]
-    bounds = np.union1d(after_breaks, words.bounds)
-    firsts, stops = bounds[:-1], bounds[1:]
-    places = np.arange(len(hashes)) - np.repeat(firsts, stops - firsts)
-    digests = np.add.reduceat(mixed(hashes + places.view(np.uint64)), firsts)
-    sizes = np.diff(offsets_of(words.ends - words.starts + 1)[bounds]) - 1
-    long_enough = sizes >= units.min_bytes
-    return firsts[long_enough], stops[long_enough], digests[long_enough]
-
-
-def _passages(words: Words, hashes: np.ndarray, passage_words: int) -> tuple[np.ndarray, ...]:
-    """The same for the run with the least digest within every ``passage_words`` words of a text."""
-    choices = max(passage_words // 5, 1)
-    length = passage_words - choices + 1
-    digests = _rolling_digests(hashes, length)
-    count = len(digests) - choices + 1
-    least = digests[:count].copy()
-    for shift in range(1, choices):
-        np.minimum(least, digests[shift : shift + count], out=least)
-    text_ends = np.repeat(words.bounds[1:], np.diff(words.bounds))[:count]
-    in_one_text = np.arange(count) + passage_words <= text_ends
-    chosen = np.zeros(len(digests), bool)
-    for shift in range(choices):
-        chosen[shift : shift + count] |= in_one_text & (digests[shift : shift + count] == least)
-    firsts = np.flatnonzero(chosen)
-    return firsts, firsts + length, digests[firsts]
-
-
-def _rolling_digests(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A polynomial hash of every ``length`` hashes in a row."""
-
-    def powers(base: int) -> np.ndarray:
-        return np.cumprod(np.full(len(hashes), base, np.uint64))
-
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers(_ROLLING_BASE), out=sums[1:])
-    runs = sums[length:] - sums[:-length]
-    return runs * powers(pow(_ROLLING_BASE, -1, 1 << 64))[: len(runs)]
+def _within_batch(digests: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Whether each unit follows one of its digest, follows its equal, and has other variants."""
+    _, leaders, groups = np.unique(digests, return_index=True, return_inverse=True)
+    different = np.unique(digests + variants, return_index=True)[1]
+    follows, is_repeat = np.ones((2, len(digests)), bool)
+    follows[leaders] = is_repeat[different] = False
+    return follows, is_repeat, np.bincount(groups[different])[groups] > 1
 
 
 def _cut(text: str | None, starts: list[int] | None, ends: list[int] | None) -> tuple:
