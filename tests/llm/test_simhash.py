@@ -53,7 +53,14 @@ def test_some_key_avoids_any_differences_within_the_distance(ring):
         assert any(mask & sum(touched) == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("ring", [Ring(), Ring(4, 1, block_size=40), Ring(7, 2), Ring(1)])
+def test_keys_grow_with_the_corpus_until_they_span_the_ring():
+    suited = [Ring().suited_to(size) for size in (0, 10**9, 10**10, 10**13, 10**30)]
+    assert suited == [Ring(keyed_links=links) for links in (3, 3, 4, 5, 5)]
+
+
+@pytest.mark.parametrize(
+    "ring", [Ring(), Ring(4, 1, block_size=40), Ring(4, 4), Ring(4, 5), Ring(7, 2), Ring(1)]
+)
 def test_links_connect_exactly_what_all_pairs_would(spark, monkeypatch, ring):
     monkeypatch.setattr(pigeonring, "_LINKS_HELD", 50)
     rng = random.Random(4)

@@ -11,7 +11,7 @@ and what remains is checked in full. No link is missed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, count
 
 import numpy as np
@@ -30,15 +30,17 @@ _SAMPLED_PER_BLOCK = 128
 _ROWS_PER_SHARD = 100_000
 _LINKS_HELD = 200_000
 _FIRST_REACH, _REACH_GROWTH = 32, 4
+# Shuffling and sorting a row is taken to cost as much as comparing this many pairs.
+_PAIRS_PER_ROW = 50
 
 
 @dataclass(frozen=True)
 class Ring:
     """The segments and budgets for a ``max_distance``. The other fields change only the cost.
 
-    Buckets are keyed by ``keyed_links`` links of the chain. At a distance of 4, three links give
-    25 keys of 25 bits, four give 70 of 32, and five 210 of 38. A bucket of over ``block_size``
-    fingerprints is cut into blocks, and every two blocks meet in a task of their own.
+    Buckets are keyed by at least ``keyed_links`` links of the chain. At a distance of 4, three
+    links give 25 keys of 25 bits, four give 70 of 32, and five 210 of 38. A bucket of over
+    ``block_size`` fingerprints is cut into blocks, and every two meet in a task of their own.
     """
 
     max_distance: int = 4
@@ -79,6 +81,16 @@ class Ring:
             for free in free_halves
         ]
 
+    def suited_to(self, fingerprints: int) -> Ring:
+        """This ring, with longer keys if so many unrelated fingerprints would crowd its buckets."""
+
+        def cost(ring: Ring) -> float:
+            bucket_sizes = (fingerprints / 2 ** mask.bit_count() for _, mask in ring.keys())
+            return sum(_PAIRS_PER_ROW + size / 2 for size in bucket_sizes)
+
+        longer = replace(self, keyed_links=self.keyed_links + 1)
+        return longer.suited_to(fingerprints) if cost(longer) < cost(self) else self
+
 
 def spanning_links(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     """Pairs ``low`` < ``high`` that connect the same groups as all links between ``fingerprints``.
@@ -86,11 +98,13 @@ def spanning_links(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     These must be different from each other, and are read three times. A task hands on a spanning
     forest of what it finds, so a crowd of near copies gives rows in proportion to its size.
     """
+    total = fingerprints.count()
+    ring = ring.suited_to(total)
     masks = np.array([mask for _, mask in ring.keys()], np.uint64).view(np.int64).tolist()
     keyed = fingerprints.select(
         "fingerprint", F.posexplode(F.lit(masks).cast("array<long>")).alias("key", "mask")
     ).withColumn("bucket", F.xxhash64("key", F.col("fingerprint").bitwiseAND(F.col("mask"))))
-    shards = shard_count(fingerprints, fingerprints.count() * len(masks), _ROWS_PER_SHARD)
+    shards = shard_count(fingerprints, total * len(masks), _ROWS_PER_SHARD)
 
     def link_shard(rows: pa.Table) -> pa.Table:
         return _forest(rows, ring)
