@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,9 @@ class DatedTable:
         """All rows with their ``day``, or those of one load. An absent table is empty."""
         if load is None:
             return self._read(filesystem.subfolders(self.spark, self.path))
-        return self._read(_folders_of(self.spark, self.path, load), f"{_file_prefix(load)}*")
+        written = _folders_of(self.spark, self.path, load)
+        kept = [name for name in written if filesystem.exists(self.spark, f"{self.path}/{name}")]
+        return self._read(kept, f"{_file_prefix(load)}*")
 
     def read_days(self, wanted: Callable[[str], bool], undated: bool = False) -> DataFrame:
         """The rows of the ``wanted`` ISO days. The files of other days are not even listed."""
@@ -85,6 +87,35 @@ class DatedTable:
         chosen = [day for day in days if (undated if day == UNDATED else wanted(day))]
         return self._read([f"day={day}" for day in chosen])
 
+    def hand_over(self, other: DatedTable, wanted: Callable[[str], bool]) -> list[str]:
+        """Move the ``wanted`` ISO days to a like table on the same file system, and name them.
+
+        Files are renamed and no row is read, so each row is in exactly one of the tables wherever
+        this is stopped. The loads that brought the rows still count as taken here.
+        """
+        spark = self.spark
+        folders = filesystem.subfolders(spark, self.path)
+        if filesystem.files(spark, self.path) or not all(n.startswith("day=") for n in folders):
+            raise ValueError(f"{self.path} is not a table with a folder per day.")
+        here, there = (f"{filesystem.qualified(spark, table.path)}/" for table in (self, other))
+        if here.startswith(there) or there.startswith(here):
+            raise ValueError(f"{self.path} and {other.path} must be separate folders.")
+        if urlsplit(here)[:2] != urlsplit(there)[:2]:
+            raise ValueError(f"{self.path} and {other.path} must be on the same file system.")
+        days = (name.removeprefix("day=") for name in folders)
+        due = [day for day in days if day != UNDATED and wanted(day)]
+        return [day for day in due if self._move_day(day, other)]
+
+    def _move_day(self, day: str, other: DatedTable) -> bool:
+        source, target = (f"{table.path}/day={day}" for table in (self, other))
+        names = filesystem.files(self.spark, source)
+        if filesystem.exists(self.spark, target):
+            for name in names:
+                filesystem.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+        else:
+            filesystem.move(self.spark, source, target)
+        return bool(names)
+
     def _read(self, folders: Sequence[str], files: str = "*") -> DataFrame:
         schema = f"{self.schema}, day date"
         if not folders:
