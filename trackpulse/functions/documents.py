@@ -84,6 +84,12 @@ def json_type(variant: Column) -> Column:
     return F.when(variant.isNotNull(), F.coalesce(named, F.lit("number")))
 
 
+def text_at(path: str) -> Column:
+    """The text at a dotted path of a ``document`` that is a variant; null for any other value."""
+    found = F.try_variant_get("document", f"$.{path}", "variant")
+    return F.when(json_type(found) == "string", found.cast("string"))
+
+
 def text_with(key: str, text: Column) -> Column:
     """A row's document as one line of JSON, with the top-level ``key`` set to ``text``.
 
