@@ -41,6 +41,11 @@ def forest(tree_count: int = TREE_COUNT, max_depth: int = MAX_DEPTH) -> RandomFo
     )
 
 
+def commonest_label() -> RandomForestClassifier:
+    """A single leaf, which always predicts the commonest label and is saved like any forest."""
+    return forest(tree_count=1, max_depth=0).setBootstrap(False)
+
+
 def examples_per_cell(estimator: Estimator) -> int:
     """Over how many examples, at most, to spread the weight of a cell of equal rows.
 

@@ -46,17 +46,28 @@ def request_fault() -> Column:
     )
 
 
-def request_inputs(requests: DataFrame) -> DataFrame:
-    """Valid requests with their flags turned back into the model's inputs."""
+def input_columns(other_type: str | None = None) -> list[Column]:
+    """A valid request's flags turned back into the model's inputs.
+
+    A request that is no search has the event type ``other_type``, and one without a country flag
+    has no country.
+    """
     country = F.coalesce(*[F.when(F.col(name) == 1, code) for name, code in COUNTRY_FLAGS.items()])
-    return requests.select(
-        "instance_id",
-        "track_id",
-        "requested_epoch",
+    return [
         valid_value("hour_of_day").alias("hour_of_day"),
-        F.when(F.col(SEARCH_FLAG) == 1, SEARCH_RESULT).alias("event_type"),
+        F.when(F.col(SEARCH_FLAG) == 1, SEARCH_RESULT).otherwise(other_type).alias("event_type"),
         country.alias("country"),
-    )
+    ]
+
+
+def request_inputs(requests: DataFrame, other_type: str | None = None) -> DataFrame:
+    """Valid requests with the ``input_columns`` in place of their flags."""
+    return requests.select("instance_id", "track_id", "requested_epoch", *input_columns(other_type))
+
+
+def answers_requests(model: PopularityModel, other_type: str | None = None) -> bool:
+    """Whether requests tell ``model`` all it needs: by their flags, or with ``other_type``."""
+    return other_type is not None or model.encoding.flags == REQUEST_FLAGS
 
 
 def as_records(scored: DataFrame, key: str, predicted_epoch: Column) -> DataFrame:
@@ -76,6 +87,12 @@ def as_records(scored: DataFrame, key: str, predicted_epoch: Column) -> DataFram
     )
 
 
+def as_documents(records: DataFrame) -> DataFrame:
+    """Prediction records as the document store takes them: their key, and all columns as JSON."""
+    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return records.select("prediction_id", document.alias("document"))
+
+
 def prediction_table(spark: SparkSession, path: str) -> DatedTable:
     """The log of prediction records, partitioned by the day of the prediction."""
     return DatedTable(spark, path, PREDICTIONS, epoch_date(F.col("predicted_epoch")))
@@ -90,21 +107,11 @@ def log_records(
     """
     table.append(records, load)
     logged = table.read(load).drop("day")
-    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    documents.append(logged.select("prediction_id", document.alias("document")), load)
+    documents.append(as_documents(logged), load)
     if warehouse:
         warehouse.append(logged, load)
 
 
-def score_requests(requests: DataFrame, model: PopularityModel, version: str) -> DataFrame:
-    """The prediction record of each valid request; repeats of one are answered once."""
-    if model.encoding.flags != REQUEST_FLAGS:
-        raise ValueError(f"Version {version} needs features that requests do not carry.")
-    valid = request_inputs(requests.where(request_fault().isNull())).distinct()
-    scored = model.score(valid).withColumn("model_version", F.lit(version))
-    return as_records(scored, "instance_id", F.col("requested_epoch"))
-
-
 def score_events(events: DataFrame, model: PopularityModel) -> DataFrame:
     """The model's answer, beside the true label, for every event that has an hour."""
     timed = with_hour_and_label(events.where(is_finite(F.col("event_epoch"))))

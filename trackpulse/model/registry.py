@@ -6,6 +6,8 @@ import uuid
 from dataclasses import asdict
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ PROMOTIONS = "serving_from timestamp, model_version string, promoted_by string"
 BY_GATE = "gate"
 BY_HAND = "manual"
 
+# What missing files, a malformed encoding and trees that answer wrongly raise.
+_UNUSABLE_MODEL = (Py4JJavaError, PySparkException, KeyError, TypeError, ValueError, RuntimeError)
+
 
 class Registry:
     """A folder with the artifacts of each run, the metrics table and the log of promotions.
@@ -67,8 +72,19 @@ class Registry:
         return SavedModel(self.spark, self.model_folder(version))
 
     def take_in(self, model_folder: str, version: str) -> None:
-        """Check a model that was saved elsewhere and copy it, so that it can be deployed."""
-        SavedModel(self.spark, model_folder).reload().save(self.model_folder(version))
+        """Check a model that was saved elsewhere and copy it, so that it can be deployed.
+
+        Raises ``ValueError`` and changes nothing if the version is taken, or if the model is
+        absent, damaged or needs other features than the registry's.
+        """
+        if filesystem.exists(self.spark, self.model_folder(version)):
+            raise ValueError(f"{self.folder} has a version {version} already.")
+        try:
+            model = SavedModel(self.spark, model_folder).reload()
+        except _UNUSABLE_MODEL as error:
+            raise ValueError(f"There is no usable model in {model_folder}.") from error
+        self._require(model.encoding.flags)
+        model.save(self.model_folder(version))
 
     def fixed_flags(self) -> Flags | None:
         """The features that all promoted models must have, if any were fixed."""

@@ -14,6 +14,7 @@ from trackpulse.model.classifier import SavedModel
 from trackpulse.model.encoding import REQUEST_FLAGS
 from trackpulse.model.extract import INPUTS, with_hour_and_label
 from trackpulse.model.predictions import (
+    answers_requests,
     as_records,
     log_records,
     prediction_table,
@@ -65,6 +66,9 @@ class RequestScorer:
     them. A version with other features from before that is passed over, and its predecessor serves
     on. Requests from before the first promotion go to the first version. Invalid ones are kept in
     ``rejected``.
+
+    With ``other_type``, a request that is no search is read as an event of that type. Any model
+    can then answer it, and the registry's features are left open.
     """
 
     def __init__(
@@ -73,11 +77,13 @@ class RequestScorer:
         folder: str,
         documents: Sink | None = None,
         warehouse: Sink | None = None,
+        other_type: str | None = None,
     ) -> None:
         spark = registry.spark
         self.registry = registry
         self.documents = documents or JsonExport(spark, f"{folder}/documents")
         self.warehouse = warehouse
+        self.other_type = other_type
         self.predictions = prediction_table(spark, f"{folder}/predictions")
         self.rejected = AppendTable(spark, f"{folder}/rejected", _REJECTED_REQUESTS)
         self._model = lru_cache(_MODELS_KEPT)(registry.model)
@@ -85,13 +91,15 @@ class RequestScorer:
 
     def follow(self, requests: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Answer a stream of requests."""
-        self.registry.fix_flags(REQUEST_FLAGS)
+        if self.other_type is None:
+            self.registry.fix_flags(REQUEST_FLAGS)
         checked = first_seen(requests, ["instance_id"]).withColumn("reason", request_fault())
         return start(checked, self._answer, schedule, large_state=True)
 
     def _answer(self, batch: DataFrame, load: str) -> None:
         self.rejected.append(batch.where("reason is not null"), load)
-        routed, versions = self._routed(request_inputs(batch.where("reason is null")))
+        valid = request_inputs(batch.where("reason is null"), self.other_type)
+        routed, versions = self._routed(valid)
         scored = [
             self._model(version).score(routed.where(F.col("model_version") == version))
             for version in versions
@@ -111,7 +119,7 @@ class RequestScorer:
                 raise RuntimeError(
                     f"No model has been deployed in {self.registry.folder} that answers requests."
                 )
-            unfit = {name for name in versions if self._model(name).encoding.flags != REQUEST_FLAGS}
+            unfit = {v for v in versions if not answers_requests(self._model(v), self.other_type)}
             if not unfit:
                 return routed, versions
             log.warning("Passing over %s: requests do not carry the features.", sorted(unfit))
