@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.functions.levels import dashboard_country, dashboard_level
+from trackpulse.functions.levels import (
+    DASHBOARD_LEVELS,
+    FLAGGED_COUNTRIES,
+    OTHER_COUNTRIES,
+    country_flag_column,
+    dashboard_country,
+    dashboard_level,
+)
 from trackpulse.functions.times import EPOCH_LIMIT, as_utc, minute_start, to_epoch
 from trackpulse.operators.ranking import top_rows, with_place
 from trackpulse.plans.events import ingested_at, recent_enough
-from trackpulse.plans.warehouse import flat_predictions
+from trackpulse.plans.warehouse import (
+    FLAT_PREDICTIONS,
+    RUN_METRICS,
+    TYPED_EVENTS,
+    Warehouse,
+    flat_predictions,
+)
+from trackpulse.sources.inputs import small_table
+
+PANELS = (
+    "events_per_minute", "popularity_by_country", "popularity_distribution", "metrics_history"
+)
+LISTS = ("latest_events", "latest_predictions")
 
 
 def level_totals(predictions: DataFrame) -> DataFrame:
@@ -70,3 +92,61 @@ def newest_runs(metrics: DataFrame, count: int = 20) -> DataFrame:
     """The scores of the most recent training runs."""
     order = ["run_time", "run_id", "accuracy", "f1_score", "model_version"]
     return top_rows(metrics, [F.desc(name) for name in order], count)
+
+
+@dataclass(frozen=True)
+class Dashboard:
+    """The ``PANELS`` and ``LISTS`` as of ``now``, from the warehouse's three tables alone."""
+
+    warehouse: Warehouse
+    now: datetime
+
+    def panels(self) -> DataFrame:
+        """The rows of all four panels, each with nulls in the columns of the others."""
+        named = [getattr(self, name)().withColumn("panel", F.lit(name)) for name in PANELS]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+        return rows.select("panel", "place", *rows.drop("panel", "place").columns)
+
+    def events_per_minute(self) -> DataFrame:
+        """Events per minute over the last hour, the newest first."""
+        return live_minute_volumes(self.warehouse.table(TYPED_EVENTS), self.now)
+
+    def popularity_distribution(self) -> DataFrame:
+        """Predictions per level, the commonest first. A level without any is listed too."""
+        totals = self._totals().groupBy("popularity_level").agg(F.sum("total").alias("total"))
+        return with_place(totals, [F.desc("total"), F.asc_nulls_last("popularity_level")])
+
+    def popularity_by_country(self) -> DataFrame:
+        """Predictions for every country name and level, the commonest first."""
+        order = [F.desc("total"), "country", F.asc_nulls_last("popularity_level")]
+        return with_place(self._totals(), order)
+
+    def metrics_history(self) -> DataFrame:
+        """The scores of the most recent training runs."""
+        return newest_runs(self.warehouse.table(RUN_METRICS).drop("day"))
+
+    def latest_events(self, count: int = 50) -> DataFrame:
+        """The most recently ingested events."""
+        events = self.warehouse.table(TYPED_EVENTS).drop("day")
+        return top_rows(events, [F.desc("ingestion_timestamp"), "event_id"], count)
+
+    def latest_predictions(self, count: int = 50) -> DataFrame:
+        """The most recent predictions."""
+        predictions = self.warehouse.table(FLAT_PREDICTIONS).drop("day")
+        return top_rows(predictions, [F.desc("prediction_timestamp"), "prediction_id"], count)
+
+    def _totals(self) -> DataFrame:
+        flagged = [
+            F.when(F.col(country_flag_column(code)), name)
+            for code, name in FLAGGED_COUNTRIES.items()
+        ]
+        ones = self.warehouse.table(FLAT_PREDICTIONS).select(
+            F.coalesce(*flagged, F.lit(OTHER_COUNTRIES)), "popularity_level", F.lit(1)
+        )
+        zeros = small_table(
+            self.warehouse.spark,
+            product([*FLAGGED_COUNTRIES.values(), OTHER_COUNTRIES], DASHBOARD_LEVELS.values(), [0]),
+            "country string, popularity_level string, total bigint",
+        )
+        cells = zeros.union(ones).groupBy("country", "popularity_level")
+        return cells.agg(F.sum("total").alias("total"))

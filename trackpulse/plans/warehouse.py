@@ -131,7 +131,8 @@ class Warehouse:
         return SimpleNamespace(append=partial(self.append, name))
 
     def table(self, name: str) -> DataFrame:
-        """One of the tables."""
+        """One of the tables, with the files that other sessions have added by now."""
+        self.spark.catalog.refreshTable(self._quoted(name))
         return self.spark.table(self._quoted(name))
 
     def expose(self) -> None:
