@@ -52,8 +52,12 @@ def test_a_tuned_model_can_be_deployed_and_score_a_table(spark, odd_dir, tmp_pat
     main(f"tune --events {events} {registry} --version tuned --now 2025-05-01".split())
     main(f"deploy {registry} --version tuned".split())
     main(f"score-table {registry} --input {events} --output {tmp_path}/levels".split())
-    scored = spark.read.parquet(f"{tmp_path}/levels").drop("predicted_class", "prediction", "load")
-    assert_matches_sql(scored, odd_dir, training_sql.EVENTS_TO_SCORE)
+    scored = spark.read.parquet(f"{tmp_path}/levels")
+    expected = f"FROM ({training_sql.ROWS_TO_SCORE}) WHERE source_table = 'track_events'"
+    assert_matches_sql(scored.drop("model_version", "prediction", "load"), odd_dir, expected)
+    answered = scored.where("model_version = 'tuned' and prediction is not null").select("row_id")
+    timed = f"SELECT event_id AS row_id FROM ({training_sql.EVENTS_TO_SCORE})"
+    assert_matches_sql(answered, odd_dir, timed)
 
 
 @pytest.mark.slow
@@ -121,7 +125,8 @@ def test_the_jobs_work_together(spark, odd_dir, tmp_path, capsys):
     table = "score-table --registry {out}/loop/registry --input {data}/"
     run(table + "scoring_requests.parquet --kind requests --output {out}/batch")
     run(table + "track_events.parquet --output {out}/levels")
-    assert count("batch") == predicted and count("levels") > 0
+    answered = spark.read.parquet(f"{tmp_path}/batch").where("model_version = 'v1'")
+    assert answered.count() == predicted and count("levels") > 0
     run(
         "serve --topic {out}/topic --calls {data}/retrain_calls.parquet --output {out}/loop "
         "--trees 3 --depth 2 --cycles 2 --pause 0 " + requests

@@ -37,6 +37,7 @@ EXPECTED = {
     catalog.artist_collaboration_groups: catalog_sql.ARTIST_GROUPS,
     ingestion.stream_ingest_events: ingestion_sql.INGESTED_EVENTS,
     ingestion.tail_live_topic: ingestion_sql.EVENTS_SINCE_JOINING,
+    ingestion.query_document_store: ingestion_sql.TRACK_ACTIVITY,
     ingestion.archive_raw_windows: ingestion_sql.ARCHIVE_WINDOWS,
     ingestion.quarantine_rejected_messages: ingestion_sql.REJECTED_MESSAGES,
     ingestion.replay_topic_history: ingestion_sql.REPLAYED_DOCUMENTS,
@@ -56,6 +57,7 @@ EXPECTED = {
     warehouse.deduplicate_events: warehouse_sql.FIRST_ARRIVALS,
     warehouse.upsert_track_catalog: warehouse_sql.CURRENT_TRACKS,
     warehouse.incremental_daily_rollup: warehouse_sql.DAILY_ROLLUP,
+    warehouse.retire_old_events: warehouse_sql.EVENTS_AFTER_RETIRING,
     audits.event_quality_report: audits_sql.DAILY_FAULTS,
     audits.ingestion_outages: audits_sql.OUTAGES,
     audits.reconcile_topic_with_table: audits_sql.RECONCILIATION,

@@ -10,20 +10,21 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse import queries
 from trackpulse.functions.times import run_id_at
-from trackpulse.model import experiments, predictions, training
+from trackpulse.model import experiments, training
+from trackpulse.model.batch_scoring import SCORED_ROWS, BatchScorer
 from trackpulse.model.dataset import Dataset
 from trackpulse.model.encoding import REQUEST_FLAGS
 from trackpulse.model.extract import HISTORY, training_extract
 from trackpulse.model.forest import MAX_DEPTH, TREE_COUNT
 from trackpulse.model.registry import Registry
-from trackpulse.plans import archive, feeds, maintenance, replay
+from trackpulse.plans import archive, dashboards, feeds, maintenance, replay, retention
 from trackpulse.plans.events import event_table, recent_events
 from trackpulse.plans.warehouse import FLAT_PREDICTIONS, RUN_METRICS, TYPED_EVENTS, Warehouse
 from trackpulse.session import build_session
@@ -36,6 +37,7 @@ from trackpulse.sources.archives import (
     read_lines,
     read_numbered_lines,
 )
+from trackpulse.sources.document_store import MESSAGE_KEY, PREDICTION_KEY, DocumentCollection
 from trackpulse.sources.inputs import read_files, stream_files, stream_table
 from trackpulse.sources.tables import AppendTable, DocumentConnector, Sink
 from trackpulse.sources.topics import ConsumerGroup, open_topic
@@ -56,6 +58,7 @@ _LOCATIONS = {
     "data": "folder of the input tables",
     "events": "folder of the event table",
     "files": "folder for the exported JSON files",
+    "history": "folder of the table of retired events, on the event table's file system",
     "lookups": "Parquet table of album lookups",
     "output": "folder for the job's results",
     "progress": "folder in which the stream records its progress",
@@ -63,6 +66,7 @@ _LOCATIONS = {
     "registry": "folder of the model registry",
     "requests": "Parquet folder in which scoring requests land",
     "responses": "Parquet table of feed responses",
+    "tables": "folder of the warehouse's tables",
     "topic": "kafka://HOST:PORT/NAME, or a folder of Parquet messages",
     "documents": "folder of the document store, or connector:FORMAT for a database",
 }
@@ -88,7 +92,8 @@ _OPTIONS = {
     "force": {"help": "'true' trains whatever the accuracy"},
     "group": {"help": "join at the latest offsets under this name, and stamp by the wall clock"},
     "ingested-since": {"type": datetime.fromisoformat, "help": "do not look at older partitions"},
-    "input": {"required": True, "help": "table of the events or requests to score"},
+    "input": {"required": True, "help": "Parquet table of events, or of requests to score"},
+    "keep-days": {"type": int, "default": HISTORY.days, "help": "days of ingestion that stay"},
     "kind": {"choices": ["events", "requests"], "default": "events", "help": "kind of input"},
     "live-table": {"required": True, "choices": list(_LIVE_TABLES)},
     "load": {"help": "name under which a cut-short run can be repeated; default: the time"},
@@ -98,6 +103,8 @@ _OPTIONS = {
     "name": {"required": True, "help": "one of the names that 'list' prints"},
     "now": {"type": datetime.fromisoformat, "help": "ISO time in UTC; default: the wall clock"},
     "once": {"action": "store_true", "help": "stop when caught up"},
+    "other-type": {"help": "event type of requests that are no search; lets any model answer"},
+    "panel": {"choices": dashboards.PANELS + dashboards.LISTS, "help": "default: the four panels"},
     "pause": {"type": float, "default": 60, "help": "seconds between cycles"},
     "prediction-documents": {"help": "like --documents of 'ingest'; default: JSON in the output"},
     "request-features": {"action": "store_true", "help": "fix the features to those of requests"},
@@ -206,6 +213,19 @@ def _backfill(spark: SparkSession, args: Args) -> None:
     print(f"{added.count()} events added")
 
 
+def _import(spark: SparkSession, args: Args) -> None:
+    """Store a Parquet table of earlier events in the event table, by day of ingestion."""
+    events = _input(spark, args.input, "track_events")
+    maintenance.import_events(events, event_table(spark, args.events), _load(args))
+
+
+def _retire(spark: SparkSession, args: Args) -> None:
+    """Move the event table's old days to the history table."""
+    live, history = event_table(spark, args.events), event_table(spark, args.history)
+    days = retention.retire(live, history, _now(args), timedelta(days=args.keep_days))
+    print(f"{len(days)} days retired")
+
+
 def _restore(spark: SparkSession, args: Args) -> None:
     """Rebuild typed events from the raw archive."""
     events = AppendTable(spark, args.output, archive.RESTORED_EVENTS)
@@ -226,6 +246,16 @@ def _create_tables(spark: SparkSession, args: Args) -> None:
     Warehouse(spark, args.database, args.output).create()
 
 
+def _dashboard(spark: SparkSession, args: Args) -> None:
+    """Show the panels, or the newest events or predictions, of the warehouse in a folder."""
+    warehouse = Warehouse(spark, args.database, args.tables)
+    warehouse.create()
+    dashboard = dashboards.Dashboard(warehouse, _now(args))
+    for name in [args.panel] if args.panel else dashboards.PANELS:
+        print(name)
+        getattr(dashboard, name)().orderBy("place").show(100, truncate=False)
+
+
 def _merge(spark: SparkSession, args: Args) -> None:
     """Merge a load of new events into the track catalog or the daily rollup."""
     summary = _SUMMARIES[args.summary](spark, args.output)
@@ -280,6 +310,7 @@ def _score(spark: SparkSession, args: Args) -> None:
         args.output,
         _prediction_store(spark, args),
         _warehouse_table(spark, args, FLAT_PREDICTIONS),
+        args.other_type,
     )
     requests = stream_files(spark, args.requests, schemas.INPUT_TABLES["scoring_requests"])
     scorer.follow(requests, _schedule(args)).awaitTermination()
@@ -287,17 +318,13 @@ def _score(spark: SparkSession, args: Args) -> None:
 
 def _score_table(spark: SparkSession, args: Args) -> None:
     """Score a whole table of events or requests with the serving model."""
-    registry = Registry(spark, args.registry)
-    version = registry.serving_version()
-    model = registry.model(version).reload()
+    scorer = BatchScorer(Registry(spark, args.registry))
     if args.kind == "events":
-        scored = predictions.score_events(_input(spark, args.input, "track_events"), model)
-        table = AppendTable(spark, args.output, predictions.SCORED_EVENTS)
+        scored = scorer.score_events(_input(spark, args.input, "track_events"))
     else:
         requests = _input(spark, args.input, "scoring_requests")
-        scored = predictions.score_requests(requests, model, version)
-        table = predictions.prediction_table(spark, args.output)
-    table.append(scored, _load(args))
+        scored = scorer.score_requests(requests, args.other_type)
+    AppendTable(spark, args.output, SCORED_ROWS).append(scored, _load(args))
 
 
 def _serve(spark: SparkSession, args: Args) -> None:
@@ -351,21 +378,20 @@ def _warehouse_table(spark: SparkSession, args: Args, name: str) -> Sink | None:
 
 
 def _message_store(spark: SparkSession, args: Args, fields: str) -> Sink:
-    key = schemas.column_names(schemas.MESSAGE_POSITION)
-    connector = _connector(args.documents, args, key, fields)
-    return connector or AppendTable(spark, args.documents, schemas.DOCUMENTS)
+    return _document_store(spark, args.documents, args, MESSAGE_KEY, fields)
 
 
 def _prediction_store(spark: SparkSession, args: Args) -> Sink | None:
     if not (location := args.prediction_documents):
         return None
-    connector = _connector(location, args, ["prediction_id"], schemas.PREDICTIONS)
-    return connector or JsonExport(spark, location)
+    return _document_store(spark, location, args, PREDICTION_KEY, schemas.PREDICTIONS)
 
 
-def _connector(location: str, args: Args, key: list[str], fields: str) -> Sink | None:
+def _document_store(
+    spark: SparkSession, location: str, args: Args, key: Sequence[str], fields: str
+) -> Sink:
     if not location.startswith("connector:"):
-        return None
+        return DocumentCollection(spark, location, key)
     options = dict(option.split("=", 1) for option in args.document_option)
     return DocumentConnector(location.removeprefix("connector:"), key, fields, options)
 
@@ -401,9 +427,12 @@ _JOBS = {
     ),
     "replay": (_replay, ("topic", *_DOCUMENTS, "files", "max-records", "load")),
     "backfill": (_backfill, ("topic", "events", "ingested-since", "load", *_WAREHOUSE)),
+    "import": (_import, ("input", "events", "load")),
+    "retire": (_retire, ("events", "history", "now", "keep-days")),
     "restore": (_restore, ("archive", "output", "quarantine", "load")),
     "compact": (_compact, ("archive", "output")),
     "create-tables": (_create_tables, ("database", "output")),
+    "dashboard": (_dashboard, ("tables", "database", "panel", "now")),
     "merge": (_merge, ("summary", "events", "output", "load")),
     "follow": (_follow, ("live-table", "data", "output", *_STREAM)),
     "train": (_train, ("events", "registry", "run-id", "now", *_RECIPE, *_WAREHOUSE)),
@@ -413,8 +442,8 @@ _JOBS = {
     ),
     "tune": (_tune, ("events", "registry", "version", "now")),
     "deploy": (_deploy, ("registry", "version", "model", "now")),
-    "score": (_score, ("registry", *_SCORING, *_STREAM)),
-    "score-table": (_score_table, ("input", "kind", "registry", "output", "load")),
+    "score": (_score, ("registry", "other-type", *_SCORING, *_STREAM)),
+    "score-table": (_score_table, ("input", "kind", "other-type", "registry", "output", "load")),
     "serve": (
         _serve,
         ("topic", "calls", *_SCORING, *_RECIPE)

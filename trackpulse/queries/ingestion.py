@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.documents import ANY_OBJECT, field, with_document
-from trackpulse.plans import archive, maintenance, messages, replay
+from trackpulse.model.predictions import as_documents
+from trackpulse.plans import archive, document_reports, maintenance, messages, replay
 from trackpulse.plans.events import event_table
 from trackpulse.queries import SNAPSHOT_TIME
-from trackpulse.session import work_folder
+from trackpulse.session import run_concurrently, work_folder
 from trackpulse.sources import schemas
 from trackpulse.sources.archives import DailyArchive, JsonExport, RawArchive
+from trackpulse.sources.document_store import MESSAGE_KEY, PREDICTION_KEY, DocumentCollection
 from trackpulse.sources.inputs import read_table
 from trackpulse.sources.tables import AppendTable
 from trackpulse.sources.topics import ConsumerGroup, FileTopic
@@ -77,6 +80,21 @@ def store_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store events and predictions as keyed documents, and report on each track from those."""
+    folder = work_folder(spark, "document-store")
+    events = DocumentCollection(spark, f"{folder}/events", MESSAGE_KEY)
+    predictions = DocumentCollection(spark, f"{folder}/predictions", PREDICTION_KEY)
+    sent = {
+        events: messages.stamped_documents(messages.ingest(_topic(spark, data_dir).read())),
+        predictions: as_documents(read_table(spark, data_dir, "prediction_log")),
+    }
+    # The retry comes under a name of its own, so only the keys keep it from doubling anything.
+    for load in ("delivery", "retry"):
+        run_concurrently(spark, [partial(store.append, rows, load) for store, rows in sent.items()])
+    return document_reports.track_activity(events.read(), predictions.read())
+
+
 def archive_raw_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the raw archive, and count the archived lines per arrival window."""
     folder = work_folder(spark, "archive")

@@ -6,6 +6,7 @@ from trackpulse.queries.shared_sql import (
     iso_text,
     json_object_or_null,
     readable,
+    text_only,
     time_of,
 )
 
@@ -83,3 +84,18 @@ ARCHIVE_DAYS = f"""WITH stamped AS (
 SELECT ({readable('stamp')})::DATE AS ingestion_date, count(DISTINCT file_name) AS source_files,
     count(*) AS line_count, sum(strlen(line_text))::BIGINT AS byte_count
 FROM stamped GROUP BY ALL"""
+
+TRACK_ACTIVITY = f"""WITH {MESSAGES}
+SELECT track_id, country, count(msg_offset) AS event_count,
+    count(DISTINCT user_id) AS listener_count, count(DISTINCT query) AS term_count,
+    count(prediction_id) AS prediction_count, count(*) FILTER (prediction = 'high') AS high_count
+FROM (
+    SELECT msg_offset, {text_only('track_id')}, {text_only('country')}, {text_only('user_id')},
+        {text_only('query')}
+    FROM parsed WHERE doc IS NOT NULL
+    UNION ALL BY NAME
+    SELECT DISTINCT prediction_id, track_id, prediction,
+        regexp_replace(features.country, '^country_', '') AS country
+    FROM prediction_log
+)
+GROUP BY track_id, country"""

@@ -42,6 +42,11 @@ def json_object_or_null(text: str) -> str:
     return f"CASE WHEN try(json_type({text})) = 'OBJECT' THEN {text}::JSON END"
 
 
+def text_only(key: str) -> str:
+    """A column named like a top-level key of ``doc``, null unless that key holds text."""
+    return f"CASE WHEN json_type(doc, '$.{key}') = 'VARCHAR' THEN doc->>'{key}' END AS {key}"
+
+
 def elements(document: str, path: str) -> str:
     """The columns ``item`` and ``position``, one row per element of an array in a document."""
     items = f"json_extract({document}, '{path}[*]')"

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.times import run_id_at
 from trackpulse.model import dayparts, experiments, forecast, predictions, training
+from trackpulse.model.batch_scoring import SCORED_ROWS, BatchScorer
 from trackpulse.model.classifier import PopularityModel
 from trackpulse.model.dataset import Dataset
 from trackpulse.model.encoding import REQUEST_FLAGS, Encoding, Flags, hour_counts
 from trackpulse.model.extract import training_extract
+from trackpulse.model.forest import commonest_label
 from trackpulse.model.registry import Registry
 from trackpulse.queries import SNAPSHOT_TIME
 from trackpulse.session import run_concurrently, work_folder
@@ -66,6 +68,29 @@ def batch_score_events(
     return table.read()
 
 
+def deploy_and_batch_score(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Deploy by hand a forest saved elsewhere, and score all events and requests with it.
+
+    A baseline is registered afterwards but not promoted, so the newest model is not the one served.
+    """
+    folder = work_folder(spark, "batch-scoring")
+    data = _dataset(spark, data_dir, now, REQUEST_FLAGS)
+    registry = Registry(spark, f"{folder}/registry")
+    registry.take_in(_fit(data).save(f"{folder}/elsewhere").folder, "imported")
+    registry.deploy("imported", now)
+    baseline = PopularityModel.fit(data.train_cells, data.encoding, commonest_label())
+    baseline.save(registry.model_folder("baseline"))
+
+    scorer = BatchScorer(registry)
+    events = scorer.score_events(read_table(spark, data_dir, "track_events"))
+    requests = scorer.score_requests(read_table(spark, data_dir, "scoring_requests"))
+    table = AppendTable(spark, f"{folder}/predictions", SCORED_ROWS)
+    table.append(events.unionByName(requests), "tables")
+    return table.read()
+
+
 def stream_score_topic_events(
     spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

@@ -15,6 +15,14 @@ EVENTS_TO_SCORE = f"""SELECT DISTINCT event_id, {hour_of('event_epoch')} AS hour
     event_type, country, {LABEL} AS label
 FROM track_events WHERE isfinite(event_epoch)"""
 
+ROWS_TO_SCORE = f"""SELECT 'track_events' AS source_table, event_id AS row_id, track_id,
+    isfinite(event_epoch) IS TRUE AS is_valid
+FROM track_events
+UNION
+SELECT 'scoring_requests', instance_id, track_id,
+    instance_id IN (SELECT instance_id FROM ({VALID_REQUESTS}))
+FROM scoring_requests"""
+
 MESSAGES_TO_SCORE = f"""WITH {MESSAGES}
 SELECT msg_partition, msg_offset, track_id, {hour_of('event_epoch')} AS hour_of_day, event_type,
     country, {LEVEL} AS observed_level

@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.functions.times import is_readable, iso_text
-from trackpulse.plans import dashboards, maintenance
+from trackpulse.model.extract import HISTORY
+from trackpulse.plans import dashboards, maintenance, retention
+from trackpulse.plans.events import event_table
 from trackpulse.plans.warehouse import TABLES, Warehouse, flat_events, flat_predictions
 from trackpulse.queries import SNAPSHOT_TIME
 from trackpulse.session import run_concurrently, work_folder
-from trackpulse.sources.inputs import read_table
+from trackpulse.sources.inputs import read_table, stream_table
 from trackpulse.sources.schemas import INPUT_TABLES
 from trackpulse.sources.tables import AppendTable
+from trackpulse.sources.topics import FileTopic
+from trackpulse.streaming.warehouse_loads import ingest_train_score
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the three warehouse tables in a new database, and report what they hold."""
-    warehouse = Warehouse(spark, f"warehouse_{uuid.uuid4().hex}", work_folder(spark, "warehouse"))
+    warehouse = _new_warehouse(spark)
     warehouse.create()
     sources = zip(TABLES, ["track_events", "prediction_log", "model_metrics"])
     run_concurrently(
@@ -37,6 +41,17 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.contents()
 
 
+def topic_to_dashboards(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Ingest, train and score into an empty warehouse, and fill the four panels from it."""
+    warehouse = _new_warehouse(spark)
+    messages = FileTopic.in_data_folder(spark, data_dir).stream()
+    requests = stream_table(spark, data_dir, "scoring_requests")
+    ingest_train_score(messages, requests, warehouse, work_folder(spark, "warehouse-loads"), now)
+    return dashboards.Dashboard(warehouse, now).panels()
+
+
 def event_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events with real timestamps, the hour and the model's flags."""
     return flat_events(read_table(spark, data_dir, "track_events"))
@@ -107,6 +122,23 @@ def incremental_daily_rollup(
     return rollup.read(latest_load=max(loads))
 
 
+def retire_old_events(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Move the days that training no longer reads to a history table; list where each event is."""
+    folder = work_folder(spark, "retention")
+    live, history = (event_table(spark, f"{folder}/{name}") for name in ("live", "history"))
+    maintenance.import_events(read_table(spark, data_dir, "track_events"), live)
+    # A scheduler may start the job twice; the list shows that this changes nothing.
+    for _ in range(2):
+        retention.retire(live, history, now, HISTORY)
+    return retention.all_events(live, history).drop("msg_partition", "msg_offset")
+
+
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, f"warehouse_{uuid.uuid4().hex}", work_folder(spark, "warehouse"))
+
+
 def _loads(events: DataFrame, cuts: list[datetime]) -> dict[str, DataFrame]:
     """``events`` divided at ingestion times; unreadable times belong to the last load."""
     arrival = F.col("ingestion_timestamp")

@@ -3,6 +3,7 @@
 from trackpulse.queries.shared_sql import (
     ARRIVALS,
     COUNTRY_NAME,
+    MESSAGES,
     TIMED_EVENTS,
     day_of,
     hour_of,
@@ -117,3 +118,18 @@ SELECT {day_of('event_epoch')} AS event_date, country, event_type, count(*) AS e
         WHEN 0 THEN 'inserted' WHEN count(*) THEN 'unchanged' ELSE 'updated'
     END AS merge_action
 FROM arrivals WHERE {plausible('event_epoch')} GROUP BY ALL"""
+
+EVENTS_AFTER_RETIRING = f"""WITH {ARRIVALS}
+SELECT event_id, track_id, track_name, artist, album, popularity, event_type, country, event_epoch,
+    ingestion_timestamp, ingested_at::DATE AS ingestion_date,
+    if(ingested_at < TIMESTAMP '2025-01-31', 'history', 'live') AS stored_in
+FROM arrivals"""
+
+INGESTED_MINUTE_VOLUMES = f"""WITH {MESSAGES}
+SELECT row_number() OVER (ORDER BY minute_start DESC) AS place, minute_start,
+    count(*) AS event_count
+FROM (
+    SELECT date_trunc('minute', {time_of('real_epoch')}) AS minute_start
+    FROM (SELECT if({plausible('event_epoch')}, event_epoch, NULL) AS real_epoch FROM typed)
+)
+WHERE minute_start >= TIMESTAMP '2025-04-30 23:00:00' GROUP BY minute_start"""
