@@ -154,3 +154,14 @@ def test_sample_documents_lose_only_what_came_before_and_share_no_passage(spark,
         left = words_of(row.text)
         for passage in zip(*(left[at:] for at in range(50))):
             assert owners.setdefault(hash(passage), row.doc_id) == row.doc_id
+
+
+def test_texts_are_shuffled_once_for_both_joins(spark, tmp_path, as_if_large):
+    passage = " ".join(f"word{at}" for at in range(80))
+    rows = [(at, f"opening{at} {passage} closing{at}", "web") for at in range(3)]
+    path = f"{tmp_path}/docs"
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(path)
+    edited = repeats.without_repeats(spark.read.parquet(path))
+    assert sorted(edited.collect())[:2] == [rows[0], (1, "opening1 closing1", "web")]
+    plan = edited._jdf.queryExecution().executedPlan().toString()
+    assert any("ReusedExchange" in line and "row#" in line for line in plan.splitlines())

@@ -93,7 +93,8 @@ def without_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Per ``DOCUMENT_KEY`` that has repeats, the ``starts`` and ``ends`` of their spans."""
-    texts = keyed(docs).select(*DOCUMENT_KEY, F.make_valid_utf8("row.text").alias("text"))
+    rows = keyed(docs)
+    texts = rows.select(*DOCUMENT_KEY, F.make_valid_utf8("row.text").alias("text"))
     whole = texts.withColumn("origin", F.lit(0))
     lines = partial(text_units.lines, paragraphs=units.paragraphs, min_bytes=units.min_bytes)
     if units.passage_words is None:
@@ -102,8 +103,10 @@ def repeated_spans(docs: DataFrame, units: Units = Units()) -> DataFrame:
     stretches = partial(text_units.stretches, length=units.passage_words)
     windows = partial(text_units.windows, length=units.passage_words)
     coarse = materialize(_shared_units(whole, [lines, stretches]))
-    contested = texts.join(materialize(_merged(coarse.where("not is_repeat"))), DOCUMENT_KEY)
-    fine = _shared_units(contested, [windows], _excerpts)
+    contested = rows.join(materialize(_merged(coarse.where("not is_repeat"))), DOCUMENT_KEY)
+    # Behind a lambda the row is not pruned, so the join in ``_edited`` reuses this one's shuffle.
+    text = F.transform(F.array("row"), lambda row: F.make_valid_utf8(row["text"]))[0]
+    fine = _shared_units(contested.withColumn("text", text).drop("row"), [windows], _excerpts)
     return _merged(coarse.where("is_repeat").union(fine))
 
 
@@ -138,15 +141,16 @@ def _merged(spans: DataFrame) -> DataFrame:
     """Each document's spans as sorted ``starts`` and ``ends``, with overlapping ones made one.
 
     With starts and ends each sorted, there is a gap wherever a start lies past the end before it.
+    Grouped by a struct, spans are shuffled anew for a join, whose hot keys Spark can then split.
     """
     by_start, by_end = F.col("by_start"), F.col("by_end")
     starts = F.filter(by_start, lambda start, at: (at == 0) | (start > F.get(by_end, at - 1)))
     ends = F.filter(by_end, lambda end, at: F.coalesce(end < F.get(by_start, at + 1), F.lit(True)))
     return (
-        spans.groupBy(*DOCUMENT_KEY)
+        spans.groupBy(F.struct(*DOCUMENT_KEY).alias("key"))
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         .withColumns({"by_start": F.sort_array("spans.start"), "by_end": F.sort_array("spans.end")})
-        .select(*DOCUMENT_KEY, starts.alias("starts"), ends.alias("ends"))
+        .select("key.*", starts.alias("starts"), ends.alias("ends"))
     )
 
 
@@ -158,7 +162,7 @@ def _edited(docs: DataFrame, units: Units) -> DataFrame:
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         return pa.array(map(_cut, texts.to_pylist(), starts.to_pylist(), ends.to_pylist()), kind)
 
-    marked = keyed(docs).join(materialize(repeated_spans(docs, units)), DOCUMENT_KEY, "left")
+    marked = keyed(docs).join(repeated_spans(docs, units), DOCUMENT_KEY, "left")
     affected = F.when(F.col("starts").isNotNull(), F.make_valid_utf8("row.text"))
     return marked.withColumn("edit", cut(affected, "starts", "ends")).withColumn(
         "row", F.col("row").withField("text", F.coalesce("edit.text", "row.text"))
