@@ -38,12 +38,13 @@ def cleaned(spark, texts, units=Units()):
 
 def words_left(texts, length=50):
     """Each text's words outside the lines and the windows that a set of all earlier ones holds."""
-    lines, windows = set(), set()
+    texts, lines, windows = list(texts), set(), set()
+    counts = Counter(" ".join(words_of(line)) for line in "\n".join(texts).lower().split("\n"))
     for text in texts:
         words, lowered, gone, at = words_of(text), words_of(text.lower()), set(), 0
         for line in map(words_of, text.lower().split("\n")):
             spaced = " ".join(line)
-            if spaced in lines and len(spaced.encode()) >= 20:
+            if spaced in lines and (len(spaced.encode()) >= 20 or counts[spaced] > 6):
                 gone.update(range(at, at + len(line)))
             lines.add(spaced)
             at += len(line)
@@ -81,6 +82,21 @@ def test_lines_against_a_set(spark, batching):
     assert cleaned(spark, ["\n".join(doc) for doc in docs], Units(passage_words=None)) == expected
 
 
+@pytest.mark.parametrize("passage_words", [None, 5, 50])
+def test_frequent_short_lines_go_and_rare_ones_stay(spark, batching, passage_words):
+    bodies = [prose(at, 12) + "\nYes." * (at % 4 == 0) for at in range(24)]
+    texts = [f"Home\n{body}" + "\nTo the top" * (2 < at < 10) for at, body in enumerate(bodies)]
+    texts = [text + "\nShare" * (at in (0, 5, 9, 11, 12, 13, 23)) for at, text in enumerate(texts)]
+    expected = [texts[0], *bodies[1:3], f"{bodies[3]}\nTo the top", *bodies[4:]]
+    assert cleaned(spark, texts, Units(passage_words=passage_words)) == expected
+
+
+def test_repeated_rows_do_not_make_a_short_line_frequent(spark, batching):
+    texts = [f"{prose(at, 12)}\nYes." for at in range(6)] * 4
+    docs = documents(spark, texts, list(range(6)) * 4).repartition(3)
+    assert Counter(row.text for row in repeats.without_repeats(docs).collect()) == Counter(texts)
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     texts = [f"{prose(1, 12)}\n\n{FOOTER}\na", f"b\n{FOOTER}\n \n{prose(1, 12, line_words=5)}"]
     assert cleaned(spark, texts, Units(paragraphs=True)) == [texts[0], f"b\n{FOOTER}"]

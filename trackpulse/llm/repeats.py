@@ -34,7 +34,7 @@ Cutter = Callable[[Words, np.ndarray], text_units.Found]
 
 _UNITS = (
     "rank long, text_hash long, digest long, variant long, start int, end int, "
-    "is_repeat boolean, is_contested boolean"
+    "is_repeat boolean, is_contested boolean, may_be_chance boolean"
 )
 _EDITED = "text string, removed array<struct<start: int, end: int>>"
 _BATCH_BYTES = 4 << 20
@@ -45,7 +45,9 @@ class Units:
     """What counts as a repeat.
 
     Units are lines, or with ``paragraphs`` the blocks between blank lines. Those of under
-    ``min_bytes`` once spaced singly, like "Yes." or "}", recur by chance and always stay.
+    ``min_bytes`` once spaced singly, like "Yes.", can recur by chance, and stay as long as the
+    corpus has them at most ``chance_occurrences`` times. A more frequent one is boilerplate, and
+    like a longer one stays only at its first place.
 
     A word also goes if it lies in a run of ``passage_words`` words that began at an earlier place
     too, whatever the line breaks. A repeated passage thus goes from its first word to its last, and
@@ -55,6 +57,7 @@ class Units:
     paragraphs: bool = False
     min_bytes: int = 20
     passage_words: int | None = 50
+    chance_occurrences: int = 6
 
     def __post_init__(self) -> None:
         if self.passage_words is not None and self.passage_words < 1:
@@ -97,42 +100,52 @@ def repeated_spans(docs: DataFrame, units: Units = Units()) -> DataFrame:
     texts = rows.select(*DOCUMENT_KEY, F.make_valid_utf8("row.text").alias("text"))
     whole = texts.withColumn("origin", F.lit(0))
     lines = partial(text_units.lines, paragraphs=units.paragraphs, min_bytes=units.min_bytes)
+    shared_units = partial(_shared_units, chance=units.chance_occurrences)
     if units.passage_words is None:
-        return _merged(_shared_units(whole, [lines]))
+        return _merged(shared_units(whole, [lines]))
 
     stretches = partial(text_units.stretches, length=units.passage_words)
     windows = partial(text_units.windows, length=units.passage_words)
-    coarse = materialize(_shared_units(whole, [lines, stretches]))
+    coarse = materialize(shared_units(whole, [lines, stretches]))
     contested = rows.join(materialize(_merged(coarse.where("not is_repeat"))), DOCUMENT_KEY)
     # Behind a lambda the row is not pruned, so the join in ``_edited`` reuses this one's shuffle.
     text = F.transform(F.array("row"), lambda row: F.make_valid_utf8(row["text"]))[0]
-    fine = _shared_units(contested.withColumn("text", text).drop("row"), [windows], _excerpts)
+    fine = shared_units(contested.withColumn("text", text).drop("row"), [windows], _excerpts)
     return _merged(coarse.where("is_repeat").union(fine))
 
 
-def _shared_units(texts: DataFrame, cutters: Sequence[Cutter], read: Callable = iter) -> DataFrame:
+def _shared_units(
+    texts: DataFrame, cutters: Sequence[Cutter], read: Callable = iter, *, chance: int
+) -> DataFrame:
     """The units that repeat an earlier one, and those whose digest comes in several variants.
 
     A batch settles its own repeats and enters each digest once, so a line that is in a third of all
     documents makes a group of one row per batch. Only digests and offsets are shuffled.
+
+    A short line is a repeat only if it stands in more than ``chance`` places. A batch that has too
+    few to tell enters them all, and the group counts the different ones.
     """
 
     def unit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regrouped(read(batches), "text", _BATCH_BYTES):
-            yield _hashed_units(batch, cutters)
+            yield _hashed_units(batch, cutters, chance)
 
     in_order = Window.partitionBy("digest").orderBy(*DOCUMENT_KEY, "start")
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.dense_rank().over(in_order)
     like_first = F.col("variant") == F.first("variant").over(group)
     varies = F.min("variant").over(group) != F.max("variant").over(group)
     settled = {
-        "is_repeat": F.col("is_repeat") | (F.rank().over(in_order) > 1) & like_first,
+        "is_repeat": F.col("is_repeat") | (place > 1) & like_first,
         "is_contested": F.max("is_contested").over(group) | varies,
+        "may_be_chance": F.min("may_be_chance").over(group) & (place <= chance),
     }
     return (
         texts.mapInArrow(unit_batches, _UNITS)
         .withColumns(settled)
         .where("is_repeat or is_contested")
+        .withColumn("is_chance", F.min("may_be_chance").over(group))
+        .where("not is_chance")
         .select(*DOCUMENT_KEY, "start", "end", "is_repeat")
     )
 
@@ -182,7 +195,7 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _hashed_units(batch: pa.RecordBatch, cutters: Sequence[Cutter]) -> pa.RecordBatch:
+def _hashed_units(batch: pa.RecordBatch, cutters: Sequence[Cutter], chance: int) -> pa.RecordBatch:
     """The units of a batch's different texts, as rows of ``_UNITS``."""
     key = [batch[name].to_numpy() for name in (*DOCUMENT_KEY, "origin")]
     order = np.lexsort(key[::-1])
@@ -192,13 +205,15 @@ def _hashed_units(batch: pa.RecordBatch, cutters: Sequence[Cutter]) -> pa.Record
     hashes = hashes[spellings]
 
     found = [cutter(words, hashes) for cutter in cutters]
-    firsts, stops, digests, variants = map(np.concatenate, zip(*found))
+    firsts, stops, digests, variants, short = map(np.concatenate, zip(*found))
     texts = np.searchsorted(words.bounds, firsts, side="right") - 1
     ranks, text_hashes, origins = (column[order][texts] for column in key)
 
-    # Only a digest's first unit joins its group. The others get a digest each, to go anywhere.
-    follows, is_repeat, is_contested = _within_batch(digests, variants)
-    digests[follows] = row_hashes([each[follows] for each in (digests, ranks, text_hashes, firsts)])
+    # A digest's first unit joins its group, as do short lines that have yet to be counted. The
+    # others get a digest each, to go anywhere.
+    follows, is_repeat, is_contested, is_rare = _within_batch(digests, variants, short, chance)
+    settled = follows & ~is_rare
+    digests[settled] = row_hashes([each[settled] for each in (digests, ranks, text_hashes, firsts)])
 
     inside_characters = np.flatnonzero(words.data & 0xC0 == 0x80)
 
@@ -216,17 +231,25 @@ def _hashed_units(batch: pa.RecordBatch, cutters: Sequence[Cutter]) -> pa.Record
             "end": (code_points(words.ends[stops - 1]) + shifts).astype(np.int32),
             "is_repeat": is_repeat,
             "is_contested": is_contested,
+            "may_be_chance": is_rare,
         }
     )
 
 
-def _within_batch(digests: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Whether each unit follows one of its digest, follows its equal, and has other variants."""
+def _within_batch(
+    digests: np.ndarray, variants: np.ndarray, short: np.ndarray, chance: int
+) -> tuple[np.ndarray, ...]:
+    """Whether each unit follows one of its digest, follows its equal, has other variants, is rare.
+
+    A rare unit stands in at most ``chance`` places of the batch, and is ``short`` in them all.
+    """
     _, leaders, groups = np.unique(digests, return_index=True, return_inverse=True)
     different = np.unique(digests + variants, return_index=True)[1]
     follows, is_repeat = np.ones((2, len(digests)), bool)
     follows[leaders] = is_repeat[different] = False
-    return follows, is_repeat, np.bincount(groups[different])[groups] > 1
+    is_rare = np.bincount(groups) <= chance
+    is_rare[groups[~short]] = False
+    return follows, is_repeat, np.bincount(groups[different])[groups] > 1, is_rare[groups]
 
 
 def _cut(text: str | None, starts: list[int] | None, ends: list[int] | None) -> tuple:

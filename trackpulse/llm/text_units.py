@@ -22,27 +22,29 @@ class Found(NamedTuple):
     """Units by their first word and the word after their last, in the order of the texts.
 
     Units are equal if digest and variant are. Stretches with one digest and different variants
-    share their anchor, and perhaps some windows. All other units have the variant zero.
+    share their anchor, and perhaps some windows. All other units have the variant zero. Only lines
+    and paragraphs can be ``short``, which means that they may recur by chance.
     """
 
     firsts: np.ndarray
     stops: np.ndarray
     digests: np.ndarray
     variants: np.ndarray
+    short: np.ndarray
 
 
 def lines(words: Words, hashes: np.ndarray, paragraphs: bool, min_bytes: int) -> Found:
-    """The lines, or ``paragraphs``, that have at least ``min_bytes`` once spaced singly."""
+    """All lines, or ``paragraphs``. Those of under ``min_bytes`` once spaced singly are short."""
     after_breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     if paragraphs:
         after_breaks = after_breaks[1:][after_breaks[1:] == after_breaks[:-1]]
     bounds = np.union1d(after_breaks, words.bounds)
     firsts, stops = bounds[:-1], bounds[1:]
-    places = np.arange(len(hashes)) - np.repeat(firsts, stops - firsts)
+    # Counted from 1, so that a line of one word does not get the digest of an anchor of one word.
+    places = np.arange(1, len(hashes) + 1) - np.repeat(firsts, stops - firsts)
     digests = np.add.reduceat(mixed(hashes + places.view(np.uint64)), firsts)
     sizes = np.diff(offsets_of(words.ends - words.starts + 1)[bounds]) - 1
-    kept = np.flatnonzero(sizes >= min_bytes)
-    return Found(firsts[kept], stops[kept], digests[kept], np.zeros(len(kept), np.uint64))
+    return Found(firsts, stops, digests, np.zeros_like(digests), sizes < min_bytes)
 
 
 def windows(words: Words, hashes: np.ndarray, length: int) -> Found:
@@ -50,7 +52,8 @@ def windows(words: Words, hashes: np.ndarray, length: int) -> Found:
     text_ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
     firsts = np.flatnonzero(np.arange(len(hashes)) + length <= text_ends)
     digests = _rolling_digests(hashes, length)[firsts]
-    return Found(firsts, firsts + length, digests, np.zeros_like(digests))
+    short = np.zeros(len(firsts), bool)
+    return Found(firsts, firsts + length, digests, np.zeros_like(digests), short)
 
 
 def stretches(words: Words, hashes: np.ndarray, length: int) -> Found:
@@ -62,7 +65,8 @@ def stretches(words: Words, hashes: np.ndarray, length: int) -> Found:
     opening = run_starts(anchors)
     closing = np.append(opening, len(anchors))[1:] - 1
     variants = np.add.reduceat(each.digests, opening)
-    return Found(each.firsts[opening], each.stops[closing], runs[anchors[opening]], variants)
+    digests = runs[anchors[opening]]
+    return Found(each.firsts[opening], each.stops[closing], digests, variants, each.short[opening])
 
 
 def _rolling_digests(hashes: np.ndarray, length: int) -> np.ndarray:
