@@ -81,6 +81,35 @@ def test_a_long_chain_a_crowded_thread_and_a_passage_that_everybody_writes(spark
     ]
 
 
+def test_interleaved_threads_are_told_apart_by_their_nested_quotations(spark, as_if_large):
+    def thread(seed):
+        question = prose(seed, 20, line_words=10)
+        thanks = f"{quoted(question)}\nThanks\n\nRegards"
+        welcome = f"{quoted(thanks)}\nWelcome"
+        first_line = f"> {question.splitlines()[0]}\nThanks\n\nRegards"
+        rewrapped = f"{quoted(textwrap.fill(question, 30))}\nThanks"
+        lost = f"{quoted(thanks)}\nThis message is not in the table."
+        return [
+            (None, question),
+            (0, thanks),
+            (1, welcome),
+            (2, f"{quoted(welcome)}\nOnly the third depth tells."),
+            (1, f"{quoted(first_line)}\nThe nested quotation is trimmed."),
+            (1, f"{quoted(rewrapped)}\nThe answer is trimmed."),
+            (1, f"{quoted(lost)}\nThe parent is missing."),
+        ]
+
+    rows, expected = [], {}
+    for seed in range(12):
+        for at, (parent, text) in enumerate(thread(seed)):
+            rows.append((f"{seed}/{at}", 12 * at + seed, text))
+            expected[f"{seed}/{at}"] = (f"{seed}/0", None if parent is None else f"{seed}/{parent}")
+    rows.append(("edited", 99, "> > [snip]\n> Thanks\nOnly the passage itself is left to go by."))
+    expected["edited"] = ("11/0", "11/1")
+    found = conversations(small_table(spark, rows, MESSAGES)).collect()
+    assert {row.message_id: (row.conversation_id, row.parent_id) for row in found} == expected
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000, line_words=12)
     rows = [

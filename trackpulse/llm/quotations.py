@@ -2,13 +2,15 @@
 
 Each message is parsed into its own text and the passages that it quotes, at any depth. Both are
 hashed without regard to case, spacing or line wrapping. A quoted passage is joined to the latest
-earlier message that wrote it, and a message answers the one that it quotes most at the shallowest
-depth. Passages are never paired, so one that everybody writes or quotes costs no more than others.
+earlier message that wrote it and itself quoted what is nested in the quotation, or failing that to
+the latest that wrote it at all. A message answers the one that it quotes most at the shallowest
+depth. Messages are never paired, so a passage that everybody writes costs no more than others.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -27,7 +29,7 @@ from trackpulse.session import materialize
 QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 ATTRIBUTION = re.compile(r"\b(?:wrote|writes|escribió|a écrit|schrieb[^:]{0,80}) ?:\s*$")
 
-_PARSED = "text string, passages array<struct<depth: int, digest: long, length: int>>"
+_PARSED = "text string, clues array<struct<depth: int, passage: long, length: long, digest: long>>"
 
 
 def parse(message: str | None) -> tuple[str, list[tuple[int, int, int]]]:
@@ -42,8 +44,7 @@ def parse(message: str | None) -> tuple[str, list[tuple[int, int, int]]]:
         if not is_blank:
             paragraph = [" ".join(text.casefold().split()) for _, text in run]
             for passage in {*paragraph, " ".join(paragraph)}:
-                digest = xxhash.xxh3_64_intdigest(passage.encode()) - (1 << 63)
-                passages.add((depth, digest, len(passage)))
+                passages.add((depth, _digest(passage), len(passage)))
     return "\n\n".join(_own_blocks(lines)), sorted(passages)
 
 
@@ -63,17 +64,17 @@ def conversations(messages: DataFrame) -> DataFrame:
 
     @F.arrow_udf(_PARSED)
     def parsed(texts: pa.Array) -> pa.Array:
-        return pa.array((parse(text.as_py()) for text in texts), kind, size=len(texts))
+        return pa.array((_with_clues(text.as_py()) for text in texts), kind, size=len(texts))
 
     unquoted = materialize(
         messages.select(F.struct("*").alias("row"))
         .withColumn("parts", parsed(F.make_valid_utf8("row.text")))
         .withColumn("text_hash", F.xxhash64("row.text"))
         .withColumn("row", F.col("row").withField("text", F.col("parts.text")))
-        .select("row", "text_hash", "parts.passages")
+        .select("row", "text_hash", "parts.clues")
     )
     in_time, _ = numbered(unquoted, [*map(F.col, ["row.sent", "row.message_id", "text_hash"])])
-    read = in_time.select("number", "row.row", "row.passages")
+    read = in_time.select("number", "row.row", "row.clues")
 
     def ids(number: str, name: str) -> DataFrame:
         return read.select(F.col("number").alias(number), F.col("row.message_id").alias(name))
@@ -95,6 +96,41 @@ def transcripts(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     return turns.groupBy("conversation_id", part).agg(in_order.alias("messages"))
 
 
+def _digest(*parts: object) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(map(str, parts)).encode()) - (1 << 63)
+
+
+def _with_clues(message: str | None) -> tuple[str, list[tuple[int, int, int, int]]]:
+    """Like ``parse``, with each passage once for every digest that its writer can be found by.
+
+    Those are of the passage alone, and together with all the text nested next in it. All the text
+    at one depth is a passage too, which outweighs its parts and goes together with each passage at
+    any greater depth. So either of the two may be trimmed, and there are no more such pairs than
+    twice the quotation marks.
+    """
+    text, passages = parse(message)
+    words, levels = defaultdict(list), defaultdict(dict)
+    for depth, line in _lines_by_depth(message or ""):
+        words[depth] += line.casefold().split()
+    for depth, passage, length in passages:
+        levels[depth][passage] = length
+    wholes = {depth: _digest(" ".join(words[depth])) for depth in levels}
+
+    clues, depths = set(), sorted(levels)
+    for at, depth in enumerate(depths):
+        whole, nested = wholes[depth], depths[at + 1 :]
+        parts = sum(length for passage, length in levels[depth].items() if passage != whole)
+        lengths = {whole: parts + 1} | levels[depth]
+        pairs = [(each, below, wholes[below]) for below in nested[:1] for each in lengths]
+        pairs += [(whole, below, each) for below in nested for each in levels[below]]
+        clues.update((depth, each, length, each) for each, length in lengths.items())
+        clues.update(
+            (depth, each, lengths[each], _digest(each, below - depth, quoted))
+            for each, below, quoted in pairs
+        )
+    return text, sorted(clues)
+
+
 def _lines_by_depth(message: str) -> list[tuple[int, str]]:
     lines, next_depth = [], 0
     for line in reversed(re.split(r"\r?\n", message)):
@@ -114,14 +150,21 @@ def _own_blocks(lines: list[tuple[int, str]]) -> Iterator[str]:
 
 
 def _parents(read: DataFrame) -> DataFrame:
-    """The ``parent`` of each message ``number`` that quotes an earlier one; the latest on ties."""
-    passages = read.select("number", F.inline("passages"))
-    written = passages.where("depth = 0").selectExpr("digest", "number AS epoch", "number AS value")
-    quoted = passages.where("depth > 0").withColumn("epoch", F.col("number") - 1)
+    """The ``parent`` of each message ``number`` that quotes an earlier one; the latest on ties.
+
+    Each clue names the latest message that it fits. Of those named for one passage the earliest is
+    its writer, since every later one fails the clue that names the earliest.
+    """
+    clues = read.select("number", F.inline("clues"))
+    written = clues.where("depth = 0").selectExpr("digest", "number AS epoch", "number AS value")
+    quoted = clues.where("depth > 0").withColumn("epoch", F.col("number") - 1)
     evidence = (
         as_of_join(quoted, written, "digest")
         .where("reading is not null")
-        .groupBy("number", "depth", F.col("reading.value").alias("parent"))
+        .repartition("number")
+        .groupBy("number", "depth", "passage", "length")
+        .agg(F.min("reading.value").alias("parent"))
+        .groupBy("number", "depth", "parent")
         .agg(F.sum("length").alias("length"))
     )
     strongest = F.max_by("parent", F.struct(-F.col("depth"), "length", "parent"))
