@@ -63,6 +63,40 @@ def test_the_same_text_is_normal_in_one_source_and_junk_in_another(spark):
     assert rejected == dict.fromkeys([1, 2], ["word_length", "symbol_share"])
 
 
+def rejected_probes(spark, probes, usual):
+    """The outliers of those ``probes`` that fail among each source's ``usual`` texts."""
+    rows = [*probes, *((source, text) for source, texts in usual.items() for text in texts)]
+    sources, texts = zip(*rows)
+    judged = quality.judge(documents(spark, texts, groups=[("en", source) for source in sources]))
+    failed = judged.where(f"not kept and doc_id < {len(probes)}")
+    return dict(failed.select("doc_id", "outliers").collect())
+
+
+def test_limits_follow_the_tails_where_most_documents_agree_but_not_the_junk_there(spark):
+    # Made-up texts, marred on purpose with symbols and with a line that comes again.
+    def marred(seed, symbols=0, copies=0):
+        lines = prose(seed, 400, line_words=10).replace(" ", "# ", symbols).split("\n")
+        return "\n".join(line + "\nkatomire" * (at < copies) for at, line in enumerate(lines))
+
+    clean = [marred(seed) for seed in range(90)]
+    usual = {
+        "plain": clean,
+        "mixed": clean + [marred(seed, 20, 12) for seed in range(10)],
+        "spammed": clean + [marred(seed, 200, 40) for seed in range(10)],
+    }
+    usual = {source: texts * 3 for source, texts in usual.items()}
+    probes = [(source, marred(-1, 16, 10)) for source in usual] + [("spammed", marred(-1, 200, 40))]
+    faults = ["symbol_share", "dup_line_share"]
+    assert rejected_probes(spark, probes, usual) == dict.fromkeys([0, 2, 3], faults)
+
+
+def test_short_texts_get_a_wider_margin_but_not_an_endless_one(spark):
+    # Made-up texts, marred on purpose with symbols.
+    usual = {"web": [prose(seed, 1_000).replace(" ", "# ", seed % 10) for seed in range(60)]}
+    probes = [("web", prose(-1, 20).replace(" ", "# ", symbols)) for symbols in (0, 1, 2)]
+    assert rejected_probes(spark, probes, usual) == {2: ["symbol_share"]}
+
+
 def test_a_flood_of_copies_does_not_turn_other_documents_into_outliers(spark):
     texts = [prose(0, 200)] * 500 + [prose(seed, 10 + 9 * seed) for seed in range(1, 40)]
     assert quality.keep_good(documents(spark, texts)).count() == len(texts)

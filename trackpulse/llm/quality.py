@@ -27,20 +27,27 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _SCOPES = ["source", "language", "corpus"]
 _QUARTILES = (0.25, 0.5, 0.75)
+_TAILS = (0.01, 0.99)
+# The name in a sketch of each count that signals are divided by.
+_SIZES = {"n_words": "length", "n_lines": "lines"}
 
 
 @dataclass(frozen=True)
 class Signal:
     """A ratio of two counts.
 
-    Quartiles closer than ``least_spread`` count as that far apart. Otherwise a group in which most
-    documents agree, or are copies of one, would reject the slightest difference.
+    Its spread in a group is the distance between the quartiles. Where most documents agree, or are
+    copies of one, those coincide, and half the distance from the 1st to the 99th percentile stands
+    in. Junk would fill such thin tails, so they leave out values over ``tail_limit`` from the
+    median. Counts move in whole steps, so a spread is at least what ``least_count`` makes in a text
+    of the group's median size.
     """
 
     name: str
     count: str
     per: str
-    least_spread: float
+    least_count: float
+    tail_limit: float
     may_be_too_low: bool = False
 
     def value(self) -> Column:
@@ -49,10 +56,10 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.4, may_be_too_low=True),
-    Signal("symbol_share", "n_symbols", "n_words", 0.02),
-    Signal("dup_line_share", "n_dup_lines", "n_lines", 0.12),
-    Signal("repeat_share", "n_repeat_words", "n_words", 0.06),
+    Signal("word_length", "word_chars", "n_words", 1, 1.2, may_be_too_low=True),
+    Signal("symbol_share", "n_symbols", "n_words", 1, 0.06),
+    Signal("dup_line_share", "n_dup_lines", "n_lines", 0.5, 0.36),
+    Signal("repeat_share", "n_repeat_words", "n_words", WINDOW_WORDS, 0.18),
 )
 
 
@@ -60,15 +67,17 @@ SIGNALS = (
 class Fences:
     """How far out a signal may lie.
 
-    That is ``reach`` times the distance between the quartiles, beyond either. Ratios of short texts
-    vary more, so for a text under its group's median length the margin grows with the square root
-    of the shortfall. A source with under ``min_documents`` is judged by its language, and such a
-    language by the corpus. Quartiles are off by at most the share ``accuracy`` of their value.
+    That is ``reach`` times its spread, beyond either quartile. Ratios of short texts vary more, so
+    for a text under its group's median length the margin grows with the square root of the
+    shortfall, up to ``max_widening`` times. A source with under ``min_documents`` is judged by its
+    language, and such a language by the corpus. Quantiles are off by at most the share ``accuracy``
+    of their value, which is added to the spread.
     """
 
     reach: float = 3.0
     min_documents: int = 50
     accuracy: float = 0.01
+    max_widening: float = 3.0
 
 
 def judge(docs: DataFrame, fences: Fences = Fences(), carry: Sequence[str] = ("*",)) -> DataFrame:
@@ -114,17 +123,18 @@ def sketch(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
         middle = (1 - fences.accuracy) * F.pow(growth, F.ceil(F.log(growth, value)))
         return F.struct(F.lit(name).alias("signal"), F.zeroifnull(middle).alias("value"))
 
-    buckets = [bucket(signal.name, signal.value()) for signal in SIGNALS]
+    buckets = [bucket(name, F.col(size)) for size, name in _SIZES.items()]
+    buckets += [bucket(signal.name, signal.value()) for signal in SIGNALS]
     return (
         measured.where(~F.col("base_failed"))
-        .select("group", F.inline(F.array(bucket("length", F.col("n_words")), *buckets)))
+        .select("group", F.inline(F.array(*buckets)))
         .groupBy("group", "signal", "value")
         .count()
     )
 
 
 def thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """Per ``group``, the ``quartiles`` of each signal that it is judged by, and their ``scope``.
+    """Per ``group``, the ``quartiles`` and ``tails`` that it is judged by, and their ``scope``.
 
     ``sketches`` may be the union of several loads' sketches.
     """
@@ -138,13 +148,14 @@ def thresholds(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
         ),
     )
     merged = scoped.groupBy("pool", "signal", "value").agg(F.sum("count").alias("count"))
+    norms = F.struct("scope", "documents", "quartiles", "tails")
     return (
         scoped.select("group", "level", "scope", "pool")
         .distinct()
-        .join(materialize(_quartiles(merged)), "pool")
+        .join(materialize(_quantiles(merged)), "pool")
         .where((F.col("documents") >= fences.min_documents) | (F.col("scope") == "corpus"))
         .groupBy("group")
-        .agg(F.min_by(F.struct("scope", "documents", "quartiles"), "level").alias("narrowest"))
+        .agg(F.min_by(norms, "level").alias("narrowest"))
         .select("group", "narrowest.*")
     )
 
@@ -158,19 +169,25 @@ def apply_thresholds(
     the partitions of a hot source.
     """
     shortfall = F.try_divide(F.col("quartiles.length")[1], "n_words")
-    reach = fences.reach * F.sqrt(F.greatest(shortfall, F.lit(1.0)))
+    widening = F.least(F.sqrt(F.greatest(shortfall, F.lit(1.0))), F.lit(fences.max_widening))
+
+    def distance(low: Column, high: Column) -> Column:
+        return high * (1 + fences.accuracy) - low * (1 - fences.accuracy)
 
     def name_if_outside(signal: Signal) -> Column:
         low, high = (F.col("quartiles")[signal.name][at] for at in (0, 2))
-        margin = reach * F.greatest(high - low, F.lit(signal.least_spread))
+        tails = F.col("tails")[signal.name]
+        spread = F.when(high > low, distance(low, high)).otherwise(distance(tails[0], tails[1]) / 2)
+        least = F.try_divide(F.lit(signal.least_count), F.col("quartiles")[_SIZES[signal.per]][1])
+        margin = fences.reach * widening * F.greatest(spread, least)
         too_low = F.lit(signal.may_be_too_low) & (signal.value() < low - margin)
         return F.when(too_low | (signal.value() > high + margin), signal.name)
 
     return (
-        measured.join(materialize(limits.select("group", "quartiles")), "group", "left")
+        measured.join(materialize(limits.select("group", "quartiles", "tails")), "group", "left")
         .withColumn("outliers", F.array_compact(F.array(*map(name_if_outside, SIGNALS))))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
-        .drop("quartiles")
+        .drop("quartiles", "tails")
     )
 
 
@@ -179,24 +196,38 @@ def _judged(measured: DataFrame, fences: Fences) -> DataFrame:
     return apply_thresholds(measured, thresholds(sketch(measured, fences), fences), fences)
 
 
-def _quartiles(merged: DataFrame) -> DataFrame:
-    """Per ``pool``, its ``documents`` and a map from each signal to its ``quartiles``."""
+def _quantiles(merged: DataFrame) -> DataFrame:
+    """Per ``pool``, its ``documents`` and maps from each signal to ``quartiles`` and ``tails``."""
 
-    def quantile(share: float) -> Column:
+    def quantile(buckets: str, total: str, share: float) -> Column:
         def climb(reached: Column, bucket: Column) -> Column:
             further = bucket.withField("count", reached["count"] + bucket["count"])
-            return F.when(reached["count"] < share * F.col("documents"), further).otherwise(reached)
+            return F.when(reached["count"] < share * F.col(total), further).otherwise(reached)
 
         ground = F.expr("cast(struct(0, 0) as struct<value: double, count: bigint>)")
-        return F.aggregate("buckets", ground, climb)["value"]
+        return F.aggregate(buckets, ground, climb)["value"]
+
+    def by_signal(buckets: str, total: str, shares: Sequence[float]) -> Column:
+        values = F.array(*(quantile(buckets, total, share) for share in shares))
+        return F.map_from_entries(F.collect_list(F.struct("signal", values)))
+
+    def is_near(bucket: Column) -> Column:
+        limits = [F.when(F.col("signal") == each.name, each.tail_limit) for each in SIGNALS]
+        return F.abs(bucket["value"] - F.col("median")) <= F.coalesce(*limits, F.lit(float("inf")))
 
     buckets = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("buckets")
-    entry = F.struct("signal", F.array(*map(quantile, _QUARTILES)))
+    n_near = F.aggregate("near.count", F.lit(0).cast("long"), lambda a, b: a + b)
     return (
         merged.groupBy("pool", "signal")
         .agg(buckets, F.sum("count").alias("documents"))
+        .withColumn("median", quantile("buckets", "documents", 0.5))
+        .withColumn("near", F.filter("buckets", is_near))
+        .withColumn("n_near", n_near)
         .groupBy("pool", "documents")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("quartiles"))
+        .agg(
+            by_signal("buckets", "documents", _QUARTILES).alias("quartiles"),
+            by_signal("near", "n_near", _TAILS).alias("tails"),
+        )
     )
 
 
