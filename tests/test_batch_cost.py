@@ -87,3 +87,50 @@ def test_state_partitions_ignore_the_executors(spark, tmp_path, monkeypatch, cho
     schedule = Schedule.once(str(tmp_path), state_partitions=chosen)
     PredictionMix(session, f"{tmp_path}/table").follow(predictions, schedule).awaitTermination()
     assert len(list(Path(schedule.checkpoint).glob("state/0/[0-9]*"))) == expected
+
+
+@pytest.mark.parametrize("mode", ["append", "update"])
+def test_many_state_partitions_share_few_tasks_and_keep_their_state(spark, tmp_path, mode):
+    cores = spark.sparkContext.defaultParallelism
+    schedule = Schedule.once(str(tmp_path), state_partitions=4 * cores + 1)
+    task_counts, batches = [], []
+
+    def write(batch, load):
+        task_counts.append(batch.rdd.getNumPartitions())
+        batches.append(sorted(batch.collect()))
+
+    for keys in (range(200), range(100, 300)):
+        add_file(tmp_path, "scoring_requests", [{"instance_id": key} for key in keys])
+        ids = stream_table(spark, str(tmp_path), "scoring_requests").select("instance_id")
+        if mode == "append":
+            firsts = runner.first_seen(ids, ["instance_id"])
+            runner.start(firsts, write, schedule, large_state=True).awaitTermination()
+        else:
+            counts = ids.groupBy("instance_id").count()
+            runner.start(counts, write, schedule, mode).awaitTermination()
+
+    expected = {
+        "append": [[(key,) for key in range(200)], [(key,) for key in range(200, 300)]],
+        "update": [
+            [(key, 1) for key in range(200)],
+            [(key, 2 if key < 200 else 1) for key in range(100, 300)],
+        ],
+    }
+    assert batches == expected[mode]
+    assert len(list(Path(schedule.checkpoint).glob("state/0/[0-9]*"))) == schedule.state_partitions
+    assert max(task_counts) <= 2 * cores
+
+
+def test_a_batch_joined_with_itself_works_off_its_state_once(spark, tmp_path):
+    joined = []
+
+    def write(batch, load):
+        joined.extend(batch.join(batch, "instance_id").collect())
+
+    add_file(tmp_path, "scoring_requests", [{"instance_id": key} for key in (1, 2, 2, 3)])
+    ids = stream_table(spark, str(tmp_path), "scoring_requests").select("instance_id")
+    firsts = runner.first_seen(ids, ["instance_id"])
+    query = runner.start(firsts, write, Schedule.once(str(tmp_path)), large_state=True)
+    query.awaitTermination()
+    assert sorted(joined) == [(1,), (2,), (3,)]
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 3

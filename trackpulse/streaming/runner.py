@@ -8,12 +8,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackpulse.session import computed, default_settings, forced_settings, is_local
 
 CLUSTER_STATE_PARTITIONS = 1024
 
+_STATE_TASKS_PER_CORE = 2
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,13 +59,21 @@ def start(
     """Call ``write`` with each batch, computed once and cached, and a load name for it.
 
     A batch that is run again after a stop gets the same name, so outputs that took it skip it.
-    ``large_state`` keeps the stream's state in RocksDB instead of the executors' heap.
+    ``large_state`` keeps the stream's state in RocksDB instead of the executors' heap. Such a
+    stream, and one that updates aggregates, works off its state in a few tasks per core.
     """
     spark = stream.sparkSession
+    has_state = large_state or output_mode != "append"
+    if has_state:
+        # A batch known to be partitioned by key misses its cache when joined with itself, and
+        # works off its state again. Packing the rows hides the key.
+        stream = stream.select(F.struct("*").alias("row"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The id lives in the checkpoint: a stream with a new one cannot clash with older loads.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if has_state:
+            batch = _fitted_to_cores(batch.select("row.*"))
         # Computing all of the batch commits the stream's state even if every output skips it.
         with computed(batch) as row_count:
             if row_count:
@@ -101,3 +111,13 @@ def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["row_min"].combine_chunks())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
+def _fitted_to_cores(batch: DataFrame) -> DataFrame:
+    """``batch`` with its state partitions shared among a few tasks for each core there is now.
+
+    Every task that reads the batch, even from the cache, reports a metric for every state
+    partition. With a task per partition, these reports grow with the square of their number.
+    """
+    tasks = _STATE_TASKS_PER_CORE * batch.sparkSession.sparkContext.defaultParallelism
+    return batch.coalesce(tasks) if batch.rdd.getNumPartitions() > tasks else batch
